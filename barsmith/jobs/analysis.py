@@ -46,12 +46,10 @@ class AnalysisReport:
     top_feature: str
 
 
-def fit_same_day_forest(
-    source: DataFrame, spec: ForestSpec = SAME_DAY_FOREST
-) -> tuple[TrainedForest, DataFrame]:
-    """The same-day forest of a table of bars, and all of its clean bars scored by that forest."""
+def fit_same_day_forest(source: DataFrame, spec: ForestSpec = SAME_DAY_FOREST) -> TrainedForest:
+    """Fit the same-day forest on a table of bars whose column names may need normalising."""
     rows = analysis_features(with_finite(normalize_names(source), ["close", "volume"]))
-    return _train_and_score(rows, BAR_KEY, (), spec)
+    return _fit_on_complete_rows(rows, BAR_KEY, (), spec)
 
 
 def analyze(
@@ -68,8 +66,9 @@ def analyze(
     ``return_by_day_of_month`` as CSV, and ``summary.json``.
     """
     spark = source.sparkSession
-    trained, scored = fit_same_day_forest(source, spec)
-    predictions.replace(prediction_rows(scored, run_date, [F.col("target").alias("actual_target")]))
+    trained = fit_same_day_forest(source, spec)
+    actual_target = F.col("target").alias("actual_target")
+    predictions.replace(prediction_rows(trained.scores, run_date, [actual_target]))
 
     stored = predictions.read()
     outcomes = stored.withColumnRenamed("actual_target", "actual")
@@ -109,17 +108,16 @@ def analyze_uploads(uploads: DataFrame, output: str, spec: ForestSpec = SAME_DAY
     Writes ``refused_uploads``, ``predictions`` and ``metrics.json`` to ``output``, and returns the
     predictions: one per line that has all features, labelled or not.
     """
-    trained, scored = _train_and_score(prepare_uploads(uploads, output), LINE_KEY, BAR_KEY, spec)
+    trained = _fit_on_complete_rows(prepare_uploads(uploads, output), LINE_KEY, BAR_KEY, spec)
     files.write_json(uploads.sparkSession, f"{output}/metrics.json", asdict(trained.metrics))
-    predictions = materialize(
-        scored.select(
-            *LINE_KEY,
-            *BAR_KEY,
-            "prediction",
-            "probability",
-            F.col("daily_return").alias("actual_return"),
-            F.col("target").alias("actual_target"),
-        )
+    log.info("%s", trained.metrics)
+    predictions = trained.scores.select(
+        *LINE_KEY,
+        *BAR_KEY,
+        "prediction",
+        "probability",
+        F.col("daily_return").alias("actual_return"),
+        F.col("target").alias("actual_target"),
     )
     write_csv(predictions, f"{output}/predictions")
     return predictions
@@ -131,12 +129,10 @@ def prepare_uploads(uploads: DataFrame, reports: str) -> DataFrame:
     return upload_features(uploads)
 
 
-def _train_and_score(
+def _fit_on_complete_rows(
     rows: DataFrame, key: Sequence[str], carried: Sequence[str], spec: ForestSpec
-) -> tuple[TrainedForest, DataFrame]:
-    """Train on the labelled rows that have every feature, and score all that have them."""
-    complete = rows.where(all_present(spec.features))
-    complete = materialize(complete.select(*key, *carried, *spec.features, "target"))
-    split = split_for_training(complete.where(F.col("target").isin(0, 1)), key, spec)
-    trained = TrainedForest.fit(split, spec)
-    return trained, trained.forest.score(complete)
+) -> TrainedForest:
+    """Rows that have every feature but no 0/1 target are not trained on, yet are scored."""
+    target = F.when(F.col("target").isin(0, 1), F.col("target").cast("int")).alias("target")
+    complete = rows.where(all_present(spec.features)).select(*key, *carried, *spec.features, target)
+    return TrainedForest.fit(split_for_training(materialize(complete), key, spec), spec)

@@ -10,7 +10,7 @@ from barsmith.operators import daysets, provider
 from barsmith.operators.requests import explicit_ranges, resolve_ranges
 from barsmith.operators.series import number_rows
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from barsmith.session import materialize
+from barsmith.session import materialize_counted
 from barsmith.sources.text_formats import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,8 @@ def fetch_to_csv(requests: DataFrame, responses: DataFrame, output: str, run_dat
     """
     days = daysets.of_ranges(resolve_ranges(requests, run_date))
     found = provider.fetch_days(provider.normalized_bars(responses), days)
-    fetched = materialize(found.select(*BAR_COLUMNS))
-    if fetched.isEmpty():
+    fetched, n_fetched = materialize_counted(found.select(*BAR_COLUMNS))
+    if not n_fetched:
         log.warning("The provider has no bars for the requested ranges; nothing was written")
         return fetched
     return _write_and_read_back(fetched, output)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import landed
 from barsmith.operators.bars import at_midnight, best_per_day, has_key, upsert_bars
-from barsmith.operators.skew import reusable
 from barsmith.session import materialize
 from barsmith.sources.tables import Table
 from barsmith.sources.text_formats import read_csv, write_csv
@@ -103,9 +102,7 @@ def stage_files(
 
 def report_rows(rows: DataFrame, reports: str, subject: str) -> int:
     """Write rows that need someone's attention to ``<reports>/<subject>``; return how many."""
-    rows = reusable(rows)
-    write_csv(rows, f"{reports}/{subject}")
-    n_rows = rows.count()
+    n_rows = write_csv(rows, f"{reports}/{subject}")
     if n_rows:
         log.warning("%d %s, listed in %s/%s", n_rows, subject.replace("_", " "), reports, subject)
     return n_rows

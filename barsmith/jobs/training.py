@@ -17,7 +17,7 @@ from barsmith.models.forest import NEXT_DAY_FOREST, SAME_DAY_FOREST, Forest, For
 from barsmith.models.logistic import fit_up_day_model, up_day_rows
 from barsmith.models.per_ticker import fit_ticker_forests
 from barsmith.operators import market, metrics
-from barsmith.operators.features import training_rows
+from barsmith.operators.features import FEATURES, training_rows
 from barsmith.operators.landed import FILE_KEY
 from barsmith.operators.skew import lookup
 from barsmith.operators.splits import Split, holdout_split
@@ -59,12 +59,16 @@ class TrainedForest:
     def fit(cls, split: Split, spec: ForestSpec) -> "TrainedForest":
         return cls(Forest.fit(split.train, spec), split)
 
+    @cached_property
+    def scores(self) -> DataFrame:
+        """All rows of the split with their prediction and probability, computed once."""
+        scored = self.forest.score(self.split.rows)
+        return materialize(scored.drop(*FEATURES))
+
     @cached_property
     def metrics(self) -> HoldoutMetrics:
-        quality = metrics.evaluate(judged(self.forest.score(self.split.test))).first()
-        holdout = HoldoutMetrics(self.split.n_train, self.split.n_test, quality.accuracy, quality.auc)
-        log.info("%s", holdout)
-        return holdout
+        quality = metrics.evaluate(judged(self.scores.where(F.col("subset") == "test"))).first()
+        return HoldoutMetrics(self.split.n_train, self.split.n_test, quality.accuracy, quality.auc)
 
 
 @dataclass(frozen=True)
@@ -105,16 +109,20 @@ def tune_forest(
     model: str,
     tree_counts: Sequence[int] = TREE_COUNTS,
     depths: Sequence[int] = DEPTHS,
+    spec: ForestSpec = NEXT_DAY_FOREST,
 ) -> DataFrame:
     """Try next-day forests of several sizes on one split, store the best and return all results.
 
     The best has the greatest area under the ROC curve, then fewer trees, then less depth.
     """
-    split = _split_history(history, NEXT_DAY_FOREST)
+    split = _split_history(history, spec)
     shapes = sorted(product(tree_counts, depths))
 
     def attempt(shape: tuple[int, int]) -> TrainedForest:
-        return TrainedForest.fit(split, replace(NEXT_DAY_FOREST, n_trees=shape[0], max_depth=shape[1]))
+        n_trees, depth = shape
+        trained = TrainedForest.fit(split, replace(spec, n_trees=n_trees, max_depth=depth))
+        log.info("%d trees of depth %d: %s", n_trees, depth, trained.metrics)
+        return trained
 
     candidates = run_concurrently(history.sparkSession, attempt, shapes, threads=2)
     best = max(candidates, key=lambda candidate: candidate.metrics.auc or 0.0)
@@ -228,7 +236,7 @@ def _split_history(history: DataFrame, spec: ForestSpec) -> Split:
 
 def _store(trained: TrainedForest, model: str) -> None:
     spark = trained.split.rows.sparkSession
-    importances = trained.forest.importances()
-    log.info("Feature importances: %s", importances)
+    report = asdict(trained.metrics) | {"importances": trained.forest.importances()}
     trained.forest.save(spark, model)
-    files.write_json(spark, f"{model}/metrics.json", asdict(trained.metrics) | {"importances": importances})
+    files.write_json(spark, f"{model}/metrics.json", report)
+    log.info("Stored a forest at %s: %s", model, report)

@@ -20,10 +20,11 @@ from barsmith.sources import files
 # Declaring both classes keeps the probability vector whole when the rows hold only one of them.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-FIT_ROWS_PER_TASK = 50_000
-MIN_FIT_TASKS = 8
-MAX_FIT_TASKS = 32_768
-HISTOGRAM_MEMORY_MB = 64
+# Every task of a fit shuffles statistics for every node of the forest, so tasks are kept few.
+MIN_ROWS_PER_FIT_TASK = 3000
+MAX_ROWS_PER_FIT_TASK = 250_000
+FIT_TASKS_PER_WAVE = 8
+
 SCORE_TOLERANCE = 1e-12
 
 
@@ -107,7 +108,6 @@ class Forest:
             maxBins=spec.max_bins,
             seed=spec.seed,
             cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MEMORY_MB,
         )
         manifest = {
             "feature_columns": list(spec.features),
@@ -116,7 +116,8 @@ class Forest:
             "max_depth": spec.max_depth,
             "class_weight": "balanced",
         }
-        return cls(classifier.fit(examples), manifest)
+        # The copy leaves out the training summary, which would drag the session into every task.
+        return cls(classifier.fit(examples).copy(), manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Forest":
@@ -172,8 +173,8 @@ def _arrange(train: DataFrame, features: Sequence[str], n_rows: int) -> DataFram
     Bootstrap samples are drawn per partition, so a layout that depends on the rows alone makes
     the fit repeatable. Similar rows also reach the same nodes, which makes it much faster.
     """
-    waves = math.ceil(n_rows / FIT_ROWS_PER_TASK / MIN_FIT_TASKS)
-    n_tasks = min(waves * MIN_FIT_TASKS, MAX_FIT_TASKS)
+    waves = math.ceil(n_rows / MAX_ROWS_PER_FIT_TASK / FIT_TASKS_PER_WAVE)
+    n_tasks = min(waves * FIT_TASKS_PER_WAVE, math.ceil(n_rows / MIN_ROWS_PER_FIT_TASK))
     columns = [*features, "target"]
     numbered = number_rows(train.select(columns), columns, "_position")
     task = quotient(F.col("_position") - 1, math.ceil(n_rows / n_tasks)).cast("int")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import materialize
+from barsmith.session import materialize, materialize_counted
 
 ROWS_PER_TASK_SETTING = "spark.barsmith.rowsPerTask"
 SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
@@ -84,8 +84,8 @@ def split_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
 
     fraction = min(1.0, PROBES_PER_HEAVY_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    heavy_keys = materialize(sizes.where(F.col("count") > limit * fraction).select(*keys))
-    n_heavy = heavy_keys.count()
+    too_large = sizes.where(F.col("count") > limit * fraction)
+    heavy_keys, n_heavy = materialize_counted(too_large.select(*keys))
     if n_heavy == 0:
         return GroupsBySize(rows, None)
     if n_heavy > MAX_BROADCAST_KEYS:

@@ -78,12 +78,14 @@ def holdout_split(
 ) -> Split:
     """Hold out exactly ``ceil(test_share * n)`` rows at random.
 
-    ``key`` must be unique. With ``stratify``, a class label that is never null, each class gives
-    its proportional share. The rows are read a few times, so materialize them if they are costly.
+    ``key`` must be unique. With ``stratify``, a class label, each class gives its proportional
+    share, and rows without a label are in neither subset. The rows are read a few times, so
+    materialize them if they are costly.
     """
     stratum = F.col(stratify) if stratify else F.lit(0)
     ticket = lottery(key, seed)
-    tickets = rows.select(stratum.alias("stratum"), ticket.alias("ticket"))
+    takes_part = stratum.isNotNull()
+    tickets = rows.where(takes_part).select(stratum.alias("stratum"), ticket.alias("ticket"))
 
     histograms = _histograms(tickets, HASH_BITS - HISTOGRAM_BITS)
     sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
@@ -94,7 +96,7 @@ def holdout_split(
         if quota:
             cutoff = _nth_ticket(tickets.where(F.col("stratum") == value), quota, histograms[value])
             is_test |= (stratum == value) & (ticket <= cutoff)
-    marked = rows.withColumn("subset", F.when(is_test, "test").otherwise("train"))
+    marked = rows.withColumn("subset", F.when(is_test, "test").when(takes_part, "train"))
     return Split(marked, {value: sizes[value] - quotas[value] for value in sizes}, quotas)
 
 

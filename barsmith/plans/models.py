@@ -50,8 +50,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and store the next-day forest; every row it used, with its subset and score."""
     model = Workspace(spark, "train").path("model")
-    trained = training.train_forest(Dataset(spark, data_dir).bars, model)
-    return trained.forest.score(trained.split.rows).drop(*FEATURES)
+    return training.train_forest(Dataset(spark, data_dir).bars, model).scores
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def analysis_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def fit_forest_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split sizes and hold-out scores of the same-day forest, without writing anything."""
-    trained, _ = analysis.fit_same_day_forest(Dataset(spark, data_dir).bars)
+    trained = analysis.fit_same_day_forest(Dataset(spark, data_dir).bars)
     return literal_frame(spark, [astuple(trained.metrics)], HOLDOUT_SCHEMA)
 
 
@@ -182,11 +181,14 @@ def logistic_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_score_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Train the up-day model on the landed files and score the bar table; the rows appended."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "logistic")
-    model = work.path("model")
-    if not logistic.LogisticModel.is_stored(spark, model):
-        training.train_logistic(data.landed, model, work.path("reports"))
-    history = work.table("predictions", layouts.LOGISTIC_PREDICTIONS)
-    return scoring.score_logistic(data.bars, model, history, work.path("predictions"), run_date)
+    return scoring.score_logistic(
+        data.bars,
+        model=work.path("model"),
+        predictions=work.table("predictions", layouts.LOGISTIC_PREDICTIONS),
+        output=work.path("predictions"),
+        run_date=run_date,
+        landed_files=data.landed,
+    )
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -65,6 +69,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, taking some aggregates of the rows on the way instead of in a second pass."""
+    observed, observation = measured(rows, **measures)
+    return materialize(observed), observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and their number."""
+    rows, figures = materialize_measured(rows, n_rows=F.count("*"))
+    return rows, figures["n_rows"]
+
+
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that are ready once the rows have been written.
+
+    Write them without a further shuffle: only in a job's last stage does a retried task count once.
+    """
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.observe(observation, *named), observation
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, such as fitted parameters, held in the plan itself."""
     struct = StructType.fromDDL(schema)

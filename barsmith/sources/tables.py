@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.functions.dates import utc_date
-from barsmith.session import literal_frame, materialize
+from barsmith.session import literal_frame, materialize_counted, materialize_measured, measured
 from barsmith.sources import files
 
 PARTITION = "period"
+
+# An unpartitioned table behaves as if all of its rows lay in this one period.
+WHOLE_TABLE = date(1970, 1, 1)
+
 NAME_PATTERN = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
 
 # The size up to which each length of period keeps partitions large, yet cheap to rewrite.
@@ -77,7 +81,9 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods into which ``rows`` fall."""
-        return self.read(list(self._count_by_period(rows)) if self.time_column else None)
+        if self.is_new or not self.time_column:
+            return self.read()
+        return self.read(rows.agg(self._periods()).first()[0])
 
     def count(self) -> int:
         return self.read().count()
@@ -94,40 +100,47 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all contents by ``rows``, which must not be read from this table."""
+        self._finish_pending_swap()
         self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, whether or not they are there already."""
+        self._finish_pending_swap()
         self._write(rows, "append")
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Add each distinct row that is not stored yet, null equalling null; return how many."""
-        distinct = materialize(rows.select(self.columns).distinct())
-        stored = self.read_around(distinct)
-        same = [distinct[name].eqNullSafe(stored[name]) for name in self.columns]
-        unseen = materialize(distinct.join(stored, same, "left_anti"))
-        n_unseen = unseen.count()
+        unseen, n_unseen, periods = self._stage(rows.select(self.columns).distinct())
+        if self._holds_any(periods):
+            stored = self.read(periods)
+            same = [unseen[name].eqNullSafe(stored[name]) for name in self.columns]
+            unseen, n_unseen = materialize_counted(unseen.join(stored, same, "left_anti"))
         if n_unseen:
             self.append(unseen)
         return n_unseen
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> int:
         """Replace the periods that ``changes`` touch by ``combine(their rows, changes)``.
 
         Returns the number of changes. Without any, nothing is written.
         """
-        changes = materialize(changes)
-        counts = self._count_by_period(changes)
-        if not counts:
+        changes, n_changes, periods = self._stage(changes)
+        if not n_changes:
             return 0
-        if self.time_column and None in counts:
-            raise ValueError(f"Rows without a {self.time_column} cannot be merged into {self.name}")
-        merged = files.WorkingCopy(combine(self.read(list(counts)), changes), self._folder)
-        periods = [period.isoformat() for period in counts if period]
-        self._set_note("pending", {"rows": merged.folder, "periods": periods})
+        merged = self._conform(combine(self.read(periods), changes))
+        if not self._holds_any(periods):
+            self.append(merged)
+            return n_changes
+
+        merged, observation = measured(merged, occupied=self._periods())
+        copy = files.WorkingCopy(merged, self._folder)
+        emptied = [str(period) for period in set(periods) - set(observation.get["occupied"])]
+        self._set_note("pending", {"rows": copy.folder, "emptied": emptied})
         self._finish_pending_swap()
-        merged.discard()
-        return sum(counts.values())
+        copy.discard()
+        return n_changes
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Replace the stored rows that share a key with ``rows``, and add the others."""
@@ -166,16 +179,36 @@ class Table:
 
     def _period(self) -> Column:
         if not self.time_column:
-            return F.lit(None)
+            return F.lit(WHOLE_TABLE)
         is_date = self._fields[self.time_column].dataType.typeName() == "date"
         day = F.col(self.time_column) if is_date else utc_date(self.time_column)
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def _count_by_period(self, rows: DataFrame) -> dict[date | None, int]:
-        return dict(rows.groupBy(self._period().alias(PARTITION)).count().collect())
+    def _periods(self) -> Column:
+        """Aggregate: the distinct periods, of which the calendar allows only so many."""
+        return F.collect_set(self._period())
+
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int, list[date]]:
+        """Incoming rows, materialized before the table changes, with their number and periods."""
+        self._finish_pending_swap()
+        rows, figures = materialize_measured(
+            rows, n_rows=F.count("*"), n_dated=F.count(self._period()), periods=self._periods()
+        )
+        if figures["n_dated"] < figures["n_rows"]:
+            raise ValueError(f"Rows without a {self.time_column} cannot be merged into {self.name}")
+        return rows, figures["n_rows"], figures["periods"]
+
+    def _holds_any(self, periods: Sequence[date]) -> bool:
+        return any(files.exists(self.spark, self._period_folder(period)) for period in periods)
+
+    def _period_folder(self, period: date | str) -> str:
+        return f"{self._data}/{PARTITION}={period}" if self.time_column else self._data
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
+        rows = self._conform(rows)
         if self.time_column:
             # Rebalancing splits a large period among tasks and keeps a small one in one file.
             spread = rows.withColumn(PARTITION, self._period()).hint("rebalance", PARTITION)
@@ -192,13 +225,11 @@ class Table:
         pending = self._note("pending")
         if not pending:
             return
-        merged = self.spark.read.parquet(pending["rows"])
-        if self.time_column:
-            # A dynamic overwrite would leave alone a period that has lost all of its rows.
-            occupied = {period.isoformat() for period in self._count_by_period(merged)}
-            for period in set(pending["periods"]) - occupied:
-                no_rows = literal_frame(self.spark, [], self.schema)
-                no_rows.write.mode("overwrite").parquet(f"{self._data}/{PARTITION}={period}")
+        # A dynamic overwrite would leave alone a period that has lost all of its rows.
+        for period in pending["emptied"]:
+            no_rows = literal_frame(self.spark, [], self.schema)
+            no_rows.write.mode("overwrite").parquet(self._period_folder(period))
+        merged = self.spark.read.schema(self.schema).parquet(pending["rows"])
         self._write(merged, "overwrite", "dynamic")
         self._set_note("pending", None)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from barsmith import schemas
 from barsmith.functions.dates import iso_text
+from barsmith.session import measured
 from barsmith.sources import files
 
 # RFC 4180 quoting, with text kept exactly as it is and zoneless times read as UTC.
@@ -18,17 +19,21 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+JSON_DIALECT = {"mode": "FAILFAST", "timeZone": "UTC"}
+
 # An unquoted empty field is null whatever this marker is. With Spark's default, "" would be too.
 UNUSED_NULL_MARKER = "\x00"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with a header and ISO times, replacing earlier output.
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Write CSV files with a header and ISO times, replacing earlier output; return the row count.
 
     Each partition becomes one file, so the files of sorted rows are sorted by name too.
     """
     times = {name: iso_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
-    rows.withColumns(times).write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
+    lines, observation = measured(rows.withColumns(times), n_rows=F.count("*"))
+    lines.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
+    return observation.get["n_rows"]
 
 
 def read_csv(
@@ -47,7 +52,7 @@ def read_csv(
 
 def read_responses_json(spark: SparkSession, location: str) -> DataFrame:
     """Provider responses landed as JSON Lines, one response per line."""
-    reader = spark.read.schema(schemas.PROVIDER_RESPONSES).options(mode="FAILFAST", timeZone="UTC")
+    reader = spark.read.schema(schemas.PROVIDER_RESPONSES).options(**JSON_DIALECT)
     return reader.json(files.require(spark, location))
 
 

@@ -45,6 +45,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)}\n{_columns(expected)}"
+    assert expected.num_rows, "The tables give this query nothing to show"
     assert_same_rows(actual, expected)
 
 
