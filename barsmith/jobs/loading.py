@@ -15,6 +15,7 @@ from barsmith.sources.text_formats import read_csv, write_csv
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "replace")
+WIDER_TYPES = {"bigint": "double"}
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,21 @@ def append_csv(landed_files: DataFrame, bars: Table, reports: str, mode: str = "
 def load_csv(spark: SparkSession, csv: str, table: str, mode: str = "append") -> LoadReport:
     """Bulk-load CSV files of any size and columns into a table, which is created if absent.
 
-    A new table takes the detected names and types. An existing one keeps its own, and fails the
-    load if the columns differ or a value does not fit.
+    A new table takes the detected names and types. An existing one keeps its own, and refuses
+    files with other columns, or with values that it could not hold unchanged.
     """
     rows = read_csv(spark, csv)
+    whole_numbers = [name for name, kind in rows.dtypes if kind == "int"]
+    rows = rows.withColumns({name: rows[name].cast("bigint") for name in whole_numbers})
     target = Table.existing(spark, table) or Table(spark, table, rows.schema.toDDL())
-    if sorted(rows.columns) != sorted(target.columns):
-        raise ValueError(f"{csv} has the columns {rows.columns}, but {table} has {target.columns}")
+
+    types = dict(target.read().dtypes)
+    if set(rows.columns) != set(types):
+        raise ValueError(f"{csv} has the columns {rows.columns}, but {table} has {list(types)}")
+    for name, detected in rows.dtypes:
+        fits = types[name] in (detected, WIDER_TYPES.get(detected))
+        if not fits and not rows.where(rows[name].isNotNull()).isEmpty():
+            raise ValueError(f"{name} is {detected} in {csv}, but {types[name]} in {table}")
     return bulk_load(rows, target, mode)
 
 
