@@ -1,6 +1,8 @@
 """Price and volume indicators. A ``series`` is a window over one history in time order."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,10 +24,23 @@ def relative_change(name: str, rows: int, series: WindowSpec) -> Column:
     return F.try_divide(last_known(name, series), last_known(name, series, -rows)) - 1
 
 
-def rolling(statistic: Callable[[str], Column], name: str, rows: int, series: WindowSpec) -> Column:
-    """A statistic of the last ``rows`` values, this one included; null unless all exist."""
-    frame = series.rowsBetween(1 - rows, 0)
-    return F.when(F.count(name).over(frame) == rows, statistic(name).over(frame))
+def trailing(name: str, count: int, series: WindowSpec, step: int = 1) -> list[Column]:
+    """A column's value in this row and in ``count - 1`` earlier rows, ``step`` rows apart."""
+    return [F.col(name), *[F.lag(name, step * i).over(series) for i in range(1, count)]]
+
+
+def total(values: Sequence[Column]) -> Column:
+    """The sum of some values; null unless all of them exist."""
+    return reduce(add, values)
+
+
+def scatter(values: Sequence[Column]) -> Column:
+    """The sum of squared deviations from the mean; null unless all values exist.
+
+    Measuring from the first value keeps this accurate, and exactly 0 for equal values.
+    """
+    offsets = [value - values[0] for value in values[1:]]
+    return total([offset**2 for offset in offsets]) - total(offsets) ** 2 / len(values)
 
 
 def exceeds(price: str, level: str) -> Column:

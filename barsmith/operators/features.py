@@ -16,12 +16,14 @@ from barsmith.functions.indicators import (
     exceeds,
     next_day_label,
     relative_change,
-    rolling,
     same_day_label,
+    scatter,
+    total,
+    trailing,
 )
 from barsmith.functions.numbers import finite, flag
 from barsmith.operators.bars import with_finite
-from barsmith.operators.series import over_series
+from barsmith.operators.series import Series
 from barsmith.operators.skew import lookup, reusable, top_per_group
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -46,6 +48,11 @@ ANALYSIS_FEATURES = ("daily_return", *FEATURES)
 FEATURE_TABLE_COLUMNS = (*BAR_COLUMNS, "daily_return", "ma5", "ma20", *FEATURES, "target")
 
 
+def histories(bars: DataFrame) -> Series:
+    """The bars of each ticker in time order."""
+    return Series.of(bars, ["ticker"], ["timestamp"])
+
+
 def add_returns(bars: DataFrame) -> DataFrame:
     """Add each bar's ``daily_return`` and the ``next_return`` of its ticker's following bar."""
 
@@ -53,7 +60,24 @@ def add_returns(bars: DataFrame) -> DataFrame:
         rows = _add_finite(rows, daily_return=relative_change("close", 1, history))
         return rows.withColumn("next_return", F.lead("daily_return").over(history))
 
-    return over_series(bars, ["ticker"], ["timestamp"], compute, after=1, filled=["close"])
+    return histories(bars).derive(compute, after=1, filled=["close"]).rows
+
+
+def add_moving_averages(rows: DataFrame, history: WindowSpec, **prefixes: str) -> DataFrame:
+    """Add ``<prefix>5`` and ``<prefix>20`` for each column named by a keyword.
+
+    Spark would sum a sliding frame anew for every row. Here the long window is put together from
+    four short ones, and a null anywhere in a window makes its sum null.
+    """
+    sums = {name: f"_{name}_sum" for name in prefixes}
+    rows = rows.withColumns(
+        {sums[name]: total(trailing(name, SHORT_WINDOW, history)) for name in prefixes}
+    )
+    averages = {}
+    for name, prefix in prefixes.items():
+        averages[f"{prefix}{SHORT_WINDOW}"] = F.col(sums[name]) / SHORT_WINDOW
+        averages[f"{prefix}{LONG_WINDOW}"] = total(_blocks(sums[name], history)) / LONG_WINDOW
+    return _add_finite(rows, **averages).drop(*sums.values())
 
 
 def add_features(
@@ -78,26 +102,20 @@ def add_features(
             daily_return=daily_return,
             momentum_5d=relative_change("close", SHORT_WINDOW, history),
             volume_change_1d=relative_change("volume", 1, history),
-            ma5=rolling(F.avg, "close", SHORT_WINDOW, history),
-            ma20=rolling(F.avg, "close", LONG_WINDOW, history),
-            volume_ma20=rolling(F.avg, "volume", LONG_WINDOW, history),
         )
-        rows = rows.withColumns(
-            {
-                "return_lag1": F.lag("daily_return").over(history),
-                "volatility_5d": rolling(F.stddev_samp, "daily_return", SHORT_WINDOW, history),
-                "volatility_20d": rolling(F.stddev_samp, "daily_return", LONG_WINDOW, history),
-                "next_return": F.lead("daily_return").over(history),
-                "next_timestamp": F.lead("timestamp").over(history),
-            }
-        )
-        return with_finite(rows, ["volatility_5d", "volatility_20d"])
+        rows = add_moving_averages(rows, history, close="ma", volume="volume_ma")
+        neighbours = {
+            "return_lag1": F.lag("daily_return").over(history),
+            "next_return": F.lead("daily_return").over(history),
+            "next_timestamp": F.lead("timestamp").over(history),
+        }
+        return _add_volatilities(rows.withColumns(neighbours), history)
 
-    windowed = over_series(
-        bars, series, order, compute, before=LONG_WINDOW, after=1, filled=["close", "volume"]
+    windowed = Series.of(bars, series, order).derive(
+        compute, before=LONG_WINDOW, after=1, filled=["close", "volume"]
     )
     day = utc_date("timestamp")
-    return windowed.withColumns(
+    return windowed.rows.withColumns(
         {
             "price_above_ma20": flag(exceeds("close", "ma20")),
             "ma5_ma20_diff": finite(F.col("ma5") - F.col("ma20")),
@@ -215,6 +233,23 @@ def training_readiness(bars: DataFrame, min_rows: int) -> DataFrame:
     return counts.withColumn("trainable", F.col("training_rows") >= min_rows)
 
 
+def _blocks(name: str, history: WindowSpec) -> list[Column]:
+    """A figure of the short window, for each of the short windows that make up the long one."""
+    return trailing(name, LONG_WINDOW // SHORT_WINDOW, history, step=SHORT_WINDOW)
+
+
+def _add_volatilities(rows: DataFrame, history: WindowSpec) -> DataFrame:
+    """The long window's scatter is that within its short windows plus that between their means."""
+    returns = trailing("daily_return", SHORT_WINDOW, history)
+    rows = rows.withColumns({"_mean": total(returns) / SHORT_WINDOW, "_scatter": scatter(returns)})
+    within, between = total(_blocks("_scatter", history)), scatter(_blocks("_mean", history))
+    return _add_finite(
+        rows,
+        volatility_5d=F.sqrt(F.col("_scatter") / (SHORT_WINDOW - 1)),
+        volatility_20d=F.sqrt((within + SHORT_WINDOW * between) / (LONG_WINDOW - 1)),
+    ).drop("_mean", "_scatter")
+
+
 def _add_finite(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns and clean them in a second step, so that each window is evaluated only once."""
     return with_finite(rows.withColumns(columns), list(columns))

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import micros_since_midnight, utc_date
 from barsmith.functions.indicators import exceeds, last_known, up_day
-from barsmith.operators.features import add_features, add_returns
-from barsmith.operators.series import over_series, running_total
+from barsmith.operators.features import (
+    LONG_WINDOW,
+    add_features,
+    add_moving_averages,
+    add_returns,
+    histories,
+)
+from barsmith.operators.series import running_total
 from barsmith.operators.skew import top_per_group
 from barsmith.schemas import BAR_KEY, BAR_VALUES
 
@@ -75,14 +81,21 @@ def breadth(bars: DataFrame) -> DataFrame:
 
 def ma_crossovers(bars: DataFrame) -> DataFrame:
     """The bars on which the 5-bar average moves to the other side of the 20-bar average."""
-    direction = F.when(exceeds("ma5", "ma20"), "up").when(exceeds("ma20", "ma5"), "down")
-    trends = add_features(bars).select(*BAR_KEY, direction.alias("direction"), "close", "ma5", "ma20")
+
+    def add_direction(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        direction = F.when(exceeds("ma5", "ma20"), "up").when(exceeds("ma20", "ma5"), "down")
+        return add_moving_averages(rows, history, close="ma").withColumn("direction", direction)
 
     def add_previous(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("previous", last_known("direction", history, -1))
 
-    paired = over_series(trends, ["ticker"], ["timestamp"], add_previous, filled=["direction"])
-    return paired.where(F.col("direction") != F.col("previous")).drop("previous")
+    trends = (
+        histories(bars.select(*BAR_KEY, "close"))
+        .derive(add_direction, before=LONG_WINDOW - 1)
+        .derive(add_previous, filled=["direction"])
+    )
+    crossings = trends.rows.where(F.col("direction") != F.col("previous"))
+    return crossings.select(*BAR_KEY, "direction", "close", "ma5", "ma20")
 
 
 def _win_measures() -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import share_or_zero
-from barsmith.operators.series import over_series, running_total
+from barsmith.operators.series import Series, running_total
 from barsmith.operators.skew import lookup, reusable
 
 CLASSES = (0, 1)
@@ -168,7 +168,8 @@ def _add_catches(scores: DataFrame, descending: WindowSpec) -> DataFrame:
 
 
 def _roc_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return over_series(scores, by, [F.desc("probability")], _add_catches, summed=["up", "down"])
+    descending = Series.of(scores, by, [F.desc("probability")])
+    return descending.derive(_add_catches, summed=["up", "down"]).rows
 
 
 def _area_under_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:

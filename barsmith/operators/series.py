@@ -1,23 +1,27 @@
 """Ordered computations over series of any length.
 
-A Spark window sorts each of its partitions in one task. ``over_series`` runs a plain window
+A Spark window sorts each of its partitions in one task. ``Series`` runs a plain window
 for ordinary series, and cuts those too long for one task into chunks that are computed side by
 side, each with just enough context to give exactly the same answer.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
-from barsmith.operators.skew import rows_per_task, split_heavy_groups
+from barsmith.operators.skew import GroupsBySize, rows_per_task, split_heavy_groups
 from barsmith.session import literal_frame, materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 ROW_ID_BITS = 33
 
+# Well below what a task can take, so that hashing the chunks loads the tasks evenly.
+MAX_CHUNK_ROWS = 32_768
+
 
 def running_total(value: Column | str, series: WindowSpec) -> Column:
     """The sum over this row and all earlier rows of its series."""
@@ -38,44 +42,60 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ordered.join(F.broadcast(offsets), "_part").select(*rows.columns, number.alias(name))
 
 
-def over_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
-    *,
-    before: int = 0,
-    after: int = 0,
-    filled: Sequence[str] = (),
-    summed: Sequence[str] = (),
-) -> DataFrame:
-    """Add the columns that ``compute(rows, window)`` derives within each series.
-
-    ``keys`` identify a series and ``order`` must be unique within it. ``compute`` keeps every row
-    and column it is given, and may look at no more than:
-
-    - ``before`` earlier and ``after`` later rows;
-    - the last non-null value, however far back, of the ``filled`` columns;
-    - the running total of the ``summed`` columns.
-    """
-    light, heavy = split_heavy_groups(rows, keys)
-    result = compute(light, Window.partitionBy(*keys).orderBy(*order))
-    if heavy is None:
-        return result
-
-    size = rows_per_task(rows.sparkSession)
-    numbered = number_rows(heavy, [*keys, *order], "_position")
-    position = F.col("_position")
-    first_chunk, last_chunk = quotient(position - after, size), quotient(position + before, size)
-    chunks = numbered.withColumn("_chunk", F.explode(F.sequence(first_chunk, last_chunk)))
-    if filled or summed:
-        out_of_reach = numbered.withColumn("_chunk", last_chunk + 1)
-        summaries = _summarize_earlier_rows(out_of_reach, keys, filled, summed)
-        chunks = chunks.unionByName(summaries, allowMissingColumns=True)
-
-    chunk = Window.partitionBy(*keys, "_chunk").orderBy(position.asc_nulls_first())
-    own_rows = compute(chunks, chunk).where(quotient(position, size) == F.col("_chunk"))
-    return result.unionByName(own_rows.drop("_position", "_chunk"))
+@dataclass(frozen=True)
+class Series:
+    """Rows as series: ``keys`` identify one, and ``order`` is unique within it."""
+
+    groups: GroupsBySize
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Series":
+        return cls(split_heavy_groups(rows, keys), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.groups.united()
+
+    def where(self, condition: Column) -> "Series":
+        return replace(self, groups=self.groups.transform(lambda rows: rows.where(condition)))
+
+    def derive(
+        self,
+        compute: Callable[[DataFrame, WindowSpec], DataFrame],
+        *,
+        before: int = 0,
+        after: int = 0,
+        filled: Sequence[str] = (),
+        summed: Sequence[str] = (),
+    ) -> "Series":
+        """Add the columns that ``compute(rows, window)`` derives within each series.
+
+        ``compute`` keeps every row and column it is given, and may look at no more than:
+
+        - ``before`` earlier and ``after`` later rows;
+        - the last non-null value, however far back, of the ``filled`` columns;
+        - the running total of the ``summed`` columns.
+        """
+        light, heavy = self.groups
+        light = compute(light, Window.partitionBy(*self.keys).orderBy(*self.order))
+        if heavy is None:
+            return replace(self, groups=GroupsBySize(light, None))
+
+        size = min(rows_per_task(heavy.sparkSession), MAX_CHUNK_ROWS)
+        numbered = number_rows(heavy, [*self.keys, *self.order], "_position")
+        position = F.col("_position")
+        first, last = quotient(position - after, size), quotient(position + before, size)
+        chunks = numbered.withColumn("_chunk", F.explode(F.sequence(first, last)))
+        if filled or summed:
+            out_of_reach = numbered.withColumn("_chunk", last + 1)
+            summaries = _summarize_earlier_rows(out_of_reach, self.keys, filled, summed)
+            chunks = chunks.unionByName(summaries, allowMissingColumns=True)
+
+        chunk = Window.partitionBy(*self.keys, "_chunk").orderBy(position.asc_nulls_first())
+        own_rows = compute(chunks, chunk).where(quotient(position, size) == F.col("_chunk"))
+        return replace(self, groups=GroupsBySize(light, own_rows.drop("_position", "_chunk")))
 
 
 def _summarize_earlier_rows(

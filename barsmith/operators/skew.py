@@ -8,7 +8,7 @@ Two session settings decide which plan runs. Neither changes a result.
     Inputs up to this size are not checked for heavy groups, and may be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +37,13 @@ class GroupsBySize(NamedTuple):
     light: DataFrame
     heavy: DataFrame | None
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "GroupsBySize":
+        """Apply a filter or a projection to both parts."""
+        return GroupsBySize(step(self.light), None if self.heavy is None else step(self.heavy))
+
+    def united(self) -> DataFrame:
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task should handle."""

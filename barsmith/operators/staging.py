@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import midnight, utc_date
 from barsmith.operators import daysets
 from barsmith.operators.bars import DAY_KEY, dated_deliveries, has_key, precedence
-from barsmith.operators.series import over_series, running_total
+from barsmith.operators.series import Series, running_total
 from barsmith.operators.skew import reusable
 from barsmith.schemas import BAR_VALUES
 
@@ -62,7 +62,7 @@ def load_stats(staged: DataFrame, bars: DataFrame) -> DataFrame:
         return loads.withColumn("rows_total", running_total("rows_inserted", in_order))
 
     loads = reusable(traffic.join(inserts, "load_id", "full").fillna({"rows_inserted": 0}))
-    totals = over_series(loads, [], ["load_id"], add_total, summed=["rows_inserted"])
+    totals = Series.of(loads, [], ["load_id"]).derive(add_total, summed=["rows_inserted"]).rows
     return totals.where(F.isnotnull("load_id")).select(
         "load_id",
         "rows_loaded",
@@ -90,10 +90,13 @@ def revision_history(staged: DataFrame) -> DataFrame:
         )
 
     deliveries = reusable(best_per_load(staged).select(*DAY_KEY, "load_id", *BAR_VALUES))
-    marked = over_series(deliveries, DAY_KEY, ["load_id"], mark_changes, before=1)
-    changes = reusable(marked.where(F.col("changed") == 1))
-    versions = over_series(changes, DAY_KEY, ["load_id"], link_versions, after=1, summed=["changed"])
-    return versions.select(*DAY_KEY, "version_no", *BAR_VALUES, "load_id", "replaced_by")
+    versions = (
+        Series.of(deliveries, DAY_KEY, ["load_id"])
+        .derive(mark_changes, before=1)
+        .where(F.col("changed") == 1)
+        .derive(link_versions, after=1, summed=["changed"])
+    )
+    return versions.rows.select(*DAY_KEY, "version_no", *BAR_VALUES, "load_id", "replaced_by")
 
 
 def as_known_at(staged: DataFrame, cutoff: datetime) -> DataFrame:

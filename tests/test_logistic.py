@@ -25,7 +25,8 @@ def test_both_solvers_find_a_known_minimum(spark):
     model = logistic.fit_up_day_model(logistic.up_day_rows(bars))
     expected = pytest.approx((1.2442, -0.3921), abs=1e-4)
     assert (model.coefficients["change"], model.intercept) == expected
-    assert in_task.fit_logistic_line(changes, (changes > 0).astype(int), np.ones(8)) == expected
+    lines = in_task.fit_logistic_lines(changes, (changes > 0) * 1, np.ones(8), np.array([8]))
+    assert tuple(np.concatenate(lines)) == expected
 
 
 def test_the_up_day_model_reaches_its_minimum(spark, medium_dir):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.indicators import last_known
 from barsmith.operators import daysets
-from barsmith.operators.series import number_rows, over_series, running_total
+from barsmith.operators.series import Series, number_rows, running_total
 from barsmith.operators.skew import ROWS_PER_TASK_SETTING, split_heavy_groups
 from barsmith.session import literal_frame
 from tests.compare import assert_same_rows
@@ -42,15 +42,15 @@ def test_chunks_of_any_size_give_the_whole_series_answer(spark, tiny_tasks, valu
         )
 
     frame = literal_frame(spark, rows, "key string, i int, value int, one bigint")
-    result = over_series(
-        frame, ["key"], ["i"], compute, before=3, after=2, filled=["value"], summed=["one"]
+    result = Series.of(frame, ["key"], ["i"]).derive(
+        compute, before=3, after=2, filled=["value"], summed=["one"]
     )
     expected = []
     for key, run in series.items():
         known = accumulate(run, lambda last, value: last if value is None else value)
         columns = zip(run, [None] * 3 + run, run[2:] + [None] * 2, known)
         expected += [(key, i, value, 1, *rest, i + 1) for i, (value, *rest) in enumerate(columns)]
-    assert_same_rows(result, expected)
+    assert_same_rows(result.rows, expected)
 
 
 def test_no_window_sees_much_more_than_a_task_should(spark, tiny_tasks):
@@ -60,7 +60,7 @@ def test_no_window_sees_much_more_than_a_task_should(spark, tiny_tasks):
         whole = window.rowsBetween(-3000, 3000)
         return frame.withColumn("size", F.count("*").over(whole))
 
-    result = over_series(rows, ["key"], ["id"], window_size, before=20, after=1)
+    result = Series.of(rows, ["key"], ["id"]).derive(window_size, before=20, after=1).rows
     assert tuple(result.agg(F.count("*"), F.max("size")).first()) == (3000, 45 + 20 + 1)
 
 
