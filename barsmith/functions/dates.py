@@ -23,6 +23,16 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(quotient(day_start, MICROS_PER_DAY).cast("int"))
 
 
+def utc_weekday(timestamp: Column | str) -> Column:
+    """The UTC day of the week, Monday being 0."""
+    return F.weekday(utc_date(timestamp))
+
+
+def utc_day_of_month(timestamp: Column | str) -> Column:
+    """The UTC day of the month, from 1."""
+    return F.dayofmonth(utc_date(timestamp))
+
+
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_date(timestamp), "month")

@@ -32,7 +32,7 @@ def parse_integer(field: Column) -> Column:
 
 def parse_decimal(field: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent."""
-    return finite(F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double")))
+    return F.when(field.rlike(DECIMAL_PATTERN), finite(field.try_cast("double")))
 
 
 def parse_date(field: Column) -> Column:

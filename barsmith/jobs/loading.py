@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import landed
-from barsmith.operators.bars import at_midnight, best_per_day, has_key, upsert_bars
+from barsmith.operators.bars import at_midnight, bar_day, best_per_day, has_key
+from barsmith.operators.skew import join_side, lookup
 from barsmith.session import materialize
 from barsmith.sources.tables import Table
 from barsmith.sources.text_formats import read_csv, write_csv
@@ -35,8 +36,8 @@ def upsert_rows(rows: DataFrame, bars: Table, *delivery: str) -> LoadReport:
     ``delivery`` names the column in which a greater value counts as later. Rows without a ticker
     or timestamp are rejected. If no row is left, nothing is written.
     """
-    rows_loaded, rows_rejected = count_rows(rows)
-    rows_written = bars.merge(at_midnight(best_per_day(rows, *delivery)), upsert_bars)
+    rows_loaded, rows_rejected = rows.agg(F.count("*"), F.count_if(~has_key())).first()
+    rows_written = bars.upsert(at_midnight(best_per_day(rows, *delivery)), bar_day())
     return announce(bars, LoadReport(rows_loaded, rows_rejected, rows_written, bars.count()))
 
 
@@ -46,8 +47,12 @@ def upsert_staged(staged: DataFrame, bars: Table) -> LoadReport:
 
 
 def upsert_csv(landed_files: DataFrame, bars: Table, reports: str) -> LoadReport:
-    """Upsert the lines of landed CSV files, read by position. Broken files are refused whole."""
+    """Upsert the lines of landed CSV files, read by position. Broken files are refused whole.
+
+    The ``refused_files`` and the keyless ``rejected_rows`` are listed in ``reports``.
+    """
     lines, files_refused = stage_files(landed_files, reports)
+    report_rejected(lines, reports)
     return replace(upsert_rows(lines, bars, "file_id"), files_refused=files_refused)
 
 
@@ -103,10 +108,11 @@ def stage_files(
     lines = materialize(landed.parse_lines(landed_files))
     refused = landed.broken_files(lines)
     if also_refused is not None:
-        reasons = refused.unionByName(also_refused).groupBy(*landed.FILE_KEY)
-        refused = reasons.agg(F.array_join(F.array_sort(F.collect_list("reason")), "; ").alias("reason"))
-    refused = materialize(refused)
-    return landed.accepted_lines(lines, refused), report_rows(refused, reports, "refused_files")
+        reasons = F.array_join(F.array_sort(F.collect_list("reason")), "; ").alias("reason")
+        refused = refused.unionByName(also_refused).groupBy(*landed.FILE_KEY).agg(reasons)
+    refused = join_side(refused)
+    accepted = lookup(lines, refused, landed.FILE_KEY, "left_anti").drop("is_good")
+    return accepted, report_rows(refused.rows, reports, "refused_files")
 
 
 def report_rows(rows: DataFrame, reports: str, subject: str) -> int:
@@ -117,9 +123,9 @@ def report_rows(rows: DataFrame, reports: str, subject: str) -> int:
     return n_rows
 
 
-def count_rows(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of those among them that lack a ticker or a timestamp."""
-    return tuple(rows.agg(F.count("*"), F.count_if(~has_key())).first())
+def report_rejected(lines: DataFrame, reports: str) -> int:
+    """List the lines that an upsert cannot place, for lack of a ticker or a timestamp."""
+    return report_rows(lines.where(~has_key()), reports, "rejected_rows")
 
 
 def announce(table: Table, report: LoadReport) -> LoadReport:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import midnight
 from barsmith.jobs.loading import upsert_staged
 from barsmith.operators.bars import dated_deliveries
-from barsmith.operators.features import apply_feature_changes, feature_changes, feature_table
+from barsmith.operators.feature_updates import feature_changes
+from barsmith.operators.features import feature_table
+from barsmith.schemas import BAR_KEY
 from barsmith.session import materialize
 from barsmith.sources.tables import Table
 
@@ -27,8 +29,9 @@ def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[st
 
     touched = dated_deliveries(staged).groupBy("ticker").agg(midnight(F.min("date")).alias("since"))
     changes = materialize(feature_changes(features.read(), bars.read(), touched))
-    features.merge(changes, apply_feature_changes)
+    features.upsert(changes, BAR_KEY, deleted=F.col("action") == "delete")
 
-    counts = {"insert": 0, "update": 0, "delete": 0} | dict(changes.groupBy("action").count().collect())
+    counts = {"insert": 0, "update": 0, "delete": 0}
+    counts.update(changes.groupBy("action").count().collect())
     log.info("%s: %d rows inserted, %d updated, %d deleted", features.name, *counts.values())
     return counts

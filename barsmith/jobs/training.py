@@ -19,7 +19,7 @@ from barsmith.models.per_ticker import fit_ticker_forests
 from barsmith.operators import market, metrics
 from barsmith.operators.features import FEATURES, training_rows
 from barsmith.operators.landed import FILE_KEY
-from barsmith.operators.skew import lookup
+from barsmith.operators.skew import join_side, lookup
 from barsmith.operators.splits import Split, holdout_split
 from barsmith.schemas import BAR_KEY
 from barsmith.session import literal_frame, materialize, run_concurrently
@@ -188,10 +188,10 @@ def train_ticker_forests(
     labelled = materialize(training_rows(history))
     sizes = labelled.groupBy("ticker").agg(F.count("*").alias("training_rows"))
     tickers = history.select("ticker").distinct().join(sizes, "ticker", "left").fillna(0)
-    skipped = materialize(tickers.where(F.col("training_rows") < spec.min_rows))
-    report_rows(skipped, reports, "skipped_tickers")
+    skipped = join_side(tickers.where(F.col("training_rows") < spec.min_rows))
+    report_rows(skipped.rows, reports, "skipped_tickers")
 
-    usable = lookup(labelled, skipped.select("ticker"), ["ticker"], "left_anti")
+    usable = lookup(labelled, skipped, ["ticker"], "left_anti")
     scored = materialize(fit_ticker_forests(usable, spec, model))
     held_out = judged(scored.where(F.col("subset") == "test"))
     write_csv(metrics.evaluate(held_out, ["ticker"]), f"{reports}/ticker_metrics")

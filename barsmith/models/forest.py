@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import quotient
 from barsmith.operators.features import ANALYSIS_FEATURES, FEATURES
 from barsmith.operators.series import number_rows
+from barsmith.operators.skew import task_count
 from barsmith.operators.splits import SEED, balanced_weights
 from barsmith.session import literal_frame
 from barsmith.sources import files
@@ -25,6 +26,9 @@ MIN_ROWS_PER_FIT_TASK = 3000
 MAX_ROWS_PER_FIT_TASK = 250_000
 FIT_TASKS_PER_WAVE = 8
 
+# Walking all trees costs far more than shuffling a row, so a task scores only this much input.
+SCORING_BYTES_PER_TASK = 32 * 2**20
+
 SCORE_TOLERANCE = 1e-12
 
 
@@ -142,8 +146,10 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and the ``probability`` of class 1 to rows that have every feature."""
-        vectors = rows.withColumn("_vector", array_to_vector(feature_array(self.features)))
-        scored = with_prediction(self.model.transform(vectors), vector_to_array("_probabilities")[1])
+        spread = rows.repartition(task_count(rows, SCORING_BYTES_PER_TASK))
+        vectors = spread.withColumn("_vector", array_to_vector(feature_array(self.features)))
+        probability = vector_to_array("_probabilities")[1]
+        scored = with_prediction(self.model.transform(vectors), probability)
         return scored.drop("_vector", "_probabilities")
 
     def disagreement(self, other: "Forest", rows: DataFrame) -> DataFrame:

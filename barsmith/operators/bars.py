@@ -1,4 +1,4 @@
-"""The bar table's own rules: clean values, one bar per ticker and day, and the upsert."""
+"""The bar table's own rules: clean values, and one winning bar per ticker and day."""
 
 from collections.abc import Sequence
 
@@ -53,15 +53,9 @@ def at_midnight(days: DataFrame) -> DataFrame:
     return days.withColumn("timestamp", midnight("date")).drop("date")
 
 
-def upsert_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """``stored`` after each row of ``batch`` has replaced all rows of its ticker and day.
-
-    ``batch`` holds at most one row per ticker and day.
-    """
-    day = utc_date("timestamp")
-    replaced = batch.select("ticker", day.alias("_day"))
-    kept = stored.withColumn("_day", day).join(replaced, ["ticker", "_day"], "left_anti")
-    return kept.select(stored.columns).unionByName(batch.select(stored.columns))
+def bar_day() -> list[Column | str]:
+    """The key of the upsert: a new bar replaces all stored rows of its ticker and UTC day."""
+    return ["ticker", utc_date("timestamp")]
 
 
 def sort_bars(bars: DataFrame) -> DataFrame:

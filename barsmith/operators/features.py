@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import utc_date
+from barsmith.functions.dates import utc_day_of_month, utc_weekday
 from barsmith.functions.indicators import (
     exceeds,
     next_day_label,
@@ -24,7 +24,6 @@ from barsmith.functions.indicators import (
 from barsmith.functions.numbers import finite, flag
 from barsmith.operators.bars import with_finite
 from barsmith.operators.series import Series
-from barsmith.operators.skew import lookup, reusable, top_per_group
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 SHORT_WINDOW = 5
@@ -63,21 +62,10 @@ def add_returns(bars: DataFrame) -> DataFrame:
     return histories(bars).derive(compute, after=1, filled=["close"]).rows
 
 
-def add_moving_averages(rows: DataFrame, history: WindowSpec, **prefixes: str) -> DataFrame:
-    """Add ``<prefix>5`` and ``<prefix>20`` for each column named by a keyword.
-
-    Spark would sum a sliding frame anew for every row. Here the long window is put together from
-    four short ones, and a null anywhere in a window makes its sum null.
-    """
-    sums = {name: f"_{name}_sum" for name in prefixes}
-    rows = rows.withColumns(
-        {sums[name]: total(trailing(name, SHORT_WINDOW, history)) for name in prefixes}
-    )
-    averages = {}
-    for name, prefix in prefixes.items():
-        averages[f"{prefix}{SHORT_WINDOW}"] = F.col(sums[name]) / SHORT_WINDOW
-        averages[f"{prefix}{LONG_WINDOW}"] = total(_blocks(sums[name], history)) / LONG_WINDOW
-    return _add_finite(rows, **averages).drop(*sums.values())
+def add_moving_averages(rows: DataFrame, history: WindowSpec) -> DataFrame:
+    """Add ``ma5`` and ``ma20``."""
+    rows = rows.withColumn("_close_sum", _short_sum("close", history))
+    return _add_finite(rows, **_moving_averages(history)).drop("_close_sum")
 
 
 def add_features(
@@ -97,31 +85,42 @@ def add_features(
         daily_return = relative_change("close", 1, history)
         if keep_return is not None:
             daily_return = F.when(keep_return, F.col("daily_return")).otherwise(daily_return)
-        rows = _add_finite(
+        changes = _add_finite(
             rows,
             daily_return=daily_return,
             momentum_5d=relative_change("close", SHORT_WINDOW, history),
             volume_change_1d=relative_change("volume", 1, history),
+            _close_sum=_short_sum("close", history),
+            _volume_sum=_short_sum("volume", history),
         )
-        rows = add_moving_averages(rows, history, close="ma", volume="volume_ma")
-        neighbours = {
-            "return_lag1": F.lag("daily_return").over(history),
-            "next_return": F.lead("daily_return").over(history),
-            "next_timestamp": F.lead("timestamp").over(history),
-        }
-        return _add_volatilities(rows.withColumns(neighbours), history)
+        returns = trailing("daily_return", SHORT_WINDOW, history)
+        short_windows = changes.withColumns(
+            {
+                "return_lag1": returns[1],
+                "next_return": F.lead("daily_return").over(history),
+                "next_timestamp": F.lead("timestamp").over(history),
+                "_return_mean": total(returns) / SHORT_WINDOW,
+                "_return_scatter": scatter(returns),
+            }
+        )
+        long_windows = _add_finite(
+            short_windows,
+            **_moving_averages(history),
+            **_volatilities(history),
+            volume_ma20=total(_blocks("_volume_sum", history)) / LONG_WINDOW,
+        )
+        return long_windows.drop("_close_sum", "_volume_sum", "_return_mean", "_return_scatter")
 
     windowed = Series.of(bars, series, order).derive(
         compute, before=LONG_WINDOW, after=1, filled=["close", "volume"]
     )
-    day = utc_date("timestamp")
     return windowed.rows.withColumns(
         {
             "price_above_ma20": flag(exceeds("close", "ma20")),
             "ma5_ma20_diff": finite(F.col("ma5") - F.col("ma20")),
             "volume_ratio_20": finite(F.try_divide("volume", "volume_ma20")),
-            "weekday": F.weekday(day),
-            "day_of_month": F.dayofmonth(day),
+            "weekday": utc_weekday("timestamp"),
+            "day_of_month": utc_day_of_month("timestamp"),
         }
     )
 
@@ -164,60 +163,6 @@ def analysis_features(rows: DataFrame) -> DataFrame:
     return featured if "target" in rows.columns else featured.withColumn("target", same_day_label())
 
 
-def recent_history(bars: DataFrame) -> DataFrame:
-    """The few bars per ticker on which the features of its newest bar, and of later ones, depend.
-
-    These are the last 21 bars and the last close and volume before them. Ranking bars separately
-    by which of those two values they lack finds all of them in one pass, before any shuffle.
-    """
-    gaps = {"_no_close": F.isnull("close"), "_no_volume": F.isnull("volume")}
-    newest = top_per_group(
-        bars.withColumns(gaps), ["ticker", *gaps], [F.desc("timestamp")], LONG_WINDOW + 2, "_age"
-    )
-    return newest.select(bars.columns)
-
-
-def latest_features(bars: DataFrame) -> DataFrame:
-    """The features of each ticker's newest bar, and whether that bar is ``scorable``."""
-    newest = add_features(reusable(recent_history(bars))).where(F.isnull("next_timestamp"))
-    return newest.select(*BAR_KEY, *ANALYSIS_FEATURES, is_scorable().alias("scorable"))
-
-
-def feature_changes(stored: DataFrame, bars: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to insert, update or delete (``action``) to bring a feature table up to date.
-
-    ``touched`` gives, per ticker, the instant ``since`` which its bars may have changed. Only the
-    bars from there on are recomputed, and the one before them, whose target looks ahead.
-    """
-    history = reusable(lookup(bars, touched, ["ticker"], "inner"))
-    is_earlier = F.col("timestamp") < F.col("since")
-    context = recent_history(history.where(is_earlier)).unionByName(history.where(~is_earlier))
-    recomputed = reusable(
-        add_features(context)
-        .where(F.coalesce("next_timestamp", "timestamp") >= F.col("since"))
-        .withColumn("target", next_day_label())
-        .select(*FEATURE_TABLE_COLUMNS, "since")
-    )
-    reach = recomputed.groupBy("ticker").agg(F.min(F.least("timestamp", "since")).alias("since"))
-    outdated = lookup(stored, reach, ["ticker"], "inner").where(~is_earlier)
-
-    values = F.struct(*[name for name in FEATURE_TABLE_COLUMNS if name not in BAR_KEY])
-    new = recomputed.where(is_scorable()).select(*BAR_KEY, values.alias("new"))
-    old = outdated.select(*BAR_KEY, values.alias("old"))
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        new.join(old, list(BAR_KEY), "full")
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*BAR_KEY, "new.*", action.alias("action"))
-    )
-
-
-def apply_feature_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A feature table after the output of ``feature_changes`` has been applied to it."""
-    kept = stored.join(changes.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    return kept.unionByName(changes.where(F.col("action") != "delete").drop("action"))
-
-
 def training_readiness(bars: DataFrame, min_rows: int) -> DataFrame:
     """Per ticker, how many bars survive warm-up and cleaning, and whether enough remain to train."""
     counts = (
@@ -233,21 +178,33 @@ def training_readiness(bars: DataFrame, min_rows: int) -> DataFrame:
     return counts.withColumn("trainable", F.col("training_rows") >= min_rows)
 
 
+def _short_sum(name: str, history: WindowSpec) -> Column:
+    return total(trailing(name, SHORT_WINDOW, history))
+
+
 def _blocks(name: str, history: WindowSpec) -> list[Column]:
-    """A figure of the short window, for each of the short windows that make up the long one."""
+    """A figure of the short window, for each of the short windows that make up the long one.
+
+    Spark would aggregate a sliding frame anew for every row, which costs several times as much.
+    """
     return trailing(name, LONG_WINDOW // SHORT_WINDOW, history, step=SHORT_WINDOW)
 
 
-def _add_volatilities(rows: DataFrame, history: WindowSpec) -> DataFrame:
+def _moving_averages(history: WindowSpec) -> dict[str, Column]:
+    return {
+        "ma5": F.col("_close_sum") / SHORT_WINDOW,
+        "ma20": total(_blocks("_close_sum", history)) / LONG_WINDOW,
+    }
+
+
+def _volatilities(history: WindowSpec) -> dict[str, Column]:
     """The long window's scatter is that within its short windows plus that between their means."""
-    returns = trailing("daily_return", SHORT_WINDOW, history)
-    rows = rows.withColumns({"_mean": total(returns) / SHORT_WINDOW, "_scatter": scatter(returns)})
-    within, between = total(_blocks("_scatter", history)), scatter(_blocks("_mean", history))
-    return _add_finite(
-        rows,
-        volatility_5d=F.sqrt(F.col("_scatter") / (SHORT_WINDOW - 1)),
-        volatility_20d=F.sqrt((within + SHORT_WINDOW * between) / (LONG_WINDOW - 1)),
-    ).drop("_mean", "_scatter")
+    within = total(_blocks("_return_scatter", history))
+    between = SHORT_WINDOW * scatter(_blocks("_return_mean", history))
+    return {
+        "volatility_5d": F.sqrt(F.col("_return_scatter") / (SHORT_WINDOW - 1)),
+        "volatility_20d": F.sqrt((within + between) / (LONG_WINDOW - 1)),
+    }
 
 
 def _add_finite(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -21,7 +21,6 @@ from barsmith.functions.parsing import (
 )
 from barsmith.operators.bars import has_key
 from barsmith.operators.lines import data_lines, split_lines
-from barsmith.operators.skew import lookup
 from barsmith.schemas import BAR_COLUMNS
 
 FILE_KEY = ("file_id", "path")
@@ -75,11 +74,6 @@ def broken_files(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_good")).groupBy(*FILE_KEY).agg(reason.alias("reason"))
 
 
-def accepted_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:
-    """The lines of the files that are not refused, repeats and null keys included."""
-    return lookup(lines, refused.select(*FILE_KEY), FILE_KEY, "left_anti").drop("is_good")
-
-
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per file and named column, the narrowest type that holds every one of its values."""
     fields = split_lines(files.select(*FILE_KEY, "content"), FILE_KEY).select(

@@ -16,7 +16,8 @@ INPUT_BYTES_PER_TASK = 16 * 2**20
 
 def header_line() -> Column:
     """The first line of ``content``."""
-    return F.split("content", LINE_END, 2)[0]
+    end = F.coalesce(F.nullif(F.instr("content", "\n"), F.lit(0)), F.octet_length("content"))
+    return F.split(F.left("content", end), LINE_END)[0]
 
 
 def count_data_lines() -> Column:

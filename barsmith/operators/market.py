@@ -84,7 +84,7 @@ def ma_crossovers(bars: DataFrame) -> DataFrame:
 
     def add_direction(rows: DataFrame, history: WindowSpec) -> DataFrame:
         direction = F.when(exceeds("ma5", "ma20"), "up").when(exceeds("ma20", "ma5"), "down")
-        return add_moving_averages(rows, history, close="ma").withColumn("direction", direction)
+        return add_moving_averages(rows, history).withColumn("direction", direction)
 
     def add_previous(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("previous", last_known("direction", history, -1))

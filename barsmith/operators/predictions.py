@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import utc_date
+from barsmith.functions.dates import utc_date, utc_day_of_month
 from barsmith.functions.indicators import next_day_label
 from barsmith.operators.features import add_returns, feature_table
 from barsmith.operators.metrics import is_right
@@ -82,7 +82,7 @@ def return_by_day_of_month(predictions: DataFrame) -> DataFrame:
     """The mean ``actual_return`` on each day of the month."""
     return (
         predictions.where(F.isnotnull("actual_return"))
-        .groupBy(F.dayofmonth(utc_date("timestamp")).alias("day_of_month"))
+        .groupBy(utc_day_of_month("timestamp").alias("day_of_month"))
         .agg(F.count("*").alias("n_bars"), F.avg("actual_return").alias("avg_return"))
     )
 

@@ -53,20 +53,38 @@ def drift(features: DataFrame, baseline_end: date) -> DataFrame:
 
 
 def target_profile(labelled: DataFrame) -> DataFrame:
-    """Each feature's mean before rises and before other bars, and its correlation with ``target``."""
-    is_up = F.col("target") == 1
+    """Each feature's mean before rises and before other bars, and its correlation with the target.
+
+    With a 0/1 target, the correlation follows from each class's size, mean and variance.
+    """
+    classes = labelled.groupBy("target").agg(
+        F.count("*").alias("n_rows"),
+        *[F.avg(name).alias(f"{name}_mean") for name in FEATURES],
+        *[F.var_pop(name).alias(f"{name}_variance") for name in FEATURES],
+        *[F.max(name).alias(f"{name}_max") for name in FEATURES],
+    )
+
+    def of_class(target: int, value: Column) -> Column:
+        return F.max(F.when(F.col("target") == target, value))
+
+    n_up, n_down = (F.coalesce(of_class(target, F.col("n_rows")), F.lit(0)) for target in (1, 0))
 
     def measures(name: str) -> dict[str, Column]:
-        spread = F.stddev_samp(name) * F.stddev_samp("target")
+        # Summing would give a constant feature slightly different means in the two classes.
+        variance = F.col(f"{name}_variance")
+        mean = F.when(variance == 0, F.col(f"{name}_max")).otherwise(F.col(f"{name}_mean"))
         return {
-            "n_up": F.count_if(is_up),
-            "n_down": F.count_if(~is_up),
-            "mean_up": F.avg(F.when(is_up, F.col(name))),
-            "mean_down": F.avg(F.when(~is_up, F.col(name))),
-            "correlation": F.try_divide(F.covar_samp(name, "target"), spread),
+            "n_up": n_up,
+            "n_down": n_down,
+            "mean_up": of_class(1, mean),
+            "mean_down": of_class(0, mean),
+            "within": F.sum(variance * F.col("n_rows")),
         }
 
-    return labelled.agg(_per_feature(FEATURES, measures)).select(F.inline("per_feature"))
+    profile = classes.agg(_per_feature(FEATURES, measures)).select(F.inline("per_feature"))
+    between = F.expr("(mean_up - mean_down) * sqrt(try_divide(n_up, n_up + n_down) * n_down)")
+    correlation = F.try_divide(between, F.hypot(between, F.sqrt("within")))
+    return profile.withColumn("correlation", correlation).drop("within")
 
 
 def approx_percentiles(features: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import utc_date
 from barsmith.operators import daysets
 from barsmith.operators.bars import best_per_day
-from barsmith.operators.skew import lookup
+from barsmith.operators.skew import join_side, lookup
 from barsmith.schemas import BAR_COLUMNS
 
 DEFAULT_BACKFILL_DAYS = 365
 BACKFILL_DAYS_PATTERN = r"\A *\+?(\d{1,5}) *\z"
-RANGE_KEY = ("ticker", "range_start", "range_end")
 
 # A ticker and block with more requests than this is shared out among several join keys.
 REQUESTS_PER_JOIN_KEY = 256
@@ -59,7 +58,8 @@ def ingest_ranges(requests: DataFrame, bars: DataFrame, run_date: date) -> DataF
     unless that is already stored.
     """
     newest = yesterday(run_date)
-    stored = bars.groupBy("ticker").agg(F.bool_or(utc_date("timestamp") == newest).alias("is_current"))
+    is_current = F.bool_or(utc_date("timestamp") == newest).alias("is_current")
+    stored = bars.groupBy("ticker").agg(is_current)
     backfills = ~F.coalesce("backfill_done", F.isnotnull("is_current"))
     explicit = backfills & _has_both_dates()
     start = (
@@ -97,9 +97,8 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     many requests want the same block, they are dealt into lanes that each get a copy of its bars.
     """
     pieces = daysets.cut_into_blocks(ranges)
-    demand = pieces.groupBy(*daysets.KEY).agg(
-        F.ceil(F.count("*") / REQUESTS_PER_JOIN_KEY).alias("lanes")
-    )
+    lanes = F.ceil(F.count("*") / REQUESTS_PER_JOIN_KEY).alias("lanes")
+    demand = join_side(pieces.groupBy(*daysets.KEY).agg(lanes))
     dealt = lookup(pieces, demand, daysets.KEY, "inner").select(
         *daysets.KEY, F.pmod(F.xxhash64("request_id"), "lanes").alias("lane"), "request_id", "days"
     )
@@ -116,35 +115,35 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def range_coverage(ranges: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add to each range the days with a bar in it: ``n_bars``, ``first_day`` and ``last_day``."""
+    """Per request with a bar in its range, those days: ``n_bars``, ``first_day``, ``last_day``."""
     stored = daysets.of_bars(bars).withColumnRenamed("days", "stored")
-    pieces = daysets.cut_into_blocks(ranges.select(*RANGE_KEY).distinct())
     covered = F.col("days").bitwiseAND(F.col("stored"))
-    per_range = (
-        lookup(pieces, stored, daysets.KEY, "inner")
-        .groupBy(*RANGE_KEY)
+    return (
+        lookup(daysets.cut_into_blocks(ranges), stored, daysets.KEY, "inner")
+        .where(covered != 0)
+        .groupBy("request_id")
         .agg(
             daysets.count_days(covered).alias("n_bars"),
             F.min(daysets.first_day(covered)).alias("first_day"),
             F.max(daysets.last_day(covered)).alias("last_day"),
         )
     )
-    return lookup(ranges, per_range, RANGE_KEY).fillna({"n_bars": 0})
 
 
 def backfill_outcomes(ranges: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per request, what the bar table holds of its range, and whether that completes its backfill."""
+    """Per request, what the bar table holds of its range, and whether its backfill is done."""
     closes = best_per_day(bars).select(
         "ticker", F.col("date").alias("last_day"), F.col("close").alias("last_close")
     )
-    return range_coverage(ranges, bars).join(closes, ["ticker", "last_day"], "left").select(
+    covered = ranges.join(range_coverage(ranges, bars), "request_id", "left")
+    return covered.join(closes, ["ticker", "last_day"], "left").select(
         "request_id",
         "ticker",
-        "n_bars",
+        F.coalesce("n_bars", F.lit(0)).alias("n_bars"),
         "first_day",
         "last_day",
         "last_close",
-        (F.col("n_bars") > 0).alias("backfill_done"),
+        F.isnotnull("n_bars").alias("backfill_done"),
     )
 
 

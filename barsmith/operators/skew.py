@@ -1,11 +1,13 @@
 """Joins and per-group selections that stay parallel when one key holds much of the data.
 
-Two session settings decide which plan runs. Neither changes a result.
+Three session settings decide which plan runs. None of them changes a result.
 
 ``spark.barsmith.rowsPerTask``
     The most rows of one group that a single task should handle.
 ``spark.barsmith.smallInputBytes``
-    Inputs up to this size are not checked for heavy groups, and may be broadcast.
+    Inputs up to this size are not checked for heavy groups.
+``spark.barsmith.broadcastBytes``
+    A join side is broadcast only if it has been measured and is no larger than this.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,14 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import materialize, materialize_counted
+from barsmith.session import materialize, materialize_measured
 
 ROWS_PER_TASK_SETTING = "spark.barsmith.rowsPerTask"
 SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
+BROADCAST_SETTING = "spark.barsmith.broadcastBytes"
 DEFAULT_ROWS_PER_TASK = 250_000
 DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
-MAX_BROADCAST_KEYS = 500_000
+BYTES_PER_FIELD = 8
 PROBES_PER_HEAVY_GROUP = 400
 JOIN_SALTS = 16
 RANKING_SALTS = 1024
@@ -45,6 +49,14 @@ class GroupsBySize(NamedTuple):
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
 
+class JoinSide(NamedTuple):
+    """Materialized rows whose size is known, not estimated."""
+
+    rows: DataFrame
+    n_rows: int
+    can_broadcast: bool
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task should handle."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -71,6 +83,24 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that the columns of ``rows`` take. They must be scalars."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    lengths = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts]
+    return sum(lengths, F.count("*") * (BYTES_PER_FIELD * (len(rows.columns) + 1)))
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether rows of this ``size_in_bytes`` may be sent to every executor."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def join_side(rows: DataFrame) -> JoinSide:
+    """Materialize one side of a join, and measure on the way whether it can be broadcast."""
+    rows, figures = materialize_measured(rows, n_rows=F.count("*"), size=size_in_bytes(rows))
+    return JoinSide(rows, figures["n_rows"], fits_broadcast(rows.sparkSession, figures["size"]))
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that will be read more than once: materialized, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)
@@ -92,27 +122,33 @@ def split_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
     fraction = min(1.0, PROBES_PER_HEAVY_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     too_large = sizes.where(F.col("count") > limit * fraction)
-    heavy_keys, n_heavy = materialize_counted(too_large.select(*keys))
-    if n_heavy == 0:
+    heavy_keys = join_side(too_large.select(*keys))
+    if not heavy_keys.n_rows:
         return GroupsBySize(rows, None)
-    if n_heavy > MAX_BROADCAST_KEYS:
+    if not heavy_keys.can_broadcast:
         return everything_heavy
     return GroupsBySize(
-        rows.join(F.broadcast(heavy_keys), list(keys), "left_anti").select(rows.columns),
-        rows.join(F.broadcast(heavy_keys), list(keys), "left_semi").select(rows.columns),
+        lookup(rows, heavy_keys, keys, "left_anti").select(rows.columns),
+        lookup(rows, heavy_keys, keys, "left_semi").select(rows.columns),
     )
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame | JoinSide, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join many rows to a table with one row per key (inner, left, semi or anti).
 
-    A small table is broadcast. A larger one is copied under a few salts, which spreads a hot key
-    and puts a plain shuffle on both sides: the only shape that adaptive execution splits further.
+    A table that measures small is broadcast. A larger one is copied under a few salts, which
+    spreads a hot key and puts a plain shuffle on both sides: the only shape that adaptive
+    execution splits further.
     """
-    if is_small(per_key):
-        return rows.join(F.broadcast(per_key), list(keys), how)
+    side = per_key if isinstance(per_key, JoinSide) else join_side(per_key)
+    if how == "left_anti" and not side.n_rows:
+        return rows
+    if side.can_broadcast:
+        return rows.join(F.broadcast(side.rows), list(keys), how)
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % JOIN_SALTS)
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    copies = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

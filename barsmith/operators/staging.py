@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import midnight, utc_date
-from barsmith.operators import daysets
 from barsmith.operators.bars import DAY_KEY, dated_deliveries, has_key, precedence
 from barsmith.operators.series import Series, running_total
 from barsmith.operators.skew import reusable
@@ -48,8 +47,7 @@ def load_stats(staged: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
     # The stored days are credited to a load without an id, which sorts before every real one.
-    stored = daysets.to_dates(daysets.of_bars(bars))
-    origins = deliveries.where(placed).unionByName(stored, allowMissingColumns=True)
+    origins = dated_deliveries(staged.unionByName(bars, allowMissingColumns=True))
     inserter = F.when(F.every(F.isnotnull("load_id")), F.min("load_id"))
     inserts = (
         origins.groupBy(*DAY_KEY)

@@ -1,10 +1,11 @@
 """One indicator for every bar, null while its window is incomplete.
 
-All of them select from the one feature definition; Spark computes only the selected windows.
+The rolling ones select from the one feature definition; Spark computes only the windows needed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from barsmith.functions.dates import utc_day_of_month, utc_weekday
 from barsmith.functions.indicators import next_day_label, same_day_label, up_day
 from barsmith.models.logistic import with_change
 from barsmith.operators.features import add_features
@@ -69,12 +70,12 @@ def volume_change_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC day of the week, Monday being 0."""
-    return _indicator(spark, data_dir, "weekday")
+    return _per_bar(spark, data_dir, utc_weekday("timestamp").alias("weekday"))
 
 
 def day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC day of the month."""
-    return _indicator(spark, data_dir, "day_of_month")
+    return _per_bar(spark, data_dir, utc_day_of_month("timestamp").alias("day_of_month"))
 
 
 def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,11 @@ def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 if the bar closed above its open, else 0."""
-    return Dataset(spark, data_dir).bars.select(*BAR_KEY, up_day().alias("winner"))
+    return _per_bar(spark, data_dir, up_day().alias("winner"))
+
+
+def _per_bar(spark: SparkSession, data_dir: str, indicator: Column) -> DataFrame:
+    return Dataset(spark, data_dir).bars.select(*BAR_KEY, indicator)
 
 
 def _indicator(spark: SparkSession, data_dir: str, indicator: Column | str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The catalog tables that jobs maintain: plain Parquet, partitioned by period.
 
-Parquet tables have no ``MERGE``, so a merge rewrites just the partitions it touches. Spark swaps
-partitions one by one, and a stop in the middle could lose one. The merged rows are therefore
-written aside first, and the next job to open the table finishes an interrupted swap. A table
-takes one writer at a time; any Spark session can read it by name.
+Parquet tables have no ``MERGE``. An upsert appends where it only adds rows, and overwrites just
+the partitions in which it replaces some. Spark swaps partitions one by one, and a stop in the
+middle could lose one. Their new rows are therefore written aside first, and the next job to open
+the table finishes an interrupted swap. A table takes one writer at a time; any Spark session can
+read it by name.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.functions.dates import utc_date
+from barsmith.functions.numbers import as_column
+from barsmith.operators.skew import fits_broadcast, size_in_bytes
 from barsmith.session import literal_frame, materialize_counted, materialize_measured, measured
 from barsmith.sources import files
 
@@ -70,7 +74,7 @@ class Table:
     def columns(self) -> list[str]:
         return self._fields.names
 
-    def read(self, periods: Sequence[date] | None = None) -> DataFrame:
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows as stored now, optionally of some periods only. A later write outdates them."""
         if not files.exists(self.spark, self._data):
             return literal_frame(self.spark, [], self.schema)
@@ -99,9 +103,12 @@ class Table:
             self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all contents by ``rows``, which must not be read from this table."""
+        """Replace all contents by ``rows``. The old ones stay until the new ones are complete."""
         self._finish_pending_swap()
-        self._write(rows, "overwrite")
+        if self.is_new:
+            self._write(rows, "overwrite")
+        else:
+            self._swap(self._conform(rows), "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, whether or not they are there already."""
@@ -110,45 +117,42 @@ class Table:
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Add each distinct row that is not stored yet, null equalling null; return how many."""
-        unseen, n_unseen, periods = self._stage(rows.select(self.columns).distinct())
-        if self._holds_any(periods):
-            stored = self.read(periods)
+        unseen, batch = self._stage(rows.select(self.columns).distinct())
+        n_unseen = batch["n_rows"]
+        if self._holds_any(batch["periods"]):
+            stored = self.read(batch["periods"])
             same = [unseen[name].eqNullSafe(stored[name]) for name in self.columns]
             unseen, n_unseen = materialize_counted(unseen.join(stored, same, "left_anti"))
         if n_unseen:
             self.append(unseen)
         return n_unseen
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def upsert(
+        self, rows: DataFrame, key: Sequence[Column | str], deleted: Column | None = None
     ) -> int:
-        """Replace the periods that ``changes`` touch by ``combine(their rows, changes)``.
+        """Replace the stored rows that share a key with ``rows``, and add the others.
 
-        Returns the number of changes. Without any, nothing is written.
+        Rows with equal keys must fall into the same period. A row for which ``deleted`` holds only
+        removes. Returns the number of rows; without any, nothing is written.
         """
-        changes, n_changes, periods = self._stage(changes)
-        if not n_changes:
-            return 0
-        merged = self._conform(combine(self.read(periods), changes))
-        if not self._holds_any(periods):
-            self.append(merged)
-            return n_changes
-
-        merged, observation = measured(merged, occupied=self._periods())
-        copy = files.WorkingCopy(merged, self._folder)
-        emptied = [str(period) for period in set(periods) - set(observation.get["occupied"])]
-        self._set_note("pending", {"rows": copy.folder, "emptied": emptied})
-        self._finish_pending_swap()
-        copy.discard()
-        return n_changes
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Replace the stored rows that share a key with ``rows``, and add the others."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
-
-        return self.merge(rows.select(self.columns), combine)
+        changes, batch = self._stage(rows)
+        keys = changes.select([as_column(part).alias(f"_key{i}") for i, part in enumerate(key)])
+        if fits_broadcast(self.spark, batch["size"]):
+            keys = F.broadcast(keys)
+        same_key = [as_column(part) == F.col(name) for part, name in zip(key, keys.columns)]
+        arrivals = self._conform(changes if deleted is None else changes.where(~deleted))
+
+        outdated = []
+        if self._holds_any(batch["periods"]):
+            replaced = self.read(batch["periods"]).join(keys, same_key, "left_semi")
+            outdated = replaced.agg(self._periods()).first()[0]
+        if outdated:
+            kept = self.read(outdated).join(keys, same_key, "left_anti")
+            merged = kept.unionByName(arrivals.where(self._period().isin(outdated)))
+            self._swap(merged, "dynamic", outdated)
+        if len(outdated) < len(batch["periods"]):
+            self.append(arrivals.where(~self._period().isin(outdated)))
+        return batch["n_rows"]
 
     @property
     def _stored_schema(self) -> str:
@@ -177,28 +181,31 @@ class Table:
                 self._update_catalog()
         return layout["period"]
 
+    def _day(self) -> Column:
+        is_date = self._fields[self.time_column].dataType.typeName() == "date"
+        return F.col(self.time_column) if is_date else utc_date(self.time_column)
+
     def _period(self) -> Column:
         if not self.time_column:
             return F.lit(WHOLE_TABLE)
-        is_date = self._fields[self.time_column].dataType.typeName() == "date"
-        day = F.col(self.time_column) if is_date else utc_date(self.time_column)
-        return day if self.period == "day" else F.trunc(day, self.period)
+        return self._day() if self.period == "day" else F.trunc(self._day(), self.period)
 
     def _periods(self) -> Column:
         """Aggregate: the distinct periods, of which the calendar allows only so many."""
         return F.collect_set(self._period())
 
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int, list[date]]:
-        """Incoming rows, materialized before the table changes, with their number and periods."""
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        """Incoming rows, materialized before the table changes, and what was measured of them."""
         self._finish_pending_swap()
-        rows, figures = materialize_measured(
-            rows, n_rows=F.count("*"), n_dated=F.count(self._period()), periods=self._periods()
+        n_rows, n_dated = F.count("*"), F.count(self._period())
+        rows, batch = materialize_measured(
+            rows, n_rows=n_rows, n_dated=n_dated, periods=self._periods(), size=size_in_bytes(rows)
         )
-        if figures["n_dated"] < figures["n_rows"]:
+        if batch["n_dated"] < batch["n_rows"]:
             raise ValueError(f"Rows without a {self.time_column} cannot be merged into {self.name}")
-        return rows, figures["n_rows"], figures["periods"]
+        return rows, batch
 
-    def _holds_any(self, periods: Sequence[date]) -> bool:
+    def _holds_any(self, periods: Collection[date]) -> bool:
         return any(files.exists(self.spark, self._period_folder(period)) for period in periods)
 
     def _period_folder(self, period: date | str) -> str:
@@ -210,10 +217,9 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = self._conform(rows)
         if self.time_column:
-            # Rebalancing splits a large period among tasks and keeps a small one in one file.
-            spread = rows.withColumn(PARTITION, self._period()).hint("rebalance", PARTITION)
-            ordered = spread.sortWithinPartitions(PARTITION, *self.columns[:2])
-            writer = ordered.write.partitionBy(PARTITION)
+            # Rebalancing splits a large day among tasks and packs small days into shared files.
+            spread = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
+            writer = spread.withColumn(PARTITION, self._period()).write.partitionBy(PARTITION)
         else:
             writer = rows.write
         writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).parquet(self._data)
@@ -221,6 +227,15 @@ class Table:
             self._set_note("written", True)
         self._update_catalog()
 
+    def _swap(self, rows: DataFrame, overwrite_mode: str, periods: Collection[date] = ()) -> None:
+        """Overwrite all ("static") or some ``periods`` ("dynamic") by way of a copy of the rows."""
+        rows, observation = measured(rows, occupied=self._periods())
+        copy = files.WorkingCopy(rows, self._folder)
+        emptied = [str(period) for period in set(periods) - set(observation.get["occupied"])]
+        self._set_note("pending", {"rows": copy.folder, "mode": overwrite_mode, "emptied": emptied})
+        self._finish_pending_swap()
+        copy.discard()
+
     def _finish_pending_swap(self) -> None:
         pending = self._note("pending")
         if not pending:
@@ -230,7 +245,7 @@ class Table:
             no_rows = literal_frame(self.spark, [], self.schema)
             no_rows.write.mode("overwrite").parquet(self._period_folder(period))
         merged = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        self._write(merged, "overwrite", "dynamic")
+        self._write(merged, "overwrite", pending["mode"])
         self._set_note("pending", None)
 
     def _update_catalog(self) -> None:
@@ -263,7 +278,7 @@ def table_folder(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Any table of the catalog, or one that a job left in the warehouse folder without a metastore."""
+    """A table of the catalog, or one that a job without a metastore left in the warehouse."""
     if not spark.catalog.tableExists(name):
         folder = table_folder(spark, name)
         if layout := files.read_json(spark, f"{folder}/layout.json"):

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import utc_date
-from barsmith.jobs.loading import count_rows, stage_files
+from barsmith.jobs.loading import report_rejected, stage_files
 from barsmith.operators import market, provider
 from barsmith.operators.bars import dated_deliveries, precedence
-from barsmith.operators.features import latest_features
+from barsmith.operators.feature_updates import history_since, latest_features
 from barsmith.operators.requests import yesterday
-from barsmith.operators.skew import lookup
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources.tables import Table
 from barsmith.streaming.deliveries import apply_winners, batch_winners
@@ -22,13 +21,17 @@ log = logging.getLogger(__name__)
 
 
 def ingest_files(landed_files: DataFrame, bars: Table, reports: str, runner: Runner) -> None:
-    """Upsert CSV files as they land. Each batch lists its refused files in ``<reports>/batch_<n>``."""
+    """Upsert CSV files as they land.
+
+    Each batch lists its refused files and rejected rows in ``<reports>/batch_<n>``.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines, _ = stage_files(batch, f"{reports}/batch_{batch_id}")
-        loaded, rejected = count_rows(lines)
-        written = apply_winners(batch_winners(lines, "file_id"), bars)
-        log.info("Batch %d: %d rows loaded, %d rejected, %d written", batch_id, loaded, rejected, written)
+        batch_reports = f"{reports}/batch_{batch_id}"
+        lines, _ = stage_files(batch, batch_reports)
+        report_rejected(lines, batch_reports)
+        rows_written = apply_winners(batch_winners(lines, "file_id"), bars)
+        log.info("%s: batch %d wrote %d rows", bars.name, batch_id, rows_written)
 
     runner.run(landed_files, load)
 
@@ -48,20 +51,15 @@ def track_freshness(staged: DataFrame, freshness: Table, run_date: date, runner:
     tickers = plausible.groupBy("ticker").agg(
         F.count("*").alias("rows_seen"), F.max(precedence("date", "load_id")).alias("newest")
     )
-    updates = tickers.select(
+    standing = tickers.select(
         "ticker",
         "rows_seen",
         F.col("newest.date").alias("last_day"),
         F.col("newest.close").alias("last_close"),
         "newest.load_id",
+        F.datediff(F.lit(yesterday(run_date)), "newest.date").alias("days_behind"),
     )
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = stored.join(changed, "ticker", "left_anti").drop("days_behind")
-        days_behind = F.datediff(F.lit(yesterday(run_date)), "last_day")
-        return kept.unionByName(changed).withColumn("days_behind", days_behind)
-
-    runner.run(updates, lambda batch, _: freshness.merge(batch, combine), "update")
+    runner.run(standing, lambda batch, _: freshness.replace(batch), "complete")
 
 
 def track_win_rate(staged: DataFrame, bars: Table, win_rates: Table, runner: Runner) -> None:
@@ -84,8 +82,8 @@ def track_latest_features(staged: DataFrame, bars: Table, features: Table, runne
     def update(batch: DataFrame, _: int) -> None:
         winners = batch_winners(batch, "load_id")
         apply_winners(winners, bars)
-        touched = winners.select("ticker").distinct()
-        histories = lookup(bars.read().select(*BAR_COLUMNS), touched, ["ticker"], "left_semi")
+        touched = winners.groupBy("ticker").agg(F.max("timestamp").alias("since"))
+        histories = history_since(bars.read().select(*BAR_COLUMNS), touched)
         features.upsert(latest_features(histories), ["ticker"])
 
     runner.run(staged, update)

@@ -8,7 +8,7 @@ that outranks the stored one replaces it. Seeded rows have no delivery and alway
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.bars import at_midnight, best_per_day, upsert_bars
+from barsmith.operators.bars import at_midnight, bar_day, best_per_day
 from barsmith.schemas import BAR_KEY, BAR_VALUES
 from barsmith.session import materialize
 from barsmith.sources.tables import Table
@@ -33,4 +33,4 @@ def apply_winners(winners: DataFrame, table: Table) -> int:
     delivered = table.read_around(winners).where(F.isnotnull("delivery_id"))
     paired = winners.join(delivered.select(*BAR_KEY, rank.alias("standing")), list(BAR_KEY), "left")
     newer = paired.where(F.isnull("standing") | (rank > F.col("standing"))).drop("standing")
-    return table.merge(newer, upsert_bars)
+    return table.upsert(newer, bar_day())

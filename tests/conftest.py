@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barsmith.operators.skew import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING
+from barsmith.operators.skew import BROADCAST_SETTING, ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING
 from barsmith.plans.workspace import Workspace
 from barsmith.session import build_session
 from tests.awkward_data import write_awkward_tables
@@ -55,3 +55,14 @@ def tiny_tasks(spark) -> Iterator[None]:
     yield
     spark.conf.unset(ROWS_PER_TASK_SETTING)
     spark.conf.unset(SMALL_INPUT_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Make every join take the plan meant for two large sides."""
+    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)

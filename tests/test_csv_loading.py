@@ -38,6 +38,8 @@ def test_the_later_file_wins_and_a_broken_one_is_reported(spark, landing, work):
     assert_same_rows(bars.read(), expected)
     _, refusal = csv_lines(work.path("refused_files"))
     assert "broken.csv" in refusal and "the first is line 4" in refusal
+    _, rejection = csv_lines(work.path("rejected_rows"))
+    assert "z.csv,4,,2024-01-03T00:00:00Z" in rejection
 
 
 def test_appending_keeps_duplicates_until_the_table_is_replaced(spark, landing, work):

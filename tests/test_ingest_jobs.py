@@ -67,7 +67,7 @@ def test_a_load_stopped_at_any_step_ends_in_the_same_table(
 
     for table in (bars, flags):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(table, "merge", stop)
+            patch.setattr(table, "upsert", stop)
             run()
         assert flags.count() == 0
 
@@ -110,7 +110,7 @@ def test_a_backfill_stores_flags_after_bars_and_can_be_repeated(
 ):
     bars = work.table("bars", layouts.BARS)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(flags, "merge", stop)
+        patch.setattr(flags, "upsert", stop)
         ingest.backfill(requests, responses, bars, flags, TODAY)
     assert (bars.count(), flags.count()) == (3, 0)
     ingest.backfill(requests, responses, bars, flags, TODAY)
@@ -170,7 +170,7 @@ def test_a_refresh_changes_only_the_affected_feature_rows(spark, work, monkeypat
     staged = literal_frame(spark, staged, schemas.STAGED_BARS)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(features, "merge", stop)
+        patch.setattr(features, "upsert", stop)
         refresh_features(staged, bars, features)
     # The lost volume spoils 20 windows; the new bar is added, and labels the one before it.
     assert refresh_features(staged, bars, features) == {"insert": 1, "update": 1, "delete": 20}

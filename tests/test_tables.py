@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.jobs.loading import LoadReport, upsert_rows
+from barsmith.schemas import BAR_KEY
 from barsmith.sources import layouts
 from barsmith.sources.tables import Table, period_for, read_table, table_folder
-from tests.builders import Stopped, at, bars_frame, data_files, local
+from tests.builders import Stopped, at, bars_frame, data_files, local, stop
 from tests.compare import assert_same_rows
 
 STORED = [
@@ -45,6 +46,24 @@ def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(spark, table):
     assert not list(local(table_folder(spark, table.name)).glob("copy_*"))
 
 
+def test_a_month_that_only_gains_rows_is_not_rewritten(spark, table):
+    newcomer = [("B", at("2023-12-29"), 1.0, 2.0, 3.0), ("B", at("2024-01-02"), 2.0, 3.0, 4.0)]
+    before = data_files(table)
+    upsert_rows(bars_frame(spark, newcomer), table)
+    assert before < data_files(table)
+    assert_same_rows(table.read(), STORED + newcomer)
+
+
+def test_a_stop_between_rewriting_and_appending_is_made_good(spark, table, monkeypatch):
+    earlier = ("B", at("2023-12-29"), 1.0, 2.0, 3.0)
+    batch = bars_frame(spark, [*BATCH, earlier])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table, "append", stop)
+        upsert_rows(batch, table)
+    upsert_rows(batch, table)
+    assert_same_rows(table.read(), [*MERGED, earlier])
+
+
 def test_an_empty_batch_and_a_second_seed_write_nothing(spark, table):
     before = data_files(table)
     assert upsert_rows(bars_frame(spark, BATCH[-1:]), table) == LoadReport(1, 1, 0, 3)
@@ -65,8 +84,16 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch)
     assert_same_rows(layouts.BARS.open(spark, table.name).read(), MERGED)
 
 
+def test_a_replacement_that_fails_leaves_the_old_contents(spark, table):
+    failing = table.read().withColumn("close", F.raise_error("made up for this test"))
+    with pytest.raises(Exception, match="made up for this test"):
+        table.replace(failing)
+    table.replace(table.read().where("close > 10"))
+    assert_same_rows(read_table(spark, table.name), STORED[1:])
+
+
 def test_a_period_can_lose_all_of_its_rows(spark, table):
-    table.merge(bars_frame(spark, STORED[:1]), lambda stored, gone: stored.exceptAll(gone))
+    table.upsert(bars_frame(spark, STORED[:1]), BAR_KEY, deleted=F.lit(True))
     assert_same_rows(table.read(), STORED[1:])
 
 
