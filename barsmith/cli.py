@@ -148,12 +148,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barsmith", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="barsmith",
+        description=__doc__,
+        epilog="@FILE stands for the options in that file, one --option=value per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
-        options = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        options = commands.add_parser(name, help=summary, description=description)
         for parameter in command.parameters:
             _add_options(options, command, parameter)
         if any(layout.time_column for layout in command.tables.values()):

@@ -1,4 +1,4 @@
-"""The same-day analysis: which features go with a rising day. It describes; it does not forecast."""
+"""The same-day analysis: which features go with a rising day. It forecasts nothing."""
 
 import logging
 from collections.abc import Sequence
@@ -76,7 +76,8 @@ def analyze(
     write_csv(stored, f"{output}/predictions")
     write_csv(trained.forest.importance_table(spark).drop("place"), f"{output}/feature_importance")
     write_csv(confusion, f"{output}/confusion_matrix")
-    write_csv(return_by_day_of_month(stored).orderBy("day_of_month"), f"{output}/return_by_day_of_month")
+    mean_returns = return_by_day_of_month(stored).orderBy("day_of_month")
+    write_csv(mean_returns, f"{output}/return_by_day_of_month")
 
     totals = metrics.summary(outcomes).first()
     tn, fp, fn, tp = (cell.n_rows for cell in sorted(confusion.collect()))
@@ -102,7 +103,9 @@ def analyze(
     return report
 
 
-def analyze_uploads(uploads: DataFrame, output: str, spec: ForestSpec = SAME_DAY_FOREST) -> DataFrame:
+def analyze_uploads(
+    uploads: DataFrame, output: str, spec: ForestSpec = SAME_DAY_FOREST
+) -> DataFrame:
     """Run the same-day forest on analysts' uploads, with their own returns and labels if supplied.
 
     Writes ``refused_uploads``, ``predictions`` and ``metrics.json`` to ``output``, and returns the

@@ -16,7 +16,9 @@ from barsmith.sources.text_formats import read_csv, write_csv
 log = logging.getLogger(__name__)
 
 
-def fetch_to_csv(requests: DataFrame, responses: DataFrame, output: str, run_date: date) -> DataFrame:
+def fetch_to_csv(
+    requests: DataFrame, responses: DataFrame, output: str, run_date: date
+) -> DataFrame:
     """Land the requested bars as CSV, with times of day and whole volumes; return what was written.
 
     If no bar is found, nothing is written and earlier output stays.

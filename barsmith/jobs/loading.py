@@ -56,7 +56,9 @@ def upsert_csv(landed_files: DataFrame, bars: Table, reports: str) -> LoadReport
     return replace(upsert_rows(lines, bars, "file_id"), files_refused=files_refused)
 
 
-def append_csv(landed_files: DataFrame, bars: Table, reports: str, mode: str = "append") -> LoadReport:
+def append_csv(
+    landed_files: DataFrame, bars: Table, reports: str, mode: str = "append"
+) -> LoadReport:
     """Bulk-load the CSV files whose detected columns fit the table, keeping every line as it is."""
     lines, files_refused = stage_files(landed_files, reports, landed.clashing_files(landed_files))
     return replace(bulk_load(lines, bars, mode), files_refused=files_refused)

@@ -97,7 +97,9 @@ def fit_next_day_forest(history: DataFrame, spec: ForestSpec = NEXT_DAY_FOREST)
     return TrainedForest.fit(_split_history(history, spec), spec)
 
 
-def train_forest(history: DataFrame, model: str, spec: ForestSpec = NEXT_DAY_FOREST) -> TrainedForest:
+def train_forest(
+    history: DataFrame, model: str, spec: ForestSpec = NEXT_DAY_FOREST
+) -> TrainedForest:
     """Train the next-day forest and store it with its manifest, metrics and importances."""
     trained = fit_next_day_forest(history, spec)
     _store(trained, model)
@@ -163,10 +165,15 @@ def walk_forward(
             return literal_frame(spark, [], WALK_FORWARD_SCHEMA)
         quarter = labelled.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
         scored = Forest.fit(train, spec).score(quarter)
-        context = [F.lit(quarter_start).alias("quarter_start"), F.lit(n_train).cast("bigint").alias("n_train")]
+        context = [
+            F.lit(quarter_start).alias("quarter_start"),
+            F.lit(n_train).cast("bigint").alias("n_train"),
+        ]
         return materialize(scored.select(*BAR_KEY, *context, "target", "prediction", "probability"))
 
-    per_quarter = run_concurrently(spark, score_quarter, quarters_before(run_date, quarters), threads=2)
+    per_quarter = run_concurrently(
+        spark, score_quarter, quarters_before(run_date, quarters), threads=2
+    )
     scores = reduce(DataFrame.unionByName, per_quarter)
     write_csv(metrics.evaluate(judged(scores), ["quarter_start"]), f"{reports}/quarters")
     return scores

@@ -7,10 +7,11 @@ from fractions import Fraction
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
+from barsmith.models.columns import feature_array, with_prediction
 from barsmith.operators.features import ANALYSIS_FEATURES, FEATURES
 from barsmith.operators.series import number_rows
 from barsmith.operators.skew import task_count
@@ -67,18 +68,6 @@ SAME_DAY_FOREST = ForestSpec(
 )
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The named features as one array of doubles, in the given order."""
-    return F.array(*[F.col(name).cast("double") for name in features])
-
-
-def with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
-    """Add ``prediction``, which is 1 exactly above a ``probability`` of one half, and the latter."""
-    scored = rows.withColumn("probability", probability)
-    prediction = (F.col("probability") > 0.5).cast("int").alias("prediction")
-    return scored.select(*scored.drop("probability").columns, prediction, "probability")
-
-
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest and its manifest, which fixes the order of its features."""
@@ -154,7 +143,9 @@ class Forest:
 
     def disagreement(self, other: "Forest", rows: DataFrame) -> DataFrame:
         """One row: how many rows both forests scored, and on how many their scores differ."""
-        ours = self.score(rows).withColumnsRenamed({"prediction": "_call", "probability": "_chance"})
+        ours = self.score(rows).withColumnsRenamed(
+            {"prediction": "_call", "probability": "_chance"}
+        )
         differs = (F.col("prediction") != F.col("_call")) | (
             F.abs(F.col("probability") - F.col("_chance")) > SCORE_TOLERANCE
         )
@@ -170,7 +161,8 @@ class Forest:
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """``importances`` as rows in one partition, with their ``place`` from 1."""
         rows = [(*share, place) for place, share in enumerate(self.importances().items(), start=1)]
-        return literal_frame(spark, rows, "feature string, importance double, place int").coalesce(1)
+        table = literal_frame(spark, rows, "feature string, importance double, place int")
+        return table.coalesce(1)
 
 
 def _arrange(train: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:

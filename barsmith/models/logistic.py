@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.indicators import price_change, up_day
 from barsmith.functions.numbers import finite
-from barsmith.models.forest import feature_array, with_prediction
-from barsmith.session import materialize
+from barsmith.models.columns import feature_array, with_prediction
+from barsmith.session import literal_frame, materialize
 from barsmith.sources import files
 
 UP_DAY_FEATURES = ("change",)
@@ -102,7 +102,8 @@ def fit_logistic(weighted: DataFrame, features: Sequence[str]) -> LogisticModel
         tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
-    fitted = regression.fit(weighted.withColumn("features", array_to_vector(feature_array(features))))
+    vectors = weighted.withColumn("features", array_to_vector(feature_array(features)))
+    fitted = regression.fit(vectors)
     coefficients = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return LogisticModel(coefficients, fitted.intercept)
 
@@ -113,3 +114,28 @@ def fit_up_day_model(rows: DataFrame) -> LogisticModel:
     if model is None:
         raise ValueError("The logistic model needs both up days and other days to train on")
     return model
+
+
+def summarize_up_day_fit(rows: DataFrame) -> DataFrame:
+    """One row: the counts of ``up_day_rows``, and the parameters and objective of their model.
+
+    The last three are null unless both kinds of day occur.
+    """
+    weighted = materialize(tally(rows, UP_DAY_FEATURES))
+    model = fit_logistic(weighted, UP_DAY_FEATURES)
+    unknown = F.lit(None).cast("double")
+    return weighted.agg(
+        *class_totals(),
+        (F.lit(model.coefficients["change"]) if model else unknown).alias("coefficient"),
+        (F.lit(model.intercept) if model else unknown).alias("intercept"),
+        (model.objective() if model else unknown).alias("objective"),
+    )
+
+
+def fit_terms(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The fitted intercept and coefficients, one ``term`` per row; all null with only one class."""
+    rows = materialize(labelled.select(*features, "target"))
+    model = fit_logistic(rows.withColumn("weight", F.lit(1)), features)
+    fitted = {"intercept": model.intercept, **model.coefficients} if model else {}
+    terms = [(term, fitted.get(term)) for term in ("intercept", *features)]
+    return literal_frame(labelled.sparkSession, terms, "term string, coefficient double")

@@ -43,7 +43,7 @@ def precedence(*delivery: str) -> Column:
 
 
 def best_per_day(rows: DataFrame, *delivery: str) -> DataFrame:
-    """The winning row of each ``ticker`` and ``date``, with its time of day. Ignores keyless rows."""
+    """The winning keyed row of each ``ticker`` and ``date``, with its time of day."""
     days = dated_deliveries(rows).groupBy(*DAY_KEY)
     return days.agg(F.max(precedence(*delivery)).alias("best")).select(*DAY_KEY, "best.*")
 

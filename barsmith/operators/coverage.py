@@ -25,9 +25,12 @@ def missing_dates(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     return daysets.to_dates(daysets.subtract(daysets.of_ranges(ranges), daysets.of_bars(bars)))
 
 
-def count_ticker_days(bars: DataFrame) -> int:
-    """The number of distinct pairs of ticker and day."""
-    return daysets.of_bars(bars).agg(daysets.count_days()).first()[0]
+def count_ticker_days(bars: DataFrame, absent_from: DataFrame | None = None) -> int:
+    """The number of distinct pairs of ticker and day, or of those that other bars lack."""
+    days = daysets.of_bars(bars)
+    if absent_from is not None:
+        days = daysets.subtract(days, daysets.of_bars(absent_from))
+    return days.agg(daysets.count_days()).first()[0]
 
 
 def holes(bars: DataFrame) -> DataFrame:
@@ -37,12 +40,13 @@ def holes(bars: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("ticker").orderBy("block")
     history = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_empty_block = F.coalesce(F.lead("block").over(in_order) - 1, "block")
     stored = daysets.of_bars(bars).select(
         "ticker",
         "days",
         F.min(daysets.first_day(F.col("days"))).over(history).alias("first_day"),
         F.max(daysets.last_day(F.col("days"))).over(history).alias("last_day"),
-        F.sequence("block", F.coalesce(F.lead("block").over(in_order) - 1, "block")).alias("blocks"),
+        F.sequence("block", last_empty_block).alias("blocks"),
     )
     blocks = stored.select("*", F.posexplode("blocks").alias("step", "block"))
     present = F.when(F.col("step") == 0, F.col("days")).otherwise(0)

@@ -164,7 +164,7 @@ def analysis_features(rows: DataFrame) -> DataFrame:
 
 
 def training_readiness(bars: DataFrame, min_rows: int) -> DataFrame:
-    """Per ticker, how many bars survive warm-up and cleaning, and whether enough remain to train."""
+    """Per ticker, how many bars survive warm-up and cleaning, and whether that is enough."""
     counts = (
         add_features(bars)
         .withColumn("scorable", is_scorable())

@@ -101,7 +101,9 @@ def infer_columns(files: DataFrame) -> DataFrame:
 
 def clashing_files(files: DataFrame) -> DataFrame:
     """The files whose detected names or types do not fit the bar table, with the ``reason``."""
-    clash = F.format_string("column %d is '%s' of type %s", "column_no", "column_name", "inferred_type")
+    clash = F.format_string(
+        "column %d is '%s' of type %s", "column_no", "column_name", "inferred_type"
+    )
     verdicts = (
         infer_columns(files)
         .unionByName(files.select(*FILE_KEY), allowMissingColumns=True)

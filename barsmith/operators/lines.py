@@ -37,7 +37,8 @@ def split_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
 
     def block(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
+        lines = F.slice("lines", start, LINES_PER_BLOCK)
+        return F.struct(start.alias("start"), lines.alias("block"))
 
     return (
         files.select(*carried, F.split("content", LINE_END).alias("lines"))

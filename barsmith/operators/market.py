@@ -50,10 +50,11 @@ def quality_report(bars: DataFrame) -> DataFrame:
 def top_movers(bars: DataFrame, k: int) -> DataFrame:
     """Each day's ``k`` biggest risers and ``k`` biggest fallers."""
     move = F.col("daily_return")
+    side = F.when(move > 0, "up").otherwise("down")
     moves = (
         add_returns(bars.select(*BAR_KEY, "close"))
         .where(move != 0)
-        .withColumns({"date": utc_date("timestamp"), "side": F.when(move > 0, "up").otherwise("down")})
+        .withColumns({"date": utc_date("timestamp"), "side": side})
     )
     ranked = top_per_group(moves, ["date", "side"], [F.abs(move).desc(), *BAR_KEY], k, "place")
     return ranked.select("date", "side", "place", "ticker", "daily_return")

@@ -74,7 +74,7 @@ def roc_curve(judged: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_matrix(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Four rows per group: the count of every pair of actual and predicted class, zeros included."""
+    """Four rows per group: the count of each actual and predicted class, zeros included."""
     cells = [
         F.struct(
             F.lit(actual).alias("actual"),

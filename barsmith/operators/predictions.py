@@ -109,12 +109,13 @@ def top_predictions(log: DataFrame, k: int) -> DataFrame:
     """Per model and day, the ``k`` tickers called up with the greatest probability."""
     calls = current_predictions(log).where(F.col("prediction") == 1)
     calls = calls.withColumn("date", utc_date("timestamp"))
-    ranked = top_per_group(calls, ["model_name", "date"], [F.desc("probability"), *BAR_KEY], k, "place")
+    likeliest_first = [F.desc("probability"), *BAR_KEY]
+    ranked = top_per_group(calls, ["model_name", "date"], likeliest_first, k, "place")
     return ranked.select("model_name", "date", "place", "ticker", "probability")
 
 
 def signal_returns(judged: DataFrame) -> DataFrame:
-    """Per model and day, the next-day return of the tickers called up against that of all scored."""
+    """Per model and day, the next-day return of the tickers called up and of all scored."""
     picked = F.col("prediction") == 1
     days = judged.groupBy("model_name", "date").agg(
         F.count("*").alias("n_scored"),
@@ -139,6 +140,7 @@ def compare_models(judged: DataFrame) -> DataFrame:
         return calls.toDF(f"model_{name}", *BAR_KEY, f"probability_{name}", f"right_{name}")
 
     right_a, right_b = F.col("right_a"), F.col("right_b")
+    gap = F.abs(F.col("probability_a") - F.col("probability_b"))
     return (
         side("a")
         .join(side("b"), list(BAR_KEY))
@@ -150,7 +152,7 @@ def compare_models(judged: DataFrame) -> DataFrame:
             F.count_if(right_a & ~right_b).alias("only_a_right"),
             F.count_if(~right_a & right_b).alias("only_b_right"),
             F.count_if(~right_a & ~right_b).alias("both_wrong"),
-            F.avg(F.abs(F.col("probability_a") - F.col("probability_b"))).alias("mean_probability_gap"),
+            F.avg(gap).alias("mean_probability_gap"),
         )
     )
 

@@ -37,7 +37,8 @@ def drift(features: DataFrame, baseline_end: date) -> DataFrame:
     )
 
     def of_baseline(name: str) -> Column:
-        return F.max(F.when(F.isnull("month_start"), F.col(name))).over(Window.partitionBy("feature"))
+        in_baseline = F.when(F.isnull("month_start"), F.col(name))
+        return F.max(in_baseline).over(Window.partitionBy("feature"))
 
     compared = periods.select(
         "month_start",

@@ -61,12 +61,7 @@ def ingest_ranges(requests: DataFrame, bars: DataFrame, run_date: date) -> DataF
     is_current = F.bool_or(utc_date("timestamp") == newest).alias("is_current")
     stored = bars.groupBy("ticker").agg(is_current)
     backfills = ~F.coalesce("backfill_done", F.isnotnull("is_current"))
-    explicit = backfills & _has_both_dates()
-    start = (
-        F.when(explicit, F.col("start_date"))
-        .when(backfills, run_date - timedelta(days=DEFAULT_BACKFILL_DAYS))
-        .otherwise(newest)
-    )
+    start, end = _backfill_range(run_date)
     return (
         lookup(requests, stored, ["ticker"])
         .where(backfills | ~F.coalesce("is_current", F.lit(False)))
@@ -74,12 +69,20 @@ def ingest_ranges(requests: DataFrame, bars: DataFrame, run_date: date) -> DataF
             "request_id",
             "ticker",
             F.when(backfills, "backfill").otherwise("daily").alias("run_mode"),
-            start.alias("range_start"),
-            F.when(explicit, F.col("end_date")).otherwise(newest).alias("range_end"),
+            F.when(backfills, start).otherwise(newest).alias("range_start"),
+            F.when(backfills, end).otherwise(newest).alias("range_end"),
         )
     )
 
 
+def backfill_ranges(requests: DataFrame, run_date: date) -> DataFrame:
+    """The history that each request asks for: its own range, or else the past year."""
+    start, end = _backfill_range(run_date)
+    return requests.select(
+        "request_id", "ticker", start.alias("range_start"), end.alias("range_end")
+    )
+
+
 def non_empty(ranges: DataFrame) -> DataFrame:
     """The ranges that hold at least one day."""
     return ranges.where(F.col("range_start") <= F.col("range_end"))
@@ -147,5 +150,13 @@ def backfill_outcomes(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _backfill_range(run_date: date) -> tuple[Column, Column]:
+    year_ago = run_date - timedelta(days=DEFAULT_BACKFILL_DAYS)
+    return (
+        F.when(_has_both_dates(), F.col("start_date")).otherwise(year_ago),
+        F.when(_has_both_dates(), F.col("end_date")).otherwise(yesterday(run_date)),
+    )
+
+
 def _has_both_dates() -> Column:
     return F.isnotnull("start_date") & F.isnotnull("end_date")

@@ -158,7 +158,7 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
     Spark cuts every input partition down to ``k`` rows per group before it shuffles, for any ``k``
-    up to ``spark.sql.optimizer.windowGroupLimitThreshold``. For large ``k`` see ``deep_top_per_group``.
+    up to ``spark.sql.optimizer.windowGroupLimitThreshold``. Beyond it, see ``deep_top_per_group``.
     """
     ranking = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= k)

@@ -146,7 +146,8 @@ def _bucket(shift: int) -> Column:
 def _histograms(tickets: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:
     """Per stratum, the number of tickets in each bucket, in ascending order of the buckets."""
     histograms = {}
-    for stratum, bucket, count in sorted(tickets.groupBy("stratum", _bucket(shift)).count().collect()):
+    counts = tickets.groupBy("stratum", _bucket(shift)).count()
+    for stratum, bucket, count in sorted(counts.collect()):
         histograms.setdefault(stratum, {})[bucket] = count
     return histograms
 
@@ -162,7 +163,8 @@ def _nth_ticket(tickets: DataFrame, n: int, histogram: dict[int, int]) -> Column
         candidates = tickets.where(_bucket(shift) == bucket)
         if n <= FINAL_SEARCH_ROWS:
             found = candidates.orderBy("ticket").limit(n).agg(F.max("ticket")).first()[0].asDict()
-            return F.struct(*[F.lit(part).cast("bigint").alias(name) for name, part in found.items()])
+            parts = [F.lit(part).cast("bigint").alias(name) for name, part in found.items()]
+            return F.struct(*parts)
         if shift == 0:
             raise ValueError("The key of a split must be unique")
         shift -= HISTOGRAM_BITS

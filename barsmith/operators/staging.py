@@ -142,7 +142,8 @@ def lateness(staged: DataFrame, due_after: timedelta = SCORING_DELAY) -> DataFra
     """
     arrivals = dated_deliveries(staged).groupBy(*DAY_KEY).agg(F.min("loaded_at").alias("arrival"))
     waited = F.unix_micros("arrival") - F.unix_micros(midnight("date"))
-    histogram = arrivals.groupBy("date", F.datediff(utc_date("arrival"), "date").alias("delay")).agg(
+    delay = F.datediff(utc_date("arrival"), "date").alias("delay")
+    histogram = arrivals.groupBy("date", delay).agg(
         F.count("*").alias("bars"),
         F.count_if(waited > due_after // timedelta(microseconds=1)).alias("late"),
     )

@@ -1,6 +1,6 @@
 """Analysts' own bar data, whose columns come in any case, padding and order.
 
-An analyst may supply a ``return`` and a ``target``; each is derived only where its column is absent.
+An analyst may supply a ``return`` and a ``target``; each is derived only if its column is absent.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,7 @@ def refused_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_rows(uploads: DataFrame) -> DataFrame:
-    """The lines of the accepted uploads that have a ticker and a time. Unreadable fields are null."""
+    """The lines of accepted uploads that have a ticker and a time. Unreadable fields are null."""
     used = ("ticker", "timestamp", "close", "volume", "return", "target")
     places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in used]
     accepted = _with_header(uploads).where("accepted")
@@ -92,9 +92,11 @@ def upload_features(uploads: DataFrame) -> DataFrame:
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
-    names = F.transform(F.split(header_line(), ","), lambda name: F.lower(F.btrim(name, F.lit(PADDING))))
+    as_written = F.split(header_line(), ",")
+    names = F.transform(as_written, lambda name: F.lower(F.btrim(name, F.lit(PADDING))))
     has_return = F.array_contains("names", "return")
-    required = F.when(has_return, F.lit(list(REQUIRED_WITH_RETURN))).otherwise(F.lit(list(BAR_COLUMNS)))
+    all_five, without_open = F.lit(list(BAR_COLUMNS)), F.lit(list(REQUIRED_WITH_RETURN))
+    required = F.when(has_return, without_open).otherwise(all_five)
     missing = F.array_except(required, "names")
     return uploads.withColumn("names", names).withColumns(
         {

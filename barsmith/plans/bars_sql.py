@@ -21,7 +21,8 @@ LATEST_BARS_PER_TICKER = f"""
 BARS_IN_REQUESTED_RANGES = f"""
     SELECT r.request_id, b.*
     FROM ({EXPLICIT_RANGES}) r
-    JOIN ({BARS}) b ON b.ticker = r.ticker AND b.timestamp::DATE BETWEEN range_start AND range_end"""
+    JOIN ({BARS}) b ON b.ticker = r.ticker
+        AND b.timestamp::DATE BETWEEN range_start AND range_end"""
 
 ISO_TIMESTAMPS = f"""
     SELECT ticker, replace(timestamp::VARCHAR, ' ', 'T') || 'Z' AS iso_text, timestamp

@@ -16,7 +16,8 @@ def ingest_ranges(requests: str, stored_days: str, today: str) -> str:
             if(explicit, start_date, {today} - if(backfills, 365, 1)) AS range_start,
             if(explicit, end_date, {today} - 1) AS range_end
         FROM modes
-        WHERE backfills OR ticker NOT IN (SELECT ticker FROM {stored_days} WHERE date = {today} - 1)"""
+        WHERE backfills
+            OR ticker NOT IN (SELECT ticker FROM {stored_days} WHERE date = {today} - 1)"""
 
 
 def _each_day(first: str, last: str) -> str:
@@ -40,7 +41,8 @@ DATE_SPINE = f"""
     SELECT request_id, ticker, {_each_day("range_start", "range_end")} AS date
     FROM ({RESOLVED_RANGES})"""
 
-EXISTING_DATES = f"SELECT * FROM ({STORED_DAYS}) WHERE ticker IN (SELECT ticker FROM ingest_requests)"
+EXISTING_DATES = f"""
+    SELECT * FROM ({STORED_DAYS}) WHERE ticker IN (SELECT ticker FROM ingest_requests)"""
 
 MISSING_DATES = f"SELECT ticker, date FROM ({DATE_SPINE}) EXCEPT {STORED_DAYS}"
 

@@ -1,6 +1,13 @@
 """What the queries in ``csv_files`` return, as DuckDB SQL."""
 
-from barsmith.plans.shared_sql import BARS, SAME_DAY_TARGET, best_per_day, featured, finite, upserted
+from barsmith.plans.shared_sql import (
+    BARS,
+    SAME_DAY_TARGET,
+    best_per_day,
+    featured,
+    finite,
+    upserted,
+)
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?Z?"
@@ -50,7 +57,8 @@ TYPED_LINES = f"""
 
 INFERRED_COLUMNS = f"""
     WITH names AS (
-        SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+        SELECT file_id, generate_subscripts(header, 1)::INT AS column_no,
+            unnest(header) AS column_name
         FROM (SELECT file_id, string_split({_HEADER}, ',') AS header FROM landed_files)
         WHERE header <> ['']),
     fields AS (
@@ -113,7 +121,8 @@ _FEATURED_UPLOAD_ROWS = featured(
 )
 
 FEATURED_UPLOADS = f"""
-    SELECT *, if(has_target, own_target, {SAME_DAY_TARGET}) AS target FROM ({_FEATURED_UPLOAD_ROWS})"""
+    SELECT *, if(has_target, own_target, {SAME_DAY_TARGET}) AS target
+    FROM ({_FEATURED_UPLOAD_ROWS})"""
 
 PREPARED_UPLOADS = f"""
     SELECT upload_id, line_no, ticker, timestamp, daily_return, target, return_lag1, volatility_5d,

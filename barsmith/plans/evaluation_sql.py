@@ -10,12 +10,14 @@ CURRENT_PREDICTIONS = f"""
         count(DISTINCT prediction) OVER bar = 2 AS flipped
     FROM ({LOG}) WHERE prediction IN (0, 1) AND probability BETWEEN 0 AND 1
     WINDOW bar AS (PARTITION BY model_name, ticker, timestamp)
-    QUALIFY row_number() OVER (bar ORDER BY load_date DESC, probability DESC, prediction DESC) = 1"""
+    QUALIFY row_number() OVER (
+        bar ORDER BY load_date DESC, probability DESC, prediction DESC) = 1"""
 
 TOP_PREDICTIONS = f"""
     SELECT model_name, timestamp::DATE AS date,
         row_number() OVER (
-            PARTITION BY model_name, date ORDER BY probability DESC, ticker, timestamp)::INT AS place,
+            PARTITION BY model_name, date
+            ORDER BY probability DESC, ticker, timestamp)::INT AS place,
         ticker, probability
     FROM ({CURRENT_PREDICTIONS}) WHERE prediction = 1 QUALIFY place <= 10"""
 
@@ -27,12 +29,15 @@ PREDICTION_OUTCOMES = f"""
 JUDGED = f"SELECT * FROM ({PREDICTION_OUTCOMES}) WHERE outcome IS NOT NULL"
 
 PUBLISHED_PREDICTIONS = f"""
-    SELECT timestamp, ticker, prediction, probability, actual_return, model_name, {TODAY} AS load_date
+    SELECT timestamp, ticker, prediction, probability, actual_return, model_name,
+        {TODAY} AS load_date
     FROM ({PREDICTION_OUTCOMES})"""
 
 PREDICTION_SUMMARY = f"""
-    SELECT model_name, count(*) AS total_predictions, sum(prediction)::BIGINT AS positive_predictions,
-        avg(prediction) AS positive_rate, count(outcome) AS n_judged, avg(is_right::INT) AS accuracy,
+    SELECT model_name, count(*) AS total_predictions,
+        sum(prediction)::BIGINT AS positive_predictions,
+        avg(prediction) AS positive_rate, count(outcome) AS n_judged,
+        avg(is_right::INT) AS accuracy,
         avg(outcome) AS always_up_accuracy
     FROM ({PREDICTION_OUTCOMES}) GROUP BY model_name"""
 
@@ -45,7 +50,8 @@ UNSCORED_BARS = f"""
     WITH logged AS ({LOG})
     SELECT ticker, timestamp,
         CASE timestamp > (SELECT max(timestamp) FROM logged WHERE logged.ticker = bar.ticker)
-            WHEN true THEN 'after_last_run' WHEN false THEN 'skipped' ELSE 'never_scored' END AS reason
+            WHEN true THEN 'after_last_run' WHEN false THEN 'skipped'
+                ELSE 'never_scored' END AS reason
     FROM (
         SELECT ticker, timestamp FROM ({FEATURED_BARS}) WHERE {SCORABLE}
         EXCEPT SELECT ticker, timestamp FROM logged) bar"""
@@ -57,7 +63,8 @@ ACCURACY = f"""
 
 ROLLING_ACCURACY = f"""
     WITH days AS (
-        SELECT model_name, timestamp::DATE AS date, count(*) AS n, count(*) FILTER (is_right) AS hits
+        SELECT model_name, timestamp::DATE AS date, count(*) AS n,
+            count(*) FILTER (is_right) AS hits
         FROM ({JUDGED}) GROUP BY 1, 2)
     SELECT d.model_name, d.date, d.n AS n_rows, d.hits / d.n AS accuracy,
         sum(e.n)::BIGINT AS n_rows_30d, sum(e.hits) / sum(e.n) AS accuracy_30d
@@ -69,7 +76,8 @@ ROC_AUC = f"""
         SELECT *, rank() OVER (PARTITION BY model_name ORDER BY probability)
             + (count(*) OVER (PARTITION BY model_name, probability) - 1) / 2 AS mid_rank
         FROM ({JUDGED}))
-    SELECT model_name, count(*) FILTER (outcome = 1) AS n_up, count(*) FILTER (outcome = 0) AS n_down,
+    SELECT model_name, count(*) FILTER (outcome = 1) AS n_up,
+        count(*) FILTER (outcome = 0) AS n_down,
         (sum(mid_rank * outcome) - n_up * (n_up + 1) / 2) / nullif(n_up * n_down, 0) AS auc
     FROM ranked GROUP BY model_name"""
 
@@ -87,7 +95,8 @@ ROC_CURVE = f"""
 CONFUSION_MATRIX = f"""
     SELECT model_name, actual, predicted,
         count(*) FILTER (outcome = actual AND prediction = predicted) AS n_rows
-    FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM ({JUDGED}))
+    FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted
+        FROM ({JUDGED}))
     GROUP BY 1, 2, 3"""
 
 CLASSIFICATION_REPORT = f"""
@@ -106,7 +115,8 @@ CLASSIFICATION_REPORT = f"""
     SELECT model_name, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT
     FROM classes GROUP BY model_name
     UNION ALL
-    SELECT model_name, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
+    SELECT model_name, 'weighted avg',
+        sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
         sum(n)::BIGINT
     FROM classes GROUP BY model_name"""
 

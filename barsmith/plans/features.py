@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.jobs.refresh import refresh_features
-from barsmith.models.forest import NEXT_DAY_FOREST, feature_array
+from barsmith.models.columns import feature_array
+from barsmith.models.forest import NEXT_DAY_FOREST
 from barsmith.operators import features, profiles, splits
 from barsmith.operators.features import ANALYSIS_FEATURES, FEATURES
 from barsmith.plans.workspace import Workspace
@@ -24,7 +25,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features and the same-day label of every bar, warm-up rows included."""
     rows = features.analysis_features(Dataset(spark, data_dir).bars)
-    return rows.select(*BAR_COLUMNS, "daily_return", "ma5", "ma20", "volume_ma20", *FEATURES, "target")
+    return rows.select(
+        *BAR_COLUMNS, "daily_return", "ma5", "ma20", "volume_ma20", *FEATURES, "target"
+    )
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

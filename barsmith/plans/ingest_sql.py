@@ -54,7 +54,8 @@ BACKFILL_OUTCOMES = f"""
         SELECT request_id, ticker, coalesce(range_start, {TODAY} - 365) AS range_start,
             coalesce(range_end, {TODAY} - 1) AS range_end
         FROM ingest_requests LEFT JOIN ({EXPLICIT_RANGES}) USING (request_id, ticker))
-    SELECT request_id, r.ticker, count(date) AS n_bars, min(date) AS first_day, max(date) AS last_day,
+    SELECT request_id, r.ticker, count(date) AS n_bars, min(date) AS first_day,
+        max(date) AS last_day,
         arg_max_null(close, date) AS last_close, count(date) > 0 AS backfill_done
     FROM ranges r LEFT JOIN ({_fetched(_LOADABLE, "FROM ranges")}) b
     ON b.ticker = r.ticker AND date BETWEEN range_start AND range_end

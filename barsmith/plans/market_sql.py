@@ -19,7 +19,8 @@ QUALITY_REPORT = f"""
 TOP_MOVERS = f"""
     SELECT timestamp::DATE AS date, if(daily_return > 0, 'up', 'down') AS side,
         row_number() OVER (
-            PARTITION BY date, side ORDER BY abs(daily_return) DESC, ticker, timestamp)::INT AS place,
+            PARTITION BY date, side
+            ORDER BY abs(daily_return) DESC, ticker, timestamp)::INT AS place,
         ticker, daily_return
     FROM ({FEATURED_BARS}) WHERE daily_return <> 0 QUALIFY place <= 10"""
 
@@ -27,7 +28,8 @@ BREADTH = f"""
     SELECT *, sum(n_up - n_down) OVER (ORDER BY date)::BIGINT AS advance_decline
     FROM (
         SELECT timestamp::DATE AS date, count(*) AS n_bars,
-            count(*) FILTER (daily_return > 0) AS n_up, count(*) FILTER (daily_return < 0) AS n_down,
+            count(*) FILTER (daily_return > 0) AS n_up,
+            count(*) FILTER (daily_return < 0) AS n_down,
             count(*) FILTER (daily_return = 0) AS n_flat, avg(daily_return) AS mean_return,
             sum(price_above_ma20)::BIGINT AS n_above_ma20
         FROM ({FEATURED_BARS}) GROUP BY 1)"""

@@ -42,13 +42,13 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature rows split 70/30 with exact class proportions, as training splits them."""
+    """The labelled feature rows split 70/30 with exact class proportions, as for training."""
     labels = materialize(training_rows(Dataset(spark, data_dir).bars).select(*BAR_KEY, "target"))
     return holdout_split(labels, BAR_KEY, NEXT_DAY_FOREST.test_share, "target").rows
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and store the next-day forest; every row it used, with its subset and score."""
+    """Train, evaluate and store the next-day forest; every row used, with its subset and score."""
     model = Workspace(spark, "train").path("model")
     return training.train_forest(Dataset(spark, data_dir).bars, model).scores
 
@@ -67,8 +67,9 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features ranked by how much the next-day forest relies on them; also written as CSV."""
-    ranking = training.fit_next_day_forest(Dataset(spark, data_dir).bars).forest.importance_table(spark)
+    """The ten features ranked by how much the next-day forest relies on them; also saved as CSV."""
+    forest = training.fit_next_day_forest(Dataset(spark, data_dir).bars).forest
+    ranking = forest.importance_table(spark)
     write_csv(ranking.drop("place"), Workspace(spark, "importance").path("feature_importance"))
     return ranking
 
@@ -90,7 +91,7 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and reload the next-day forest; its manifest, and how many bars now score differently."""
+    """Store and reload the next-day forest; its manifest, and how many bars score differently."""
     bars, model = Dataset(spark, data_dir).bars, Workspace(spark, "train").path("model")
     fitted = training.train_forest(bars, model).forest
     loaded = Forest.load(spark, model)
@@ -112,7 +113,9 @@ def score_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     )
 
 
-def ingest_then_score_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_then_score_job(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Run the daily load on a copy of the bar table, then score it; each ticker's newest call."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "daily")
     return scoring.ingest_then_score(
@@ -130,7 +133,8 @@ def ingest_then_score_job(spark: SparkSession, data_dir: str, run_date: date = R
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out scores of four sizes of next-day forest; the best one is stored."""
-    return training.tune_forest(Dataset(spark, data_dir).bars, Workspace(spark, "tune").path("model"))
+    model = Workspace(spark, "tune").path("model")
+    return training.tune_forest(Dataset(spark, data_dir).bars, model)
 
 
 def walk_forward_evaluation(
@@ -172,7 +176,7 @@ def upload_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the up-day model on the landed files; the win rate, parameters and accuracy."""
+    """Train and store the up-day model on the landed files; win rate, parameters and accuracy."""
     landed, work = Dataset(spark, data_dir).landed, Workspace(spark, "logistic")
     report = training.train_logistic(landed, work.path("model"), work.path("reports"))
     return literal_frame(spark, [astuple(report)], LOGISTIC_REPORT_SCHEMA)
@@ -193,14 +197,7 @@ def logistic_score_job(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters and minimised objective of the up-day model on the whole bar table."""
-    up_days = logistic.up_day_rows(Dataset(spark, data_dir).bars)
-    weighted = materialize(logistic.tally(up_days, logistic.UP_DAY_FEATURES))
-    model = logistic.fit_logistic(weighted, logistic.UP_DAY_FEATURES)
-    fitted = (model.coefficients["change"], model.intercept, model.objective()) if model else [None] * 3
-    named = zip(("coefficient", "intercept", "objective"), fitted, strict=True)
-    return weighted.agg(
-        *logistic.class_totals(), *[F.lit(value).cast("double").alias(name) for name, value in named]
-    )
+    return logistic.summarize_up_day_fit(logistic.up_day_rows(Dataset(spark, data_dir).bars))
 
 
 def per_ticker_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,11 +207,7 @@ def per_ticker_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of a logistic model on the ten features, as a readable baseline for the forest."""
-    rows = training_rows(Dataset(spark, data_dir).bars).select(*FEATURES, "target")
-    model = logistic.fit_logistic(materialize(rows).withColumn("weight", F.lit(1)), FEATURES)
-    fitted = {"intercept": model.intercept} | model.coefficients if model else {}
-    terms = [(term, fitted.get(term)) for term in ("intercept", *FEATURES)]
-    return literal_frame(spark, terms, "term string, coefficient double")
+    return logistic.fit_terms(training_rows(Dataset(spark, data_dir).bars), FEATURES)
 
 
 def _analyze(

@@ -34,14 +34,15 @@ BARS = f"SELECT ticker, {utc('timestamp')} AS timestamp, {VALUES} FROM daily_bar
 STORED_DAYS = f"SELECT DISTINCT ticker, timestamp::DATE AS date FROM ({BARS})"
 
 STAGED = f"""
-    SELECT load_id, {utc("loaded_at")} AS loaded_at, ticker, {utc("timestamp")} AS timestamp, {VALUES}
+    SELECT load_id, {utc("loaded_at")} AS loaded_at,
+        ticker, {utc("timestamp")} AS timestamp, {VALUES}
     FROM staged_bars"""
 KEYED_STAGED = f"SELECT * FROM ({STAGED}) WHERE ticker IS NOT NULL AND timestamp IS NOT NULL"
 STAGED_WINNERS = best_per_day(STAGED, "load_id")
 
 
 def upserted(winners: str, extra: str = "") -> str:
-    """The bar table after an upsert of ``best_per_day`` rows, with an ``extra`` column of theirs."""
+    """The bar table after an upsert of ``best_per_day`` rows, with their ``extra`` column."""
     return f"""
         WITH winners AS ({winners})
         SELECT {AT_MIDNIGHT}, {extra} FROM winners
@@ -50,12 +51,9 @@ def upserted(winners: str, extra: str = "") -> str:
         ANTI JOIN winners w ON b.ticker = w.ticker AND b.timestamp::DATE = w.date"""
 
 
-def _frame(rows: int) -> str:
-    return f"OVER (series ROWS {rows - 1} PRECEDING)"
-
-
 def _rolling(statistic: str, name: str, rows: int) -> str:
-    return f"CASE WHEN count({name}) {_frame(rows)} = {rows} THEN {statistic}({name}) {_frame(rows)} END"
+    frame = f"OVER (series ROWS {rows - 1} PRECEDING)"
+    return f"CASE WHEN count({name}) {frame} = {rows} THEN {statistic}({name}) {frame} END"
 
 
 def _change(name: str, rows: int) -> str:
@@ -65,7 +63,7 @@ def _change(name: str, rows: int) -> str:
 def featured(
     rows: str, series: str = "ticker", order: str = "timestamp", daily_return: str = "{derived}"
 ) -> str:
-    """All rows with every feature. ``daily_return`` is an expression around the ``{derived}`` one."""
+    """All rows with every feature. ``daily_return`` is an expression around ``{derived}``."""
     window = f"WINDOW series AS (PARTITION BY {series} ORDER BY {order})"
     return f"""
         WITH filled AS (

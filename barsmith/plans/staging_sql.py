@@ -22,10 +22,12 @@ BARS_AFTER_UPSERT = upserted(STAGED_WINNERS)
 LOAD_STATS = f"""
     WITH deliveries AS (
         SELECT load_id,
-            stored.ticker IS NULL AND load_id = min(load_id) OVER (PARTITION BY ticker, date) AS is_new
+            stored.ticker IS NULL
+                AND load_id = min(load_id) OVER (PARTITION BY ticker, date) AS is_new
         FROM ({_BEST_PER_LOAD}) LEFT JOIN ({STORED_DAYS}) stored USING (ticker, date)),
     effects AS (
-        SELECT load_id, count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS updated
+        SELECT load_id, count(*) FILTER (is_new) AS inserted,
+            count(*) FILTER (NOT is_new) AS updated
         FROM deliveries GROUP BY load_id),
     loads AS (
         SELECT load_id, count(*) AS rows_loaded,
@@ -74,7 +76,8 @@ LATENESS = f"""
 EXACT_COVERAGE = f"""
     WITH marked AS (
         SELECT loaded_at::DATE AS load_day, ticker, timestamp::DATE AS date,
-            row_number() OVER (PARTITION BY ticker, timestamp::DATE ORDER BY loaded_at) = 1 AS is_first
+            row_number() OVER (
+                PARTITION BY ticker, timestamp::DATE ORDER BY loaded_at) = 1 AS is_first
         FROM ({KEYED_STAGED}))
     SELECT load_day, count(*) AS staged_rows, count(DISTINCT ticker) AS n_tickers,
         count(DISTINCT (ticker, date)) AS n_bars,

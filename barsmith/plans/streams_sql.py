@@ -31,13 +31,15 @@ _PLAUSIBLE = f"""
 TICKER_FRESHNESS = f"""
     SELECT ticker, rows_seen, date AS last_day, close AS last_close, load_id,
         ({YESTERDAY} - date)::INT AS days_behind
-    FROM ({best_per_day(_PLAUSIBLE, "load_id")}) QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
+    FROM ({best_per_day(_PLAUSIBLE, "load_id")})
+    QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
 
 DAILY_WIN_RATE = f"SELECT date, {WIN_MEASURES} FROM ({STAGED_WINNERS}) GROUP BY date"
 
 LATEST_FEATURES = f"""
     SELECT ticker, timestamp, daily_return, {FEATURES}, {SCORABLE} AS scorable
-    FROM ({featured(BARS_AFTER_UPSERT)}) QUALIFY timestamp = max(timestamp) OVER (PARTITION BY ticker)"""
+    FROM ({featured(BARS_AFTER_UPSERT)})
+    QUALIFY timestamp = max(timestamp) OVER (PARTITION BY ticker)"""
 
 RUN_ACCURACY = f"""
     SELECT model_name, load_date, count(*) AS n_predictions, count(next_return) AS n_judged,

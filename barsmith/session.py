@@ -32,7 +32,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("barsmith")
     if master:
@@ -70,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, taking some aggregates of the rows on the way instead of in a second pass."""
+    """``materialize``, taking some aggregates of the rows on the way, without a second pass."""
     observed, observation = measured(rows, **measures)
     return materialize(observed), observation.get
 
@@ -98,7 +100,9 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, threads: int = 4) -> list:
+def run_concurrently(
+    spark: SparkSession, work: Callable, items: Iterable, threads: int = 4
+) -> list:
     """Map ``work`` over ``items`` from several threads, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -1,4 +1,4 @@
-"""A folder that holds the input tables, each as ``<name>.parquet`` (a file or a folder of files)."""
+"""A folder that holds the input tables, each as ``<name>.parquet`` (a file or a folder)."""
 
 import posixpath
 from dataclasses import dataclass

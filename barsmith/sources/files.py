@@ -19,6 +19,18 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def has_contents(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def require(spark: SparkSession, location: str) -> str:
     """The location itself; an error if nothing is there."""
     if not exists(spark, location):

@@ -76,12 +76,11 @@ class Table:
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows as stored now, optionally of some periods only. A later write outdates them."""
-        if not files.exists(self.spark, self._data):
+        folders = self._folders(periods)
+        if not folders:
             return literal_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self._stored_schema).parquet(self._data)
-        if self.time_column and periods is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(periods)))
-        return rows.select(self.columns)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._data)
+        return reader.parquet(*folders).select(self.columns)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods into which ``rows`` fall."""
@@ -119,7 +118,7 @@ class Table:
         """Add each distinct row that is not stored yet, null equalling null; return how many."""
         unseen, batch = self._stage(rows.select(self.columns).distinct())
         n_unseen = batch["n_rows"]
-        if self._holds_any(batch["periods"]):
+        if self._folders(batch["periods"]):
             stored = self.read(batch["periods"])
             same = [unseen[name].eqNullSafe(stored[name]) for name in self.columns]
             unseen, n_unseen = materialize_counted(unseen.join(stored, same, "left_anti"))
@@ -143,7 +142,7 @@ class Table:
         arrivals = self._conform(changes if deleted is None else changes.where(~deleted))
 
         outdated = []
-        if self._holds_any(batch["periods"]):
+        if self._folders(batch["periods"]):
             replaced = self.read(batch["periods"]).join(keys, same_key, "left_semi")
             outdated = replaced.agg(self._periods()).first()[0]
         if outdated:
@@ -171,6 +170,7 @@ class Table:
         elif any(layout[part] != value for part, value in wanted.items()):
             raise ValueError(f"{self.name} has the layout {layout}, but this job needs {wanted}")
         if not is_registered:
+            files.make_folder(self.spark, self._data)
             partitioning = f"PARTITIONED BY ({PARTITION})" if self.time_column else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({self._stored_schema}) USING parquet {partitioning} "
@@ -205,8 +205,10 @@ class Table:
             raise ValueError(f"Rows without a {self.time_column} cannot be merged into {self.name}")
         return rows, batch
 
-    def _holds_any(self, periods: Collection[date]) -> bool:
-        return any(files.exists(self.spark, self._period_folder(period)) for period in periods)
+    def _folders(self, periods: Collection[date] | None) -> list[str]:
+        """The folders that hold these periods, so that no other period's files are even listed."""
+        wanted = [self._data] if periods is None else map(self._period_folder, periods)
+        return [folder for folder in wanted if files.has_contents(self.spark, folder)]
 
     def _period_folder(self, period: date | str) -> str:
         return f"{self._data}/{PARTITION}={period}" if self.time_column else self._data
@@ -249,7 +251,7 @@ class Table:
         self._set_note("pending", None)
 
     def _update_catalog(self) -> None:
-        if self.time_column and files.exists(self.spark, self._data):
+        if self.time_column:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)

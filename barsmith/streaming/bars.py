@@ -43,9 +43,9 @@ def collect_provider_bars(responses: DataFrame, bars: Table, runner: Runner) ->
 
 
 def track_freshness(staged: DataFrame, freshness: Table, run_date: date, runner: Runner) -> None:
-    """Keep each ticker's newest bar and how many days it lies behind. Future-dated rows are ignored.
+    """Keep each ticker's newest bar and how many days it lies behind.
 
-    The stream's own state suffices here, since it is one row per ticker.
+    Future-dated rows are ignored. The stream's own state suffices, as it is one row per ticker.
     """
     plausible = dated_deliveries(staged).where(F.col("timestamp") <= F.col("loaded_at"))
     tickers = plausible.groupBy("ticker").agg(

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, corrupted lines included, is made up for tests."""
+"""Small tables full of edge cases. All of it, corrupted lines included, is made up for tests."""
 
 import math
 from datetime import UTC, date, datetime, timedelta
@@ -90,13 +90,17 @@ def write_awkward_tables(folder: Path) -> None:
 
 def _values(random: Random, bad_share: float, choices: int = 200) -> list[float | None]:
     return [
-        random.choice(BAD_VALUES) if random.random() < bad_share else 8 + random.randrange(choices) / 4
+        random.choice(BAD_VALUES)
+        if random.random() < bad_share
+        else 8 + random.randrange(choices) / 4
         for _ in VALUES
     ]
 
 
 def _recent(random: Random, days: int) -> datetime:
-    time_of_day = random.choice([timedelta(0), timedelta(hours=6), timedelta(days=1, milliseconds=-1)])
+    time_of_day = random.choice(
+        [timedelta(0), timedelta(hours=6), timedelta(days=1, milliseconds=-1)]
+    )
     return LAST_DAY - timedelta(days=random.randrange(-2, days)) + time_of_day
 
 
@@ -106,7 +110,9 @@ def _bars(random: Random) -> list[tuple]:
     for i in range(700):
         opening, close, volume = _values(random, 0.004)
         when = LAST_DAY - timedelta(hours=7 * i, microseconds=i % 3 * 250)
-        rows.append((HOT, when, opening, None if 200 < i < 330 else close, None if i > 640 else volume))
+        rows.append(
+            (HOT, when, opening, None if 200 < i < 330 else close, None if i > 640 else volume)
+        )
     for n, ticker in enumerate(TICKERS):
         days = [day for day in range(n % 3, 25 + 9 * n) if random.random() < 0.8]
         for day in days + [400] * (n % 2):
@@ -121,7 +127,9 @@ def _bars(random: Random) -> list[tuple]:
 
 def _staged(random: Random) -> list[tuple]:
     def loaded_at() -> datetime:
-        return LAST_DAY - timedelta(days=random.randrange(60), hours=-14.5, seconds=random.randint(-1, 1))
+        return LAST_DAY - timedelta(
+            days=random.randrange(60), hours=-14.5, seconds=random.randint(-1, 1)
+        )
 
     rows = []
     for _ in range(500):
@@ -129,9 +137,13 @@ def _staged(random: Random) -> list[tuple]:
         when = _recent(random, 12) if random.random() < 0.95 else None
         rows.append((random.randint(-2, 6), loaded_at(), ticker, when, *_values(random, 0.1, 2)))
     rows += rows[:40]
-    # One bar that is delivered over and over, and corrections deep inside and behind a run of nulls.
-    rows += [(load, loaded_at(), HOT, LAST_DAY, 1.0, load // 3 % 2, None) for load in range(10, 260)]
-    rows += [(300, loaded_at(), HOT, LAST_DAY - timedelta(days=day), 9.0, 9.5, 7.0) for day in (57, 70)]
+    # One bar delivered over and over, and corrections deep inside and behind a run of nulls.
+    rows += [
+        (load, loaded_at(), HOT, LAST_DAY, 1.0, load // 3 % 2, None) for load in range(10, 260)
+    ]
+    rows += [
+        (300, loaded_at(), HOT, LAST_DAY - timedelta(days=day), 9.0, 9.5, 7.0) for day in (57, 70)
+    ]
     rows.append((300, loaded_at(), TICKERS[-1], LAST_DAY - timedelta(days=45), 9.0, None, 7.0))
     rows.append((301, loaded_at(), None, None, 1.0, 1.0, 1.0))
     return rows
@@ -152,7 +164,9 @@ def _responses(random: Random) -> list[tuple]:
         for i in range(60)
     ]
     before_epoch = {"timestamp": -1, "open": 1.0, "close": 2.0, "volume": 3.9}
-    return rows + [(60, "A", LAST_DAY, None), (61, "A", LAST_DAY, []), (62, "OLD", LAST_DAY, [before_epoch])]
+    return rows + [
+        (60, "A", LAST_DAY, None), (61, "A", LAST_DAY, []), (62, "OLD", LAST_DAY, [before_epoch])
+    ]
 
 
 def _requests(random: Random) -> list[tuple]:
@@ -162,12 +176,21 @@ def _requests(random: Random) -> list[tuple]:
     typed = [None, "", " 7 ", "+10", "007", "0", "-5", "2.5", "1e2", "123456", "\t3", "3\n", "400"]
     tickers = [*TICKERS, HOT, "NEW", "UNKNOWN"]
     rows = [
-        (i, random.choice(tickers), day(), day(), random.choice(typed), random.choice([None, True, False]))
+        (
+            i,
+            random.choice(tickers),
+            day(),
+            day(),
+            random.choice(typed),
+            random.choice([None, True, False]),
+        )
         for i in range(50)
     ]
     rows.append((50, "OLD", date(1969, 11, 5), date(1970, 1, 3), None, False))
     june = [date(2025, 6, 20 + i % 2) for i in range(600)]
-    return rows + [(100 + i, HOT, start, date(2025, 6, 21), None, True) for i, start in enumerate(june)]
+    return rows + [
+        (100 + i, HOT, start, date(2025, 6, 21), None, True) for i, start in enumerate(june)
+    ]
 
 
 def _log(random: Random, bars: list[tuple]) -> list[tuple]:

@@ -13,7 +13,9 @@ def pairwise_auc(actual, probability) -> float:
 
 def logistic_objective(x, y, coefficients, intercept) -> float:
     z = np.asarray(x, float) @ coefficients + intercept
-    return float(np.sum(np.logaddexp(0, z) - np.asarray(y) * z) + np.sum(np.square(coefficients)) / 2)
+    return float(
+        np.sum(np.logaddexp(0, z) - np.asarray(y) * z) + np.sum(np.square(coefficients)) / 2
+    )
 
 
 def distance_to_logistic_minimum(x, y, coefficients, intercept) -> float:

@@ -51,12 +51,17 @@ def test_streaming_a_landing_folder(spark, run, work, tmp_path):
         f"--reports {work.path('reports')} --checkpoint {work.path('progress')}"
     )
     for close in (2, 1):
-        (tmp_path / f"{close}.csv").write_text(f"ticker,date,open,close,volume\nA,2024-01-02,1,{close},3")
+        (tmp_path / f"{close}.csv").write_text(
+            f"ticker,date,open,close,volume\nA,2024-01-02,1,{close},3"
+        )
         run(line)
-        assert [row.close for row in read_table(spark, f"{work.namespace}.bars").collect()] == [close]
+        stored = read_table(spark, f"{work.namespace}.bars").collect()
+        assert [row.close for row in stored] == [close]
 
 
-def test_a_query_is_shown_or_saved(spark, run, small_dir, work):
-    printed = run(f"query --name win_rate --data-dir {small_dir} --output {work.path('rates')}")
+def test_a_query_is_shown_or_saved(spark, run, small_dir, work, tmp_path):
+    options = tmp_path / "shared.options"
+    options.write_text(f"--data-dir={small_dir}\n")
+    printed = run(f"query --name win_rate @{options} --output {work.path('rates')}")
     assert "|all " in printed
     assert spark.read.parquet(work.path("rates")).columns[-1] == "win_rate"

@@ -16,7 +16,9 @@ HEADER = "ticker,timestamp,open,close,volume"
 
 # Made up for these tests, the broken file included. They land in this order.
 FILES = {
-    "z.csv": f"{HEADER}\nA,2024-01-02T06:00:00,1,2,3\nA,2024-01-03T00:00:00Z,2,3,4.0\n,2024-01-03,1,1,1",
+    "z.csv": (
+        f"{HEADER}\nA,2024-01-02T06:00:00,1,2,3\nA,2024-01-03T00:00:00Z,2,3,4.0\n,2024-01-03,1,1,1"
+    ),
     "y.csv": "ticker,date,open,close,volume\r\nA,2024-01-02,7,8,\r\n",
     "broken.csv": f"{HEADER}\nA,2024-01-03,9,9,9\n\nA,2024-01-04,n/a,9,9\n",
 }
@@ -57,7 +59,10 @@ def test_a_bulk_load_detects_types_and_then_keeps_them(spark, landing, work):
     assert loading.load_csv(spark, str(landing / "z.csv"), table).rows_total == 6
     types = dict(read_table(spark, table).dtypes)
     assert (types["timestamp"], types["volume"]) == ("timestamp", "double")
-    assert_same_rows(read_table(spark, table).select("timestamp").where("close = 2").distinct(), [(at("2024-01-02 06:00"),)])
+    assert_same_rows(
+        read_table(spark, table).select("timestamp").where("close = 2").distinct(),
+        [(at("2024-01-02 06:00"),)],
+    )
     with pytest.raises(ValueError, match="has the columns"):
         loading.load_csv(spark, str(landing / "y.csv"), table)
 

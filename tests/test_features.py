@@ -39,7 +39,9 @@ KNOWN_VALUES = {
 
 
 def test_known_values_whatever_the_order_and_the_other_tickers(spark):
-    dearer = [("B", day, 10 * opening, 10 * close, volume) for _, day, opening, close, volume in HISTORY]
+    dearer = [
+        ("B", day, 10 * opening, 10 * close, volume) for _, day, opening, close, volume in HISTORY
+    ]
     table = features.feature_table(bars_frame(spark, dearer + HISTORY[::-1]))
     rows = table.where("ticker = 'A'").orderBy("timestamp").collect()
     assert len(rows) == 5
@@ -80,7 +82,9 @@ def test_windows_agree_with_pandas(spark, awkward_dir):
 def test_a_later_bar_never_changes_an_earlier_feature(spark):
     def first_days(rows):
         table = features.analysis_features(bars_frame(spark, rows))
-        return table.where(F.col("timestamp") < WEEKDAYS[23]).select("timestamp", *features.FEATURES)
+        return table.where(F.col("timestamp") < WEEKDAYS[23]).select(
+            "timestamp", *features.FEATURES
+        )
 
     edited = [*HISTORY[:23], ("A", WEEKDAYS[23], 1.0, 999.0, None)]
     assert_same_rows(first_days(edited), first_days(HISTORY))
@@ -93,10 +97,13 @@ def test_training_needs_121_flawless_bars(spark):
 
 
 def test_a_supplied_return_and_target_are_kept(spark):
-    source = bars_frame(spark, HISTORY).drop("open").toDF(" Ticker", "TIMESTAMP\t", "Close", "volume")
+    source = bars_frame(spark, HISTORY).drop("open").toDF(
+        " Ticker", "TIMESTAMP\t", "Close", "volume"
+    )
     source = source.withColumns({"Return": F.lit(0.25), "target": F.lit(0)})
     last = features.analysis_features(normalize_names(source)).orderBy(F.desc("timestamp")).first()
-    assert (last.daily_return, last.return_lag1, last.volatility_20d, last.target) == (0.25, 0.25, 0, 0)
+    assert (last.daily_return, last.return_lag1) == (0.25, 0.25)
+    assert (last.volatility_20d, last.target) == (0, 0)
 
 
 def test_missing_and_doubled_columns_are_refused(spark):

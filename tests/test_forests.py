@@ -118,9 +118,13 @@ def test_the_daily_run_survives_a_stop_between_its_stages(spark, work, monkeypat
 
 
 def test_walking_forward_trains_only_on_settled_labels(spark, work):
-    scores = training.walk_forward(bars_frame(spark, HISTORY), work.folder, RUN_DATE, 4, SMALL_FOREST)
+    scores = training.walk_forward(
+        bars_frame(spark, HISTORY), work.folder, RUN_DATE, 4, SMALL_FOREST
+    )
     # A starts on 2024-05-27. Twenty bars warm up, and the label of a quarter's eve lies within it.
-    expected = [(date(2024, 10, 1), 106, 92), (date(2025, 1, 1), 198, 129), (date(2025, 4, 1), 326, 180)]
+    expected = [
+        (date(2024, 10, 1), 106, 92), (date(2025, 1, 1), 198, 129), (date(2025, 4, 1), 326, 180)
+    ]
     assert_same_rows(scores.groupBy("quarter_start", "n_train").count(), expected)
     assert len(csv_lines(work.path("quarters"))) == 1 + len(expected)
     rows = scores.toArrow().to_pandas()
@@ -128,7 +132,9 @@ def test_walking_forward_trains_only_on_settled_labels(spark, work):
 
 
 def test_tuning_stores_the_best_candidate(spark, work):
-    results = training.tune_forest(bars_frame(spark, HISTORY), work.folder, (2, 12), (1, 4)).collect()
+    results = training.tune_forest(
+        bars_frame(spark, HISTORY), work.folder, (2, 12), (1, 4)
+    ).collect()
     best = min(results, key=lambda row: (-row.auc, row.n_trees, row.max_depth))
     assert len(results) == 4 and [row for row in results if row.is_best] == [best]
     manifest = files.read_json(spark, work.path("manifest.json"))
@@ -146,7 +152,8 @@ def test_the_analysis_writes_reports_that_add_up(spark, small_dir, work):
         clean.select(["ticker", "timestamp", "daily_return", "target"]),
     )
     assert report.total_predictions == report.class_0 + report.class_1 == len(clean)
-    assert (report.n_test, report.positive_predictions) == (-(-len(clean) // 5), report.fp + report.tp)
+    assert report.n_test == -(-len(clean) // 5)
+    assert report.positive_predictions == report.fp + report.tp
     assert report.top_feature == "daily_return" and report.holdout_accuracy > 0.95
     assert files.read_json(spark, work.path("summary.json"))["tp"] == report.tp
     assert csv_lines(work.path("feature_importance"))[1].startswith("daily_return,")
@@ -155,7 +162,9 @@ def test_the_analysis_writes_reports_that_add_up(spark, small_dir, work):
 
 
 def test_uploads_are_scored_whether_labelled_or_not(spark, medium_dir, work):
-    scored = analysis.analyze_uploads(Dataset(spark, medium_dir).uploads, work.folder, SMALL_ANALYSIS)
+    scored = analysis.analyze_uploads(
+        Dataset(spark, medium_dir).uploads, work.folder, SMALL_ANALYSIS
+    )
     usable = f"""
         SELECT upload_id, line_no, daily_return, target FROM ({csv_files_sql.FEATURED_UPLOADS})
         WHERE list_count([daily_return, {shared_sql.FEATURES}]) = 11"""
@@ -177,7 +186,9 @@ def test_each_ticker_learns_its_own_rule_however_large_it_is(spark, work, tiny_t
     assert csv_lines(work.path("skipped_tickers")) == ["ticker,training_rows", "D,0"]
     assert len(csv_lines(work.path("ticker_metrics"))) == 4
     assert Forest.is_stored(spark, large_ticker_location(work.path("models"), "A"))
-    assert_same_rows(spark.read.parquet(work.path("models/trees")).select("ticker"), [("B",), ("C",)])
+    assert_same_rows(
+        spark.read.parquet(work.path("models/trees")).select("ticker"), [("B",), ("C",)]
+    )
 
 
 def test_ticker_forests_beat_chance_and_ignore_each_other(spark, medium_dir, work):

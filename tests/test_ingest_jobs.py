@@ -135,7 +135,9 @@ def test_fetches_replace_their_earlier_csv(requests, responses, work):
         "ticker,timestamp,open,close,volume",
     ]
     exports.fetch_dates_to_csv(requests, responses, work.path("csv"))
-    assert csv_lines(work.path("csv")) == ["ticker,date,open,close,volume", "B,2024-01-02,5.0,6.0,7.0"]
+    assert csv_lines(work.path("csv")) == [
+        "ticker,date,open,close,volume", "B,2024-01-02,5.0,6.0,7.0"
+    ]
 
 
 def test_the_files_of_an_export_are_in_order(spark, work):
@@ -148,7 +150,9 @@ def test_the_files_of_an_export_are_in_order(spark, work):
     assert len(list(local(work.path("csv")).glob("*.csv"))) > 1
     written = [tuple(line.split(",")[:2]) for line in csv_lines(work.path("csv"))[1:]]
     assert written == sorted(written)
-    assert written == list(zip(exported["ticker"].to_pylist(), exported["timestamp_text"].to_pylist()))
+    assert written == list(
+        zip(exported["ticker"].to_pylist(), exported["timestamp_text"].to_pylist())
+    )
 
 
 def test_only_an_absent_bar_table_counts_as_empty(spark, requests, tmp_path):

@@ -21,7 +21,9 @@ UP_DAYS = f"""
 
 def test_both_solvers_find_a_known_minimum(spark):
     changes = np.array([-2, -1, -0.5, 0, 0.5, 1, 2, 3])
-    bars = bars_frame(spark, [("A", at("2024-01-02"), 10.0, 10 + change, 1.0) for change in changes])
+    bars = bars_frame(
+        spark, [("A", at("2024-01-02"), 10.0, 10 + change, 1.0) for change in changes]
+    )
     model = logistic.fit_up_day_model(logistic.up_day_rows(bars))
     expected = pytest.approx((1.2442, -0.3921), abs=1e-4)
     assert (model.coefficients["change"], model.intercept) == expected
@@ -91,9 +93,13 @@ def test_training_on_files_then_scoring_two_days(spark, medium_dir, work):
 
     history = work.table("predictions", layouts.LOGISTIC_PREDICTIONS)
     for day in (1, 2):
-        scored = scoring.score_logistic(data.bars, model, history, work.path("csv"), date(2025, 7, day))
+        scored = scoring.score_logistic(
+            data.bars, model, history, work.path("csv"), date(2025, 7, day)
+        )
     rows = scored.toArrow().to_pandas()
-    expected = np.exp(-np.logaddexp(0, -(report.coefficient * rows.change.dropna() + report.intercept)))
+    expected = np.exp(
+        -np.logaddexp(0, -(report.coefficient * rows.change.dropna() + report.intercept))
+    )
     np.testing.assert_allclose(rows.probability.dropna(), expected, atol=1e-12)
     assert rows.prediction.isna().equals(rows.change.isna())
     assert (history.count(), len(csv_lines(work.path("csv")))) == (2 * len(rows), len(rows) + 1)

@@ -39,11 +39,15 @@ def test_classification_report(judged):
 def test_one_class_has_no_area_and_scores_zero_for_the_other(judged):
     ups = judged.where("actual = 1 AND prediction = 1")
     assert_same_rows(metrics.evaluate(ups), [(3, 0, 1.0, None)])
-    assert_same_rows(metrics.classification_report(ups).where("label = '0'"), [("0", 0.0, 0.0, 0.0, 0)])
+    assert_same_rows(
+        metrics.classification_report(ups).where("label = '0'"), [("0", 0.0, 0.0, 0.0, 0)]
+    )
 
 
 def test_balanced_weights(judged):
-    assert_same_rows(splits.balanced_weights(judged, "actual"), [(0, 3, 3 / 8, 4 / 3), (1, 5, 5 / 8, 4 / 5)])
+    assert_same_rows(
+        splits.balanced_weights(judged, "actual"), [(0, 3, 3 / 8, 4 / 3), (1, 5, 5 / 8, 4 / 5)]
+    )
 
 
 def test_estimated_percentiles_are_close_in_rank(spark, medium_dir):

@@ -5,7 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from barsmith.plans import bars, coverage, csv_files, evaluation, features, indicators, market, models, staging
+from barsmith.plans import (
+    bars,
+    coverage,
+    csv_files,
+    evaluation,
+    features,
+    indicators,
+    market,
+    models,
+    staging,
+)
 
 SHUFFLE = re.compile(r"Exchange (?:hash|range|Single|RoundRobin)")
 

@@ -85,7 +85,9 @@ def test_day_sets_behave_like_sets(spark, wanted, stored):
         return daysets.of_ranges(literal_frame(spark, [("A", *pair) for pair in ranges], schema))
 
     def plain(ranges):
-        return {start + timedelta(i) for start, end in ranges for i in range((end - start).days + 1)}
+        return {
+            start + timedelta(i) for start, end in ranges for i in range((end - start).days + 1)
+        }
 
     missing = daysets.to_dates(daysets.subtract(packed(wanted), packed(stored)))
     assert_same_rows(missing, [("A", day) for day in plain(wanted) - plain(stored)])

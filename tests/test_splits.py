@@ -34,7 +34,8 @@ def test_narrowing_the_histogram_finds_the_rows_that_a_sort_would(spark, monkeyp
 
 def test_another_seed_gives_another_split(spark):
     first, second = (
-        splits.holdout_split(spark.range(100), ["id"], THIRTY_PERCENT, seed=seed).test for seed in (1, 2)
+        splits.holdout_split(spark.range(100), ["id"], THIRTY_PERCENT, seed=seed).test
+        for seed in (1, 2)
     )
     assert 0 < first.intersect(second).count() < 30
 
@@ -51,7 +52,9 @@ def test_splitting_within_groups_equals_splitting_each_group(spark):
     )
     together = splits.holdout_within_groups(rows, ["g"], ["id"], THIRTY_PERCENT, "target")
     for group in range(3):
-        alone = splits.holdout_split(rows.where(F.col("g") == group), ["id"], THIRTY_PERCENT, "target")
+        alone = splits.holdout_split(
+            rows.where(F.col("g") == group), ["id"], THIRTY_PERCENT, "target"
+        )
         assert_same_rows(together.where(F.col("g") == group), alone.rows)
 
 

@@ -70,13 +70,21 @@ def test_landed_files(feed, history, awkward_dir, work):
 
 def test_provider_bars(feed, awkward_dir, work):
     table = work.table("bars", layouts.BARS)
-    feed("provider_responses", lambda stream, runner: bars.collect_provider_bars(stream, table, runner))
+
+    def start(stream, runner):
+        bars.collect_provider_bars(stream, table, runner)
+
+    feed("provider_responses", start)
     assert_matches_sql(table.read(), awkward_dir, streams_sql.DISTINCT_PROVIDER_BARS)
 
 
 def test_freshness(feed, awkward_dir, work):
     table = work.table("freshness", layouts.TICKER_FRESHNESS)
-    feed("staged_bars", lambda stream, runner: bars.track_freshness(stream, table, RUN_DATE, runner))
+
+    def start(stream, runner):
+        bars.track_freshness(stream, table, RUN_DATE, runner)
+
+    feed("staged_bars", start)
     assert_matches_sql(table.read(), awkward_dir, streams_sql.TICKER_FRESHNESS)
 
 
@@ -89,17 +97,26 @@ def test_win_rate(spark, feed, awkward_dir, work):
 
 def test_latest_features(feed, history, awkward_dir, work):
     table = work.table("features", layouts.LATEST_FEATURES)
-    feed("staged_bars", lambda stream, runner: bars.track_latest_features(stream, history, table, runner))
+
+    def start(stream, runner):
+        bars.track_latest_features(stream, history, table, runner)
+
+    feed("staged_bars", start)
     assert_matches_sql(table.read(), awkward_dir, streams_sql.LATEST_FEATURES)
 
 
 def test_logistic_scores(spark, feed, awkward_dir, work):
     model, table = work.path("model"), work.table("scores", layouts.LOGISTIC_SCORES)
     LogisticModel({"change": 2.0}, -0.25).save(spark, model)
-    feed("staged_bars", lambda stream, runner: predictions.score_arrivals(stream, model, table, runner))
+
+    def start(stream, runner):
+        predictions.score_arrivals(stream, model, table, runner)
+
+    feed("staged_bars", start)
     expected = f"""
         SELECT ticker, date::TIMESTAMP AS timestamp, load_id AS delivery_id,
-            1 / (1 + exp(0.25 - 2 * (close - open))) AS probability, (probability > 0.5)::INT AS prediction
+            1 / (1 + exp(0.25 - 2 * (close - open))) AS probability,
+            (probability > 0.5)::INT AS prediction
         FROM ({shared_sql.STAGED_WINNERS})"""
     result = table.read().select("ticker", "timestamp", "delivery_id", "probability", "prediction")
     assert_matches_sql(result, awkward_dir, expected)
