@@ -23,9 +23,13 @@ from barsmith.streaming.deliveries import undelivered
 from barsmith.streaming.runner import Runner
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, data_dir: str, run_date: date, output: str | None = None
+) -> DataFrame:
     """Run a ready-made query on a folder of input tables, and show it or save it as Parquet."""
-    result = named_queries()[name](spark, data_dir)
+    function = named_queries()[name]
+    dated = {"run_date": run_date} if "run_date" in inspect.signature(function).parameters else {}
+    result = function(spark, data_dir, **dated)
     if output:
         result.write.parquet(output)
         return spark.read.parquet(output)
@@ -127,6 +131,7 @@ OPTIONS = {
     "output": {"help": "folder for the output files"},
     "reports": {"help": "folder for the reports"},
     "mode": {"help": "add to the table's contents or replace them", "choices": loading.WRITE_MODES},
+    "quoted_newlines": {"help": "allow line breaks within quoted fields", "action": "store_true"},
     "run_date": {"help": "the day of the run (default: today in UTC)", "type": date.fromisoformat},
     "first_date": {"help": "the first day to run", "type": date.fromisoformat},
     "quarters": {"help": "how many finished quarters to score", "type": int},

@@ -114,7 +114,7 @@ def analyze_uploads(
     trained = _fit_on_complete_rows(prepare_uploads(uploads, output), LINE_KEY, BAR_KEY, spec)
     files.write_json(uploads.sparkSession, f"{output}/metrics.json", asdict(trained.metrics))
     log.info("%s", trained.metrics)
-    predictions = trained.scores.select(
+    predictions = materialize(trained.scores).select(
         *LINE_KEY,
         *BAR_KEY,
         "prediction",

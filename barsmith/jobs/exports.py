@@ -11,7 +11,7 @@ from barsmith.operators.requests import explicit_ranges, resolve_ranges
 from barsmith.operators.series import number_rows
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from barsmith.session import materialize_counted
-from barsmith.sources.text_formats import read_csv, write_csv
+from barsmith.sources.text_formats import write_and_read_back, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,14 @@ def fetch_to_csv(
     if not n_fetched:
         log.warning("The provider has no bars for the requested ranges; nothing was written")
         return fetched
-    return _write_and_read_back(fetched, output)
+    return write_and_read_back(fetched, output)
 
 
 def fetch_dates_to_csv(requests: DataFrame, responses: DataFrame, output: str) -> DataFrame:
     """Export the bars of explicit ranges by date, volume as delivered; return what was written."""
     days = daysets.of_ranges(explicit_ranges(requests))
     found = provider.fetch_days(provider.delivered_bars(responses), days)
-    return _write_and_read_back(found.select("ticker", "date", *BAR_VALUES), output)
+    return write_and_read_back(found.select("ticker", "date", *BAR_VALUES), output)
 
 
 def export_bars(history: DataFrame, output: str) -> DataFrame:
@@ -48,8 +48,3 @@ def export_bars(history: DataFrame, output: str) -> DataFrame:
     exported = numbered.withColumn("timestamp", iso_text("timestamp", fraction=False))
     write_csv(exported.select(*BAR_COLUMNS), output)
     return exported.select("row_no", *BAR_COLUMNS).withColumnRenamed("timestamp", "timestamp_text")
-
-
-def _write_and_read_back(rows: DataFrame, output: str) -> DataFrame:
-    write_csv(rows, output)
-    return read_csv(rows.sparkSession, output, rows.schema)

@@ -64,13 +64,15 @@ def append_csv(
     return replace(bulk_load(lines, bars, mode), files_refused=files_refused)
 
 
-def load_csv(spark: SparkSession, csv: str, table: str, mode: str = "append") -> LoadReport:
+def load_csv(
+    spark: SparkSession, csv: str, table: str, mode: str = "append", quoted_newlines: bool = False
+) -> LoadReport:
     """Bulk-load CSV files of any size and columns into a table, which is created if absent.
 
     A new table takes the detected names and types. An existing one keeps its own, and refuses
     files with other columns, or with values that it could not hold unchanged.
     """
-    rows = read_csv(spark, csv)
+    rows = read_csv(spark, csv, quoted_newlines=quoted_newlines)
     whole_numbers = [name for name, kind in rows.dtypes if kind == "int"]
     rows = rows.withColumns({name: rows[name].cast("bigint") for name in whole_numbers})
     target = Table.existing(spark, table) or Table(spark, table, rows.schema.toDDL())

@@ -11,11 +11,13 @@ from barsmith.operators.bars import dated_deliveries
 from barsmith.operators.feature_updates import feature_changes
 from barsmith.operators.features import feature_table
 from barsmith.schemas import BAR_KEY
-from barsmith.session import materialize
+from barsmith.session import measured
 from barsmith.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+ACTIONS = ("insert", "update", "delete")
+
 
 def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[str, int]:
     """Upsert staged bars, then rewrite the feature rows they affect; return the counts per action.
@@ -28,10 +30,10 @@ def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[st
     upsert_staged(staged, bars)
 
     touched = dated_deliveries(staged).groupBy("ticker").agg(midnight(F.min("date")).alias("since"))
-    changes = materialize(feature_changes(features.read(), bars.read(), touched))
+    changes, observation = measured(
+        feature_changes(features.read(), bars.read(), touched),
+        **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
+    )
     features.upsert(changes, BAR_KEY, deleted=F.col("action") == "delete")
-
-    counts = {"insert": 0, "update": 0, "delete": 0}
-    counts.update(changes.groupBy("action").count().collect())
-    log.info("%s: %d rows inserted, %d updated, %d deleted", features.name, *counts.values())
-    return counts
+    log.info("%s: rows per action: %s", features.name, observation.get)
+    return observation.get

@@ -59,15 +59,20 @@ class TrainedForest:
     def fit(cls, split: Split, spec: ForestSpec) -> "TrainedForest":
         return cls(Forest.fit(split.train, spec), split)
 
+    @cached_property
+    def test_scores(self) -> DataFrame:
+        """The held-out rows with their prediction and probability, computed once."""
+        return materialize(self.forest.score(self.split.test).drop(*FEATURES))
+
     @cached_property
     def scores(self) -> DataFrame:
-        """All rows of the split with their prediction and probability, computed once."""
-        scored = self.forest.score(self.split.rows)
-        return materialize(scored.drop(*FEATURES))
+        """All rows of the split with their prediction and probability."""
+        others = self.split.rows.where(~F.col("subset").eqNullSafe("test"))
+        return self.forest.score(others).drop(*FEATURES).unionByName(self.test_scores)
 
     @cached_property
     def metrics(self) -> HoldoutMetrics:
-        quality = metrics.evaluate(judged(self.scores.where(F.col("subset") == "test"))).first()
+        quality = metrics.evaluate(judged(self.test_scores)).first()
         return HoldoutMetrics(self.split.n_train, self.split.n_test, quality.accuracy, quality.auc)
 
 

@@ -1,9 +1,9 @@
 """Checking and reading landed bar CSV files.
 
-The input has one row per file: ``file_id`` (a greater one counts as later), ``path`` and the whole
-``content``. A good line has five fields, each possibly empty: ticker, ISO time, open, close and
-volume. A file with any other line is refused whole, since a cut-off or garbled download cannot be
-trusted in part.
+The files come in either form that ``lines`` describes, each with its ``file_id`` (a greater one
+counts as later) and ``path``. A good line has five fields, each possibly empty: ticker, ISO time,
+open, close and volume. A file with any other line is refused whole, since a cut-off or garbled
+download cannot be trusted in part.
 """
 
 from functools import reduce
@@ -40,7 +40,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     readable = [(field == "") | F.isnotnull(name) for name, field in fields.items()]
     is_good = reduce(and_, readable, F.size("fields") == len(BAR_COLUMNS))
     return (
-        data_lines(files.select(*FILE_KEY, "content"), FILE_KEY)
+        data_lines(files, FILE_KEY)
         .withColumns({name: FIELD_PARSERS[name](field) for name, field in fields.items()})
         .select(*FILE_KEY, "line_no", *BAR_COLUMNS, is_good.alias("is_good"))
     )
@@ -76,7 +76,7 @@ def broken_files(lines: DataFrame) -> DataFrame:
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per file and named column, the narrowest type that holds every one of its values."""
-    fields = split_lines(files.select(*FILE_KEY, "content"), FILE_KEY).select(
+    fields = split_lines(files, FILE_KEY).select(
         *FILE_KEY, "line_no", F.posexplode("fields").alias("i", "field")
     )
     field = F.col("field")

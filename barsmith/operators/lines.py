@@ -1,23 +1,30 @@
-"""From whole text files, one per row, to their lines."""
+"""From text files to their numbered lines.
+
+Files come in one of two forms. An archive has one row per file, with its whole ``content``. A
+folder is read in splits, so that no file is too large: it has one row per ``line``, in file order,
+with the byte at which its split begins in ``split_start``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.skew import task_count
+from barsmith.operators.series import running_total
+from barsmith.operators.skew import lookup, task_count
+from barsmith.session import materialize
 
 LINE_END = r"\r?\n"
 LINES_PER_BLOCK = 1024
 
-# Parsing costs far more than reading, so a task takes only this much of the stored input.
+# Parsing costs far more than reading, so a task takes only this much of an archive.
 INPUT_BYTES_PER_TASK = 16 * 2**20
 
 
 def header_line() -> Column:
     """The first line of ``content``."""
-    end = F.coalesce(F.nullif(F.instr("content", "\n"), F.lit(0)), F.octet_length("content"))
-    return F.split(F.left("content", end), LINE_END)[0]
+    first = F.substring_index("content", "\n", 1)
+    return F.when(F.col("content").contains("\n"), _without_return(first)).otherwise(first)
 
 
 def count_data_lines() -> Column:
@@ -27,12 +34,22 @@ def count_data_lines() -> Column:
 
 
 def split_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per non-empty line of ``content``: its ``line_no`` from 1 and its ``fields``.
+    """One row per non-empty line: its ``line_no`` from 1 and its ``fields``.
 
     Fields end at every comma; nothing is unquoted or trimmed. The file's other columns are kept.
-    Lines travel in blocks that are spread over the cluster, so that the parsing of one large file
-    is shared by many tasks.
     """
+    is_archive = "content" in files.columns
+    lines = _cut_contents(files, key) if is_archive else _number_splits(files, key)
+    return lines.where(F.col("line") != "").withColumn("fields", F.split("line", ",")).drop("line")
+
+
+def data_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``split_lines`` without the header."""
+    return split_lines(files, key).where(F.col("line_no") > 1)
+
+
+def _cut_contents(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Lines travel in blocks, so that the parsing of one large file is shared by many tasks."""
     carried = [name for name in files.columns if name != "content"]
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
 
@@ -45,15 +62,23 @@ def split_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
         .select(*carried, F.inline(F.transform(starts, block)))
         .repartition(task_count(files, INPUT_BYTES_PER_TASK), *key, "start")
         .select(*carried, "start", F.posexplode("block").alias("i", "line"))
-        .where(F.col("line") != "")
-        .select(
-            *carried,
-            (F.col("start") + F.col("i")).alias("line_no"),
-            F.split("line", ",").alias("fields"),
-        )
+        .select(*carried, (F.col("start") + F.col("i")).alias("line_no"), "line")
     )
 
 
-def data_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``split_lines`` without the header."""
-    return split_lines(files, key).where(F.col("line_no") > 1)
+def _number_splits(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each task counts its own lines; a split then starts where the file's earlier splits end."""
+    split = [*key, "split_start"]
+    counted = materialize(lines.withColumn("_id", F.monotonically_increasing_id()))
+    splits = counted.groupBy(*split).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    last_line = running_total("size", Window.partitionBy(*key).orderBy("split_start"))
+    offsets = splits.select(*split, (last_line - F.col("last_id")).alias("_offset"))
+    return (
+        lookup(counted, offsets, split, "inner")
+        .withColumns({"line_no": F.expr("_id + _offset"), "line": _without_return(F.col("line"))})
+        .drop("split_start", "_id", "_offset")
+    )
+
+
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")

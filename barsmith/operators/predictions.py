@@ -15,6 +15,7 @@ from barsmith.operators.skew import lookup, reusable, top_per_group
 from barsmith.schemas import BAR_KEY
 
 PREDICTION_KEY = ("model_name", *BAR_KEY)
+RUN_KEY = ["model_name", "load_date"]
 
 
 def stamp_run(rows: DataFrame, run_date: date) -> DataFrame:
@@ -71,6 +72,28 @@ def judged_predictions(log: DataFrame, bars: DataFrame) -> DataFrame:
     return judged.withColumn("date", utc_date("timestamp"))
 
 
+def run_accuracy(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per model and run, how many of its logged rows have one of the ``bar_outcomes`` right.
+
+    Equal calls on a bar are counted before the join, so a much-scored bar cannot skew it.
+    """
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    calls = log.groupBy(*RUN_KEY, *BAR_KEY, "prediction").count()
+    return (
+        calls.join(outcomes, list(BAR_KEY), "left")
+        .groupBy(RUN_KEY)
+        .agg(
+            F.sum("count").alias("n_predictions"),
+            count_where(F.isnotnull("actual")).alias("n_judged"),
+            count_where(is_right()).alias("n_right"),
+        )
+        .withColumn("accuracy", F.try_divide("n_right", "n_judged"))
+    )
+
+
 def scored_returns(log: DataFrame, bars: DataFrame) -> DataFrame:
     """The ``actual_return`` of every bar that any run has scored, once per bar."""
     scored = log.select(*BAR_KEY).distinct()

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith import schemas
 from barsmith.functions.dates import iso_text, midnight, utc_date
 from barsmith.functions.parsing import parse_timestamp
 from barsmith.jobs.exports import export_bars
@@ -16,7 +15,7 @@ from barsmith.schemas import BAR_KEY
 from barsmith.sources import layouts
 from barsmith.sources.dataset import Dataset
 from barsmith.sources.tables import read_table
-from barsmith.sources.text_formats import read_csv, write_csv
+from barsmith.sources.text_formats import write_and_read_back
 
 # How many of the newest bars make up a quick training slice and a quick scoring slice.
 TRAINING_SLICE = 2000
@@ -79,8 +78,7 @@ def sorted_bar_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bar table as CSV in no particular order; the rows as read back."""
     output = Workspace(spark, "export").path("bars")
-    write_csv(Dataset(spark, data_dir).bars, output)
-    return read_csv(spark, output, schemas.BARS)
+    return write_and_read_back(Dataset(spark, data_dir).bars, output)
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:

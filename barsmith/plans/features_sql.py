@@ -70,4 +70,5 @@ FEATURE_TARGET_PROFILE = f"""
     SELECT feature, count(*) FILTER (target = 1) AS n_up, count(*) FILTER (target = 0) AS n_down,
         avg(value) FILTER (target = 1) AS mean_up, avg(value) FILTER (target = 0) AS mean_down,
         {finite("corr(value, target)")} AS correlation
-    FROM ({FEATURE_VALUES}) GROUP BY feature"""
+    FROM (SELECT unnest(regexp_extract_all('{FEATURES}', '[a-z0-9_]+')) AS feature)
+    LEFT JOIN ({FEATURE_VALUES}) USING (feature) GROUP BY feature"""

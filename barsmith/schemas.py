@@ -6,10 +6,6 @@ BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES)
 
 BARS = "ticker string, timestamp timestamp, open double, close double, volume double"
 STAGED_BARS = f"load_id bigint, loaded_at timestamp, {BARS}"
-PROVIDER_RESPONSES = (
-    "response_id bigint, ticker string, fetched_at timestamp, "
-    "results array<struct<timestamp: bigint, open: double, close: double, volume: double>>"
-)
 LANDED_FILES = "file_id bigint, landed_at timestamp, content string"
 ANALYST_UPLOADS = "upload_id bigint, uploaded_at timestamp, content string"
 INGEST_REQUESTS = (
@@ -21,3 +17,9 @@ PREDICTION_LOG = (
     "prediction int, probability double, load_date date"
 )
 MARKET_HOLIDAYS = "holiday_date date, holiday_name string"
+
+# Providers differ in what they call the four fields of a bar, so their names are filled in.
+PROVIDER_BAR_FIELDS = ("timestamp", *BAR_VALUES)
+PROVIDER_RESULTS = "array<struct<`{}`: bigint, `{}`: double, `{}`: double, `{}`: double>>"
+RESPONSE_HEADER = "response_id bigint, ticker string, fetched_at timestamp"
+PROVIDER_RESPONSES = f"{RESPONSE_HEADER}, results {PROVIDER_RESULTS.format(*PROVIDER_BAR_FIELDS)}"

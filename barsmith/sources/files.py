@@ -25,6 +25,15 @@ def has_contents(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
 
+def holds_only(spark: SparkSession, location: str, names: str) -> bool:
+    """Whether nothing is at a location but a folder whose entries all match a glob pattern."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return True
+    matching = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+    return file_system.isDirectory(path) and len(matching) == len(file_system.listStatus(path))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barsmith.functions.dates import utc_date
 from barsmith.functions.numbers import as_column
-from barsmith.operators.skew import fits_broadcast, size_in_bytes
+from barsmith.operators.skew import fits_broadcast, input_bytes, size_in_bytes
 from barsmith.session import literal_frame, materialize_counted, materialize_measured, measured
 from barsmith.sources import files
 
@@ -141,10 +141,11 @@ class Table:
         same_key = [as_column(part) == F.col(name) for part, name in zip(key, keys.columns)]
         arrivals = self._conform(changes if deleted is None else changes.where(~deleted))
 
-        outdated = []
-        if self._folders(batch["periods"]):
-            replaced = self.read(batch["periods"]).join(keys, same_key, "left_semi")
-            outdated = replaced.agg(self._periods()).first()[0]
+        # Searching for the periods that only gain rows pays unless the batch outweighs them.
+        outdated = [period for period in batch["periods"] if self._folders([period])]
+        stored = self.read(outdated)
+        if batch["size"] < input_bytes(stored):
+            outdated = stored.join(keys, same_key, "left_semi").agg(self._periods()).first()[0]
         if outdated:
             kept = self.read(outdated).join(keys, same_key, "left_anti")
             merged = kept.unionByName(arrivals.where(self._period().isin(outdated)))
@@ -280,9 +281,14 @@ def table_folder(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table of the catalog, or one that a job without a metastore left in the warehouse."""
-    if not spark.catalog.tableExists(name):
-        folder = table_folder(spark, name)
-        if layout := files.read_json(spark, f"{folder}/layout.json"):
-            return spark.read.schema(layout["schema"]).parquet(f"{folder}/data").drop(PARTITION)
-    return spark.table(name).drop(PARTITION)
+    """A table that a job maintains, even without a metastore, or any other one of the catalog.
+
+    A table with an unfinished swap may lack rows, so reading it is an error.
+    """
+    folder = table_folder(spark, name) if NAME_PATTERN.fullmatch(name) else None
+    layout = folder and files.read_json(spark, f"{folder}/layout.json")
+    if not layout:
+        return spark.table(name)
+    if files.read_json(spark, f"{folder}/pending.json"):
+        raise RuntimeError(f"{name} is being rewritten; if its writer was stopped, run that again")
+    return spark.read.schema(layout["schema"]).parquet(f"{folder}/data").drop(PARTITION)

@@ -1,5 +1,7 @@
 """CSV and JSON files in and out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -24,12 +26,18 @@ JSON_DIALECT = {"mode": "FAILFAST", "timeZone": "UTC"}
 # An unquoted empty field is null whatever this marker is. With Spark's default, "" would be too.
 UNUSED_NULL_MARKER = "\x00"
 
+# What a finished or interrupted ``write_csv`` leaves in its folder.
+OWN_OUTPUT = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
+
 
 def write_csv(rows: DataFrame, folder: str) -> int:
     """Write CSV files with a header and ISO times, replacing earlier output; return the row count.
 
-    Each partition becomes one file, so the files of sorted rows are sorted by name too.
+    Each partition becomes one file, so the files of sorted rows are sorted by name too. A folder
+    that holds anything other than such output is refused, so a mistyped path destroys nothing.
     """
+    if not files.holds_only(rows.sparkSession, folder, OWN_OUTPUT):
+        raise FileExistsError(f"{folder} holds other files than earlier CSV output")
     times = {name: iso_text(name) for name, kind in rows.dtypes if kind == "timestamp"}
     lines, observation = measured(rows.withColumns(times), n_rows=F.count("*"))
     lines.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
@@ -37,35 +45,55 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str | None = None,
+    quoted_newlines: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header. A missing location or an unreadable line is an error.
 
-    Columns match a ``schema`` by position. Without one, names and types are detected.
+    Columns match a ``schema`` by position. Without one, names and types are detected. Allowing
+    ``quoted_newlines`` within fields means that each file is read by a single task.
     """
     reader = spark.read.options(
-        **CSV_DIALECT, mode="FAILFAST", multiLine=True, nullValue=UNUSED_NULL_MARKER
+        **CSV_DIALECT, mode="FAILFAST", multiLine=quoted_newlines, nullValue=UNUSED_NULL_MARKER
     )
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(files.require(spark, location))
 
 
-def read_responses_json(spark: SparkSession, location: str) -> DataFrame:
-    """Provider responses landed as JSON Lines, one response per line."""
-    reader = spark.read.schema(schemas.PROVIDER_RESPONSES).options(**JSON_DIALECT)
-    return reader.json(files.require(spark, location))
+def write_and_read_back(rows: DataFrame, folder: str) -> DataFrame:
+    """Write CSV, and return the rows as a reader with their fixed schema finds them there."""
+    write_csv(rows, folder)
+    return read_csv(rows.sparkSession, folder, rows.schema, quoted_newlines=True)
+
+
+def read_responses_json(
+    spark: SparkSession, location: str, bar_fields: Sequence[str] = schemas.PROVIDER_BAR_FIELDS
+) -> DataFrame:
+    """Provider responses landed as JSON Lines, one response per line.
+
+    ``bar_fields`` are the provider's names for a bar's epoch milliseconds, open, close and volume.
+    """
+    as_sent = f"{schemas.RESPONSE_HEADER}, results {schemas.PROVIDER_RESULTS.format(*bar_fields)}"
+    reader = spark.read.schema(as_sent).options(**JSON_DIALECT)
+    results = F.col("results").cast(schemas.PROVIDER_RESULTS.format(*schemas.PROVIDER_BAR_FIELDS))
+    return reader.json(files.require(spark, location)).withColumn("results", results)
 
 
 def read_landed_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """One row per CSV file in a landing folder. Its time of arrival serves as its ``file_id``."""
-    return reader.text(location, wholetext=True).select(
+    """The lines of the CSV files in a landing folder. A file's time of arrival is its id."""
+    return reader.text(location, lineSep="\n").select(
         F.unix_micros("_metadata.file_modification_time").alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     """One row per CSV file in an upload folder, identified by a hash of its path."""
-    landed = read_landed_files(spark.read, files.require(spark, location))
-    return landed.select(F.xxhash64("path").alias("upload_id"), "path", "content")
+    path = F.col("_metadata.file_path")
+    return spark.read.text(files.require(spark, location), wholetext=True).select(
+        F.xxhash64(path).alias("upload_id"), path.alias("path"), F.col("value").alias("content")
+    )

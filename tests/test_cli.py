@@ -65,3 +65,8 @@ def test_a_query_is_shown_or_saved(spark, run, small_dir, work, tmp_path):
     printed = run(f"query --name win_rate @{options} --output {work.path('rates')}")
     assert "|all " in printed
     assert spark.read.parquet(work.path("rates")).columns[-1] == "win_rate"
+
+
+def test_a_query_takes_the_day_of_the_run(run, small_dir):
+    printed = run(f"query --name load_date --data-dir {small_dir} --run-date 2030-02-03")
+    assert "2030-02-03" in printed

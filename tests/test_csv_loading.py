@@ -5,10 +5,11 @@ import pytest
 
 from barsmith.jobs import loading
 from barsmith.jobs.loading import LoadReport
-from barsmith.operators import provider
+from barsmith.operators import landed, provider
+from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import layouts, locations
 from barsmith.sources.tables import read_table
-from barsmith.sources.text_formats import read_responses_json
+from barsmith.sources.text_formats import read_responses_json, write_csv
 from tests.builders import at, csv_lines
 from tests.compare import assert_same_rows
 
@@ -44,6 +45,21 @@ def test_the_later_file_wins_and_a_broken_one_is_reported(spark, landing, work):
     assert "z.csv,4,,2024-01-03T00:00:00Z" in rejection
 
 
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    # Each made-up line carries its own number as its volume.
+    lines = ["" if n % 7 == 0 else f"A,2024-01-02,1,2,{n}" for n in range(2, 3000)]
+    for name, line_end in [("unix.csv", "\n"), ("windows.csv", "\r\n")]:
+        (tmp_path / name).write_bytes(line_end.join([HEADER, *lines]).encode())
+
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    files = locations.landed_files(small_splits, str(tmp_path))
+    assert files.select("path", "split_start").distinct().count() > 10
+    parsed = landed.parse_lines(files)
+    verdicts = parsed.groupBy(parsed.is_good & (parsed.line_no == parsed.volume)).count()
+    assert_same_rows(verdicts, [(True, 2 * sum(map(bool, lines)))])
+
+
 def test_appending_keeps_duplicates_until_the_table_is_replaced(spark, landing, work):
     bars, files = work.table("bars", layouts.BARS), locations.landed_files(spark, str(landing))
     for mode, rows_total in [("append", 3), ("append", 6), ("replace", 3)]:
@@ -92,3 +108,18 @@ def test_responses_are_read_from_json(spark, tmp_path):
     bars = provider.normalized_bars(read_responses_json(spark, str(tmp_path)))
     expected = [(1, at("2024-01-02 05:00"), 10), (4, at("2024-01-03 05:00"), 0)]
     assert_same_rows(bars.select("bar_no", "timestamp", "volume"), expected)
+
+
+def test_a_provider_may_name_its_fields_differently(spark, tmp_path):
+    (tmp_path / "responses.json").write_text(
+        '{"ticker":"A","results":[{"v":3,"c":2,"o":1,"t":1704171600000}]}'
+    )
+    bars = provider.normalized_bars(read_responses_json(spark, str(tmp_path), ("t", "o", "c", "v")))
+    assert_same_rows(bars.select(*BAR_COLUMNS), [("A", at("2024-01-02 05:00"), 1.0, 2.0, 3)])
+
+
+def test_output_never_replaces_other_files(spark, landing):
+    for location in (landing, landing / "z.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(location))
+    assert {path.name for path in landing.iterdir()} == set(FILES)

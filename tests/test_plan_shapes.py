@@ -63,10 +63,15 @@ def test_no_cross_join_python_or_single_task(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(query))
 
 
+def test_all_features_share_one_sort_and_three_window_passes(plan_of):
+    plan = plan_of(features.feature_table)
+    assert (plan.count("- Sort "), plan.count("- Window ")) == (1, 3)
+
+
 def test_one_indicator_reads_and_computes_only_what_it_needs(plan_of):
     plan = plan_of(indicators.ma5)
     assert "ReadSchema: struct<ticker:string,timestamp:timestamp,close:double>" in plan
-    assert "stddev" not in plan
+    assert "SQRT" not in plan
 
 
 @pytest.mark.parametrize("query", [bars.latest_bars_per_ticker, market.daily_top_movers])

@@ -42,6 +42,7 @@ def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(spark, table):
     for _ in range(2):
         assert upsert_rows(bars_frame(spark, BATCH), table) == LoadReport(5, 1, 3, 5)
         assert_same_rows(read_table(spark, table.name), MERGED)
+        assert_same_rows(spark.table(table.name).select(table.columns), MERGED)
     assert december and december < data_files(table)
     assert not list(local(table_folder(spark, table.name)).glob("copy_*"))
 
@@ -81,6 +82,8 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch)
     with pytest.raises(Stopped):
         upsert_rows(bars_frame(spark, BATCH), table)
     assert table.count() == 1
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        read_table(spark, table.name)
     assert_same_rows(layouts.BARS.open(spark, table.name).read(), MERGED)
 
 
