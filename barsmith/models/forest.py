@@ -135,8 +135,10 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and the ``probability`` of class 1 to rows that have every feature."""
-        spread = rows.repartition(task_count(rows, SCORING_BYTES_PER_TASK))
-        vectors = spread.withColumn("_vector", array_to_vector(feature_array(self.features)))
+        spread = rows.repartition(task_count(rows, SCORING_BYTES_PER_TASK), *rows.columns)
+        # Similar rows walk the same nodes, which then stay in the processor's cache.
+        grouped = spread.sortWithinPartitions(self.features[0])
+        vectors = grouped.withColumn("_vector", array_to_vector(feature_array(self.features)))
         probability = vector_to_array("_probabilities")[1]
         scored = with_prediction(self.model.transform(vectors), probability)
         return scored.drop("_vector", "_probabilities")

@@ -21,13 +21,19 @@ from barsmith.schemas import BAR_KEY, BAR_VALUES
 
 def win_rate(bars: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Up days, other days and the percentage of up days in each group."""
-    return bars.groupBy(*by).agg(*_win_measures())
+    return bars.groupBy(*by).agg(*_win_measures(F.count_if(up_day() == 1), F.count("*")))
 
 
 def win_rate_by_ticker(bars: DataFrame) -> DataFrame:
-    """The win rate of each ticker (``scope`` 'ticker') and of the whole table ('all')."""
+    """The win rate of each ticker (``scope`` 'ticker') and of the whole table ('all').
+
+    The whole is summed from the tickers, so both come from one scan.
+    """
     tickers = win_rate(bars, ["ticker"]).select(F.lit("ticker").alias("scope"), "*")
-    overall = win_rate(bars).select(F.lit("all").alias("scope"), F.lit("").alias("ticker"), "*")
+    wins, losses = (F.coalesce(F.sum(name), F.lit(0)) for name in ("wins", "losses"))
+    overall = tickers.agg(
+        F.lit("all").alias("scope"), F.lit("").alias("ticker"), *_win_measures(wins, wins + losses)
+    )
     return tickers.unionByName(overall)
 
 
@@ -99,8 +105,7 @@ def ma_crossovers(bars: DataFrame) -> DataFrame:
     return crossings.select(*BAR_KEY, "direction", "close", "ma5", "ma20")
 
 
-def _win_measures() -> list[Column]:
-    wins, days = F.count_if(up_day() == 1), F.count("*")
+def _win_measures(wins: Column, days: Column) -> list[Column]:
     return [
         wins.alias("wins"),
         (days - wins).alias("losses"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import share_or_zero
 from barsmith.operators.series import Series, running_total
 from barsmith.operators.skew import lookup, reusable
+from barsmith.session import materialize
 
 CLASSES = (0, 1)
 CALIBRATION_BUCKETS = 10
@@ -47,20 +48,21 @@ def summary(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def evaluate(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Class counts, accuracy and the exact area under the ROC curve, ties counting half."""
-    return _area_under_curve(_roc_points(_count_by_score(judged, by), by), by)
+    scores = reusable(_count_by_score(judged, by))
+    return _area_under_curve(_roc_points(scores, by), by)
 
 
 def approx_auc(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve from binned probabilities, with a fixed cost per group."""
     binned = judged.withColumn("probability", F.floor(F.col("probability") * AUC_BINS))
-    bins = binned.groupBy(*by, "probability").agg(*_score_counts())
+    bins = _count_by_score(binned, by)
     points = _add_catches(bins, Window.partitionBy(*by).orderBy(F.desc("probability")))
     return _area_under_curve(points, by).drop("accuracy")
 
 
 def roc_curve(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """What each distinct probability would catch as the threshold for predicting class 1."""
-    scores = _count_by_score(judged, by)
+    scores = materialize(_count_by_score(judged, by))
     totals = scores.groupBy(*by).agg(F.sum("up").alias("n_up"), F.sum("down").alias("n_down"))
     return lookup(_roc_points(scores, by), totals, by).select(
         *by,
@@ -146,16 +148,12 @@ def rolling_accuracy(judged: DataFrame, by: Sequence[str], days: int) -> DataFra
     )
 
 
-def _score_counts() -> list[Column]:
-    return [
+def _count_by_score(judged: DataFrame, by: Sequence[str]) -> DataFrame:
+    return judged.groupBy(*by, "probability").agg(
         F.count_if(F.col("actual") == 1).alias("up"),
         F.count_if(F.col("actual") == 0).alias("down"),
         F.count_if(is_right()).alias("hits"),
-    ]
-
-
-def _count_by_score(judged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return reusable(judged.groupBy(*by, "probability").agg(*_score_counts()))
+    )
 
 
 def _add_catches(scores: DataFrame, descending: WindowSpec) -> DataFrame:

@@ -32,7 +32,7 @@ def prediction_rows(scored: DataFrame, run_date: date, extra: Sequence[Column] =
 
 def current_predictions(log: DataFrame) -> DataFrame:
     """Each model's latest valid prediction per bar; within a run, the more confident of a rise."""
-    latest = _valid(log).groupBy(*PREDICTION_KEY).agg(F.max(_precedence()).alias("latest"))
+    latest = _valid(log).groupBy(*BAR_KEY, "model_name").agg(F.max(_precedence()).alias("latest"))
     return latest.select(*PREDICTION_KEY, *_latest_values())
 
 
@@ -40,14 +40,14 @@ def rerun_history(log: DataFrame) -> DataFrame:
     """The current predictions, with how many runs scored the bar and whether their calls differ."""
     runs = (
         _valid(log)
-        .groupBy(*PREDICTION_KEY, "load_date")
+        .groupBy(*BAR_KEY, "model_name", "load_date")
         .agg(
             F.max(_precedence()).alias("latest"),
             F.min("prediction").alias("lowest"),
             F.max("prediction").alias("highest"),
         )
     )
-    bars = runs.groupBy(*PREDICTION_KEY).agg(
+    bars = runs.groupBy(*BAR_KEY, "model_name").agg(
         F.max("latest").alias("latest"),
         F.count("*").alias("n_runs"),
         (F.min("lowest") != F.max("highest")).alias("flipped"),

@@ -5,7 +5,7 @@ Three session settings decide which plan runs. None of them changes a result.
 ``spark.barsmith.rowsPerTask``
     The most rows of one group that a single task should handle.
 ``spark.barsmith.smallInputBytes``
-    Inputs up to this size are not checked for heavy groups.
+    Inputs up to this size hold about one task's rows, so they are not checked for heavy groups.
 ``spark.barsmith.broadcastBytes``
     A join side is broadcast only if it has been measured and is no larger than this.
 """
@@ -22,7 +22,7 @@ ROWS_PER_TASK_SETTING = "spark.barsmith.rowsPerTask"
 SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
 BROADCAST_SETTING = "spark.barsmith.broadcastBytes"
 DEFAULT_ROWS_PER_TASK = 250_000
-DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
+DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
 DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
 BYTES_PER_FIELD = 8

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
+from barsmith.session import materialize
 
 SEED = 42
 HASH_BITS = 64
@@ -167,5 +168,5 @@ def _nth_ticket(tickets: DataFrame, n: int, histogram: dict[int, int]) -> Column
             return F.struct(*parts)
         if shift == 0:
             raise ValueError("The key of a split must be unique")
-        shift -= HISTOGRAM_BITS
-        (histogram,) = _histograms(candidates, shift).values()
+        tickets, shift = materialize(candidates), shift - HISTOGRAM_BITS
+        (histogram,) = _histograms(tickets, shift).values()

@@ -77,3 +77,10 @@ def test_one_indicator_reads_and_computes_only_what_it_needs(plan_of):
 @pytest.mark.parametrize("query", [bars.latest_bars_per_ticker, market.daily_top_movers])
 def test_rankings_are_cut_down_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
+
+
+def test_the_overall_win_rate_reuses_the_tickers_counts(spark, small_dir, capsys):
+    rates = market.win_rate(spark, small_dir)
+    rates.collect()
+    rates.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
