@@ -13,12 +13,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
-from barsmith.operators.skew import GroupsBySize, rows_per_task, split_heavy_groups
+from barsmith.operators.skew import (
+    GroupsBySize,
+    rows_per_task,
+    shuffle_partitions,
+    split_heavy_groups,
+)
 from barsmith.session import literal_frame, materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 ROW_ID_BITS = 33
 
+# Spark pads file numbers to five digits, so the files of this many partitions still sort by name.
+MAX_SORTED_PARTITIONS = 100_000
+
 # Well below what a task can take, so that hashing the chunks loads the tasks evenly.
 MAX_CHUNK_ROWS = 32_768
 
@@ -31,9 +39,14 @@ def running_total(value: Column | str, series: WindowSpec) -> Column:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort all rows and number them from 1 without gaps, keeping the partitions in that order.
 
-    Each range partition numbers its own rows; only one count per partition is collected.
+    Each range partition numbers its own rows; one count per partition is collected and broadcast.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    if shuffle_partitions(rows.sparkSession) <= MAX_SORTED_PARTITIONS:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(MAX_SORTED_PARTITIONS, *order)
+        ordered = ordered.sortWithinPartitions(*order)
+    ordered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftright("_id", ROW_ID_BITS))
     sizes = dict(sorted(ordered.groupBy("_part").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=1))

@@ -68,13 +68,23 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with, before adaptive execution merges them."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
-    """Partitions for work that is heavy per byte, which Spark would merge into too few tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
+    """Partitions for work that is heavy per byte, which Spark would merge into too few tasks.
+
+    Estimated sizes can be far too large, so the cluster and its settings limit the count.
+    """
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(rows)
     if size >= UNKNOWN_SIZE:
-        return max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(cores, size // bytes_per_task), cores * MAX_TASKS_PER_CORE)
+        return max(cores, shuffle_partitions(spark))
+    most = max(cores * MAX_TASKS_PER_CORE, shuffle_partitions(spark))
+    return min(max(cores, size // bytes_per_task), most)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -8,9 +8,14 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
+from barsmith.operators.skew import BROADCAST_SETTING, ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING
 from barsmith.session import literal_frame
 from barsmith.sources.tables import Table, table_folder
 
+# Settings under which small data takes the plans meant for hot keys and for large joins.
+TINY_TASKS = {ROWS_PER_TASK_SETTING: "45", SMALL_INPUT_SETTING: "0"}
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands in for a job being killed at a chosen point."""

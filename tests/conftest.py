@@ -4,10 +4,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barsmith.operators.skew import BROADCAST_SETTING, ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING
 from barsmith.plans.workspace import Workspace
 from barsmith.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.builders import TINY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -50,19 +50,8 @@ def work(spark) -> Workspace:
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Make small data take the plans meant for large inputs and hot keys."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "45")
-    spark.conf.set(SMALL_INPUT_SETTING, "0")
+    for setting, value in TINY_TASKS.items():
+        spark.conf.set(setting, value)
     yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
-    spark.conf.unset(SMALL_INPUT_SETTING)
-
-
-@pytest.fixture
-def no_broadcasts(spark) -> Iterator[None]:
-    """Make every join take the plan meant for two large sides."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
+    for setting in TINY_TASKS:
         spark.conf.unset(setting)

@@ -77,6 +77,13 @@ def test_rows_are_numbered_across_partitions(spark):
     assert numbered.where("n + id <> 900000").isEmpty()
 
 
+def test_numbering_keeps_to_its_limit_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr("barsmith.operators.series.MAX_SORTED_PARTITIONS", 3)
+    numbered = number_rows(spark.range(1000), [F.desc("id")], "n")
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 3
+    assert numbered.where("n + id = 1000").count() == 1000
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(DAYS, DAYS), max_size=5), st.lists(st.tuples(DAYS, DAYS), max_size=3))
 def test_day_sets_behave_like_sets(spark, wanted, stored):
