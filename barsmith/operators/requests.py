@@ -111,7 +111,7 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
         "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
     return (
-        copied.join(dealt, [*daysets.KEY, "lane"])
+        copied.join(join_side(dealt).hinted, [*daysets.KEY, "lane"])
         .where(F.col("days").bitwiseAND(F.col("bit")) != 0)
         .select("request_id", *BAR_COLUMNS)
     )

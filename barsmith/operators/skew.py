@@ -23,7 +23,7 @@ SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
 BROADCAST_SETTING = "spark.barsmith.broadcastBytes"
 DEFAULT_ROWS_PER_TASK = 250_000
 DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
-DEFAULT_BROADCAST_BYTES = 10 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 BYTES_PER_FIELD = 8
 PROBES_PER_HEAVY_GROUP = 400
@@ -56,6 +56,11 @@ class JoinSide(NamedTuple):
     n_rows: int
     can_broadcast: bool
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked so that the measured size picks the join and Spark's guess does not."""
+        return self.rows.hint("broadcast" if self.can_broadcast else "merge")
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task should handle."""
@@ -156,9 +161,9 @@ def lookup(
     if how == "left_anti" and not side.n_rows:
         return rows
     if side.can_broadcast:
-        return rows.join(F.broadcast(side.rows), list(keys), how)
+        return rows.join(side.hinted, list(keys), how)
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % JOIN_SALTS)
-    copies = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    copies = side.hinted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barsmith.functions.dates import utc_date
 from barsmith.functions.numbers import as_column
-from barsmith.operators.skew import fits_broadcast, input_bytes, size_in_bytes
+from barsmith.operators.skew import JoinSide, fits_broadcast, input_bytes, size_in_bytes
 from barsmith.session import literal_frame, materialize_counted, materialize_measured, measured
 from barsmith.sources import files
 
@@ -136,8 +136,7 @@ class Table:
         """
         changes, batch = self._stage(rows)
         keys = changes.select([as_column(part).alias(f"_key{i}") for i, part in enumerate(key)])
-        if fits_broadcast(self.spark, batch["size"]):
-            keys = F.broadcast(keys)
+        keys = JoinSide(keys, batch["n_rows"], fits_broadcast(self.spark, batch["size"])).hinted
         same_key = [as_column(part) == F.col(name) for part, name in zip(key, keys.columns)]
         arrivals = self._conform(changes if deleted is None else changes.where(~deleted))
 

@@ -1,5 +1,6 @@
 """CSV and JSON files in and out."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -24,7 +25,7 @@ CSV_DIALECT = {
 JSON_DIALECT = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 # An unquoted empty field is null whatever this marker is. With Spark's default, "" would be too.
-UNUSED_NULL_MARKER = "\x00"
+UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 # What a finished or interrupted ``write_csv`` leaves in its folder.
 OWN_OUTPUT = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"

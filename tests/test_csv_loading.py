@@ -9,8 +9,8 @@ from barsmith.operators import landed, provider
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import layouts, locations
 from barsmith.sources.tables import read_table
-from barsmith.sources.text_formats import read_responses_json, write_csv
-from tests.builders import at, csv_lines
+from barsmith.sources.text_formats import read_responses_json, write_and_read_back, write_csv
+from tests.builders import at, bars_frame, csv_lines
 from tests.compare import assert_same_rows
 
 HEADER = "ticker,timestamp,open,close,volume"
@@ -118,6 +118,12 @@ def test_a_provider_may_name_its_fields_differently(spark, tmp_path):
     assert_same_rows(bars.select(*BAR_COLUMNS), [("A", at("2024-01-02 05:00"), 1.0, 2.0, 3)])
 
 
+def test_any_ticker_survives_the_trip_through_csv(spark, work):
+    tickers = [None, "", " ", "\x00", "null", "a\rb", "a\r\nb", "\ufeffa", '"a",\\']
+    rows = [(ticker, at("2024-01-02 05:00:00.000001"), 0.1, 1e-300, None) for ticker in tickers]
+    assert_same_rows(write_and_read_back(bars_frame(spark, rows), work.path("csv")), rows)
+
+
 def test_output_never_replaces_other_files(spark, landing):
     for location in (landing, landing / "z.csv"):
         with pytest.raises(FileExistsError):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from barsmith.operators.skew import BROADCAST_SETTING, lookup
 from barsmith.plans import (
     bars,
     coverage,
@@ -84,3 +85,12 @@ def test_the_overall_win_rate_reuses_the_tickers_counts(spark, small_dir, capsys
     rates.collect()
     rates.explain()
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("n_keys", "join"), [(100, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_the_measured_size_picks_the_join_where_the_estimate_is_wrong(spark, capsys, n_keys, join):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 10_000)
+    estimated_as_one_row = session.range(1).selectExpr(f"explode(sequence(id, {n_keys})) AS id")
+    lookup(session.range(10**9), estimated_as_one_row, ["id"], "inner").explain()
+    assert join in capsys.readouterr().out
