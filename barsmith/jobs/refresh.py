@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import midnight
 from barsmith.jobs.loading import upsert_staged
 from barsmith.operators.bars import dated_deliveries
-from barsmith.operators.feature_updates import feature_changes
+from barsmith.operators.feature_updates import feature_changes, recompute_features
 from barsmith.operators.features import feature_table
 from barsmith.schemas import BAR_KEY
-from barsmith.session import measured
+from barsmith.session import materialize, measured
 from barsmith.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,9 @@ def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[st
     upsert_staged(staged, bars)
 
     touched = dated_deliveries(staged).groupBy("ticker").agg(midnight(F.min("date")).alias("since"))
+    recomputed = materialize(recompute_features(bars.read(), touched))
     changes, observation = measured(
-        feature_changes(features.read(), bars.read(), touched),
+        feature_changes(features.read_around(recomputed), recomputed),
         **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
     )
     features.upsert(changes, BAR_KEY, deleted=F.col("action") == "delete")

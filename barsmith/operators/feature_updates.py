@@ -46,8 +46,12 @@ def history_since(bars: DataFrame, starts: DataFrame) -> DataFrame:
     are too sparse to give the context.
     """
     starts = join_side(starts)
-    is_near = F.col("timestamp") >= F.col("since") - F.lit(USUAL_LOOK_BACK)
-    near = materialize(lookup(bars, starts, ["ticker"], "inner").where(is_near))
+    horizon = F.col("since") - F.lit(USUAL_LOOK_BACK)
+    is_near = F.col("timestamp") >= horizon
+    # As a constant, the earliest horizon lets the scan skip older files altogether.
+    (earliest,) = starts.rows.agg(F.unix_micros(F.min(horizon))).first()
+    recent = bars.where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    near = materialize(lookup(recent, starts, ["ticker"], "inner").where(is_near))
 
     is_context = (F.col("timestamp") < F.col("since")) & all_present(["close", "volume"])
     enough = near.where(is_context).groupBy("ticker").count().where(F.col("count") >= CONTEXT_BARS)
@@ -64,18 +68,22 @@ def latest_features(bars: DataFrame) -> DataFrame:
     return newest.select(*BAR_KEY, *ANALYSIS_FEATURES, is_scorable().alias("scorable"))
 
 
-def feature_changes(stored: DataFrame, bars: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to insert, update or delete (``action``) to bring a feature table up to date.
+def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
+    """The features and target of every bar that a change may affect, scorable or not.
 
     ``touched`` gives, per ticker, the instant ``since`` which its bars may have changed. Only the
     bars from there on are recomputed, and the one before them, whose target looks ahead.
     """
-    recomputed = materialize(
+    return (
         add_features(history_since(bars, touched))
         .where(F.coalesce("next_timestamp", "timestamp") >= F.col("since"))
         .withColumn("target", next_day_label())
         .select(*FEATURE_TABLE_COLUMNS, "since")
     )
+
+
+def feature_changes(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The rows to insert, update or delete (``action``) to bring stored features up to date."""
     reach = recomputed.groupBy("ticker").agg(F.min(F.least("timestamp", "since")).alias("since"))
     within_reach = F.col("timestamp") >= F.col("since")
     outdated = lookup(stored, reach, ["ticker"], "inner").where(within_reach)
