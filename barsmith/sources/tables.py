@@ -8,6 +8,7 @@ read it by name.
 """
 
 import re
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
@@ -76,6 +77,7 @@ class Table:
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows as stored now, optionally of some periods only. A later write outdates them."""
+        self._finish_pending_swap()
         folders = self._folders(periods)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
@@ -224,6 +226,8 @@ class Table:
             writer = spread.withColumn(PARTITION, self._period()).write.partitionBy(PARTITION)
         else:
             writer = rows.write
+        # Under the default attempt id, this write would also commit the files of a killed one.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).parquet(self._data)
         if self.is_new:
             self._set_note("written", True)

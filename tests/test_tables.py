@@ -65,6 +65,14 @@ def test_a_stop_between_rewriting_and_appending_is_made_good(spark, table, monke
     assert_same_rows(table.read(), [*MERGED, earlier])
 
 
+def test_files_left_by_a_killed_append_never_enter_the_table(spark, table):
+    newcomer = [("B", at("2024-01-02"), 2.0, 3.0, 4.0)]
+    finished_task = f"{table_folder(spark, table.name)}/data/_temporary/0/task_0"
+    bars_frame(spark, newcomer).write.parquet(f"{finished_task}/period=2024-01-01")
+    upsert_rows(bars_frame(spark, newcomer), table)
+    assert_same_rows(table.read(), STORED + newcomer)
+
+
 def test_an_empty_batch_and_a_second_seed_write_nothing(spark, table):
     before = data_files(table)
     assert upsert_rows(bars_frame(spark, BATCH[-1:]), table) == LoadReport(1, 1, 0, 3)
@@ -72,19 +80,21 @@ def test_an_empty_batch_and_a_second_seed_write_nothing(spark, table):
     assert data_files(table) == before
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize("reopened", [True, False])
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch, reopened):
     def lose_january(*_):
         january = table._period_folder(date(2024, 1, 1))
         bars_frame(spark, []).write.mode("overwrite").parquet(january)
         raise Stopped
 
-    monkeypatch.setattr(table, "_write", lose_january)
-    with pytest.raises(Stopped):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table, "_write", lose_january)
         upsert_rows(bars_frame(spark, BATCH), table)
-    assert table.count() == 1
+    assert spark.read.parquet(f"{table_folder(spark, table.name)}/data").count() == 1
     with pytest.raises(RuntimeError, match="being rewritten"):
         read_table(spark, table.name)
-    assert_same_rows(layouts.BARS.open(spark, table.name).read(), MERGED)
+    writer = layouts.BARS.open(spark, table.name) if reopened else table
+    assert_same_rows(writer.read(), MERGED)
 
 
 def test_a_replacement_that_fails_leaves_the_old_contents(spark, table):
