@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith import schemas
 from barsmith.jobs import analysis, exports, ingest, loading, refresh, scoring, training
 from barsmith.operators.bars import clean_bars, latest_bars_per_ticker
-from barsmith.plans.catalog import named_queries
+from barsmith.plans.catalog import describe_queries, named_queries
 from barsmith.session import build_session
 from barsmith.sources import layouts, locations
 from barsmith.sources.tables import PERIODS, Table
@@ -137,7 +137,7 @@ OPTIONS = {
     "quarters": {"help": "how many finished quarters to score", "type": int},
     "tree_counts": {"help": "the numbers of trees to try", "type": int, "nargs": "+"},
     "depths": {"help": "the depths to try", "type": int, "nargs": "+"},
-    "name": {"help": "one of: %(choices)s", "choices": sorted(named_queries()), "metavar": "NAME"},
+    "name": {"help": "a query listed below", "choices": sorted(named_queries()), "metavar": "NAME"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
 }
 
@@ -164,7 +164,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
         summary = description.splitlines()[0]
-        options = commands.add_parser(name, help=summary, description=description)
+        options = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            epilog=describe_queries() if command.job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in command.parameters:
             _add_options(options, command, parameter)
         if any(layout.time_column for layout in command.tables.values()):

@@ -1,8 +1,8 @@
 """Ordered computations over series of any length.
 
-A Spark window sorts each of its partitions in one task. ``Series`` runs a plain window
-for ordinary series, and cuts those too long for one task into chunks that are computed side by
-side, each with just enough context to give exactly the same answer.
+A Spark window sorts each of its partitions in one task. ``Series`` runs a plain window for ordinary
+series, and cuts those too long for one task into chunks that are computed side by side, each with
+just enough context to give exactly the same answer.
 """
 
 from collections.abc import Callable, Sequence
@@ -96,6 +96,7 @@ class Series:
         if heavy is None:
             return replace(self, groups=GroupsBySize(light, None))
 
+        # Each row goes to its own chunk, and to every chunk that holds a row looking at it.
         size = min(rows_per_task(heavy.sparkSession), MAX_CHUNK_ROWS)
         numbered = number_rows(heavy, [*self.keys, *self.order], "_position")
         position = F.col("_position")

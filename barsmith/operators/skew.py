@@ -7,7 +7,7 @@ Three session settings decide which plan runs. None of them changes a result.
 ``spark.barsmith.smallInputBytes``
     Inputs up to this size hold about one task's rows, so they are not checked for heavy groups.
 ``spark.barsmith.broadcastBytes``
-    A join side is broadcast only if it has been measured and is no larger than this.
+    A side that ``join_side`` measures is broadcast only if it is no larger than this.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,8 +25,10 @@ DEFAULT_ROWS_PER_TASK = 250_000
 DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-BYTES_PER_FIELD = 8
+# A group at the limit shows up this often in the draw, which puts its size within about 5%.
 PROBES_PER_HEAVY_GROUP = 400
+
+BYTES_PER_FIELD = 8
 JOIN_SALTS = 16
 RANKING_SALTS = 1024
 MAX_TASKS_PER_CORE = 64

@@ -31,3 +31,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line per query: its name and what it returns."""
+    return "\n".join(
+        f"{name}: {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in named_queries().items()
+    )

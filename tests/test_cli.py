@@ -29,6 +29,12 @@ def test_every_parameter_of_a_job_has_an_option(name, capsys):
         assert f"--{stand_ins.get(parameter.name, parameter.name).replace('_', '-')}" in usage
 
 
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "\nma5: The mean of the last 5 closes.\n" in capsys.readouterr().out
+
+
 def test_ingest_then_export_by_table_name(spark, run, small_dir, work):
     table = f"{work.namespace}.bars"
     printed = run(
