@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from barsmith.session import materialize, materialize_measured
+from barsmith.session import UNKNOWN_SIZE, materialize, materialize_measured
 
 ROWS_PER_TASK_SETTING = "spark.barsmith.rowsPerTask"
 SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
@@ -29,13 +30,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 PROBES_PER_HEAVY_GROUP = 400
 
 BYTES_PER_FIELD = 8
-JOIN_SALTS = 16
 RANKING_SALTS = 1024
 MAX_TASKS_PER_CORE = 64
 
-# What Spark reports for a source without statistics.
-UNKNOWN_SIZE = 2**63 - 1
-
 
 class GroupsBySize(NamedTuple):
     """Rows of the groups that fit one task, and of those that do not (None if there are none)."""
@@ -101,10 +98,16 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the memory that the columns of ``rows`` take. They must be scalars."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    lengths = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts]
-    return sum(lengths, F.count("*") * (BYTES_PER_FIELD * (len(rows.columns) + 1)))
+    """Aggregate: the memory that ``rows`` take. Columns must be scalars or fixed-width arrays."""
+    size = F.count("*") * (BYTES_PER_FIELD * (len(rows.columns) + 1))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            size += F.coalesce(F.sum(F.octet_length(field.name)), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            width = BYTES_PER_FIELD * (len(element) + 2 if isinstance(element, StructType) else 1)
+            size += F.coalesce(F.sum(F.array_size(field.name)), F.lit(0)) * width
+    return size
 
 
 def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
@@ -131,15 +134,12 @@ def split_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
     """
     if is_small(rows):
         return GroupsBySize(rows, None)
-    limit = rows_per_task(rows.sparkSession)
     everything_heavy = GroupsBySize(rows.limit(0), rows)
     if not keys:
-        return everything_heavy if rows.count() > limit else GroupsBySize(rows, None)
+        is_heavy = rows.count() > rows_per_task(rows.sparkSession)
+        return everything_heavy if is_heavy else GroupsBySize(rows, None)
 
-    fraction = min(1.0, PROBES_PER_HEAVY_GROUP / limit)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    too_large = sizes.where(F.col("count") > limit * fraction)
-    heavy_keys = join_side(too_large.select(*keys))
+    heavy_keys = _heavy_keys(rows, keys)
     if not heavy_keys.n_rows:
         return GroupsBySize(rows, None)
     if not heavy_keys.can_broadcast:
@@ -155,18 +155,23 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with one row per key (inner, left, semi or anti).
 
-    A table that measures small is broadcast. A larger one is copied under a few salts, which
-    spreads a hot key and puts a plain shuffle on both sides: the only shape that adaptive
-    execution splits further.
+    A table that measures small is broadcast, and a larger one is shuffled. Only the keys that hold
+    too many of ``rows`` for one task are salted, each as often as its size calls for.
     """
+    keys = list(keys)
     side = per_key if isinstance(per_key, JoinSide) else join_side(per_key)
     if how == "left_anti" and not side.n_rows:
         return rows
-    if side.can_broadcast:
-        return rows.join(side.hinted, list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % JOIN_SALTS)
-    copies = side.hinted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if side.can_broadcast or is_small(rows) or not (heavy := _heavy_keys(rows, keys)).n_rows:
+        return rows.join(side.hinted, keys, how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(heavy.hinted, keys, "left").withColumn("_salt", salt).drop("_tasks")
+
+    n_salts = F.coalesce("_tasks", F.lit(1))
+    copies = salted(side.rows, F.explode(F.sequence(F.lit(0), n_salts - 1))).hint("merge")
+    dealt = salted(rows, F.spark_partition_id() % n_salts)
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def top_per_group(
@@ -191,3 +196,12 @@ def deep_top_per_group(
         finalists = top_per_group(heats, [*keys, "_salt"], order, k, place).drop("_salt", place)
         rows = light.unionByName(finalists)
     return top_per_group(rows, keys, order, k, place)
+
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> JoinSide:
+    """The keys with too many rows for one task, and in ``_tasks`` how many tasks each needs."""
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(1.0, PROBES_PER_HEAVY_GROUP / limit)
+    tasks = F.ceil(F.count("*") / (limit * fraction)).cast("int").alias("_tasks")
+    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(tasks)
+    return join_side(sizes.where(F.col("_tasks") > 1))

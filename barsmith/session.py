@@ -3,8 +3,9 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# What Spark reports for a source without statistics.
+UNKNOWN_SIZE = 2**63 - 1
 
 # Results never depend on these settings; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -65,11 +70,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps never recompute them."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.computeStats().sizeInBytes() <= UNKNOWN_SIZE:
+        return stored
+    # A checkpoint inherits its plan's estimate, which a loop of joins would square without end.
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(bare, spark)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -84,6 +95,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, figures["n_rows"]
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    A chain of ``materialize`` steps then needs the disk of its largest step, not of all of them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are ready once the rows have been written.
 
