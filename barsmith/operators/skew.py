@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from barsmith.session import UNKNOWN_SIZE, materialize, materialize_measured
+from barsmith.session import UNKNOWN_SIZE, materialize, materialize_counted, materialize_measured
 
 ROWS_PER_TASK_SETTING = "spark.barsmith.rowsPerTask"
 SMALL_INPUT_SETTING = "spark.barsmith.smallInputBytes"
@@ -121,6 +121,11 @@ def join_side(rows: DataFrame) -> JoinSide:
     return JoinSide(rows, figures["n_rows"], fits_broadcast(rows.sparkSession, figures["size"]))
 
 
+def shuffled_side(rows: DataFrame) -> JoinSide:
+    """Materialize a side that grows in step with the data, and so is shuffled at every size."""
+    return JoinSide(*materialize_counted(rows), can_broadcast=False)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that will be read more than once: materialized, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)
@@ -151,18 +156,26 @@ def split_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame | JoinSide, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame | JoinSide,
+    keys: Sequence[str],
+    how: str = "left",
+    known_size: str | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key (inner, left, semi or anti).
 
     A table that measures small is broadcast, and a larger one is shuffled. Only the keys that hold
-    too many of ``rows`` for one task are salted, each as often as its size calls for.
+    too many of ``rows`` for one task are salted, each as often as its size calls for. Those sizes
+    are estimated from a draw, unless ``per_key`` has them in the column ``known_size``.
     """
     keys = list(keys)
     side = per_key if isinstance(per_key, JoinSide) else join_side(per_key)
     if how == "left_anti" and not side.n_rows:
         return rows
-    if side.can_broadcast or is_small(rows) or not (heavy := _heavy_keys(rows, keys)).n_rows:
+    if side.can_broadcast or is_small(rows):
+        return rows.join(side.hinted, keys, how)
+    heavy = _too_large(side.rows, keys, known_size) if known_size else _heavy_keys(rows, keys)
+    if not heavy.n_rows:
         return rows.join(side.hinted, keys, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -170,7 +183,7 @@ def lookup(
 
     n_salts = F.coalesce("_tasks", F.lit(1))
     copies = salted(side.rows, F.explode(F.sequence(F.lit(0), n_salts - 1))).hint("merge")
-    dealt = salted(rows, F.spark_partition_id() % n_salts)
+    dealt = salted(rows.withColumn("_salt", F.spark_partition_id()), F.col("_salt") % n_salts)
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -199,9 +212,12 @@ def deep_top_per_group(
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> JoinSide:
+    fraction = min(1.0, PROBES_PER_HEAVY_GROUP / rows_per_task(rows.sparkSession))
+    drawn = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return _too_large(drawn.groupBy(*keys).agg((F.count("*") / fraction).alias("_n")), keys, "_n")
+
+
+def _too_large(per_key: DataFrame, keys: Sequence[str], size: str) -> JoinSide:
     """The keys with too many rows for one task, and in ``_tasks`` how many tasks each needs."""
-    limit = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, PROBES_PER_HEAVY_GROUP / limit)
-    tasks = F.ceil(F.count("*") / (limit * fraction)).cast("int").alias("_tasks")
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(tasks)
-    return join_side(sizes.where(F.col("_tasks") > 1))
+    tasks = F.ceil(F.col(size) / rows_per_task(per_key.sparkSession)).cast("int")
+    return join_side(per_key.where(tasks > 1).select(*keys, tasks.alias("_tasks")))

@@ -17,6 +17,7 @@ from barsmith.plans import (
     models,
     staging,
 )
+from tests.builders import NO_BROADCASTS, TINY_TASKS
 
 SHUFFLE = re.compile(r"Exchange (?:hash|range|Single|RoundRobin)")
 
@@ -94,3 +95,18 @@ def test_the_measured_size_picks_the_join_where_the_estimate_is_wrong(spark, cap
     estimated_as_one_row = session.range(1).selectExpr(f"explode(sequence(id, {n_keys})) AS id")
     lookup(session.range(10**9), estimated_as_one_row, ["id"], "inner").explain()
     assert join in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("is_skewed", [False, True])
+def test_a_large_lookup_copies_only_its_heavy_keys(spark, capsys, is_skewed):
+    session = spark.newSession()
+    for setting, value in (TINY_TASKS | NO_BROADCASTS).items():
+        session.conf.set(setting, value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(0, 3000, 1, 8).selectExpr(f"if({is_skewed} AND id % 3 = 0, 0, id) AS id")
+    joined = lookup(rows, session.range(3000), ["id"], "inner")
+    joined.explain()
+    assert ("explode" in capsys.readouterr().out) == is_skewed
+    placed = joined.selectExpr("id", "spark_partition_id() AS task").collect()
+    assert len(placed) == 3000
+    assert (len({row.task for row in placed if row.id == 0}) > 3) == is_skewed
