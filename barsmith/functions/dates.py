@@ -11,6 +11,9 @@ MICROS_PER_DAY = 86_400_000_000
 FIRST_EPOCH_MILLIS = -62_135_596_800_000
 LAST_EPOCH_MILLIS = 253_402_300_799_999
 
+# The whole days on either side of the epoch that fit a timestamp's 64 bits of microseconds.
+FARTHEST_EPOCH_MILLIS = 2**63 // MICROS_PER_DAY * MICROS_PER_DAY // 1000
+
 
 def micros_since_midnight(timestamp: Column | str) -> Column:
     """The UTC time of day, in microseconds."""
@@ -44,8 +47,9 @@ def midnight(date: Column | str) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The instant given in epoch milliseconds; null outside the years 1 to 9999."""
-    return F.timestamp_millis(F.when(millis.between(FIRST_EPOCH_MILLIS, LAST_EPOCH_MILLIS), millis))
+    """The instant given in epoch milliseconds; null only where no timestamp can hold it."""
+    fits = millis.between(-FARTHEST_EPOCH_MILLIS, FARTHEST_EPOCH_MILLIS)
+    return F.timestamp_millis(F.when(fits, millis))
 
 
 def iso_text(timestamp: Column | str, fraction: bool = True) -> Column:

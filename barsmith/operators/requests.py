@@ -1,19 +1,22 @@
 """From fetch requests to inclusive date ranges (``range_start``, ``range_end``) and their bars."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import utc_date
+from barsmith.functions.dates import midnight, utc_date
 from barsmith.operators import daysets
-from barsmith.operators.bars import best_per_day
+from barsmith.operators.bars import DAY_KEY, best_per_day
 from barsmith.operators.skew import join_side, lookup
-from barsmith.schemas import BAR_COLUMNS
+from barsmith.schemas import BAR_COLUMNS, BAR_VALUES
 
 DEFAULT_BACKFILL_DAYS = 365
 BACKFILL_DAYS_PATTERN = r"\A *\+?(\d{1,5}) *\z"
 
+EFFECTS = ("rows_inserted", "rows_changed", "rows_unchanged")
+
 # A ticker and block with more requests than this is shared out among several join keys.
 REQUESTS_PER_JOIN_KEY = 256
 
@@ -50,21 +53,36 @@ def resolve_ranges(requests: DataFrame, run_date: date) -> DataFrame:
     return ranges.withColumn("n_days", F.greatest(length, F.lit(0)))
 
 
-def ingest_ranges(requests: DataFrame, bars: DataFrame, run_date: date) -> DataFrame:
+def ingest_ranges(
+    requests: DataFrame,
+    bars: DataFrame,
+    run_date: date,
+    all_bars: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """What each request still needs on ``run_date``; requests that need nothing give no row.
 
     A request backfills while its flag is false, or unset with no bars stored for its ticker. It
     then needs its own range, or else the past year. Any other request needs yesterday's bar,
     unless that is already stored.
+
+    Older bars are searched only for the tickers that have an unset flag and no bar of yesterday.
+    With ``all_bars`` to supply them, ``bars`` need hold no more than that day.
     """
     newest = yesterday(run_date)
-    is_current = F.bool_or(utc_date("timestamp") == newest).alias("is_current")
-    stored = bars.groupBy("ticker").agg(is_current)
-    backfills = ~F.coalesce("backfill_done", F.isnotnull("is_current"))
+    since, until = (midnight(F.lit(day)) for day in (newest, run_date))
+    current = bars.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
+    marked = lookup(requests, _tickers(current, "is_current"), ["ticker"])
+    in_doubt = marked.where(F.isnull("backfill_done") & F.isnull("is_current"))
+    unset = join_side(in_doubt.select("ticker").distinct())
+    if unset.n_rows:
+        older = lookup(all_bars() if all_bars else bars, unset, ["ticker"], "left_semi")
+        marked = lookup(marked, _tickers(older, "has_bars"), ["ticker"])
+    else:
+        marked = marked.withColumn("has_bars", F.lit(False))
+    backfills = ~F.coalesce("backfill_done", "is_current", "has_bars", F.lit(False))
     start, end = _backfill_range(run_date)
     return (
-        lookup(requests, stored, ["ticker"])
-        .where(backfills | ~F.coalesce("is_current", F.lit(False)))
+        marked.where(backfills | ~F.coalesce("is_current", F.lit(False)))
         .select(
             "request_id",
             "ticker",
@@ -150,6 +168,27 @@ def backfill_outcomes(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def range_effects(ranges: DataFrame, fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per request with a fetched bar in its range, the ``EFFECTS`` of upserting those bars."""
+    values = F.struct(*BAR_VALUES)
+    before = best_per_day(stored).select(*DAY_KEY, values.alias("before"))
+    paired = fetched.withColumn("date", utc_date("timestamp")).join(before, list(DAY_KEY), "left")
+    conditions = (F.isnull("before"), values != F.col("before"), values == F.col("before"))
+    masks = paired.groupBy("ticker", daysets.block_of("date").alias("block")).agg(
+        *[
+            F.bit_or(F.when(condition, daysets.bit_of("date"))).alias(effect)
+            for effect, condition in zip(EFFECTS, conditions, strict=True)
+        ]
+    )
+    counts = [daysets.count_days(F.col("days").bitwiseAND(F.col(e))).alias(e) for e in EFFECTS]
+    pieces = lookup(daysets.cut_into_blocks(ranges), masks, daysets.KEY, "inner")
+    return pieces.groupBy("request_id").agg(*counts)
+
+
+def _tickers(bars: DataFrame, mark: str) -> DataFrame:
+    return bars.select("ticker").distinct().withColumn(mark, F.lit(True))
+
+
 def _backfill_range(run_date: date) -> tuple[Column, Column]:
     year_ago = run_date - timedelta(days=DEFAULT_BACKFILL_DAYS)
     return (

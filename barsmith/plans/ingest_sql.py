@@ -49,11 +49,13 @@ FETCHED_DATED_BARS = f"""
 
 BARS_AFTER_INGEST = upserted(_fetched(_LOADABLE, INGEST_RANGES))
 
+_BACKFILL_RANGES = f"""
+    SELECT request_id, ticker, coalesce(range_start, {TODAY} - 365) AS range_start,
+        coalesce(range_end, {TODAY} - 1) AS range_end
+    FROM ingest_requests LEFT JOIN ({EXPLICIT_RANGES}) USING (request_id, ticker)"""
+
 BACKFILL_OUTCOMES = f"""
-    WITH ranges AS (
-        SELECT request_id, ticker, coalesce(range_start, {TODAY} - 365) AS range_start,
-            coalesce(range_end, {TODAY} - 1) AS range_end
-        FROM ingest_requests LEFT JOIN ({EXPLICIT_RANGES}) USING (request_id, ticker))
+    WITH ranges AS ({_BACKFILL_RANGES})
     SELECT request_id, r.ticker, count(date) AS n_bars, min(date) AS first_day,
         max(date) AS last_day,
         arg_max_null(close, date) AS last_close, count(date) > 0 AS backfill_done
@@ -61,6 +63,47 @@ BACKFILL_OUTCOMES = f"""
     ON b.ticker = r.ticker AND date BETWEEN range_start AND range_end
     GROUP BY request_id, r.ticker"""
 
+_EARLY = f"FROM ({_LOADABLE}) WHERE fetched_at < {TODAY} - 6"
+
+RESUBMISSION_OUTCOMES = f"""
+    WITH first_table AS MATERIALIZED ({_fetched(_EARLY, _BACKFILL_RANGES)}),
+        flags AS (
+            SELECT request_id, count(date) > 0 AS was_done
+            FROM ({_BACKFILL_RANGES}) r LEFT JOIN first_table b
+            ON b.ticker = r.ticker AND date BETWEEN range_start AND range_end GROUP BY request_id),
+        resubmitted AS (
+            SELECT * REPLACE (coalesce(backfill_done, was_done) AS backfill_done)
+            FROM ingest_requests JOIN flags USING (request_id)),
+        first_days AS (SELECT ticker, date FROM first_table),
+        needed AS (
+            SELECT request_id, s.date IS NULL AS is_new,
+                (p.open, p.close, p.volume) IS DISTINCT FROM (s.open, s.close, s.volume) AS differs
+            FROM ({ingest_ranges("resubmitted", "first_days", TODAY)}) r
+            JOIN ({best_per_day(_LOADABLE, "response_id")}) p
+            ON p.ticker = r.ticker AND p.date BETWEEN range_start AND range_end
+            LEFT JOIN first_table s ON s.ticker = p.ticker AND s.date = p.date)
+    SELECT request_id, ticker,
+        CASE WHEN r.backfill_done THEN 'daily' WHEN was_done THEN 'forced' ELSE 'backfill' END
+            AS run_mode,
+        count(*) FILTER (is_new) AS rows_inserted,
+        count(*) FILTER (differs AND NOT is_new) AS rows_changed,
+        count(*) FILTER (NOT differs AND NOT is_new) AS rows_unchanged,
+        was_done OR (NOT r.backfill_done AND count(is_new) > 0) AS backfill_done
+    FROM resubmitted r LEFT JOIN needed USING (request_id)
+    GROUP BY request_id, ticker, r.backfill_done, was_done"""
+
+_NAMED_RANGE = f"""
+    SELECT 'IDXALL' AS ticker, {TODAY} - 365 AS range_start, {TODAY} - 1 AS range_end"""
+_NAMED_BARS = f"""
+    SELECT b.* REPLACE (volume::DOUBLE AS volume),
+        if(s.date IS NULL, 'inserted', 'updated') AS action
+    FROM ({_fetched(BARS_WITH_INTEGER_VOLUME, _NAMED_RANGE)}) b
+    LEFT JOIN ({STORED_DAYS}) s ON s.ticker = b.ticker AND s.date = b.date"""
+
+BARS_AFTER_NAMED_LOAD = f"""
+    SELECT * REPLACE (coalesce(action, 'kept') AS action)
+    FROM ({upserted(_NAMED_BARS, "action")})"""
+
 _HISTORIES = f"""
     SELECT ticker, min(date) AS range_start, max(date) AS range_end
     FROM ({STORED_DAYS}) GROUP BY ticker"""

@@ -2,10 +2,13 @@
 
 import json
 import uuid
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPLETE = "_complete.json"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -25,6 +28,13 @@ def has_contents(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly within a folder, if that exists."""
+    file_system, path = _resolve(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in found]
+
+
 def holds_only(spark: SparkSession, location: str, names: str) -> bool:
     """Whether nothing is at a location but a folder whose entries all match a glob pattern."""
     file_system, path = _resolve(spark, location)
@@ -48,18 +58,30 @@ def require(spark: SparkSession, location: str) -> str:
 
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Write one JSON document, replacing an earlier one."""
-    file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, True)
+    """Write one JSON document, as ``write_bytes`` does."""
+    write_bytes(spark, location, f"{json.dumps(value, indent=2)}\n".encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one file. An earlier one stays whole until the new one takes its place."""
+    file_system, path = _resolve_unchecked(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(value, indent=2) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+    if not file_system.rename(draft, path):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, overwrite)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
-    """One JSON document; None if the file is absent, or empty because its writer was stopped."""
-    file_system, path = _resolve(spark, location)
+    """One JSON document; None if the file is absent or empty."""
+    file_system, path = _resolve_unchecked(spark, location)
     if not file_system.exists(path) or file_system.getFileStatus(path).getLen() == 0:
         return None
     stream = file_system.open(path)
@@ -69,14 +91,15 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
-def write_once(rows: DataFrame, folder: str) -> DataFrame:
-    """Store rows unless an earlier attempt already did, and return what is stored."""
-    spark = rows.sparkSession
-    marker = f"{folder}/_complete.json"
-    if not read_json(spark, marker):
-        rows.write.mode("overwrite").parquet(folder)
-        write_json(spark, marker, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+def numbered_folders(spark: SparkSession, prefix: str) -> tuple[list[str], str]:
+    """Of ``<prefix>0``, ``<prefix>1`` and so on: those marked complete, and the next one."""
+    folders = (f"{prefix}{number}" for number in count())
+    complete = list(takewhile(lambda folder: exists(spark, f"{folder}/{COMPLETE}"), folders))
+    return complete, f"{prefix}{len(complete)}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_json(spark, f"{folder}/{COMPLETE}", True)
 
 
 class WorkingCopy:
@@ -95,3 +118,10 @@ class WorkingCopy:
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _resolve_unchecked(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Without the local checksum files, which could not be replaced in one step with their data."""
+    file_system, path = _resolve(spark, location)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, path

@@ -17,6 +17,10 @@ class Layout:
         """Open the table of this name for writing, creating it and its namespace if absent."""
         return Table(spark, name, self.schema, self.time_column, period)
 
+    def beside(self, table: Table, suffix: str) -> Table:
+        """Open ``<table>_<suffix>``, in which a job keeps what helps it to maintain ``table``."""
+        return self.open(table.spark, f"{table.name}_{suffix}", table.period)
+
 
 _FEATURES = (
     "return_lag1 double, volatility_5d double, volatility_20d double, momentum_5d double, "
@@ -31,7 +35,9 @@ _DELIVERY = "delivery_id bigint, quoted_at timestamp"
 
 BARS = Layout(schemas.BARS, "timestamp")
 DELIVERED_BARS = Layout(f"{schemas.BARS}, {_DELIVERY}", "timestamp")
-BACKFILL_FLAGS = Layout("request_id bigint, backfill_done boolean")
+BACKFILL_FLAGS = Layout(
+    "request_id bigint, ticker string, start_date date, end_date date, backfill_done boolean"
+)
 RUN_LOG = Layout(
     "run_date date, backfill_requests bigint, daily_requests bigint, "
     "rows_inserted bigint, rows_updated bigint, rows_total bigint"
@@ -44,12 +50,15 @@ FEATURES = Layout(
 LATEST_FEATURES = Layout(
     f"ticker string, timestamp timestamp, daily_return double, {_FEATURES}, scorable boolean"
 )
+BAR_INDEX = Layout("ticker string, block int, first_day date, n_complete bigint", "first_day")
 
 PREDICTIONS = Layout(f"{_PREDICTION}, load_date date")
+TICKER_PREDICTIONS = Layout(f"{_PREDICTION}, load_date date, is_new boolean")
 ANALYSIS_PREDICTIONS = Layout(f"{_PREDICTION}, actual_target int, load_date date")
 LOGISTIC_PREDICTIONS = Layout(f"{schemas.BARS}, change double, {_SCORE}, load_date date")
 LOGISTIC_SCORES = Layout(f"{schemas.BARS}, {_DELIVERY}, change double, {_SCORE}", "timestamp")
 DISTINCT_PREDICTIONS = Layout(schemas.PREDICTION_LOG, "load_date")
+OUTCOMES = Layout("ticker string, timestamp timestamp, actual int", "timestamp")
 
 TICKER_FRESHNESS = Layout(
     "ticker string, rows_seen bigint, last_day date, last_close double, load_id bigint, "

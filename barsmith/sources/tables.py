@@ -9,7 +9,7 @@ read it by name.
 
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import Any
 from urllib.parse import unquote
@@ -25,10 +25,14 @@ from barsmith.session import literal_frame, materialize_counted, materialize_mea
 from barsmith.sources import files
 
 PARTITION = "period"
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 # An unpartitioned table behaves as if all of its rows lay in this one period.
 WHOLE_TABLE = date(1970, 1, 1)
 
+# Rows dated outside these days share the first or the last period.
+FIRST_DAY, LAST_DAY = date(1600, 1, 1), date(9999, 12, 31)
+
 NAME_PATTERN = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
 
 # The size up to which each length of period keeps partitions large, yet cheap to rewrite.
@@ -78,11 +82,12 @@ class Table:
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows as stored now, optionally of some periods only. A later write outdates them."""
         self._finish_pending_swap()
-        folders = self._folders(periods)
-        if not folders:
-            return literal_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._data)
-        return reader.parquet(*folders).select(self.columns)
+        return self._scan(periods).select(self.columns)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The stored rows of the periods into which these UTC days fall."""
+        first = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}[self.period]
+        return self.read({min(max(day, FIRST_DAY), LAST_DAY).replace(**first) for day in days})
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods into which ``rows`` fall."""
@@ -91,7 +96,16 @@ class Table:
         return self.read(rows.agg(self._periods()).first()[0])
 
     def count(self) -> int:
-        return self.read().count()
+        """The number of rows. Only the periods written since the last count are opened."""
+        if not self.time_column:
+            return self.read().count()
+        self._finish_pending_swap()
+        sizes = self._note("sizes") or {}
+        if uncounted := [period for period in self._stored_periods() if period not in sizes]:
+            counts = self._scan(uncounted).groupBy(_folder_name(F.col(PARTITION))).count()
+            sizes |= dict.fromkeys(uncounted, 0) | dict(counts.collect())
+            self._set_note("sizes", sizes)
+        return sum(sizes.values())
 
     @property
     def is_new(self) -> bool:
@@ -126,6 +140,9 @@ class Table:
             unseen, n_unseen = materialize_counted(unseen.join(stored, same, "left_anti"))
         if n_unseen:
             self.append(unseen)
+        else:
+            # An earlier attempt may have been stopped between its files and the catalog.
+            self._update_catalog(batch["periods"])
         return n_unseen
 
     def upsert(
@@ -180,7 +197,7 @@ class Table:
                 data=self._data,
             )
             if not self.is_new:
-                self._update_catalog()
+                self._update_catalog(self._stored_periods())
         return layout["period"]
 
     def _day(self) -> Column:
@@ -190,7 +207,9 @@ class Table:
     def _period(self) -> Column:
         if not self.time_column:
             return F.lit(WHOLE_TABLE)
-        return self._day() if self.period == "day" else F.trunc(self._day(), self.period)
+        day = self._day()
+        day = F.when(day < FIRST_DAY, FIRST_DAY).when(day > LAST_DAY, LAST_DAY).otherwise(day)
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def _periods(self) -> Column:
         """Aggregate: the distinct periods, of which the calendar allows only so many."""
@@ -207,7 +226,18 @@ class Table:
             raise ValueError(f"Rows without a {self.time_column} cannot be merged into {self.name}")
         return rows, batch
 
-    def _folders(self, periods: Collection[date] | None) -> list[str]:
+    def _scan(self, periods: Collection[date | str] | None) -> DataFrame:
+        folders = self._folders(periods)
+        if not folders:
+            return literal_frame(self.spark, [], self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._data)
+        return reader.parquet(*folders)
+
+    def _stored_periods(self) -> list[str]:
+        names = (name.partition("=") for name in files.entries(self.spark, self._data))
+        return [period for column, _, period in names if column == PARTITION]
+
+    def _folders(self, periods: Collection[date | str] | None) -> list[str]:
         """The folders that hold these periods, so that no other period's files are even listed."""
         wanted = [self._data] if periods is None else map(self._period_folder, periods)
         return [folder for folder in wanted if files.has_contents(self.spark, folder)]
@@ -219,19 +249,26 @@ class Table:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        rows = self._conform(rows)
+        rows, sizes = self._conform(rows), self._note("sizes")
+        replaces_all = (mode, overwrite_mode) == ("overwrite", "static")
+        replaced = self._stored_periods() if replaces_all else []
         if self.time_column:
             # Rebalancing splits a large day among tasks and packs small days into shared files.
             spread = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
-            writer = spread.withColumn(PARTITION, self._period()).write.partitionBy(PARTITION)
-        else:
-            writer = rows.write
+            rows = spread.withColumn(PARTITION, self._period())
+        rows, observation = measured(rows, periods=F.collect_set(_folder_name(self._period())))
+        writer = rows.write.partitionBy(PARTITION) if self.time_column else rows.write
         # Under the default attempt id, this write would also commit the files of a killed one.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+        # Until the write has ended, nobody knows whose row counts it changes.
+        self._keep_sizes(sizes, but=sizes)
         writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).parquet(self._data)
+        written = set(observation.get["periods"])
+        self._keep_sizes(sizes, but={*written, *replaced})
+        self._update_catalog(written, dropped=set(replaced) - written)
         if self.is_new:
             self._set_note("written", True)
-        self._update_catalog()
 
     def _swap(self, rows: DataFrame, overwrite_mode: str, periods: Collection[date] = ()) -> None:
         """Overwrite all ("static") or some ``periods`` ("dynamic") by way of a copy of the rows."""
@@ -246,6 +283,7 @@ class Table:
         pending = self._note("pending")
         if not pending:
             return
+        self._keep_sizes(self._note("sizes"), but=pending["emptied"])
         # A dynamic overwrite would leave alone a period that has lost all of its rows.
         for period in pending["emptied"]:
             no_rows = literal_frame(self.spark, [], self.schema)
@@ -254,11 +292,18 @@ class Table:
         self._write(merged, "overwrite", pending["mode"])
         self._set_note("pending", None)
 
-    def _update_catalog(self) -> None:
-        if self.time_column:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.name)
+    def _keep_sizes(self, sizes: dict[str, int] | None, but: Collection[str]) -> None:
+        if sizes and but:
+            self._set_note("sizes", {period: sizes[period] for period in sizes.keys() - but})
+
+    def _update_catalog(self, added: Collection[date | str], dropped: Collection[str] = ()) -> None:
+        changes = [("ADD IF NOT EXISTS", " ", added), ("DROP IF EXISTS", ", ", dropped)]
+        for change, separator, periods in changes:
+            if periods and self.time_column:
+                values = ["null" if period == UNDATED else f"'{period}'" for period in periods]
+                listed = separator.join(f"PARTITION ({PARTITION} = {value})" for value in values)
+                self.spark.sql(f"ALTER TABLE {self.name} {change} {listed}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _note(self, subject: str) -> object:
         return files.read_json(self.spark, f"{self._folder}/{subject}.json")
@@ -295,3 +340,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     if files.read_json(spark, f"{folder}/pending.json"):
         raise RuntimeError(f"{name} is being rewritten; if its writer was stopped, run that again")
     return spark.read.schema(layout["schema"]).parquet(f"{folder}/data").drop(PARTITION)
+
+
+def _folder_name(period: Column) -> Column:
+    return F.coalesce(period.cast("string"), F.lit(UNDATED))

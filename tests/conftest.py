@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barsmith.plans.workspace import Workspace
 from barsmith.session import build_session
+from barsmith.sources.tables import Table
 from tests.awkward_data import write_awkward_tables
 from tests.builders import TINY_TASKS
 
@@ -55,3 +56,20 @@ def tiny_tasks(spark) -> Iterator[None]:
     yield
     for setting in TINY_TASKS:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def scanned(monkeypatch) -> Callable[[Table], set[str]]:
+    """Start to record which periods of a table are read; "all" stands for the whole table."""
+
+    def watch(table: Table) -> set[str]:
+        periods, scan = set(), table._scan
+
+        def recording_scan(wanted):
+            periods.update(["all"] if wanted is None else map(str, wanted))
+            return scan(wanted)
+
+        monkeypatch.setattr(table, "_scan", recording_scan)
+        return periods
+
+    return watch

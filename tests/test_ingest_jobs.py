@@ -6,10 +6,11 @@ from barsmith import schemas
 from barsmith.jobs import exports, ingest
 from barsmith.jobs.loading import LoadReport
 from barsmith.jobs.refresh import refresh_features
+from barsmith.operators import provider
 from barsmith.operators.features import feature_table
 from barsmith.plans.coverage import ingest_ranges
 from barsmith.session import literal_frame
-from barsmith.sources import layouts
+from barsmith.sources import files, layouts
 from tests.builders import (
     Stopped,
     at,
@@ -59,6 +60,14 @@ def flags(work):
     return work.table("flags", layouts.BACKFILL_FLAGS)
 
 
+def recorded(flags):
+    return flags.read().select("request_id", "backfill_done")
+
+
+def requests_frame(spark, rows):
+    return literal_frame(spark, rows, schemas.INGEST_REQUESTS)
+
+
 def test_a_load_stopped_at_any_step_ends_in_the_same_table(
     requests, responses, bars, flags, work, monkeypatch
 ):
@@ -74,10 +83,106 @@ def test_a_load_stopped_at_any_step_ends_in_the_same_table(
     # B is stored by now. Planned afresh, it would be in daily mode and gain a bar for January 4th.
     assert run() == LoadReport(2, 0, 2, 3)
     assert_same_rows(bars.read(), INGESTED)
-    assert_same_rows(flags.read(), [(2, True)])
+    assert_same_rows(recorded(flags), [(2, True)])
     assert csv_lines(work.path(f"landing/{TODAY}/bars"))[0] == "ticker,timestamp,open,close,volume"
 
 
+def test_a_second_run_of_a_date_loads_new_and_changed_requests_only(
+    spark, responses, bars, flags, work, monkeypatch
+):
+    def run(rows):
+        ingest.ingest(requests_frame(spark, rows), responses, bars, flags, work.folder, TODAY)
+
+    run(REQUESTS[:1])
+    for step in [(files, "mark_complete"), (bars, "upsert"), (flags, "upsert")]:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(*step, stop)
+            run(REQUESTS)
+    run(REQUESTS)
+    assert_same_rows(bars.read(), INGESTED)
+
+    run([REQUESTS[0], (2, "A", date(2024, 1, 3), date(2024, 1, 3), None, None)])
+    assert_same_rows(bars.read(), [*INGESTED, ("A", at("2024-01-03"), 2.0, 3.0, 10.0)])
+
+
+@pytest.mark.parametrize("own_flag", [None, False])
+def test_a_finished_request_backfills_again_once_its_range_changes(
+    spark, responses, bars, flags, work, own_flag
+):
+    def rows_loaded(last_day, run_day):
+        asked = requests_frame(spark, [(2, "B", date(2024, 1, 1), last_day, None, own_flag)])
+        return ingest.ingest(asked, responses, bars, flags, work.folder, run_day).rows_loaded
+
+    assert rows_loaded(date(2024, 1, 2), date(2024, 2, 1)) == 1
+    assert rows_loaded(date(2024, 1, 2), date(2024, 2, 2)) == 0
+    assert rows_loaded(date(2024, 1, 4), date(2024, 2, 2)) == 2
+
+
+def test_a_resubmission_forces_a_reload_and_survives_a_stop(
+    spark, requests, responses, bars, flags, work, monkeypatch
+):
+    ingest.ingest(requests, responses, bars, flags, work.folder, TODAY)
+    corrected = responses_frame(spark, [*OFFERED, ("B", at("2024-01-02 05:00"), 5.0, None, 7.0)])
+    again = requests_frame(spark, [REQUESTS[0], (*REQUESTS[1][:5], False), REQUESTS[2]])
+
+    def run():
+        return ingest.resubmit(again, corrected, bars, flags, work.folder, TODAY)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(bars, "upsert", stop)
+        run()
+    others = [(1, "A", "daily", 0, 0, 0, False), (3, "C", "backfill", 0, 0, 0, False)]
+    assert_same_rows(run(), [*others, (2, "B", "forced", 0, 1, 0, True)])
+    assert_same_rows(run(), [*others, (2, "B", "forced", 0, 0, 1, True)])
+    assert_same_rows(bars.read(), [*INGESTED[:2], ("B", at("2024-01-02"), 5.0, None, 7.0)])
+
+
+def test_a_named_ticker_takes_dates_before_days_before_yesterday(responses, bars, work):
+    def rows_loaded(ticker, **wanted):
+        return ingest.load_ticker(ticker, responses, bars, work.folder, TODAY, **wanted).rows_loaded
+
+    assert rows_loaded("a", days=9) == 0 and not local(work.path("bars")).exists()
+    assert rows_loaded("B", start=date(2024, 1, 1)) == 1
+    assert rows_loaded("B", days=3) == 2
+    assert rows_loaded("B", start=date(2024, 1, 1), end=date(2024, 1, 2), days=3) == 1
+    assert csv_lines(work.path("bars"))[1:] == ["B,2024-01-02T05:00:00Z,5.0,6.0,7"]
+    assert bars.count() == 3
+
+
+def test_bars_in_another_unit_of_time_are_kept_or_reported(spark, requests, bars, flags, work):
+    millis = 1_704_344_400_000
+    sent = [(epoch, 1.0, 2.0, 3.0) for epoch in (millis, millis * 10**3, millis * 10**6, None)]
+    responses = literal_frame(spark, [(1, "A", at("2024-01-05"), sent)], schemas.PROVIDER_RESPONSES)
+    flattened = provider.loadable_bars(responses)
+    kept = [(millis,), (millis * 10**3,)]
+    assert_same_rows(flattened.selectExpr("unix_millis(timestamp)"), kept)
+
+    collected = work.table("collected", layouts.BARS)
+    assert [collected.append_unseen(flattened) for _ in range(2)] == [2, 0]
+    assert_same_rows(collected.read().selectExpr("unix_millis(timestamp)"), kept)
+
+    report = ingest.ingest(requests, responses, bars, flags, work.folder, TODAY)
+    assert report == LoadReport(1, 3, 1, 2)
+    assert "1,4,A,,no timestamp" in csv_lines(work.path(f"{TODAY}/rejected_bars"))
+    assert ingest.backfill(requests, responses, bars, flags, TODAY).count() == 3
+
+
+def test_daily_requests_read_only_the_period_of_yesterday(spark, responses, flags, work, scanned):
+    bars = layouts.BARS.open(spark, f"{work.namespace}.bars", "month")
+    bars.seed(bars_frame(spark, [*STORED, ("A", at("2023-06-01"), 1.0, 1.0, 1.0)]))
+    assert bars.count() == 2
+    periods = scanned(bars)
+    daily = requests_frame(spark, REQUESTS[:1])
+    assert ingest.ingest(daily, responses, bars, flags, work.folder, TODAY).rows_total == 3
+    assert periods == {"2024-01-01"}
+
+
+def test_responses_are_chosen_before_they_are_flattened(requests, responses, capsys):
+    provider.loadable_bars(provider.responses_for(responses, requests)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate posexplode") < plan.index("LeftSemi")
+
+
 def test_an_empty_fetch_writes_nothing(spark, requests, bars, flags, work):
     before, nothing = data_files(bars), responses_frame(spark, [])
     report = ingest.ingest(requests, nothing, bars, flags, work.path("landing"), TODAY)
@@ -115,7 +220,7 @@ def test_a_backfill_stores_flags_after_bars_and_can_be_repeated(
     assert (bars.count(), flags.count()) == (3, 0)
     ingest.backfill(requests, responses, bars, flags, TODAY)
     assert bars.count() == 3
-    assert_same_rows(flags.read(), [(1, True), (2, True), (3, False)])
+    assert_same_rows(recorded(flags), [(1, True), (2, True), (3, False)])
 
 
 def test_gap_repair_leaves_stored_files_alone(spark, responses, work):

@@ -110,6 +110,19 @@ def test_a_period_can_lose_all_of_its_rows(spark, table):
     assert_same_rows(table.read(), STORED[1:])
 
 
+def test_the_catalog_and_the_count_follow_each_write_without_a_repair(spark, table, monkeypatch):
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    assert table.count() == 3
+    table.append(bars_frame(spark, [("A", at("2024-03-01"), 1.0, 1.0, 1.0), ("A", None, 1, 1, 1)]))
+    assert table.count() == spark.table(table.name).count() == 5
+    assert not any("REPAIR" in text or "2023-12" in text for text in statements)
+    table.upsert(bars_frame(spark, STORED[:1]), BAR_KEY, deleted=F.lit(True))
+    assert table.count() == spark.table(table.name).count() == 4
+    table.replace(bars_frame(spark, STORED[1:2]))
+    assert table.count() == sql(f"SHOW PARTITIONS {table.name}").count() == 1
+
+
 def test_a_table_outlives_a_catalog_that_forgets_it(spark, table):
     spark.sql(f"DROP TABLE {table.name}")
     assert_same_rows(read_table(spark, table.name), STORED)
