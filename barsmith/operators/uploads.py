@@ -10,11 +10,12 @@ from barsmith.functions.indicators import same_day_label
 from barsmith.functions.parsing import parse_decimal, parse_text, parse_timestamp
 from barsmith.operators.bars import has_key
 from barsmith.operators.features import add_features
-from barsmith.operators.lines import count_data_lines, data_lines, header_line
-from barsmith.operators.skew import reusable
+from barsmith.operators.lines import count_data_lines, data_lines, header_line, split_lines
+from barsmith.operators.skew import lookup, reusable
 from barsmith.schemas import BAR_COLUMNS
 
-LINE_KEY = ("upload_id", "line_no")
+FILE_KEY = ("upload_id",)
+LINE_KEY = (*FILE_KEY, "line_no")
 PADDING = " \t"
 
 # With a supplied return, nothing needs the opening price.
@@ -34,7 +35,7 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Per uploaded CSV file, its normalised column names and whether the analysis can use it."""
-    return _with_header(uploads).select(
+    return _headers(uploads if _is_archive(uploads) else split_lines(uploads, FILE_KEY)).select(
         "upload_id",
         "path",
         F.array_join("names", ",").alias("column_names"),
@@ -42,7 +43,7 @@ def check_headers(uploads: DataFrame) -> DataFrame:
         "has_target",
         F.array_join("missing", ",").alias("missing_columns"),
         "accepted",
-        count_data_lines().alias("data_lines"),
+        "data_lines",
     )
 
 
@@ -56,17 +57,20 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
     """The lines of accepted uploads that have a ticker and a time. Unreadable fields are null."""
     used = ("ticker", "timestamp", "close", "volume", "return", "target")
     places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in used]
-    accepted = _with_header(uploads).where("accepted")
-    files = accepted.select(
-        "upload_id", "has_return", "has_target", F.struct(*places).alias("place"), "content"
-    )
+    layout = ["upload_id", "has_return", "has_target", *places]
+    if _is_archive(uploads):
+        lines = data_lines(_headers(uploads).where("accepted").select(*layout, "content"), FILE_KEY)
+    else:
+        lines = split_lines(uploads, FILE_KEY)
+        accepted = _headers(lines).where("accepted").select(layout)
+        lines = lookup(lines.where(F.col("line_no") > 1), accepted, FILE_KEY, "inner")
 
     def field(name: str) -> Column:
-        return F.get("fields", F.col("place")[name])
+        return F.get("fields", F.col(name))
 
-    label = parse_decimal(field("target"))
-    rows = data_lines(files, ["upload_id"]).select(
-        *LINE_KEY,
+    rows = lines.select(
+        "upload_id",
+        F.col("line_no").cast("int"),
         "has_return",
         "has_target",
         parse_text(field("ticker")).alias("ticker"),
@@ -74,7 +78,7 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
         parse_decimal(field("close")).alias("close"),
         parse_decimal(field("volume")).alias("volume"),
         parse_decimal(field("return")).alias("daily_return"),
-        F.when(label == 1, 1).when(label == 0, 0).alias("target"),
+        F.when(field("target") == "1", 1).when(field("target") == "0", 0).alias("target"),
     )
     return rows.where(has_key())
 
@@ -91,9 +95,22 @@ def upload_features(uploads: DataFrame) -> DataFrame:
     return featured.withColumn("target", target)
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    as_written = F.split(header_line(), ",")
-    names = F.transform(as_written, lambda name: F.lower(F.btrim(name, F.lit(PADDING))))
+def _is_archive(uploads: DataFrame) -> bool:
+    return "content" in uploads.columns
+
+
+def _headers(source: DataFrame) -> DataFrame:
+    """One row per file of an archive, or of the split lines of a folder, with its header judged."""
+    if _is_archive(source):
+        header = F.split(header_line(), ",")
+        uploads = source.withColumns({"header": header, "data_lines": count_data_lines()})
+    else:
+        is_header = F.col("line_no") == 1
+        header = F.coalesce(F.max(F.when(is_header, F.col("fields"))), F.lit([""]))
+        uploads = source.groupBy("upload_id", "path").agg(
+            header.alias("header"), F.count_if(~is_header).alias("data_lines")
+        )
+    names = F.transform("header", lambda name: F.lower(F.btrim(name, F.lit(PADDING))))
     has_return = F.array_contains("names", "return")
     all_five, without_open = F.lit(list(BAR_COLUMNS)), F.lit(list(REQUIRED_WITH_RETURN))
     required = F.when(has_return, without_open).otherwise(all_five)

@@ -112,7 +112,7 @@ _UPLOAD_ROWS = f"""
         nullif({_field("ticker")}, '') AS ticker, {_timestamp(_field("timestamp"))} AS timestamp,
         {_number(_field("close"))} AS close, {_number(_field("volume"))} AS volume,
         {_number(_field("return"))} AS own_return,
-        CASE {_number(_field("target"))} WHEN 0 THEN 0 WHEN 1 THEN 1 END AS own_target
+        CASE {_field("target")} WHEN '0' THEN 0 WHEN '1' THEN 1 END AS own_target
     FROM ({_HEADERS}) JOIN ({_data_lines("analyst_uploads", "upload_id")}) USING (upload_id)
     WHERE accepted AND ticker IS NOT NULL AND timestamp IS NOT NULL"""
 

@@ -4,6 +4,8 @@ A name with a slash or a file suffix is a path; anything else is a catalog table
 Parquet unless it ends in ``.csv``, ``.json`` or ``.jsonl``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
@@ -28,6 +30,15 @@ def read_rows(spark: SparkSession, location: str, schema: str | None = None) ->
     return reader.parquet(files.require(spark, location))
 
 
+def responses(
+    spark: SparkSession, location: str, bar_fields: Sequence[str] = schemas.PROVIDER_BAR_FIELDS
+) -> DataFrame:
+    """The provider's responses. In JSON, a bar's four fields may go by other ``bar_fields``."""
+    if location.rstrip("/").endswith(JSON_SUFFIXES):
+        return text_formats.read_responses_json(spark, location, bar_fields)
+    return read_rows(spark, location, schemas.PROVIDER_RESPONSES)
+
+
 def stream_rows(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The Parquet or JSON files at a path, present and future, as a stream."""
     if location.rstrip("/").endswith(JSON_SUFFIXES):

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -64,9 +64,14 @@ def read_csv(
 
 
 def write_and_read_back(rows: DataFrame, folder: str) -> DataFrame:
-    """Write CSV, and return the rows as a reader with their fixed schema finds them there."""
+    """Write CSV, and return the rows as a reader with their fixed schema finds them there.
+
+    The files are read in splits, unless a text in them holds a line break.
+    """
+    texts = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    rows, observation = measured(rows, n_broken=F.count_if(texts.rlike(r"[\r\n]")))
     write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, quoted_newlines=True)
+    return read_csv(rows.sparkSession, folder, rows.schema, bool(observation.get["n_broken"]))
 
 
 def read_responses_json(
@@ -84,17 +89,22 @@ def read_responses_json(
 
 def read_landed_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """The lines of the CSV files in a landing folder. A file's time of arrival is its id."""
+    arrival = F.unix_micros("_metadata.file_modification_time")
+    return _read_lines(reader, location, arrival.alias("file_id"))
+
+
+def read_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of the CSV files in an upload folder. A hash of a file's path is its id."""
+    upload_id = F.xxhash64("_metadata.file_path").alias("upload_id")
+    return _read_lines(spark.read, files.require(spark, location), upload_id)
+
+
+def _read_lines(
+    reader: DataFrameReader | DataStreamReader, location: str, file_id: Column
+) -> DataFrame:
     return reader.text(location, lineSep="\n").select(
-        F.unix_micros("_metadata.file_modification_time").alias("file_id"),
+        file_id,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-
-
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """One row per CSV file in an upload folder, identified by a hash of its path."""
-    path = F.col("_metadata.file_path")
-    return spark.read.text(files.require(spark, location), wholetext=True).select(
-        F.xxhash64(path).alias("upload_id"), path.alias("path"), F.col("value").alias("content")
-    )

@@ -5,9 +5,10 @@ import pytest
 
 from barsmith.jobs import loading
 from barsmith.jobs.loading import LoadReport
-from barsmith.operators import landed, provider
+from barsmith.operators import landed, provider, uploads
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import layouts, locations
+from barsmith.sources.dataset import Dataset
 from barsmith.sources.tables import read_table
 from barsmith.sources.text_formats import read_responses_json, write_and_read_back, write_csv
 from tests.builders import at, bars_frame, csv_lines
@@ -129,3 +130,23 @@ def test_output_never_replaces_other_files(spark, landing):
         with pytest.raises(FileExistsError):
             write_csv(spark.range(1), str(location))
     assert {path.name for path in landing.iterdir()} == set(FILES)
+
+
+def test_an_upload_folder_is_read_in_splits_like_an_archive(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    archive = Dataset(session, awkward_dir).uploads.where("content != ''")
+    for upload in archive.collect():
+        (tmp_path / f"{upload.upload_id}.csv").write_bytes(upload.content.encode())
+    folder = locations.uploads(session, str(tmp_path))
+    assert not folder.where("split_start > 0").isEmpty()
+    for read in (uploads.upload_rows, uploads.check_headers):
+        assert_same_rows(*[read(files).drop("upload_id", "path") for files in (folder, archive)])
+
+
+def test_only_zero_and_one_are_targets(spark, tmp_path):
+    lines = [f"A,2024-01-02,1,1,1,{target}" for target in ("0", "1", "1.0", "+1", "1e0", " 1")]
+    header = "ticker,timestamp,open,close,volume,target"
+    (tmp_path / "a.csv").write_text("\n".join([header, *lines]))
+    rows = uploads.upload_rows(locations.uploads(spark, str(tmp_path))).orderBy("line_no")
+    assert [row.target for row in rows.collect()] == [0, 1, None, None, None, None]
