@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import midnight
 from barsmith.jobs.loading import upsert_staged
-from barsmith.operators.bars import dated_deliveries
-from barsmith.operators.feature_updates import feature_changes, recompute_features
+from barsmith.operators import daysets
+from barsmith.operators.bars import DAY_KEY, at_midnight, dated_deliveries
+from barsmith.operators.feature_updates import (
+    blocks_around,
+    count_complete,
+    feature_changes,
+    in_blocks,
+    recompute_features,
+)
 from barsmith.operators.features import feature_table
-from barsmith.schemas import BAR_KEY
+from barsmith.operators.skew import JoinSide, join_side, lookup
+from barsmith.schemas import BAR_COLUMNS, BAR_KEY
 from barsmith.session import materialize, measured
+from barsmith.sources import layouts
 from barsmith.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -19,20 +28,49 @@ log = logging.getLogger(__name__)
 ACTIONS = ("insert", "update", "delete")
 
 
+class BarIndex:
+    """Where each ticker's bars lie, kept as ``<features>_index`` by the job that maintains those.
+
+    It is built once from the whole bar table. From then on, that table must change only through
+    the same job, as it must for the features themselves to stay right.
+    """
+
+    def __init__(self, bars: Table, features: Table):
+        self.bars, self.table = bars, layouts.BAR_INDEX.beside(features, "index")
+        if self.table.is_new:
+            self.table.seed(count_complete(bars.read()))
+
+    def update(self, changed: DataFrame) -> DataFrame:
+        """Recount the blocks in which these bars lie, and return those blocks."""
+        touched = join_side(in_blocks(changed).select(daysets.KEY).distinct())
+        self.table.upsert(count_complete(self.bars_in(touched)), daysets.KEY)
+        return touched.rows
+
+    def bars_in(self, blocks: JoinSide) -> DataFrame:
+        """The bars of some tickers' blocks. No other period of the table is read."""
+        calendar = blocks.rows.select("block").distinct()
+        days = daysets.to_dates(calendar.withColumn("days", F.lit(2**daysets.BLOCK_DAYS - 1)))
+        stored = self.bars.read_around(days.select(midnight("date").alias("timestamp")))
+        return lookup(in_blocks(stored), blocks, daysets.KEY, "left_semi").select(*BAR_COLUMNS)
+
+
 def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[str, int]:
     """Upsert staged bars, then rewrite the feature rows they affect; return the counts per action.
 
     What to recompute follows from the staged rows, not from what the upsert changed, so a rerun
-    after a stop between the two tables still repairs the features.
+    after a stop between the tables still repairs the features.
     """
     if features.is_new:
         features.seed(feature_table(bars.read()))
+    index = BarIndex(bars, features)
     upsert_staged(staged, bars)
 
-    touched = dated_deliveries(staged).groupBy("ticker").agg(midnight(F.min("date")).alias("since"))
-    recomputed = materialize(recompute_features(bars.read(), touched))
+    touched = materialize(dated_deliveries(staged).select(*DAY_KEY).distinct())
+    blocks = index.update(at_midnight(touched))
+    context = index.bars_in(join_side(blocks_around(index.table.read(), blocks)))
+    recomputed = materialize(recompute_features(context, touched))
     changes, observation = measured(
-        feature_changes(features.read_around(recomputed), recomputed),
+        feature_changes(features.read_around(recomputed), recomputed, touched),
         **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
     )
     features.upsert(changes, BAR_KEY, deleted=F.col("action") == "delete")

@@ -1,28 +1,65 @@
-"""Recomputing features after some bars have changed, from as little history as is needed."""
+"""Recomputing features after some bars have changed, from as little history as is needed.
 
-from datetime import timedelta
+Windows count bars, so the calendar cannot say how far a change reaches. A small index can: the
+number of complete bars that each ticker has in each block of days.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.functions.indicators import next_day_label
+from barsmith.functions.dates import micros_since_midnight, utc_date
+from barsmith.functions.indicators import last_known, next_day_label
+from barsmith.operators import daysets
+from barsmith.operators.bars import DAY_KEY
 from barsmith.operators.features import (
     ANALYSIS_FEATURES,
     FEATURE_TABLE_COLUMNS,
     LONG_WINDOW,
     add_features,
-    all_present,
+    histories,
     is_scorable,
 )
-from barsmith.operators.skew import join_side, lookup, reusable, top_per_group
+from barsmith.operators.series import running_total
+from barsmith.operators.skew import lookup, reusable, top_per_group
 from barsmith.schemas import BAR_KEY
-from barsmith.session import materialize
 
 # A bar, the twenty on which its long window of returns rests, and the last values before those.
 CONTEXT_BARS = LONG_WINDOW + 2
 
-# Long enough to hold that many bars of any ticker that trades regularly.
-USUAL_LOOK_BACK = timedelta(days=45)
+
+def in_blocks(bars: DataFrame) -> DataFrame:
+    """Add the ``block`` of days in which each bar lies."""
+    return bars.withColumn("block", daysets.block_of(utc_date("timestamp")))
+
+
+def count_complete(bars: DataFrame) -> DataFrame:
+    """The index: per ticker and block that has bars, how many have both a close and a volume."""
+    n_complete = F.count_if(F.isnotnull("close") & F.isnotnull("volume")).alias("n_complete")
+    counts = in_blocks(bars).groupBy(daysets.KEY).agg(n_complete)
+    return counts.withColumn("first_day", daysets.first_day(F.lit(1)))
+
+
+def blocks_around(index: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``touched`` blocks, and as many on either side as it takes to hold their context."""
+    own = lookup(index, touched.select("ticker").distinct(), ["ticker"], "left_semi")
+    marked = own.join(touched.withColumn("touched", F.lit(True)), daysets.KEY, "left")
+    is_near = F.col("touched")
+    for side, order in [("after", F.asc("block")), ("before", F.desc("block"))]:
+        blocks = Window.partitionBy("ticker").orderBy(order)
+        marked = marked.withColumn("passed", running_total("n_complete", blocks))
+        marked = marked.withColumn("at_touch", F.when(F.col("touched"), F.col("passed")))
+        between = F.col("passed") - F.col("n_complete") - last_known("at_touch", blocks)
+        marked = marked.withColumn(side, between < CONTEXT_BARS)
+        is_near |= F.col(side)
+    return marked.where(is_near).select(daysets.KEY)
+
+
+def newest_blocks(index: DataFrame, touched: DataFrame) -> DataFrame:
+    """For the tickers in ``touched``, the blocks on which their newest bar's features depend."""
+    own = lookup(index, touched.select("ticker").distinct(), ["ticker"], "left_semi")
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("block"))
+    newer = running_total("n_complete", newest_first) - F.col("n_complete")
+    return own.withColumn("newer", newer).where(F.col("newer") < CONTEXT_BARS).select(daysets.KEY)
 
 
 def recent_history(bars: DataFrame) -> DataFrame:
@@ -38,30 +75,6 @@ def recent_history(bars: DataFrame) -> DataFrame:
     return newest.select(bars.columns)
 
 
-def history_since(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    """The bars of each ticker in ``starts`` from its ``since`` on, with enough earlier context.
-
-    Features computed on the result are right from the last bar before ``since`` onwards. Older
-    bars are filtered out as they are read, except those of the few tickers whose recent weeks
-    are too sparse to give the context.
-    """
-    starts = join_side(starts)
-    horizon = F.col("since") - F.lit(USUAL_LOOK_BACK)
-    is_near = F.col("timestamp") >= horizon
-    # As a constant, the earliest horizon lets the scan skip older files altogether.
-    (earliest,) = starts.rows.agg(F.unix_micros(F.min(horizon))).first()
-    recent = bars.where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-    near = materialize(lookup(recent, starts, ["ticker"], "inner").where(is_near))
-
-    is_context = (F.col("timestamp") < F.col("since")) & all_present(["close", "volume"])
-    enough = near.where(is_context).groupBy("ticker").count().where(F.col("count") >= CONTEXT_BARS)
-    sparse = join_side(starts.rows.join(enough, "ticker", "left_anti"))
-    if not sparse.n_rows:
-        return near
-    far = lookup(bars, sparse, ["ticker"], "inner").where(~is_near)
-    return near.unionByName(reusable(recent_history(far)))
-
-
 def latest_features(bars: DataFrame) -> DataFrame:
     """The features of each ticker's newest bar, and whether that bar is ``scorable``."""
     newest = add_features(reusable(recent_history(bars))).where(F.isnull("next_timestamp"))
@@ -71,22 +84,33 @@ def latest_features(bars: DataFrame) -> DataFrame:
 def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
     """The features and target of every bar that a change may affect, scorable or not.
 
-    ``touched`` gives, per ticker, the instant ``since`` which its bars may have changed. Only the
-    bars from there on are recomputed, and the one before them, whose target looks ahead.
+    ``touched`` lists each changed ``ticker`` and ``date`` once. A change reaches the bar before it,
+    whose target looks ahead, the null closes that carry its close on, and a long window beyond.
     """
-    return (
-        add_features(history_since(bars, touched))
-        .where(F.coalesce("next_timestamp", "timestamp") >= F.col("since"))
-        .withColumn("target", next_day_label())
-        .select(*FEATURE_TABLE_COLUMNS, "since")
+
+    def mark_reach(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        rows = rows.withColumn("_carried", last_known("_changed", history))
+        in_reach = F.bool_or("_carried").over(history.rowsBetween(-LONG_WINDOW, 1))
+        return rows.withColumn("_in_reach", in_reach)
+
+    changes = touched.withColumn("_changed", F.lit(True))
+    marked = lookup(bars.withColumn("date", utc_date("timestamp")), changes, DAY_KEY).withColumn(
+        "_changed", F.coalesce("_changed", F.when(F.isnotnull("close"), False))
     )
+    reach = histories(marked).derive(mark_reach, before=LONG_WINDOW, after=1, filled=["_changed"])
+    affected = add_features(reach.rows).where("_in_reach")
+    return affected.withColumn("target", next_day_label()).select(*FEATURE_TABLE_COLUMNS)
 
 
-def feature_changes(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """The rows to insert, update or delete (``action``) to bring stored features up to date."""
-    reach = recomputed.groupBy("ticker").agg(F.min(F.least("timestamp", "since")).alias("since"))
-    within_reach = F.col("timestamp") >= F.col("since")
-    outdated = lookup(stored, reach, ["ticker"], "inner").where(within_reach)
+def feature_changes(stored: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows to insert, update or delete (``action``) to bring stored features up to date.
+
+    A ``touched`` day now has its one bar at midnight, so rows at any other time of it go.
+    """
+    off_midnight = stored.where(micros_since_midnight("timestamp") > 0)
+    dated = off_midnight.withColumn("date", utc_date("timestamp"))
+    displaced = lookup(dated, touched, DAY_KEY, "left_semi").drop("date")
+    outdated = stored.join(recomputed, list(BAR_KEY), "left_semi").unionByName(displaced)
 
     values = F.struct(*[name for name in FEATURE_TABLE_COLUMNS if name not in BAR_KEY])
     new = recomputed.where(is_scorable()).select(*BAR_KEY, values.alias("new"))

@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import utc_date
+from barsmith.functions.dates import from_epoch_millis, utc_date
 from barsmith.jobs.loading import report_rejected, stage_files
+from barsmith.jobs.refresh import BarIndex
 from barsmith.operators import market, provider
 from barsmith.operators.bars import dated_deliveries, precedence
-from barsmith.operators.feature_updates import history_since, latest_features
+from barsmith.operators.feature_updates import latest_features, newest_blocks
 from barsmith.operators.requests import yesterday
+from barsmith.operators.skew import join_side
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources.tables import Table
 from barsmith.streaming.deliveries import apply_winners, batch_winners
@@ -38,8 +40,14 @@ def ingest_files(landed_files: DataFrame, bars: Table, reports: str, runner: Run
 
 def collect_provider_bars(responses: DataFrame, bars: Table, runner: Runner) -> None:
     """Append each distinct bar that the provider sends: corrections, but no redeliveries."""
-    stream = provider.loadable_bars(responses).select(*BAR_COLUMNS)
-    runner.run(stream, lambda batch, _: bars.append_unseen(batch))
+
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        rows_written = bars.append_unseen(provider.loadable_bars(batch))
+        timeless = provider.rejected_bars(batch).where(from_epoch_millis(F.col("epoch")).isNull())
+        figures = (bars.name, batch_id, rows_written, timeless.count())
+        log.info("%s: batch %d wrote %d rows and rejected %d", *figures)
+
+    runner.run(responses, collect)
 
 
 def track_freshness(staged: DataFrame, freshness: Table, run_date: date, runner: Runner) -> None:
@@ -75,15 +83,19 @@ def track_win_rate(staged: DataFrame, bars: Table, win_rates: Table, runner: Run
 
 
 def track_latest_features(staged: DataFrame, bars: Table, features: Table, runner: Runner) -> None:
-    """Keep the features of each ticker's newest bar. A batch recomputes only its own tickers."""
+    """Keep the features of each ticker's newest bar.
+
+    A batch reads only the periods that it writes to, and those with its own tickers' last bars.
+    """
     if features.is_new:
         features.seed(latest_features(bars.read().select(*BAR_COLUMNS)))
+    index = BarIndex(bars, features)
 
     def update(batch: DataFrame, _: int) -> None:
         winners = batch_winners(batch, "load_id")
         apply_winners(winners, bars)
-        touched = winners.groupBy("ticker").agg(F.max("timestamp").alias("since"))
-        histories = history_since(bars.read().select(*BAR_COLUMNS), touched)
-        features.upsert(latest_features(histories), ["ticker"])
+        touched = index.update(winners)
+        context = index.bars_in(join_side(newest_blocks(index.table.read(), touched)))
+        features.upsert(latest_features(context), ["ticker"])
 
     runner.run(staged, update)

@@ -1,41 +1,101 @@
 from datetime import timedelta
+from random import Random
 
-from pyspark.sql import functions as F
+import pytest
 
-from barsmith.operators.feature_updates import history_since
-from barsmith.operators.features import ANALYSIS_FEATURES, add_features
+from barsmith import schemas
+from barsmith.jobs import refresh
+from barsmith.operators.feature_updates import latest_features
+from barsmith.operators.features import ANALYSIS_FEATURES, add_features, feature_table
 from barsmith.session import literal_frame
+from barsmith.sources import layouts
+from barsmith.streaming.bars import track_latest_features
+from barsmith.streaming.deliveries import undelivered
 from tests.builders import at, bars_frame, weekday_driven_history
 from tests.compare import assert_same_rows
 
 SINCE = at("2025-06-25")
+REVIVED = [
+    (ticker, day - timedelta(days=400 * (day < SINCE)), *values)
+    for ticker, day, *values in weekday_driven_history("REVIVED", 90)
+]
+UNPRICED = [
+    (ticker, day, opening, None if at("2025-01-01") < day < at("2025-05-25") else close, volume)
+    for ticker, day, opening, close, volume in weekday_driven_history("UNPRICED", 400)
+]
 
 
-def starts_of(spark, *tickers):
-    rows = [(ticker, SINCE) for ticker in tickers]
-    return literal_frame(spark, rows, "ticker string, since timestamp")
+class OneBatch:
+    """Hands a stream's job all of its input at once."""
 
+    def run(self, rows, on_batch):
+        on_batch(rows, 0)
 
-def test_a_regular_ticker_brings_only_its_recent_weeks(spark):
-    bars = bars_frame(spark, weekday_driven_history("A", 900) + weekday_driven_history("B", 900))
-    context = history_since(bars, starts_of(spark, "A"))
-    assert_same_rows(context.groupBy("ticker").count(), [("A", 45 + 6)])
 
+def staged_frame(spark, bars):
+    return literal_frame(spark, [(1, at("2025-07-02"), *bar) for bar in bars], schemas.STAGED_BARS)
 
-def test_a_sparse_ticker_reaches_back_as_far_as_its_features_do(spark):
-    revived = [
-        (ticker, day - timedelta(days=400 * (day < SINCE)), *values)
-        for ticker, day, *values in weekday_driven_history("REVIVED", 90)
-    ]
-    unpriced = [
-        (ticker, day, opening, None if at("2025-01-01") < day < SINCE else close, volume)
-        for ticker, day, opening, close, volume in weekday_driven_history("UNPRICED", 400)
+
+@pytest.fixture
+def monthly(spark, work):
+    def table(name, layout, rows=None):
+        opened = layout.open(spark, f"{work.namespace}.{name}", "month")
+        if rows:
+            opened.seed(undelivered(bars_frame(spark, rows)))
+        return opened
+
+    return table
+
+
+def test_one_old_correction_recomputes_its_own_weeks_only(spark, monthly, scanned, monkeypatch):
+    history = weekday_driven_history("A", 1000) + weekday_driven_history("B", 1000)
+    bars, features = monthly("bars", layouts.BARS, history), monthly("features", layouts.FEATURES)
+    refresh.refresh_features(staged_frame(spark, []), bars, features)
+
+    recomputed, compare = [], refresh.feature_changes
+    monkeypatch.setattr(
+        refresh, "feature_changes", lambda *rows: recomputed.append(rows[1]) or compare(*rows)
+    )
+    periods = scanned(bars)
+    changes = [(ticker, at("2023-06-15"), 1.0, 2.0, 3.0) for ticker in ("A", "NEW")]
+    refresh.refresh_features(staged_frame(spark, changes), bars, features)
+    assert periods <= {f"2023-0{month}-01" for month in range(4, 9)}
+    assert_same_rows(recomputed[0].groupBy("ticker").count(), [("A", 22), ("NEW", 1)])
+    assert_same_rows(features.read(), feature_table(bars.read()))
+
+
+def test_refreshes_equal_a_rebuild_across_gaps_and_runs_of_null_closes(spark, monthly):
+    morning = [
+        (ticker, day + timedelta(hours=6), *values)
+        for ticker, day, *values in weekday_driven_history("MORNING", 99)
     ]
-    bars = bars_frame(spark, revived + unpriced + weekday_driven_history("NEW", 3))
+    bars = monthly("bars", layouts.BARS, REVIVED + UNPRICED + morning)
+    features, random = monthly("features", layouts.FEATURES), Random(0)
+    before_the_gaps = [REVIVED[-7][:2], ("UNPRICED", at("2025-01-01")), morning[50][:2]]
+    anywhere = [bar[:2] for bar in random.sample(REVIVED + UNPRICED + morning, 12)]
+    for keys, closes in [(before_the_gaps, [7.0]), (anywhere, [5.0, None])]:
+        staged = [(*key, 1.0, random.choice(closes), 3.0) for key in keys]
+        refresh.refresh_features(staged_frame(spark, staged), bars, features)
+        assert_same_rows(features.read(), feature_table(bars.read()))
+
+
+def test_a_stream_batch_reads_only_the_recent_weeks_of_its_tickers(spark, monthly, scanned):
+    bars = monthly("bars", layouts.DELIVERED_BARS, weekday_driven_history("A", 900) + REVIVED)
+    features = monthly("features", layouts.LATEST_FEATURES)
+    track_latest_features(staged_frame(spark, []), bars, features, OneBatch())
+    periods = scanned(bars)
+    arrivals = [(ticker, at("2025-07-01"), 1.0, 2.0, 3.0) for ticker in ("A", "NEW")]
+    track_latest_features(staged_frame(spark, arrivals), bars, features, OneBatch())
+    assert periods <= {f"2025-0{month}-01" for month in range(5, 9)}
+    assert_same_rows(features.read(), latest_features(bars.read()))
 
-    def newest_features(rows):
-        newest = add_features(rows).where(F.col("timestamp") >= SINCE)
-        return newest.select("ticker", "timestamp", *ANALYSIS_FEATURES)
 
-    context = history_since(bars, starts_of(spark, "REVIVED", "UNPRICED", "NEW"))
-    assert_same_rows(newest_features(context), newest_features(bars))
+def test_a_sparse_ticker_reaches_back_as_far_as_its_features_do(spark, monthly):
+    unpriced = [bar for bar in UNPRICED if bar[1] < at("2025-05-25")]
+    bars = monthly("bars", layouts.DELIVERED_BARS, REVIVED + unpriced)
+    features = monthly("features", layouts.LATEST_FEATURES)
+    arrivals = [(ticker, at("2025-07-01"), 1.0, 2.0, 3.0) for ticker in ("REVIVED", "UNPRICED")]
+    track_latest_features(staged_frame(spark, arrivals), bars, features, OneBatch())
+    columns = ["ticker", "timestamp", *ANALYSIS_FEATURES]
+    rebuilt = add_features(bars.read()).where("next_timestamp IS NULL")
+    assert_same_rows(features.read().select(columns), rebuilt.select(columns))
