@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import midnight
 from barsmith.jobs.loading import report_rows, stage_files
+from barsmith.models import versions
+from barsmith.models.columns import with_prediction
 from barsmith.models.forest import NEXT_DAY_FOREST, SAME_DAY_FOREST, Forest, ForestSpec
 from barsmith.models.logistic import fit_up_day_model, up_day_rows
 from barsmith.models.per_ticker import fit_ticker_forests
@@ -91,9 +93,7 @@ class LogisticReport:
 def split_for_training(labelled: DataFrame, key: Sequence[str], spec: ForestSpec) -> Split:
     """The spec's stratified split of materialized rows. Too few rows are an error."""
     split = holdout_split(labelled, key, spec.test_share, "target", spec.seed)
-    n_rows = split.n_train + split.n_test
-    if n_rows < spec.min_rows:
-        raise ValueError(f"Training needs at least {spec.min_rows} clean rows, but found {n_rows}")
+    _require_rows(split.n_train + split.n_test, spec)
     return split
 
 
@@ -111,6 +111,55 @@ def train_forest(
     return trained
 
 
+def fit_before(labelled: DataFrame, cutoff: date, spec: ForestSpec = NEXT_DAY_FOREST) -> Forest:
+    """Fit on all rows whose ``next_timestamp``, which settles their label, precedes ``cutoff``."""
+    train = labelled.where(F.col("next_timestamp") < midnight(F.lit(cutoff)))
+    _require_rows(train.count(), spec)
+    return Forest.fit(train, spec)
+
+
+def promote_forest(
+    history: DataFrame, model: str, cutoff: date, spec: ForestSpec = NEXT_DAY_FOREST
+) -> DataFrame:
+    """Retrain up to a cut-off; replace the stored forest only if the new one then does better.
+
+    The stored forest must not have seen bars from ``cutoff`` on either. Better means a greater area
+    under the ROC curve. The candidate and ``decision.json``, which also says where the incumbent
+    remains loadable, go to ``<model>/candidates/<cutoff>``. Returns the compared rows.
+    """
+    spark, folder = history.sparkSession, f"{model}/candidates/{cutoff}"
+    incumbent_folder, _ = versions.current(spark, model)
+    labelled = materialize(training_rows(history, extra=["next_timestamp"]))
+    candidate = fit_before(labelled, cutoff, spec)
+    candidate.save(spark, folder)
+    rivals = {"incumbent": Forest.load(spark, model), "candidate": candidate}
+
+    def with_score(rows: DataFrame, role: str, forest: Forest) -> DataFrame:
+        scored = forest.score(rows).drop("prediction")
+        return scored.withColumnRenamed("probability", f"{role}_probability")
+
+    unseen = labelled.where(F.col("timestamp") >= midnight(F.lit(cutoff)))
+    for role, forest in rivals.items():
+        unseen = with_score(unseen, role, forest)
+    unseen = materialize(unseen)
+    record = {}
+    for role, forest in rivals.items():
+        calls = with_prediction(unseen, F.col(f"{role}_probability"))
+        quality = metrics.evaluate(judged(calls)).select("accuracy", "auc").first()
+        record[role] = {"training_rows": forest.manifest.get("training_rows"), **quality.asDict()}
+    promoted = (record["candidate"]["auc"] or 0) > (record["incumbent"]["auc"] or 0)
+    record |= {"promoted": promoted, "incumbent_location": incumbent_folder}
+    files.write_json(spark, f"{folder}/decision.json", record)
+    log.info("Compared a candidate with the forest at %s: %s", model, record)
+    if promoted:
+        candidate.save(spark, model)
+        files.write_json(spark, f"{model}/metrics.json", record["candidate"])
+
+    decided = unseen.withColumn("promoted", F.lit(promoted))
+    served = with_score(decided, "serving", Forest.load(spark, model))
+    return served.drop(*FEATURES, "next_timestamp")
+
+
 def tune_forest(
     history: DataFrame,
     model: str,
@@ -242,6 +291,11 @@ def judged(scored: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("target", "actual")
 
 
+def _require_rows(n_rows: int, spec: ForestSpec) -> None:
+    if n_rows < spec.min_rows:
+        raise ValueError(f"Training needs at least {spec.min_rows} clean rows, but found {n_rows}")
+
+
 def _split_history(history: DataFrame, spec: ForestSpec) -> Split:
     return split_for_training(materialize(training_rows(history)), BAR_KEY, spec)
 

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
+from barsmith.models import versions
 from barsmith.models.columns import feature_array, with_prediction
 from barsmith.operators.features import ANALYSIS_FEATURES, FEATURES
 from barsmith.operators.series import number_rows
-from barsmith.operators.skew import task_count
 from barsmith.operators.splits import SEED, balanced_weights
 from barsmith.session import literal_frame
-from barsmith.sources import files
 
 # Declaring both classes keeps the probability vector whole when the rows hold only one of them.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -27,15 +26,16 @@ MIN_ROWS_PER_FIT_TASK = 3000
 MAX_ROWS_PER_FIT_TASK = 250_000
 FIT_TASKS_PER_WAVE = 8
 
-# Walking all trees costs far more than shuffling a row, so a task scores only this much input.
-SCORING_BYTES_PER_TASK = 32 * 2**20
-
 SCORE_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """How a forest is trained. Classes are always weighted to equal totals."""
+    """How a forest is trained. Classes are always weighted to equal totals.
+
+    A fit uses about ``max_training_rows`` at most, and a single ticker's fit no more than
+    ``max_ticker_rows``, both drawn by a hash of the row. Splits and scores always cover every row.
+    """
 
     features: tuple[str, ...]
     n_trees: int
@@ -45,6 +45,8 @@ class ForestSpec:
     min_rows: int
     max_bins: int = 32
     seed: int = SEED
+    max_training_rows: int = 20_000_000
+    max_ticker_rows: int = 50_000
 
     @property
     def features_per_split(self) -> int:
@@ -79,10 +81,15 @@ class Forest:
     def fit(cls, train: DataFrame, spec: ForestSpec) -> "Forest":
         """Fit ``target`` on the spec's features. The same rows always give the same forest."""
         classes = balanced_weights(train).collect()
+        if (n_rows := sum(row.n_rows for row in classes)) > spec.max_training_rows:
+            draw = F.pmod(F.xxhash64(*train.columns), F.lit(n_rows))
+            train = train.where(draw < spec.max_training_rows)
+            classes = balanced_weights(train).collect()
+            n_rows = sum(row.n_rows for row in classes)
         if not classes:
             raise ValueError("There are no rows to train on")
         weight = F.coalesce(*[F.when(F.col("target") == row.target, row.weight) for row in classes])
-        examples = _arrange(train, spec.features, sum(row.n_rows for row in classes)).select(
+        examples = _arrange(train, spec.features, n_rows).select(
             array_to_vector(feature_array(spec.features)).alias("_vector"),
             F.col("target").cast("double").alias("_label", metadata=BINARY_LABEL),
             weight.alias("_weight"),
@@ -108,26 +115,25 @@ class Forest:
             "n_estimators": spec.n_trees,
             "max_depth": spec.max_depth,
             "class_weight": "balanced",
+            "training_rows": n_rows,
         }
         # The copy leaves out the training summary, which would drag the session into every task.
         return cls(classifier.fit(examples).copy(), manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Forest":
-        manifest = files.read_json(spark, f"{location}/manifest.json")
-        if not manifest:
-            raise FileNotFoundError(f"No forest is stored at {location}")
-        return cls(RandomForestClassificationModel.load(f"{location}/model"), manifest)
+        folder, manifest = versions.current(spark, location)
+        return cls(RandomForestClassificationModel.load(f"{folder}/model"), manifest)
 
     @staticmethod
     def is_stored(spark: SparkSession, location: str) -> bool:
-        return bool(files.read_json(spark, f"{location}/manifest.json"))
+        return versions.is_stored(spark, location)
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Replace the stored forest. The manifest comes last, so a half-written one never loads."""
-        files.write_json(spark, f"{location}/manifest.json", None)
-        self.model.write().overwrite().save(f"{location}/model")
-        files.write_json(spark, f"{location}/manifest.json", self.manifest)
+        """Make this the stored forest. Until that succeeds, the earlier one loads as before."""
+        versions.publish(
+            spark, location, self.manifest, lambda folder: self.model.save(f"{folder}/model")
+        )
 
     @property
     def features(self) -> list[str]:
@@ -135,10 +141,7 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and the ``probability`` of class 1 to rows that have every feature."""
-        spread = rows.repartition(task_count(rows, SCORING_BYTES_PER_TASK), *rows.columns)
-        # Similar rows walk the same nodes, which then stay in the processor's cache.
-        grouped = spread.sortWithinPartitions(self.features[0])
-        vectors = grouped.withColumn("_vector", array_to_vector(feature_array(self.features)))
+        vectors = rows.withColumn("_vector", array_to_vector(feature_array(self.features)))
         probability = vector_to_array("_probabilities")[1]
         scored = with_prediction(self.model.transform(vectors), probability)
         return scored.drop("_vector", "_probabilities")

@@ -104,6 +104,8 @@ def fit_logistic(weighted: DataFrame, features: Sequence[str]) -> LogisticModel
     )
     vectors = weighted.withColumn("features", array_to_vector(feature_array(features)))
     fitted = regression.fit(vectors)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The logistic fit did not converge in {MAX_ITERATIONS} steps")
     coefficients = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return LogisticModel(coefficients, fitted.intercept)
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import quotient
+from barsmith.operators.series import Series, running_total
+from barsmith.operators.skew import lookup
 from barsmith.session import materialize
 
 SEED = 42
@@ -109,15 +111,15 @@ def holdout_within_groups(
     label: str,
     seed: int = SEED,
 ) -> DataFrame:
-    """``holdout_split`` stratified by a 0/1 label, in each of many groups that fit a task."""
-    group, stratum = Window.partitionBy(*groups), Window.partitionBy(*groups, label)
-    counted = rows.withColumns(
-        {
-            "_total": F.count("*").over(group),
-            "_size": F.count("*").over(stratum),
-            "_rank": F.row_number().over(stratum.orderBy(lottery(key, seed))),
-        }
+    """``holdout_split`` stratified by a 0/1 label, in each of many groups of any size."""
+    stratum = [*groups, label]
+    sizes = rows.groupBy(stratum).agg(F.count("*").alias("_size"))
+    sizes = sizes.withColumn("_total", F.sum("_size").over(Window.partitionBy(*groups)))
+    ranked = Series.of(rows.withColumn("_one", F.lit(1)), stratum, [lottery(key, seed)]).derive(
+        lambda drawn, order: drawn.withColumn("_rank", running_total("_one", order)),
+        summed=["_one"],
     )
+    counted = lookup(ranked.rows, sizes, stratum, "inner")
     total, parts = F.col("_total"), test_share.denominator
     claim = quotient(total * test_share.numerator + parts - 1, parts) * F.col("_size")
     # With two classes, largest remainder means the nearest whole number; class 0 wins a half.

@@ -151,6 +151,31 @@ def per_ticker_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_ticker_forests(bars, work.path("models"), work.path("reports"))
 
 
+def per_ticker_score_job(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Merge the staged bars, then score each ticker with its own forest; the prediction table."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "ticker_scores")
+    return scoring.score_per_ticker(
+        data.staged,
+        bars=work.seeded_table("bars", layouts.BARS, data.bars),
+        model=work.path("models"),
+        predictions=work.table("predictions", layouts.TICKER_PREDICTIONS),
+        output=work.path("predictions"),
+        reports=work.path("reports"),
+        run_date=run_date,
+    )
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Test a retrained forest against a year-old one on the last quarter; the better one serves."""
+    bars, model = Dataset(spark, data_dir).bars, Workspace(spark, "promotion").path("model")
+    year_ago, *_, last_quarter = training.quarters_before(run_date, 4)
+    labelled = materialize(training_rows(bars, extra=["next_timestamp"]))
+    training.fit_before(labelled, year_ago).save(spark, model)
+    return training.promote_forest(bars, model, last_quarter)
+
+
 def analysis_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Train the same-day forest and write its reports; the analysis prediction table."""
     _, predictions = _analyze(spark, data_dir, run_date)

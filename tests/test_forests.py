@@ -11,7 +11,7 @@ from barsmith import schemas
 from barsmith.jobs import analysis, scoring, training
 from barsmith.models import in_task
 from barsmith.models.forest import NEXT_DAY_FOREST, SAME_DAY_FOREST, Forest
-from barsmith.models.per_ticker import large_ticker_location
+from barsmith.models.per_ticker import load_ticker_forests
 from barsmith.operators.features import FEATURES, feature_table, training_rows
 from barsmith.operators.skew import ROWS_PER_TASK_SETTING
 from barsmith.plans import csv_files_sql, features_sql, shared_sql
@@ -29,7 +29,7 @@ from tests.builders import (
     stop,
     weekday_driven_history,
 )
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 SMALL_FOREST = replace(NEXT_DAY_FOREST, n_trees=20, max_depth=4)
 SMALL_ANALYSIS = replace(SAME_DAY_FOREST, n_trees=30, max_depth=4)
@@ -50,12 +50,15 @@ def test_the_production_forest_beats_chance_on_held_out_bars(spark, medium_dir,
 
     importances = files.read_json(spark, work.path("model/metrics.json"))["importances"]
     assert sum(importances.values()) == pytest.approx(1) and "return_lag1" in list(importances)[:3]
-    assert files.read_json(spark, work.path("model/manifest.json")) == {
+    manifest = files.read_json(spark, work.path("model/manifest.json"))
+    assert Forest.is_stored(spark, work.path(f"model/versions/{manifest.pop('version')}"))
+    assert manifest == {
         "feature_columns": list(FEATURES),
         "model_type": "RandomForestClassifier",
         "n_estimators": 100,
         "max_depth": 10,
         "class_weight": "balanced",
+        "training_rows": len(labelled) - len(test),
     }
 
 
@@ -70,6 +73,49 @@ def test_a_planted_signal_is_learned_repeatably_and_survives_storage(spark, work
     assert_same_rows(refitted.disagreement(loaded, feature_table(bars)), [(510, 0)])
 
 
+@pytest.mark.parametrize("writes_before_stop", [0, 1])
+def test_a_stopped_save_leaves_the_old_forest_in_service(
+    spark, work, monkeypatch, writes_before_stop
+):
+    rows = training_rows(bars_frame(spark, HISTORY))
+    old, new = (Forest.fit(rows, replace(SMALL_FOREST, n_trees=n)) for n in (3, 5))
+    old.save(spark, work.folder)
+    steps = iter([files.write_json] * writes_before_stop + [stop])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_json", lambda *args: next(steps)(*args))
+        new.save(spark, work.folder)
+    assert old.disagreement(Forest.load(spark, work.folder), rows).first().rows_differing == 0
+    new.save(spark, work.folder)
+    assert Forest.load(spark, work.folder).model.getNumTrees == 5
+
+
+def test_a_fit_can_be_bounded_and_scoring_adds_no_shuffle(spark, capsys):
+    bars = bars_frame(spark, HISTORY)
+    forest = Forest.fit(training_rows(bars), replace(SMALL_FOREST, max_training_rows=200))
+    assert 160 < forest.manifest["training_rows"] < 240
+    forest.score(feature_table(bars)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_only_a_better_candidate_replaces_the_serving_forest(spark, work):
+    bars, cutoff = bars_frame(spark, HISTORY), date(2025, 4, 1)
+    labelled = training_rows(bars, extra=["next_timestamp"])
+    misled = labelled.withColumn("target", 1 - F.col("target"))
+    training.fit_before(misled, date(2025, 1, 1), SMALL_FOREST).save(spark, work.folder)
+
+    won = training.promote_forest(bars, work.folder, cutoff, SMALL_FOREST)
+    assert won.where("promoted AND serving_probability = candidate_probability").count() == 180
+    decision = files.read_json(spark, work.path(f"candidates/{cutoff}/decision.json"))
+    assert [decision[role]["training_rows"] for role in ("incumbent", "candidate")] == [198, 326]
+    assert decision["incumbent"]["auc"] < 0.1 and decision["candidate"]["auc"] > 0.9
+    assert Forest.load(spark, decision["incumbent_location"]).manifest["training_rows"] == 198
+
+    lost = training.promote_forest(bars, work.folder, cutoff, replace(SMALL_FOREST, max_depth=0))
+    assert lost.where("NOT promoted AND serving_probability = incumbent_probability").count() == 180
+    with pytest.raises(ValueError, match="at least 100 clean rows"):
+        training.promote_forest(bars, work.folder, date(2024, 7, 1), SMALL_FOREST)
+
+
 def test_too_few_rows_and_a_missing_model_are_errors(spark, work):
     with pytest.raises(ValueError, match="at least 100 clean rows, but found 99"):
         training.train_forest(bars_frame(spark, HISTORY[:120]), work.path("model"))
@@ -176,19 +222,51 @@ def test_uploads_are_scored_whether_labelled_or_not(spark, medium_dir, work):
 
 
 def test_each_ticker_learns_its_own_rule_however_large_it_is(spark, work, tiny_tasks):
-    spark.conf.set(ROWS_PER_TASK_SETTING, 1200)
     contrary, short = weekday_driven_history("C", 200, rises=False), weekday_driven_history("D", 10)
     bars = bars_frame(spark, HISTORY + contrary + short)
-    scored = training.train_ticker_forests(bars, work.path("models"), work.folder, SMALL_FOREST)
+    spec = replace(SMALL_FOREST, max_ticker_rows=150)
+    scored = training.train_ticker_forests(bars, work.path("models"), work.folder, spec)
     tests = scored.where("subset = 'test'").toArrow().to_pandas().groupby("ticker")
     assert tests.size().to_dict() == {"A": 114, "B": 39, "C": 54}
     assert all(pairwise_auc(rows.target, rows.probability) > 0.9 for _, rows in tests)
     assert csv_lines(work.path("skipped_tickers")) == ["ticker,training_rows", "D,0"]
     assert len(csv_lines(work.path("ticker_metrics"))) == 4
-    assert Forest.is_stored(spark, large_ticker_location(work.path("models"), "A"))
-    assert_same_rows(
-        spark.read.parquet(work.path("models/trees")).select("ticker"), [("B",), ("C",)]
+    assert_same_rows(load_ticker_forests(spark, work.path("models")).select("ticker"), "ABC")
+
+    spark.conf.set(ROWS_PER_TASK_SETTING, 10**9)
+    in_huge_tasks = training.train_ticker_forests(bars, work.path("models"), work.folder, spec)
+    assert rows_of(in_huge_tasks) == rows_of(scored)
+
+
+def test_stored_ticker_forests_score_new_bars_and_a_retry_marks_the_same(spark, work, monkeypatch):
+    history = bars_frame(spark, HISTORY + weekday_driven_history("SHORT", 30))
+    trained = training.train_ticker_forests(history, work.path("models"), work.folder, SMALL_FOREST)
+    staged = [(1, at("2025-07-02"), "B", at("2025-07-01 05:00"), 1.0, 990.0, 3.0)]
+    arguments = (
+        literal_frame(spark, staged, schemas.STAGED_BARS),
+        work.seeded_table("bars", layouts.BARS, history),
+        work.path("models"),
+        work.table("predictions", layouts.TICKER_PREDICTIONS),
+        work.path("csv"),
+        work.folder,
+        RUN_DATE,
     )
+    monkeypatch.setattr(scoring, "train_ticker_forests", None)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(scoring, "write_csv", stop)
+        scoring.score_per_ticker(*arguments)
+    scored = scoring.score_per_ticker(*arguments)
+    assert scored.count() == len(csv_lines(work.path("csv"))) - 1 == 380 + 131
+    assert_same_rows(scored.where("is_new").select(*schemas.BAR_KEY), [("B", at("2025-07-01"))])
+    assert trained.join(scored, [*schemas.BAR_KEY, "probability"], "left_anti").isEmpty()
+    assert csv_lines(work.path("tickers_without_model"))[1:] == ["SHORT,10"]
+
+
+def test_a_tree_looks_on_until_some_feature_can_be_cut():
+    x, y = np.zeros((40, 10)), np.arange(40) % 2
+    x[:, 7] = y
+    trees = in_task.grow_trees(x, y, n_trees=30, max_depth=3, min_leaf=1, tries=1, seed=0)
+    assert (trees.probability(x, 30) == y).all()
 
 
 def test_ticker_forests_beat_chance_and_ignore_each_other(spark, medium_dir, work):

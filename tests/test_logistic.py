@@ -8,6 +8,7 @@ from barsmith.models import in_task, logistic
 from barsmith.models.per_ticker import fit_ticker_logistics
 from barsmith.operators.features import FEATURES
 from barsmith.plans import csv_files_sql, features_sql, models, shared_sql, streams
+from barsmith.session import literal_frame
 from barsmith.sources import layouts
 from barsmith.sources.dataset import Dataset
 from tests.brute_force import distance_to_logistic_minimum, logistic_objective
@@ -110,3 +111,13 @@ def test_the_stream_scores_with_the_model_of_the_bar_table(spark, small_dir):
     rows = streams.stream_logistic_scores(spark, small_dir).dropna().toArrow().to_pandas()
     expected = np.exp(-np.logaddexp(0, -(fit.coefficient * rows.change + fit.intercept)))
     np.testing.assert_allclose(rows.probability, expected, atol=1e-5)
+
+
+def test_a_fit_that_reaches_its_last_step_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(in_task, "NEWTON_STEPS", 1)
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    x, y = np.array([-2.0, -1.0, 1.0, 5.0]), np.array([0, 0, 1, 1])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        in_task.fit_logistic_lines(x, y, np.ones(4), np.array([4]))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.fit_up_day_model(literal_frame(spark, zip(x, y), "change double, target int"))
