@@ -61,6 +61,8 @@ PREDICTIONS = {"predictions": layouts.PREDICTIONS}
 COMMANDS = {
     "daily": Command(scoring.ingest_then_score, BARS_AND_FLAGS | PREDICTIONS),
     "ingest": Command(ingest.ingest, BARS_AND_FLAGS),
+    "resubmit": Command(ingest.resubmit, BARS_AND_FLAGS),
+    "load-ticker": Command(ingest.load_ticker, BARS),
     "backfill": Command(ingest.backfill, BARS_AND_FLAGS),
     "catch-up": Command(ingest.catch_up, BARS_AND_FLAGS | {"run_log": layouts.RUN_LOG}),
     "repair-gaps": Command(ingest.repair_gaps, BARS),
@@ -73,11 +75,15 @@ COMMANDS = {
     "export-bars": Command(exports.export_bars),
     "refresh-features": Command(refresh.refresh_features, BARS | {"features": layouts.FEATURES}),
     "train": Command(training.train_forest),
+    "promote": Command(training.promote_forest),
     "tune": Command(training.tune_forest),
     "walk-forward": Command(training.walk_forward),
     "train-per-ticker": Command(training.train_ticker_forests),
     "train-logistic": Command(training.train_logistic),
     "score": Command(scoring.score, PREDICTIONS),
+    "score-per-ticker": Command(
+        scoring.score_per_ticker, BARS | {"predictions": layouts.TICKER_PREDICTIONS}
+    ),
     "score-logistic": Command(
         scoring.score_logistic, {"predictions": layouts.LOGISTIC_PREDICTIONS}
     ),
@@ -134,6 +140,11 @@ OPTIONS = {
     "quoted_newlines": {"help": "allow line breaks within quoted fields", "action": "store_true"},
     "run_date": {"help": "the day of the run (default: today in UTC)", "type": date.fromisoformat},
     "first_date": {"help": "the first day to run", "type": date.fromisoformat},
+    "ticker": {"help": "the ticker to fetch"},
+    "start": {"help": "the first day to fetch, together with --end", "type": date.fromisoformat},
+    "end": {"help": "the last day to fetch", "type": date.fromisoformat},
+    "days": {"help": "fetch this many days up to yesterday", "type": int},
+    "cutoff": {"help": "the first day that the new model must not see", "type": date.fromisoformat},
     "quarters": {"help": "how many finished quarters to score", "type": int},
     "tree_counts": {"help": "the numbers of trees to try", "type": int, "nargs": "+"},
     "depths": {"help": "the depths to try", "type": int, "nargs": "+"},
@@ -194,6 +205,14 @@ def _add_options(
 
     if name == "bars":
         parser.add_argument("--seed-from", help="table or path of bars to start a new table with")
+    elif name == "responses" and name != command.streamed:
+        parser.add_argument(
+            "--bar-fields",
+            nargs=4,
+            default=schemas.PROVIDER_BAR_FIELDS,
+            metavar=("TIME", "OPEN", "CLOSE", "VOLUME"),
+            help="what JSON responses call the fields of a bar",
+        )
     elif name == "history":
         parser.add_argument("--last", type=int, help="use only each ticker's newest LAST bars")
     elif name == "spec":
@@ -219,6 +238,8 @@ def _argument(
         return _open_table(spark, name, command.tables[name], options)
 
     value, is_streamed = getattr(options, name), name == command.streamed
+    if name == "responses" and not is_streamed:
+        return locations.responses(spark, value, options.bar_fields)
     if name in INPUT_SCHEMAS:
         read = locations.stream_rows if is_streamed else locations.read_rows
         return read(spark, value, INPUT_SCHEMAS[name])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import utc_date, utc_day_of_month
 from barsmith.functions.indicators import next_day_label
+from barsmith.operators import daysets
 from barsmith.operators.features import add_returns, feature_table
 from barsmith.operators.metrics import is_right
 from barsmith.operators.series import running_total
@@ -151,6 +152,56 @@ def signal_returns(judged: DataFrame) -> DataFrame:
     return days.withColumn("cumulative_excess", running_total(excess, calendar))
 
 
+def backtest(judged: DataFrame) -> DataFrame:
+    """Per model and ticker, the result of holding it whenever the model calls a rise.
+
+    Capital starts at 1, without costs or short sales. Returns of -1 or less come from prices that
+    are not positive, and are left out. Each block of days is replayed on its own, and only the
+    blocks' summaries are chained, so no task follows all rows of a ticker.
+    """
+    account, held = ["model_name", "ticker"], F.col("prediction") == 1
+    factor = 1 + F.col("next_return")
+    bars = Window.partitionBy(*account, "block").orderBy("timestamp")
+    blocks = (
+        judged.where(F.col("next_return") > -1)
+        .withColumn("block", daysets.block_of("date"))
+        .withColumn("capital", F.product(F.when(held, factor).otherwise(1.0)).over(bars))
+        .withColumn("peak", F.greatest(F.max("capital").over(bars), F.lit(1.0)))
+        .withColumn("enters", held & ~F.lag(held, default=False).over(bars))
+        .groupBy(*account, "block")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(held).alias("n_held"),
+            F.count_if("enters").alias("n_trades"),
+            F.min_by(held, "timestamp").alias("starts_held"),
+            F.max_by(held, "timestamp").alias("ends_held"),
+            F.max_by("capital", "timestamp").alias("growth"),
+            F.product(factor).alias("hold_growth"),
+            F.max("peak").alias("high"),
+            F.min("capital").alias("low"),
+            F.max(1 - F.col("capital") / F.col("peak")).alias("drawdown"),
+        )
+    )
+    calendar = Window.partitionBy(*account).orderBy("block")
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = F.col("starts_held") & F.lag("ends_held", default=False).over(calendar)
+    below_earlier_peak = 1 - F.col("start") * F.col("low") / F.col("earlier_peak")
+    return (
+        blocks.withColumn("start", F.coalesce(F.product("growth").over(earlier), F.lit(1.0)))
+        .withColumn("earlier_peak", F.max(F.col("start") * F.col("high")).over(earlier))
+        .withColumn("carried_over", carried_over)
+        .groupBy(*account)
+        .agg(
+            F.sum("n_bars").alias("n_bars"),
+            F.sum("n_held").alias("n_held"),
+            (F.sum("n_trades") - F.count_if("carried_over")).alias("n_trades"),
+            (F.product("growth") - 1).alias("strategy_return"),
+            (F.product("hold_growth") - 1).alias("hold_return"),
+            F.max(F.greatest("drawdown", below_earlier_peak)).alias("max_drawdown"),
+        )
+    )
+
+
 def compare_models(judged: DataFrame) -> DataFrame:
     """For each pair of models, who was right on the bars that both scored.
 

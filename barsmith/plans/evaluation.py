@@ -104,6 +104,11 @@ def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.signal_returns(_judged(spark, data_dir))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's calls replayed as trades in each ticker, beside simply holding it."""
+    return predictions.backtest(_judged(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of models on the bars both scored, to decide whether a newer one is better."""
     return predictions.compare_models(_judged(spark, data_dir))

@@ -146,3 +146,18 @@ MODEL_COMPARISON = f"""
         avg(abs(a.probability - b.probability)) AS mean_probability_gap
     FROM judged a JOIN judged b USING (ticker, timestamp)
     WHERE a.model_name < b.model_name GROUP BY 1, 2"""
+
+STRATEGY_BACKTEST = f"""
+    WITH replayed AS (
+            SELECT *, product(1 + prediction * next_return) OVER account AS capital,
+                prediction > lag(prediction, 1, 0) OVER account AS enters
+            FROM ({JUDGED}) WHERE next_return > -1
+            WINDOW account AS (PARTITION BY model_name, ticker ORDER BY timestamp)),
+        peaks AS (
+            SELECT *, greatest(1, max(capital) OVER (
+                PARTITION BY model_name, ticker ORDER BY timestamp)) AS peak
+            FROM replayed)
+    SELECT model_name, ticker, count(*) AS n_bars, count(*) FILTER (prediction = 1) AS n_held,
+        count(*) FILTER (enters) AS n_trades, arg_max(capital, timestamp) - 1 AS strategy_return,
+        product(1 + next_return) - 1 AS hold_return, max(1 - capital / peak) AS max_drawdown
+    FROM peaks GROUP BY model_name, ticker"""

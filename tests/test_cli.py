@@ -6,8 +6,8 @@ import pytest
 from barsmith import cli
 from barsmith.plans import ingest_sql
 from barsmith.sources.tables import read_table
-from tests.builders import csv_lines
-from tests.compare import assert_matches_sql
+from tests.builders import at, csv_lines
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -51,6 +51,18 @@ def test_ingest_then_export_by_table_name(spark, run, small_dir, work):
     assert len(csv_lines(work.path("csv"))) == 1 + stored.select("ticker").distinct().count()
 
 
+def test_fetching_one_ticker_from_json_with_the_providers_own_names(spark, run, work, tmp_path):
+    bar = {"t": 1_704_344_400_000, "o": 1.0, "c": 2.0, "v": 3.5}
+    responses = [{"response_id": i, "ticker": "AB"[i], "results": [bar]} for i in range(2)]
+    (tmp_path / "responses.json").write_text("\n".join(map(json.dumps, responses)))
+    run(
+        f"load-ticker --ticker B --days 3 --run-date 2024-01-07 --bars {work.namespace}.bars "
+        f"--responses {tmp_path}/responses.json --bar-fields t o c v --landing {work.folder}"
+    )
+    stored = read_table(spark, f"{work.namespace}.bars")
+    assert_same_rows(stored, [("B", at("2024-01-04"), 1.0, 2.0, 3.0)])
+
+
 def test_streaming_a_landing_folder(spark, run, work, tmp_path):
     line = (
         f"stream-files --landed-files {tmp_path} --bars {work.namespace}.bars "
