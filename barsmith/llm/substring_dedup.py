@@ -27,7 +27,7 @@ from barsmith.llm import arrays
 from barsmith.llm.frames import KEY, annotate_packed, document_key, map_chunks, packed
 from barsmith.llm.lyndon_sort import suffix_arrays
 from barsmith.llm.spans import SPANS, Spans
-from barsmith.operators.skew import join_side, lookup
+from barsmith.operators.skew import lookup, shuffled_side
 from barsmith.session import materialize_measured, shuffles_released
 
 ANCHOR_BYTES = 32
@@ -68,7 +68,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     spans = F.collect_list(F.struct(F.col("offset").alias("start"), "stop")).alias("spans")
     with shuffles_released(docs.sparkSession):
-        repeats = join_side(_repeats(excerpts, length).groupBy(*KEY).agg(spans))
+        repeats = shuffled_side(_repeats(excerpts, length).groupBy(*KEY).agg(spans))
     joined = packed(docs, *document_key()).join(repeats.hinted, KEY, "left")
     return annotate_packed(joined.select("row", "row.text", "spans"), _cut, _RESULT)
 
@@ -97,18 +97,19 @@ def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
         pieces.groupBy("anchor")
         .agg(
             F.sum("n_anchors").alias("occurrences"),
-            F.ceil(F.count("*") / lane_pieces).alias("n_lanes"),
+            F.count("*").alias("n_pieces"),
             F.min(F.shiftleft("doc", 20).bitwiseXOR(stretch)).alias("home"),
         )
         .where(F.col("occurrences") > 1)
         .drop("occurrences")
     )
-    split = F.col("n_lanes") > 1
-    salt = F.pmod(F.xxhash64(*EXCERPT, "start"), F.col("n_lanes"))
+    n_lanes = F.ceil(F.col("n_pieces") / lane_pieces)
+    split = n_lanes > 1
+    salt = F.pmod(F.xxhash64(*EXCERPT, "start"), n_lanes)
     lane = F.when(split, F.xxhash64("anchor", salt)).otherwise(F.col("home"))
     piece = F.struct("start", "n_windows", lane.alias("lane"), split.alias("split"))
     return (
-        lookup(pieces.drop("n_anchors"), recurring, ["anchor"], "inner")
+        lookup(pieces, shuffled_side(recurring), ["anchor"], "inner", known_size="n_pieces")
         .groupBy(*EXCERPT)
         .agg(F.collect_set(piece).alias("pieces"))
     )
@@ -116,7 +117,7 @@ def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
 
 def _judged(excerpts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """Send the routed bytes to their lanes, and judge shards of whole lanes."""
-    routed = excerpts.join(join_side(routes).hinted, EXCERPT)
+    routed = excerpts.join(shuffled_side(routes).hinted, EXCERPT)
     stretches, figures = materialize_measured(
         map_chunks(routed, partial(_stretches, length=length), _STRETCHES, SHARD_BYTES),
         size=F.coalesce(F.sum(F.length("text")), F.lit(0)),
