@@ -103,10 +103,11 @@ def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
         .where(F.col("occurrences") > 1)
         .drop("occurrences")
     )
-    n_lanes = F.ceil(F.col("n_pieces") / lane_pieces)
+    # Rounding up to a power of two lets the anchors of one passage agree on their number of lanes.
+    n_lanes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n_pieces") / lane_pieces)))).cast("long")
     split = n_lanes > 1
-    salt = F.pmod(F.xxhash64(*EXCERPT, "start"), n_lanes)
-    lane = F.when(split, F.xxhash64("anchor", salt)).otherwise(F.col("home"))
+    salt = F.pmod(F.xxhash64(*KEY, stretch), n_lanes)
+    lane = F.when(split, F.xxhash64("home", n_lanes, salt)).otherwise(F.col("home"))
     piece = F.struct("start", "n_windows", lane.alias("lane"), split.alias("split"))
     return (
         lookup(pieces, shuffled_side(recurring), ["anchor"], "inner", known_size="n_pieces")
