@@ -20,6 +20,8 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ LANE_PIECES = 32
 PLAY_OFF_LANE_PIECES = 1024
 # Lanes sorted together in one call, which takes about 150 bytes of memory for each byte.
 SHARD_BYTES = 2**20
-HASHING_BYTES = 2**17
+HASHING_BYTES = 2**16
 WORD_BYTES = 8
 
 EXCERPT = [*KEY, "offset"]
@@ -204,13 +206,9 @@ def _judge(shard: pa.Table, length: int) -> pa.Table:
 
 
 def _differs_from_previous(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    words = arrays.octets(data)
-    equal = np.arange(1, len(windows))
-    for step in [*range(0, length - WORD_BYTES, WORD_BYTES), length - WORD_BYTES]:
-        equal = equal[words[windows[equal] + step] == words[windows[equal - 1] + step]]
-    differs = np.ones(len(windows), bool)
-    differs[equal] = False
-    return differs
+    spelled = pa.py_buffer(sliding_window_view(data, length)[windows])
+    strings = pa.Array.from_buffers(pa.binary(length), len(windows), [None, spelled])
+    return np.append(True, pc.not_equal(strings[1:], strings[:-1]))
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray) -> Sequence:
