@@ -31,7 +31,7 @@ _RESULT = f"n_words bigint, n_hit bigint, {_HITS}, clean_text string"
 
 @dataclass(frozen=True)
 class _Windows:
-    """Window i is the ``sizes[i]`` words before ``stops[i]`` in ``word_ids``, of item ``items[i]``."""
+    """Window i, of item ``items[i]``, is the ``sizes[i]`` of ``word_ids`` before ``stops[i]``."""
 
     vocabulary: pa.Array
     word_ids: np.ndarray
@@ -70,18 +70,18 @@ def decontaminate(
     that share an id are listed once. Each row is judged on its own, whatever its ``doc_id``.
     """
     none_yet = {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    scanned, inputs = docs.withColumns(none_yet), ("text", *none_yet)
+    scanned = docs.withColumns(none_yet)
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         if number:
             scanned = materialize(scanned.drop("clean_text"))
         windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(block, window_words))
-        scanned = annotate(scanned, partial(_scan, windows), _RESULT, inputs)
+        scanned = annotate(scanned, partial(_scan, windows), _RESULT, list(none_yet))
     return scanned
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """All items, in at least one block."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     n_blocks = size // block_bytes + 1
     for number in range(n_blocks):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barsmith.llm.shipping import ship_package
+
 CHUNK_BYTES = 4 * 2**20
 ROWS_PER_BATCH = 256
 LAST_ID = 2**63 - 1
@@ -60,7 +62,9 @@ def map_chunks(
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 yield pa.record_batch(list(compute(chunk)), schema=layout)
+            pa.default_memory_pool().release_unused()
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -75,6 +79,7 @@ def map_rows(
         for some in batched(results, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -82,21 +87,21 @@ def annotate(
     rows: DataFrame,
     compute: Callable[..., Sequence],
     added: str,
-    inputs: Sequence[str] = ("text",),
+    inputs: Sequence[str] = (),
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns of the schema ``added``, computed from arrays of ``inputs`` chunk by chunk."""
+    """Add the columns of the schema ``added``, computed by chunks from ``text`` and ``inputs``."""
     return annotate_packed(packed(rows, *inputs), compute, added, chunk_bytes)
 
 
 def annotate_packed(
     rows: DataFrame, compute: Callable[..., Sequence], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """``annotate`` for ``packed`` rows; ``compute`` gets the columns that follow ``row``."""
+    """``annotate`` for ``packed`` rows; the inputs are the columns that follow ``row``."""
     fields = StructType.fromDDL(added).fields
     annotated = map_chunks(
         rows,
-        lambda chunk: [chunk["row"], *compute(*chunk.columns[1:])],
+        lambda chunk: [chunk["row"], *compute(_texts(chunk), *chunk.columns[1:])],
         StructType([rows.schema["row"], *fields]),
         chunk_bytes,
     )
@@ -105,14 +110,21 @@ def annotate_packed(
 
 def chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch. A slice exceeds ``chunk_bytes`` by one text at most."""
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-    chunk_of_row = (np.cumsum(sizes) - sizes) // chunk_bytes
-    firsts = np.unique(chunk_of_row, return_index=True)[1].tolist()
-    for first, stop in pairwise([*firsts, batch.num_rows]):
-        yield batch.slice(first, stop - first)
+    sizes = pc.binary_length(_texts(batch)).fill_null(0).to_numpy()
+    return (batch[part] for part in even_slices(sizes, chunk_bytes))
+
+
+def even_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices of items of these sizes, each exceeding ``limit`` by one item at most."""
+    firsts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1].tolist()
+    return [slice(first, stop) for first, stop in pairwise([*firsts, len(sizes)])]
 
 
 def batched(items: Iterator, size: int) -> Iterator[list]:
     """Lists of ``size`` consecutive items; the last may be shorter."""
     while batch := list(islice(items, size)):
         yield batch
+
+
+def _texts(batch: pa.RecordBatch) -> pa.Array:
+    return batch["row"].field("text") if "row" in batch.column_names else batch["text"]

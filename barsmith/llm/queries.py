@@ -63,7 +63,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _labels(spark, sf_dir, "toxic").where(~held_out)
     scored = materialize(toxicity.ToxicityModel.fit(docs, labels).score(docs).drop("text"))
     flagged = toxicity.flag_by_language(scored, toxicity.language_thresholds(scored, labels))
-    return flagged.select(*_prediction(held_out, toxicity.DEFAULT_THRESHOLD), "threshold", "flagged")
+    columns = _prediction(held_out, toxicity.DEFAULT_THRESHOLD)
+    return flagged.select(*columns, "threshold", "flagged")
 
 
 def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,12 +85,8 @@ def tokenized_documents(
     spark: SparkSession, sf_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Each document's token ids, their parity with sentencepiece, and whether they decode to it."""
-    model_path = model_path or default_tokenizer()
-    encoded = tokenization.encode(_texts(spark, sf_dir), model_path)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return tokenization.decode(encoded, model_path).select(
-        "doc_id", "token_ids", "n_tokens", "parity", round_trip.alias("round_trip")
-    )
+    encoded = tokenization.encode(_texts(spark, sf_dir), model_path or default_tokenizer())
+    return encoded.drop("text")
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:

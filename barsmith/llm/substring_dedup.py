@@ -72,7 +72,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     with shuffles_released(docs.sparkSession):
         repeats = shuffled_side(_repeats(excerpts, length).groupBy(*KEY).agg(spans))
     joined = packed(docs, *document_key()).join(repeats.hinted, KEY, "left")
-    return annotate_packed(joined.select("row", "row.text", "spans"), _cut, _RESULT)
+    return annotate_packed(joined.select("row", "spans"), _cut, _RESULT)
 
 
 def _repeats(excerpts: DataFrame, length: int) -> DataFrame:

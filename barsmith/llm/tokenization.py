@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding through the tokenizers library.
 
 Unless a piece of the model spans two words, a word has the same pieces wherever it stands. Each
-chunk of texts therefore encodes only its distinct words, on several threads, and gathers the rest.
+worker therefore encodes, on several threads, only the words that it does not remember.
 """
 
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from barsmith.llm import arrays
-from barsmith.llm.frames import annotate
+from barsmith.llm.frames import annotate, even_slices
 from barsmith.llm.piece_model import METASPACE, Kind, PieceModel
+from barsmith.llm.shipping import ship_package
 from barsmith.llm.words import SPACE
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 2 * 2**20
+REMEMBERED_WORD_BYTES = 2 * 2**20
 WORDS_PER_SEQUENCE = 512
-SEQUENCES_PER_CALL = 64
+SEQUENCES_PER_CALL = 16
+TOKENS_PER_DECODING = 2**20
 
 # A normaliser spec without character map, dummy prefix or white-space removal. Appended to a model
 # it overrides those fields, so that the model takes words that are normalised already.
@@ -36,8 +39,8 @@ def encode(docs: DataFrame, model_path: str, verify: bool = True, threads: int =
     """Add the ``token_ids`` of each text, without start or end marks, and ``n_tokens``.
 
     With ``verify``, ``parity`` tells whether the sentencepiece library normalises the text alike
-    and gives each of its words the same ids. ``threads`` are per task. Only the submitting process
-    opens ``model_path``.
+    and gives each of its words the same ids, and ``round_trip`` whether the ids decode to the very
+    text. ``threads`` are per task. Only the submitting process opens ``model_path``.
 
     Null and empty texts have no tokens, and texts of any size are encoded whole. Strings such as
     ``<s>`` are ordinary text. Each row is encoded on its own.
@@ -46,9 +49,10 @@ def encode(docs: DataFrame, model_path: str, verify: bool = True, threads: int =
 
     def compute(texts: pa.Array) -> Sequence:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        return _codec(model.value).encode(texts, verify)
+        return _codec(model.value, verify).encode(texts)
 
-    added = "token_ids array<int>, n_tokens bigint" + ", parity boolean" * verify
+    checks = ", parity boolean, round_trip boolean" if verify else ""
+    added = f"token_ids array<int>, n_tokens bigint{checks}"
     return annotate(docs, compute, added, chunk_bytes=CHUNK_BYTES)
 
 
@@ -63,35 +67,39 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_codec(model.value).decode, batches)
+        codec = _codec(model.value, verify=False)
+        for batch in batches:
+            sizes = batch.value_lengths().fill_null(0).to_numpy()
+            slices = even_slices(sizes, TOKENS_PER_DECODING)
+            yield pa.concat_arrays([codec.decode(batch[part]) for part in slices])
 
+    ship_package(rows.sparkSession)
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
 class PieceCodec:
     """Encodes and decodes Arrow arrays with one serialized model."""
 
-    def __init__(self, serialized: bytes):
-        self._serialized = serialized
+    def __init__(self, serialized: bytes, verify: bool):
+        self._serialized, self._verify = serialized, verify
         self._model = PieceModel.parse(serialized)
         self._normalizer, self._tokenizer = self._model.normalizer(), self._model.tokenizer()
         word_boundary = re.compile(f"[^{METASPACE}]{METASPACE}")
         self._by_words = not any(word_boundary.search(piece.text) for piece in self._model.pieces)
+        self._remembered = self._entries(pa.array([], pa.large_string()))
 
-    def encode(self, texts: pa.Array, verify: bool = False) -> list:
-        """The ids of each text, their number and, with ``verify``, their parity."""
+    def encode(self, texts: pa.Array) -> list:
+        """The ids of each text, their number and, with ``verify``, parity and round trip."""
         texts = texts.fill_null("")
         normalized = self._normalized(texts)
         words, text_bounds = self._words(normalized)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        word_ids = self._encode_words(distinct)
-        gathered = word_ids.take(words.indices)
-        bounds = gathered.offsets.to_numpy()[text_bounds]
-        columns = [pa.ListArray.from_arrays(bounds, gathered.values), np.diff(bounds)]
-        if verify:
-            mismatches = arrays.bounds_of(self._mismatches(distinct, word_ids)[words.indices])
-            same_ids = np.diff(mismatches[text_bounds]) == 0
+        ids, differs = self._look_up(words).columns
+        bounds = ids.offsets.to_numpy()[text_bounds]
+        columns = [pa.ListArray.from_arrays(bounds, ids.values), np.diff(bounds)]
+        if self._verify:
+            same_ids = np.diff(arrays.bounds_of(differs)[text_bounds]) == 0
             columns.append(pc.and_(self._normalized_alike(texts, normalized), same_ids))
+            columns.append(pc.equal(self.decode(columns[0]), texts))
         return columns
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -114,10 +122,11 @@ class PieceCodec:
         if self._normalizer is not None:
             texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), texts.type)
         if self._model.add_dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, METASPACE, " ")
 
-    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each word with the spaces before it, and the bounds of each text's words."""
         data, bounds = arrays.flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
@@ -126,7 +135,22 @@ class PieceCodec:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = arrays.binary_array(data, word_bounds).view(pa.large_string())
-        return words.dictionary_encode(), np.searchsorted(word_bounds, bounds)
+        return words, np.searchsorted(word_bounds, bounds)
+
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """``ids`` and ``differs`` of each word. The earliest words stay, common ones among them."""
+        n_known = self._remembered.num_rows
+        coded = pa.concat_arrays([self._remembered["word"], words]).dictionary_encode()
+        entries = pa.concat_batches([self._remembered, self._entries(coded.dictionary[n_known:])])
+        ends = arrays.flat_bytes(coded.dictionary)[1][1:]
+        self._remembered = entries[: np.searchsorted(ends, REMEMBERED_WORD_BYTES)]
+        return entries.select(["ids", "differs"]).take(coded.indices[n_known:])
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids = self._encode_words(listed)
+        differs = self._mismatches(listed, ids) if self._verify else np.zeros(len(words), bool)
+        return pa.record_batch({"word": words, "ids": ids, "differs": differs})
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids, counts = [], [np.zeros(0, np.int64)]
@@ -178,9 +202,9 @@ def _broadcast_model(spark: SparkSession, path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=1)
-def _codec(serialized: bytes) -> PieceCodec:
-    return PieceCodec(serialized)
+def _codec(serialized: bytes, verify: bool) -> PieceCodec:
+    return PieceCodec(serialized, verify)
 
 
-def _slices(items: Sequence, size: int) -> list[Iterable]:
+def _slices(items: Sequence, size: int) -> list[Sequence]:
     return [items[first : first + size] for first in range(0, len(items), size)]

@@ -13,8 +13,8 @@ from barsmith.llm.tokenization import PieceCodec
 from barsmith.session import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
 
-TRICKY = ["<s>", "</s>", "<unk>", "<0x41>", "<sep>", "▁", " ", "   ", "\n", "ﬁ", "the", "ab", "a", "b"]
-tricky_texts = st.lists(st.sampled_from(TRICKY) | st.sampled_from("cé😀\t1"), max_size=25).map("".join)
+TRICKY = ["<s>", "</s>", "<unk>", "<0x41>", "<sep>", "   ", "the", "ab", *"▁ \n\tﬁabcé😀1"]
+tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 
 
 def message(number: int, payload: bytes) -> bytes:
@@ -40,35 +40,44 @@ def unigram_model(extra_pieces: list[str], normalizer: bytes) -> bytes:
 
 @pytest.fixture(scope="module", params=["stored BPE", "unigram", "unigram across words", "NFKC"])
 def pair(request) -> tuple[PieceCodec, SentencePieceProcessor]:
+    nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
     serialized = {
         "stored BPE": Path(queries.default_tokenizer()).read_bytes(),
         "unigram": unigram_model([], b""),
         "unigram across words": unigram_model(["a▁b"], b"\x18\x00\x20\x00"),
-        "NFKC": unigram_model(
-            [], SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + b"\x18\x01\x20\x01\x28\x01"
-        ),
+        "NFKC": unigram_model([], nfkc + b"\x18\x01\x20\x01\x28\x01"),
     }[request.param]
-    return PieceCodec(serialized), SentencePieceProcessor(model_proto=serialized)
+    return PieceCodec(serialized, verify=True), SentencePieceProcessor(model_proto=serialized)
 
 
 @settings(deadline=None, derandomize=True)
 @given(st.lists(tricky_texts, min_size=1, max_size=5))
 def test_whole_texts_encode_and_decode_as_with_sentencepiece(pair, texts):
     codec, processor = pair
-    ids, counts, parity = codec.encode(pa.array(texts), verify=True)
+    ids, counts, parity, round_trip = codec.encode(pa.array(texts))
     expected = processor.encode(texts)
     assert ids.to_pylist() == expected and counts.tolist() == list(map(len, expected))
     assert all(parity.to_pylist())
-    assert codec.decode(ids).to_pylist() == [processor.decode(row) for row in expected]
+    decoded = [processor.decode(row) for row in expected]
+    assert codec.decode(ids).to_pylist() == decoded
+    assert round_trip.to_pylist() == [back == text for back, text in zip(decoded, texts)]
 
 
 def test_parity_fails_for_exactly_the_texts_that_differ():
-    codec = PieceCodec(unigram_model(["fi"], b""))
+    codec = PieceCodec(unigram_model(["fi"], b""), verify=True)
     codec._tokenizer = PieceModel.parse(unigram_model(["if"], b"")).tokenizer()
-    *_, parity = codec.encode(pa.array(["the ab", "the fi ab", ""]), verify=True)
+    _, _, parity, _ = codec.encode(pa.array(["the ab", "the fi ab", ""]))
     assert parity.to_pylist() == [True, False, True]
 
 
+def test_a_full_memory_of_words_changes_nothing(pair, monkeypatch):
+    codec, processor = pair
+    monkeypatch.setattr(tokenization, "REMEMBERED_WORD_BYTES", 200)
+    for text in (prose(1, 100), prose(2, 100), prose(1, 100)):
+        assert codec.encode(pa.array([text]))[0].to_pylist() == [processor.encode(text)]
+    assert sum(map(len, codec._remembered["word"].to_pylist())) <= 200
+
+
 def test_odd_and_long_texts_and_runs_of_spaces_come_back_exactly(spark):
     path = queries.default_tokenizer()
     rows = numbered([*ODD_TEXTS, prose("long", 50_000), "x".join(" " * n for n in range(70))])
