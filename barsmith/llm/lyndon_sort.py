@@ -56,7 +56,7 @@ class _Groups:
         return listed[current], group[current]
 
     def promote(self, suffixes: np.ndarray, copies: np.ndarray) -> None:
-        """Move suffixes to new groups at the top of their old ones, the more ``copies`` the higher."""
+        """Move suffixes to new groups atop their old ones, the more ``copies`` the higher."""
         keys = self.group_of[suffixes] << HALF | copies
         order = keys.argsort(kind="stable")
         keys = keys[order]

@@ -72,7 +72,11 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample: SampleBounds = SampleBounds(), seed: int = 0
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        sample: SampleBounds = SampleBounds(),
+        seed: int = 0,
     ) -> "QualityModel":
         """Learn from ``labels`` (``doc_id``, ``label``), on a sample within the given bounds.
 

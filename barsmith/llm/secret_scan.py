@@ -66,12 +66,12 @@ class SecretForest:
         usable = findings.where(F.col("candidate").isNotNull() & F.col("label").isin(0, 1))
         drawn = usable.select(columns).distinct().orderBy(F.xxhash64(*columns)).limit(max_rows)
         described = features(dictionary)
-        sample, n_rows = materialize_counted(drawn.withColumns(described).select("label", *described))
+        sample, n_rows = materialize_counted(drawn.withColumns(described))
         if not n_rows:
             return cls(("1",), tuple(dictionary))
         vectors = VectorAssembler(inputCols=list(described), outputCol="features").transform(sample)
-        forest = RandomForestClassifier(numTrees=N_TREES, maxDepth=MAX_DEPTH, seed=seed).fit(vectors)
-        outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
+        forest = RandomForestClassifier(numTrees=N_TREES, maxDepth=MAX_DEPTH, seed=seed)
+        outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.fit(vectors).trees)
         return cls(tuple(_case(lines, list(described)) for lines in outlines), tuple(dictionary))
 
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -93,7 +93,7 @@ class SecretForest:
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Rows of ``doc_id``, ``path``, ``start``, ``candidate``, and the text ``before`` and ``after``.
+    """Each ``candidate`` with ``doc_id``, ``path``, ``start`` and text ``before`` and ``after``.
 
     ``start`` counts code points from 0. The context ends at the neighbouring candidates. Texts of
     any size are read whole; null and empty ones have no candidates. A null id or path stays null.
@@ -130,7 +130,7 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``size`` commonest lower-case words of three ASCII letters or more, over all documents."""
+    """The ``size`` commonest lower-case words of three ASCII letters or more, in all documents."""
     words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{3,}+(?!\S)"), 0)
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]

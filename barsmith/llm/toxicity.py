@@ -37,7 +37,9 @@ SCORE_BINS = 1000
 DEFAULT_THRESHOLD = 0.7
 
 # All filters are stored at the greatest width; the mask blanks what lies beyond their own.
-_FILTER_MASK = np.arange(REACH).repeat(EMBEDDING_SIZE)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH)
+_FILTER_MASK = np.less.outer(
+    np.arange(REACH).repeat(EMBEDDING_SIZE), np.repeat(WIDTHS, FILTERS_PER_WIDTH)
+)
 
 
 class Sequences(NamedTuple):
@@ -91,7 +93,11 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample: SampleBounds = SampleBounds(), seed: int = 0
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        sample: SampleBounds = SampleBounds(),
+        seed: int = 0,
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``label``), on a sample within the given bounds.
 
@@ -222,7 +228,7 @@ def language_thresholds(
 def flag_by_language(
     scored: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add the ``threshold`` of each row's language, else the default, and whether it is ``flagged``."""
+    """Add the ``threshold`` of each row's language, else the default, and ``flagged``."""
     threshold = F.coalesce("threshold", F.lit(default))
     joined = lookup(packed(scored, "lang"), thresholds, ["lang"])
     return unpacked(joined, threshold=threshold, flagged=F.col("row.score") >= threshold)

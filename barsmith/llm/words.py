@@ -16,7 +16,7 @@ SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is ``vocabulary[ids[i]]``, and lies at the bytes ``starts[i]:stops[i]`` of its text."""
+    """Word i is ``vocabulary[ids[i]]``, at the bytes ``starts[i]:stops[i]`` of its text."""
 
     ids: np.ndarray
     vocabulary: pa.Array

@@ -13,10 +13,10 @@ from barsmith.llm.chatml import Turn
 from barsmith.session import literal_frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = [chatml.START, chatml.END, "<", "|", "\\", "<\\|", "\n", "assistant", "x", "y", "é", "%"]
+FRAGMENTS = [chatml.START, chatml.END, "<", "|", "\\", "<\\|", "\n", "assistant", *"xyé%"]
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 conversations = st.lists(st.builds(Turn, st.just("assistant") | hostile, hostile), max_size=6)
-CHAT = [Turn("user", "hi"), Turn("assistant", "hm|hi"), Turn("user", "so"), Turn("assistant", "a|b")]
+CHAT = list(map(Turn, ["user", "assistant"] * 2, ["hi", "hm|hi", "so", "a|b"]))
 
 
 def under(text: str, spans) -> list[str]:

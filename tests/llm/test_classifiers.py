@@ -100,7 +100,8 @@ def test_odd_rows_get_scores_that_do_not_depend_on_partitioning(spark, kind):
 @pytest.mark.parametrize("kind", MODELS)
 def test_without_labels_every_score_is_one_half(spark, kind):
     docs = documents(spark, numbered(ODD_TEXTS))
-    assert set(by_id(kind.fit(docs, labels_frame(spark, [])).score(docs), "score").values()) == {0.5}
+    model = kind.fit(docs, labels_frame(spark, []))
+    assert set(by_id(model.score(docs), "score").values()) == {0.5}
 
 
 def test_the_training_sample_keeps_both_bounds(spark):

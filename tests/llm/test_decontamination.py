@@ -19,7 +19,9 @@ def benchmark(spark, items):
     return literal_frame(spark, items, "item_id bigint, text string")
 
 
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index, size = FMIndex(np.array(text, int)), np.array([len(phrase)])
     (first,), (count,) = index.search(np.array(phrase), size, size)
@@ -52,9 +54,10 @@ def test_an_empty_benchmark_leaves_everything(spark):
 
 def test_the_report_on_the_stored_documents(spark, medium_dir, stored_rows):
     items = queries.read_table(spark, medium_dir, "benchmark").select("item_id", "text").collect()
+    hits = brute_force.contamination(stored_rows, items)
     expected = {
         doc_id: (n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
-        for doc_id, (n_words, n_hit, _, ids) in brute_force.contamination(stored_rows, items).items()
+        for doc_id, (n_words, n_hit, _, ids) in hits.items()
     }
     report = queries.contamination(spark, medium_dir)
     assert by_id(report, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected

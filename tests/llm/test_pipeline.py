@@ -12,7 +12,8 @@ QUESTION = prose("question", 60, 100)
 
 
 def corpus(spark, rows):
-    return literal_frame(spark, [(i, t, None, "web", t and len(t) or 0) for i, t in rows], DOCUMENTS)
+    described = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
+    return literal_frame(spark, described, DOCUMENTS)
 
 
 @pytest.fixture
@@ -42,8 +43,9 @@ def test_an_empty_corpus_stays_empty(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_carries_odd_rows_and_clashing_columns(spark, folder, name, stage):
     texts = [(1, prose(1, 60))] * 2 + [(None, prose(2, 60)), (3, prose(3, 30_000))]
+    texts += [(4, None), (5, "")]
     clashing = "kept row kept_text clean_text n_words spans component_id doc".split()
-    docs = corpus(spark, [*texts, (4, None), (5, "")]).withColumns(dict.fromkeys(clashing, F.lit(7)))
+    docs = corpus(spark, texts).withColumns(dict.fromkeys(clashing, F.lit(7)))
     result = stage(spark, docs, folder)
     added = ["token_ids", "n_tokens", "parity"] if name == "tokenization" else []
     assert result.dtypes[: len(docs.columns)] == docs.dtypes

@@ -55,5 +55,6 @@ def test_the_report_on_the_stored_documents(spark, medium_dir, stored_rows):
     expected = {i: (*c, c[0] < 50 or 2 * c[-1] > c[0]) for i, c in counts.items()}
     assert by_id(report, *COUNTS, "base_failed") == expected
     assert report.where("base_failed AND kept").isEmpty()
-    judged = report.where("NOT base_failed").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium_dir, "labels")
+    judged = report.where("NOT base_failed").join(labels, "doc_id")
     assert judged.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] > 0.98

@@ -52,10 +52,11 @@ def test_the_scan_runs_no_user_function(spark, forest):
 
 def test_candidates_are_located_anywhere_in_a_long_text(spark):
     values = [drawn(1), drawn(2, 9) + "!", drawn(3, 42) + "==", drawn(1), drawn(4), drawn(5)]
-    lines = ["{}", "é😀 password: '{}',", "A_VERY_LONG_SETTING_NAME={}", "({})", 'call("{}")', "{}"]
+    lines = ["{}", "é😀 password: '{}',", "A_VERY_LONG_SETTING_NAME={}", "({})", 'f("{}")', "{}"]
     filler = f"\n{prose('long', 20_000)} x = short\n"
     text = filler.join(line.format(value) for line, value in zip(lines, values))
-    found = find_candidates(literal_frame(spark, [(1, text, "a")], FILES)).orderBy("start").collect()
+    files = literal_frame(spark, [(1, text, "a")], FILES)
+    found = find_candidates(files).orderBy("start").collect()
     assert [row.candidate for row in found] == values
     for row in found:
         assert text.startswith(row.before + row.candidate + row.after, row.start - len(row.before))

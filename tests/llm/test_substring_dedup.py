@@ -50,7 +50,8 @@ def test_a_passage_in_most_documents_is_decided_over_several_passes(
 ):
     monkeypatch.setattr(substring_dedup, "PLAY_OFF_LANE_PIECES", 3)
     passage = prose("passage", 40)
-    assert_matches_definition(spark, [prose(i, 20) + passage + prose(i % 90, 9) for i in range(200)])
+    texts = [prose(i, 20) + passage + prose(i % 90, 9) for i in range(200)]
+    assert_matches_definition(spark, texts)
 
 
 def test_a_character_cut_in_two_is_left_out_of_the_text(spark):
