@@ -70,6 +70,7 @@ COMMANDS = {
     "upsert-csv": Command(loading.upsert_csv, BARS),
     "append-csv": Command(loading.append_csv, BARS),
     "load-csv": Command(loading.load_csv),
+    "load-bulk-files": Command(loading.load_bulk_files),
     "fetch-csv": Command(exports.fetch_to_csv),
     "fetch-date-csv": Command(exports.fetch_dates_to_csv),
     "export-bars": Command(exports.export_bars),
@@ -118,6 +119,7 @@ INPUT_SCHEMAS = {
     "responses": schemas.PROVIDER_RESPONSES,
     "staged": schemas.STAGED_BARS,
     "prediction_log": schemas.PREDICTION_LOG,
+    "bulk_files": schemas.BULK_FILES,
     "source": None,
 }
 
@@ -130,6 +132,8 @@ OPTIONS = {
     "source": {"help": "table or path of bars, optionally with their own return and target"},
     "landed_files": {"help": "folder of bar CSV files, or a .parquet archive of them"},
     "uploads": {"help": "folder of analysts' CSV files, or a .parquet archive of them"},
+    "bulk_files": {"help": "table or path of archived CSV files, each naming its table"},
+    "namespace": {"help": "namespace of the tables to load into"},
     "csv": {"help": "CSV file or folder"},
     "table": {"help": "[namespace.]table to load into"},
     "landing": {"help": "folder for each run's plan and fetched CSV files"},

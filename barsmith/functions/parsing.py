@@ -15,11 +15,29 @@ INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 DATE_PATTERN = rf"\A{_DAY}\z"
 DATE_TIME_PATTERN = rf"\A{_DAY}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?Z?\z"
+_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
 
 # One bit per column type, from the narrowest type to the widest.
 TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "timestamp": 8}
 
 
+def plain_fields(line: Column) -> Column:
+    """A line split at every comma; nothing is unquoted or trimmed."""
+    return F.split(line, ",")
+
+
+def quoted_fields(line: Column) -> Column:
+    """A line's fields by RFC 4180, a bare empty one being null; null if its quotes are broken."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(parse_text(field))
+
+    ended = F.concat(line, F.lit(","))
+    fields = F.transform(F.regexp_extract_all(ended, F.lit(_FIELD), 1), unquoted)
+    return F.when(ended.rlike(rf"\A(?:{_FIELD})++\z"), fields)
+
+
 def parse_text(field: Column) -> Column:
     """The field as written; null if it is empty."""
     return F.when(field != "", field)

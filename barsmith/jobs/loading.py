@@ -2,14 +2,15 @@
 
 import logging
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import landed
+from barsmith.operators import bulk, landed
 from barsmith.operators.bars import at_midnight, bar_day, best_per_day, has_key
 from barsmith.operators.skew import join_side, lookup
-from barsmith.session import materialize
+from barsmith.session import materialize, run_concurrently
 from barsmith.sources.tables import Table
 from barsmith.sources.text_formats import read_csv, write_csv
 
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "replace")
 WIDER_TYPES = {"bigint": "double"}
+MAX_TABLES_PER_LOAD = 200
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,38 @@ def load_csv(
     return bulk_load(rows, target, mode)
 
 
+def load_bulk_files(bulk_files: DataFrame, namespace: str) -> DataFrame:
+    """Append archived CSV files to the tables that they name, refusing whole those that do not fit.
+
+    A new table takes the columns and types on which most of its files agree. Returns, per file,
+    the ``rows_loaded`` and the reason for its ``refusal``, if any.
+    """
+    spark, files = bulk_files.sparkSession, bulk_files.select("file_id", "table_name", "content")
+    records = materialize(bulk.parse_records(files.drop("table_name")))
+    profiles = materialize(bulk.profile_files(files, records))
+    name = F.when(F.col("table_name").rlike(r"\A\w+\z"), F.lower("table_name"))
+    names = profiles.select(name).dropna().distinct().limit(MAX_TABLES_PER_LOAD + 1).collect()
+    if len(names) > MAX_TABLES_PER_LOAD:
+        raise ValueError(f"One load can fill at most {MAX_TABLES_PER_LOAD} tables")
+
+    def load(table_name: str) -> DataFrame:
+        own, full_name = profiles.where(name == table_name), f"{namespace}.{table_name}"
+        table = Table.existing(spark, full_name)
+        columns = dict(table.read().dtypes) if table else bulk.detect_columns(own)
+        judged = own.withColumn("refusal", bulk.refusal(columns))
+        accepted = join_side(judged.where(F.isnull("refusal")).select("file_id"))
+        if accepted.n_rows:
+            rows = bulk.typed_rows(lookup(records, accepted, ["file_id"], "left_semi"), columns)
+            bulk_load(rows, table or Table(spark, full_name, rows.schema.toDDL()))
+        return judged
+
+    misnamed = profiles.where(name.isNull()).withColumn("refusal", F.lit("not a table name"))
+    outcomes = run_concurrently(spark, load, (row[0] for row in names))
+    rows_loaded = F.when(F.isnull("refusal"), F.col("n_rows")).otherwise(0).alias("rows_loaded")
+    united = reduce(DataFrame.unionByName, outcomes, misnamed)
+    return united.select("file_id", "table_name", rows_loaded, "refusal")
+
+
 def bulk_load(rows: DataFrame, table: Table, mode: str = "append") -> LoadReport:
     """Append rows to a table, or replace its contents by them. Nothing is deduplicated."""
     if mode not in WRITE_MODES:

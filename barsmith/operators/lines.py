@@ -5,11 +5,12 @@ folder is read in splits, so that no file is too large: it has one row per ``lin
 with the byte at which its split begins in ``split_start``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.parsing import plain_fields
 from barsmith.operators.series import running_total
 from barsmith.operators.skew import lookup, task_count
 from barsmith.session import materialize
@@ -33,14 +34,17 @@ def count_data_lines() -> Column:
     return (non_empty - (header_line() != "").cast("int")).cast("bigint")
 
 
-def split_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
+def split_lines(
+    files: DataFrame, key: Sequence[str], fields: Callable[[Column], Column] = plain_fields
+) -> DataFrame:
     """One row per non-empty line: its ``line_no`` from 1 and its ``fields``.
 
-    Fields end at every comma; nothing is unquoted or trimmed. The file's other columns are kept.
+    The file's other columns are kept.
     """
     is_archive = "content" in files.columns
     lines = _cut_contents(files, key) if is_archive else _number_splits(files, key)
-    return lines.where(F.col("line") != "").withColumn("fields", F.split("line", ",")).drop("line")
+    line = F.col("line")
+    return lines.where(line != "").withColumn("fields", fields(line)).drop("line")
 
 
 def data_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:

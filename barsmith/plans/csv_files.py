@@ -9,6 +9,7 @@ from barsmith.plans.workspace import Workspace
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY
 from barsmith.sources import layouts
 from barsmith.sources.dataset import Dataset
+from barsmith.sources.tables import create_namespace
 
 
 def landed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,13 @@ def csv_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.read()
 
 
+def bulk_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bulk files into new tables with detected types; what became of each file."""
+    work = Workspace(spark, "bulk_load")
+    create_namespace(spark, work.namespace, work.path("tables"))
+    return loading.load_bulk_files(Dataset(spark, data_dir).read("bulk_files"), work.namespace)
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised header of every upload, and whether the analysis accepts it."""
     return uploads.check_headers(Dataset(spark, data_dir).uploads).drop("path")

@@ -7,6 +7,7 @@ BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES)
 BARS = "ticker string, timestamp timestamp, open double, close double, volume double"
 STAGED_BARS = f"load_id bigint, loaded_at timestamp, {BARS}"
 LANDED_FILES = "file_id bigint, landed_at timestamp, content string"
+BULK_FILES = "file_id bigint, landed_at timestamp, table_name string, content string"
 ANALYST_UPLOADS = "upload_id bigint, uploaded_at timestamp, content string"
 INGEST_REQUESTS = (
     "request_id bigint, ticker string, start_date date, end_date date, "

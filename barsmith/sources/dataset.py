@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "staged_bars": schemas.STAGED_BARS,
     "provider_responses": schemas.PROVIDER_RESPONSES,
     "landed_files": schemas.LANDED_FILES,
+    "bulk_files": schemas.BULK_FILES,
     "analyst_uploads": schemas.ANALYST_UPLOADS,
     "ingest_requests": schemas.INGEST_REQUESTS,
     "prediction_log": schemas.PREDICTION_LOG,
