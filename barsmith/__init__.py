@@ -1,3 +1,3 @@
 """Load, check, feature and score daily market bars on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -84,9 +84,15 @@ def read_json(spark: SparkSession, location: str) -> Any:
     file_system, path = _resolve_unchecked(spark, location)
     if not file_system.exists(path) or file_system.getFileStatus(path).getLen() == 0:
         return None
+    return json.loads(read_bytes(spark, location))
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The whole of one file."""
+    file_system, path = _resolve_unchecked(spark, location)
     stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
