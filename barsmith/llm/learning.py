@@ -1,16 +1,18 @@
-"""What the neural text classifiers share: a bounded training sample and an optimiser."""
+"""What the neural text classifiers share: a bounded training sample, an optimiser and storage."""
 
+import io
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.frames import CHUNK_BYTES, chunks
 from barsmith.operators.skew import join_side
 from barsmith.session import materialize
+from barsmith.sources import files
 
 Weights = dict[str, np.ndarray]
 
@@ -52,7 +54,7 @@ def training_chunks(
     if not len(affordable):
         return []
     table = sample.where(F.col("draw") <= int(affordable[-1])).toArrow().sort_by("draw")
-    return list(chunks(table.combine_chunks().to_batches()[0], CHUNK_BYTES // 4))
+    return list(chunks(table.combine_chunks().to_batches()[0], CHUNK_BYTES))
 
 
 def minibatches(
@@ -82,6 +84,16 @@ def adam(weights: Weights, rate: float, decay: float) -> Callable[[Weights], Non
     return step
 
 
+def save_arrays(spark: SparkSession, location: str, **arrays: np.ndarray) -> None:
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    files.write_bytes(spark, location, content.getvalue())
+
+
+def load_arrays(spark: SparkSession, location: str) -> Weights:
+    return dict(np.load(io.BytesIO(files.read_bytes(spark, files.require(spark, location)))))
+
+
 def random_layer(random: np.random.Generator, n_inputs: int, n_outputs: int) -> np.ndarray:
     return random.normal(0, n_inputs**-0.5, (n_inputs, n_outputs)).astype(np.float32)
 

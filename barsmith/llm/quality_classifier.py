@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.llm import arrays, learning
 from barsmith.llm.frames import annotate
@@ -109,6 +109,16 @@ class QualityModel:
         }
         return cls(features.mean(0), np.maximum(features.std(0), LEAST_SPREAD), weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "QualityModel":
+        stored = learning.load_arrays(spark, location)
+        return cls(stored.pop("center"), stored.pop("spread"), stored)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write one ``.npz`` file."""
+        scaling = {"center": self.center, "spread": self.spread}
+        learning.save_arrays(spark, location, **scaling, **self.weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` of label 1, ``n_passages``, and the ``key_passage`` that weighed most.
 

@@ -105,6 +105,18 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_texts(spark, sf_dir))
 
 
+REPORTS = (
+    repeated_lines,
+    quality_scores,
+    rule_verdicts,
+    toxicity_scores,
+    contamination,
+    tokenized_documents,
+    repeated_substrings,
+    near_duplicate_classes,
+)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

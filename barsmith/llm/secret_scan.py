@@ -6,15 +6,16 @@ CASE expressions, so scoring is one more projection.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.frames import KEY, document_key
 from barsmith.session import materialize_counted
+from barsmith.sources import files
 
 # A value of 8 characters or more after "=" or ":", or any long run of the alphabet of keys.
 ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'=:,;/][^\s"',;]{7,}+"""
@@ -38,7 +39,7 @@ CODE_WORDS = """
 
 DICTIONARY_WORDS = 1000
 MAX_TRAINING_ROWS = 50_000
-N_TREES, MAX_DEPTH = 25, 7
+N_TREES, MAX_DEPTH = 25, 9
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,16 @@ class SecretForest:
         outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.fit(vectors).trees)
         return cls(tuple(_case(lines, list(described)) for lines in outlines), tuple(dictionary))
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "SecretForest":
+        """Read what ``save`` wrote. Its trees run as SQL, so load only files that you trust."""
+        stored = files.read_json(spark, files.require(spark, location))
+        return cls(tuple(stored["trees"]), tuple(stored["dictionary"]))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write one JSON file."""
+        files.write_json(spark, location, asdict(self))
+
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the share of trees that vote for a secret as ``score``, and ``is_secret``."""
         described = features(self.dictionary)
@@ -148,7 +159,8 @@ def features(dictionary: Sequence[str]) -> dict[str, Column]:
 
     longest_first = sorted({*dictionary, *CODE_WORDS}, key=lambda word: (-len(word), word))
     unknown = F.regexp_replace(F.lower(candidate), "|".join(map(re.escape, longest_first)), "")
-    around = F.concat_ws(" ", "before", "after")
+    # A neighbouring address at example.com does not make a value an example.
+    around = F.regexp_replace(F.concat_ws(" ", "before", "after"), r"\w+(?:\.\w+)+", "")
     return {
         "length": F.length(candidate),
         "class_transitions": share(matches(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") - 1),

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm import arrays, learning
@@ -122,6 +122,15 @@ class ToxicityModel:
         }
         return cls(np.zeros((TABLE_ROWS, EMBEDDING_SIZE), np.float32), weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        stored = learning.load_arrays(spark, location)
+        return cls(stored.pop("table"), stored)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write one ``.npz`` file."""
+        learning.save_arrays(spark, location, table=self.table, **self.weights)
+
     def train(self, texts: Sequences, targets: np.ndarray, random: np.random.Generator) -> None:
         """Adam moves filters and head; the table moves by plain descent, so rare words move little.
 

@@ -86,13 +86,14 @@ def test_max_pooling_finds_one_word_at_the_end_of_a_long_text(spark):
 
 
 @pytest.mark.parametrize("kind", MODELS)
-def test_odd_rows_get_scores_that_do_not_depend_on_partitioning(spark, kind):
+def test_odd_rows_get_scores_that_survive_repartitioning_and_storage(spark, work, kind):
     rows = numbered([*ODD_TEXTS, prose("text", 100)])
     odd_labels = [(None, 1), (rows[0][0], None), (rows[1][0], 7), (rows[2][0], 1), (12345, 1)]
     labels = labels_frame(spark, [(i, i % 2) for i, _ in rows] + odd_labels)
     docs = documents(spark, rows)
     together = by_id(kind.fit(docs.coalesce(1), labels).score(docs.coalesce(1)), "score")
-    apart = by_id(kind.fit(docs.union(docs), labels.repartition(3)).score(docs), "score")
+    kind.fit(docs.union(docs), labels.repartition(3)).save(spark, work.path("model.npz"))
+    apart = by_id(kind.load(spark, work.path("model.npz")).score(docs), "score")
     assert all(0 <= score <= 1 for score in together.values())
     assert together == pytest.approx(apart, abs=1e-5)
 

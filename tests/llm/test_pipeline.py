@@ -47,7 +47,7 @@ def test_a_stage_carries_odd_rows_and_clashing_columns(spark, folder, name, stag
     clashing = "kept row kept_text clean_text n_words spans component_id doc".split()
     docs = corpus(spark, texts).withColumns(dict.fromkeys(clashing, F.lit(7)))
     result = stage(spark, docs, folder)
-    added = ["token_ids", "n_tokens", "parity"] if name == "tokenization" else []
+    added = ["token_ids", "n_tokens", "parity", "round_trip"] if name == "tokenization" else []
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert result.columns == docs.columns + added
     expected = docs.where("text > ''") if name == "quality_rules" else docs

@@ -45,6 +45,11 @@ def test_the_forest_removes_each_kind_of_false_alarm_from_unseen_files(spark, fo
     assert verdicts == {i: i % 4 == 0 for i in range(1000, 1200)}
 
 
+def test_a_stored_forest_comes_back_unchanged(spark, work, forest):
+    forest.save(spark, work.path("forest.json"))
+    assert SecretForest.load(spark, work.path("forest.json")) == forest
+
+
 def test_the_scan_runs_no_user_function(spark, forest):
     plan = forest.scan(reviewed_files(spark, range(4)))._jdf.queryExecution().executedPlan()
     assert not any(word in plan.toString() for word in ("Python", "Arrow", "Pandas", "UDF"))
