@@ -8,7 +8,7 @@ as each operator documents it, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import tokenization
+from barsmith.llm import cli, tokenization
 from barsmith.llm.decontamination import decontaminate
 from barsmith.llm.frames import packed, unpacked
 from barsmith.llm.line_dedup import remove_repeated_lines
@@ -44,7 +44,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids``, ``n_tokens`` and their ``parity`` with sentencepiece."""
+    """Add each document's ``token_ids`` and ``n_tokens``, with ``parity`` and ``round_trip``."""
     return tokenization.encode(docs, default_tokenizer())
 
 
@@ -83,6 +83,11 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
     row = F.col("row").withField("text", F.col(text))
     for field in rows.schema["row"].dataType:
         if field.name == "n_chars":
-            unchanged = F.when(F.col(text).eqNullSafe(F.col("text")), F.col("row.n_chars"))
-            row = row.withField("n_chars", unchanged.otherwise(F.length(text).cast(field.dataType)))
+            is_unchanged = F.col(text).eqNullSafe(F.col("text"))
+            n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length(text))
+            row = row.withField("n_chars", n_chars.cast(field.dataType))
     return unpacked(rows.select(row.alias("row")))
+
+
+if __name__ == "__main__":
+    cli.main([run])
