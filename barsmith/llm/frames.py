@@ -6,14 +6,16 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barsmith.llm.shipping import ship_package
 
-CHUNK_BYTES = 4 * 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 6 * 2**20
+CHUNK_BYTES = 2 * 2**20
 ROWS_PER_BATCH = 256
 LAST_ID = 2**63 - 1
 
@@ -45,6 +47,13 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return computed.select(*[F.col("row")[name].alias(name) for name in carried], *added)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches of text small unless the session sets their size."""
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def map_chunks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -64,7 +73,7 @@ def map_chunks(
                 yield pa.record_batch(list(compute(chunk)), schema=layout)
             pa.default_memory_pool().release_unused()
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -79,7 +88,7 @@ def map_rows(
         for some in batched(results, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

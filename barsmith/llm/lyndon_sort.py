@@ -41,10 +41,10 @@ class _Groups:
     def __init__(self, first_symbols: np.ndarray):
         size = len(first_symbols)
         self.group_of, self.stop, self.ending_at, self.log_start, self.log_size = np.empty(
-            (5, size + 1), np.int64
+            (5, size + 1), np.int32
         )
-        self.log, self.logged = np.empty(2 * size, np.int64), 0
-        entries = np.sort(first_symbols << HALF | np.arange(size))
+        self.log, self.logged = np.empty(2 * size, np.int32), 0
+        entries = np.sort(_pair(first_symbols, np.arange(size)))
         firsts, sizes = runs(changes(entries >> HALF))
         self._open(firsts, entries & (2**HALF - 1), firsts, sizes)
 
@@ -52,12 +52,12 @@ class _Groups:
         """The suffixes in these groups, and the group of each."""
         sizes = self.log_size[groups]
         listed, group = self.log[ranges(self.log_start[groups], sizes)], groups.repeat(sizes)
-        current = self.group_of[listed] == group
+        current = self.group_of.take(listed) == group
         return listed[current], group[current]
 
     def promote(self, suffixes: np.ndarray, copies: np.ndarray) -> None:
         """Move suffixes to new groups atop their old ones, the more ``copies`` the higher."""
-        keys = self.group_of[suffixes] << HALF | copies
+        keys = _pair(self.group_of.take(suffixes), copies)
         order = keys.argsort(kind="stable")
         keys = keys[order]
         firsts, sizes = runs(changes(keys))
@@ -88,8 +88,8 @@ def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     # A sentinel below all bytes stands before each text and after the last.
     sentinels = bounds + np.arange(len(bounds))
-    symbols = np.insert(data.astype(np.int64) + 1, bounds, 0)
-    text_of = np.cumsum(symbols == 0) - 1
+    symbols = np.insert(data.astype(np.int16) + 1, bounds, 0)
+    text_of = np.cumsum(symbols == 0, dtype=np.int32) - 1
     visits = _group_by_lyndon_prefix(_Groups(text_of * SYMBOLS + symbols), sentinels)
     slots = np.delete(_order_within_groups(visits, len(symbols)) - text_of - 1, sentinels)
     result = np.empty(len(data), np.int64)
@@ -100,7 +100,7 @@ def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _group_by_lyndon_prefix(groups: _Groups, sentinels: np.ndarray) -> list[_Visit]:
     # Suffixes not yet visited form a linked list. All of them are smaller than the group being
     # visited, so once its members are skipped, the left neighbour is the previous smaller suffix.
-    positions = np.arange(sentinels[-1] + 1)
+    positions = np.arange(sentinels[-1] + 1, dtype=np.int32)
     left, right = positions - 1, positions + 1
     cursors, floors = sentinels[1:], sentinels[:-1] + 1
     visits = []
@@ -109,21 +109,25 @@ def _group_by_lyndon_prefix(groups: _Groups, sentinels: np.ndarray) -> list[_Vis
         cursors = groups.ending_at[stops]
         suffixes, group = groups.members(cursors)
 
-        neighbours = left[suffixes]
+        neighbours = left.take(suffixes)
         firsts, copies = runs(np.append(True, neighbours[1:] != suffixes[:-1]))
         lasts = firsts + copies - 1
         previous_smaller, next_smaller = neighbours[firsts], right[suffixes[lasts]]
         right[previous_smaller], left[next_smaller] = next_smaller, previous_smaller
         groups.promote(previous_smaller, copies)
 
-        classes = group + lasts.repeat(copies) - positions[: len(suffixes)]
+        classes = group + positions[lasts].repeat(copies) - positions[: len(suffixes)]
         slots = ranges(cursors, stops - cursors)
         visits.append(_Visit(suffixes, classes, next_smaller.repeat(copies), slots))
     return visits
 
 
 def _order_within_groups(visits: list[_Visit], size: int) -> np.ndarray:
-    slot_of = np.zeros(size, np.int64)
+    slot_of = np.zeros(size, np.int32)
     for suffixes, classes, rests, slots in reversed(visits):
-        slot_of[suffixes[(classes << HALF | slot_of[rests]).argsort(kind="stable")]] = slots
+        slot_of[suffixes[_pair(classes, slot_of.take(rests)).argsort(kind="stable")]] = slots
     return slot_of
+
+
+def _pair(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    return major.astype(np.int64) << HALF | minor

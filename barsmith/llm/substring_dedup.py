@@ -34,12 +34,14 @@ from barsmith.session import materialize_measured, shuffles_released
 
 ANCHOR_BYTES = 32
 STRETCH_BYTES = 1024
+EXCERPT_BYTES = 2**20
 # Pieces of one anchor in one lane. Play-offs compare equal windows, which sort in few steps.
 LANE_PIECES = 32
 PLAY_OFF_LANE_PIECES = 1024
 # Lanes sorted together in one call, which takes about 150 bytes of memory for each byte.
 SHARD_BYTES = 2**20
 HASHING_BYTES = 2**16
+WINDOWS_PER_STEP = 2**13
 WORD_BYTES = 8
 
 EXCERPT = [*KEY, "offset"]
@@ -63,11 +65,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if length < WORD_BYTES:
         raise ValueError(f"length must be at least {WORD_BYTES}")
-    excerpts = docs.select(
-        *document_key(),
-        F.lit(0).cast("long").alias("offset"),
-        F.col("text").cast("binary").alias("text"),
-    )
+    excerpts = _excerpts(docs, length)
     spans = F.collect_list(F.struct(F.col("offset").alias("start"), "stop")).alias("spans")
     with shuffles_released(docs.sparkSession):
         repeats = shuffled_side(_repeats(excerpts, length).groupBy(*KEY).agg(spans))
@@ -75,6 +73,18 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     return annotate_packed(joined.select("row", "spans"), _cut, _RESULT)
 
 
+def _excerpts(docs: DataFrame, length: int) -> DataFrame:
+    """The texts in bounded parts, which overlap so that each window lies in exactly one."""
+    last_start = F.length("text").cast("long") - length
+    offsets = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(EXCERPT_BYTES)))
+    part = F.substring("text", F.col("offset") + 1, EXCERPT_BYTES + length - 1)
+    return (
+        docs.select(*document_key(), F.col("text").cast("binary").alias("text"))
+        .withColumn("offset", F.explode(offsets))
+        .select(*EXCERPT, part.alias("text"))
+    )
+
+
 def _repeats(excerpts: DataFrame, length: int) -> DataFrame:
     """Byte ranges ``offset:stop`` that together cover the repeated windows of the excerpts."""
     found = []
@@ -95,12 +105,13 @@ def _repeats(excerpts: DataFrame, length: int) -> DataFrame:
 def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
     """For each excerpt, those of its pieces whose anchor recurs, each with its lane."""
     stretch = F.floor((F.col("offset") + F.col("start")) / STRETCH_BYTES)
+    place = F.shiftleft("doc", 32).bitwiseXOR(F.col("variant") + stretch)
     recurring = (
         pieces.groupBy("anchor")
         .agg(
             F.sum("n_anchors").alias("occurrences"),
             F.count("*").alias("n_pieces"),
-            F.min(F.shiftleft("doc", 20).bitwiseXOR(stretch)).alias("home"),
+            F.min(place).alias("home"),
         )
         .where(F.col("occurrences") > 1)
         .drop("occurrences")
@@ -206,9 +217,13 @@ def _judge(shard: pa.Table, length: int) -> pa.Table:
 
 
 def _differs_from_previous(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    spelled = pa.py_buffer(sliding_window_view(data, length)[windows])
-    strings = pa.Array.from_buffers(pa.binary(length), len(windows), [None, spelled])
-    return np.append(True, pc.not_equal(strings[1:], strings[:-1]))
+    differs = np.ones(len(windows), bool)
+    for first in range(0, len(windows), WINDOWS_PER_STEP):
+        some = windows[first : first + WINDOWS_PER_STEP + 1]
+        spelled = pa.py_buffer(sliding_window_view(data, length)[some])
+        strings = pa.Array.from_buffers(pa.binary(length), len(some), [None, spelled])
+        differs[first + 1 : first + len(some)] = pc.not_equal(strings[1:], strings[:-1])
+    return differs
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray) -> Sequence:

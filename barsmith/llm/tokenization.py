@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from barsmith.llm import arrays
-from barsmith.llm.frames import annotate, even_slices
+from barsmith.llm.frames import annotate, even_slices, prepare_workers
 from barsmith.llm.piece_model import METASPACE, Kind, PieceModel
-from barsmith.llm.shipping import ship_package
 from barsmith.llm.words import SPACE
 
 CHUNK_BYTES = 2 * 2**20
@@ -73,7 +72,7 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
             slices = even_slices(sizes, TOKENS_PER_DECODING)
             yield pa.concat_arrays([codec.decode(batch[part]) for part in slices])
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn("decoded", decoded("token_ids"))
 
 

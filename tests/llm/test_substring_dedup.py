@@ -31,7 +31,9 @@ def test_lyndon_grouping_sorts_the_suffixes_of_every_text(texts):
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), bounds).tolist() == expected
 
 
-def test_copies_edits_overlaps_and_odd_texts(spark):
+@pytest.mark.parametrize("excerpt_bytes", [substring_dedup.EXCERPT_BYTES, 777])
+def test_copies_edits_overlaps_and_odd_texts(spark, monkeypatch, excerpt_bytes):
+    monkeypatch.setattr(substring_dedup, "EXCERPT_BYTES", excerpt_bytes)
     text, long = prose("text", 300), prose("long", 30_000)
     halves = [text[:60], text[60:120]]
     copies = [text, text, edited(text, 1, 9), text[:99], text[:100], text[40:141]]
