@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by small-star steps, each followed by a pointer jump.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Neighbourhoods are
 only ever reduced to their minimum and joined back, so a vertex of any degree stays spread out.
@@ -7,7 +7,7 @@ only ever reduced to their minimum and joined back, so a vertex of any degree st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.skew import join_side, lookup
+from barsmith.operators.skew import in_fewer_files, join_side, lookup
 from barsmith.session import materialize, materialize_measured
 
 
@@ -19,20 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = materialize(in_fewer_files(edges.where(F.col("high") != F.col("low")).distinct()))
     while True:
-        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-        parents = join_side(_parents(edges).withColumnRenamed("high", "low"))
-        hopped, found = materialize_measured(
-            lookup(edges, parents, ["low"]), edges=F.count("*"), hops=F.count("parent")
-        )
-        if not found["hops"] and found["edges"] == parents.n_rows:
-            return edges.toDF("doc_id", "component_id")
-        large_star = hopped.select("high", F.coalesce("parent", "low").alias("low"))
-        child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-        edges = lookup(large_star, _parents(large_star), ["high"], "inner").select(
-            child.alias("high"), F.col("parent").alias("low")
-        )
-
-
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("parent"))
+        contracted = in_fewer_files(_contracted(edges))
+        edges, found = materialize_measured(contracted, moved=F.count_if("moved"))
+        if not found["moved"]:
+            return edges.drop("moved").toDF("doc_id", "component_id")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Hang each vertex and its lower neighbours on its grandparent, or else on its parent."""
+    parents = join_side(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    grandparents = parents._replace(rows=parents.rows.toDF("parent", "grandparent"))
+    linked = lookup(lookup(edges, parents, ["high"], "inner"), grandparents, ["parent"])
+    to_parent = F.col("low") == F.col("parent")
+    return linked.groupBy(
+        F.when(to_parent, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.coalesce("grandparent", "parent").alias("low"),
+    ).agg(F.bool_or(~to_parent | F.isnotnull("grandparent")).alias("moved"))

@@ -31,7 +31,7 @@ def document_key() -> list[Column]:
     """
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.hash("text").alias("variant"),
+        F.xxhash64("text").alias("variant"),
     ]
 
 

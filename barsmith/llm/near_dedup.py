@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.components import connected_components
 from barsmith.llm.frames import map_chunks, packed, unpacked
 from barsmith.llm.minhash import MinHash
-from barsmith.operators.skew import join_side, lookup, top_per_group
+from barsmith.operators.skew import in_fewer_files, join_side, lookup, top_per_group
 from barsmith.session import materialize, materialize_counted, shuffles_released
 
 TILE_SHINGLES = 50_000
@@ -84,7 +84,7 @@ class _Search:
             )
         )
         originals, copies = _collapse_copies(sketches)
-        members = materialize(_cell_members(originals))
+        members = materialize(in_fewer_files(_cell_members(originals)))
         sizes = members.groupBy("cell").agg(F.ceil(F.sum(self.weight)).alias("n_tiles"))
         crowded_cells = join_side(sizes.where(F.col("n_tiles") > 1))
         crowded = lookup(members, crowded_cells, ["cell"], "inner")
@@ -126,11 +126,9 @@ class _Search:
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         )
         needed = self.minhash.threshold_percent
-        hopeful = materialize(
-            members.join(self._shared_shingles(documents), "doc_id").where(
-                100 * F.col("n_shared") >= needed * F.col("n_shingles")
-            )
-        )
+        counted = members.join(self._shared_shingles(documents), "doc_id")
+        shares_enough = 100 * F.col("n_shared") >= needed * F.col("n_shingles")
+        hopeful = materialize(in_fewer_files(counted.where(shares_enough)))
         contested = (
             hopeful.groupBy("cell")
             .agg(

@@ -6,7 +6,7 @@ in the corpus they lie, so windows are routed by their content:
 1. A window's *anchor* is the least hash among its substrings of ``ANCHOR_BYTES``. Equal windows
    have equal anchors, and so do most neighbours: a *piece* is a run of windows with one anchor.
 2. An anchor that occurs once rules out a repeat. The pieces of any other anchor go to a *lane*
-   named after the place where it first occurs, so copies of a passage travel in long stretches.
+   named after one place where it occurs, so copies of a passage travel in long stretches.
 3. Each lane gets a suffix array, in which equal windows are neighbours. All but the earliest go.
 4. An anchor with too many pieces is dealt over several lanes. The windows that come first in such
    a lane play off in another pass, each as its own anchor, until no anchor is split any more.
@@ -29,7 +29,7 @@ from barsmith.llm import arrays
 from barsmith.llm.frames import KEY, annotate_packed, document_key, map_chunks, packed
 from barsmith.llm.lyndon_sort import suffix_arrays
 from barsmith.llm.spans import SPANS, Spans
-from barsmith.operators.skew import lookup, shuffled_side
+from barsmith.operators.skew import in_fewer_files, lookup, shuffled_side
 from barsmith.session import materialize_measured, shuffles_released
 
 ANCHOR_BYTES = 32
@@ -38,14 +38,14 @@ EXCERPT_BYTES = 2**20
 # Pieces of one anchor in one lane. Play-offs compare equal windows, which sort in few steps.
 LANE_PIECES = 32
 PLAY_OFF_LANE_PIECES = 1024
-# Lanes sorted together in one call, which takes about 150 bytes of memory for each byte.
+# Lanes sorted together in one call, which takes about 80 bytes of memory for each byte.
 SHARD_BYTES = 2**20
 HASHING_BYTES = 2**16
 WINDOWS_PER_STEP = 2**13
 WORD_BYTES = 8
 
 EXCERPT = [*KEY, "offset"]
-_EXCERPT = "doc bigint, variant int, offset bigint"
+_EXCERPT = "doc bigint, variant bigint, offset bigint"
 _PIECES = f"{_EXCERPT}, start int, n_windows int, anchor bigint, n_anchors int"
 _STRETCHES = f"{_EXCERPT}, lane bigint, split boolean, text binary"
 _VERDICTS = f"{_EXCERPT}, stop bigint, text binary"
@@ -68,8 +68,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     excerpts = _excerpts(docs, length)
     spans = F.collect_list(F.struct(F.col("offset").alias("start"), "stop")).alias("spans")
     with shuffles_released(docs.sparkSession):
-        repeats = shuffled_side(_repeats(excerpts, length).groupBy(*KEY).agg(spans))
-    joined = packed(docs, *document_key()).join(repeats.hinted, KEY, "left")
+        repeats = _repeats(excerpts, length).groupBy(*KEY).agg(spans)
+    joined = packed(docs, *document_key()).join(repeats.hint("merge"), KEY, "left")
     return annotate_packed(joined.select("row", "spans"), _cut, _RESULT)
 
 
@@ -92,9 +92,8 @@ def _repeats(excerpts: DataFrame, length: int) -> DataFrame:
     for seed in count():
         cut = partial(_pieces, length=length, width=width, seed=seed)
         pieces = map_chunks(excerpts, cut, _PIECES, HASHING_BYTES)
-        verdicts, figures = materialize_measured(
-            _judged(excerpts, _routed(pieces, lane_pieces), length), undecided=F.count("text")
-        )
+        judged = in_fewer_files(_judged(excerpts, _routed(pieces, lane_pieces), length))
+        verdicts, figures = materialize_measured(judged, undecided=F.count("text"))
         found.append(verdicts.where(F.col("text").isNull()).drop("text"))
         if not figures["undecided"]:
             return reduce(DataFrame.unionByName, found)
@@ -105,7 +104,7 @@ def _repeats(excerpts: DataFrame, length: int) -> DataFrame:
 def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
     """For each excerpt, those of its pieces whose anchor recurs, each with its lane."""
     stretch = F.floor((F.col("offset") + F.col("start")) / STRETCH_BYTES)
-    place = F.shiftleft("doc", 32).bitwiseXOR(F.col("variant") + stretch)
+    place = F.col("variant").bitwiseXOR(stretch)
     recurring = (
         pieces.groupBy("anchor")
         .agg(
@@ -131,14 +130,14 @@ def _routed(pieces: DataFrame, lane_pieces: int) -> DataFrame:
 
 def _judged(excerpts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """Send the routed bytes to their lanes, and judge shards of whole lanes."""
-    routed = excerpts.join(shuffled_side(routes).hinted, EXCERPT)
-    stretches, figures = materialize_measured(
-        map_chunks(routed, partial(_stretches, length=length), _STRETCHES, SHARD_BYTES),
-        size=F.coalesce(F.sum(F.length("text")), F.lit(0)),
-    )
-    shard = F.pmod(F.xxhash64("lane"), F.lit(figures["size"] // SHARD_BYTES + 1))
+    n_windows = F.aggregate("pieces.n_windows", F.lit(0), lambda total, more: total + more)
+    n_bytes = n_windows + F.size(F.array_distinct("pieces.lane")) * (length - 1)
+    routes, figures = materialize_measured(in_fewer_files(routes), size=F.sum(n_bytes))
+    routed = excerpts.join(routes.hint("merge"), EXCERPT)
+    shard = F.pmod(F.xxhash64("lane"), F.lit((figures["size"] or 0) // SHARD_BYTES + 1))
     return (
-        stretches.withColumn("shard", shard)
+        map_chunks(routed, partial(_stretches, length=length), _STRETCHES, SHARD_BYTES)
+        .withColumn("shard", shard)
         .groupBy("shard")
         .applyInArrow(lambda lanes: _judge(lanes, length), _VERDICTS)
     )

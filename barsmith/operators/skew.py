@@ -32,6 +32,7 @@ PROBES_PER_HEAVY_GROUP = 400
 BYTES_PER_FIELD = 8
 RANKING_SALTS = 1024
 MAX_TASKS_PER_CORE = 64
+PARTITIONS_PER_FILE = 25
 
 
 class GroupsBySize(NamedTuple):
@@ -91,6 +92,16 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     return min(max(cores, size // bytes_per_task), most)
 
 
+def in_fewer_files(rows: DataFrame) -> DataFrame:
+    """Gather a result that is much smaller than the tables by which shuffles are sized.
+
+    Otherwise each of a great many partitions would store its own tiny file.
+    """
+    n_files = shuffle_partitions(rows.sparkSession) // PARTITIONS_PER_FILE
+    is_wide = n_files > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_files) if is_wide else rows
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind ``rows`` is too small for any group to matter."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
@@ -117,13 +128,15 @@ def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
 
 def join_side(rows: DataFrame) -> JoinSide:
     """Materialize one side of a join, and measure on the way whether it can be broadcast."""
-    rows, figures = materialize_measured(rows, n_rows=F.count("*"), size=size_in_bytes(rows))
+    rows, figures = materialize_measured(
+        in_fewer_files(rows), n_rows=F.count("*"), size=size_in_bytes(rows)
+    )
     return JoinSide(rows, figures["n_rows"], fits_broadcast(rows.sparkSession, figures["size"]))
 
 
 def shuffled_side(rows: DataFrame) -> JoinSide:
     """Materialize a side that grows in step with the data, and so is shuffled at every size."""
-    return JoinSide(*materialize_counted(rows), can_broadcast=False)
+    return JoinSide(*materialize_counted(in_fewer_files(rows)), can_broadcast=False)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -174,8 +187,12 @@ def lookup(
         return rows
     if side.can_broadcast or is_small(rows):
         return rows.join(side.hinted, keys, how)
-    heavy = _too_large(side.rows, keys, known_size) if known_size else _heavy_keys(rows, keys)
-    if not heavy.n_rows:
+    if known_size:
+        too_large = _too_large(side.rows, keys, known_size)
+        heavy = None if too_large.isEmpty() else join_side(too_large)
+    else:
+        heavy = _heavy_keys(rows, keys)
+    if heavy is None or not heavy.n_rows:
         return rows.join(side.hinted, keys, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -214,10 +231,11 @@ def deep_top_per_group(
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> JoinSide:
     fraction = min(1.0, PROBES_PER_HEAVY_GROUP / rows_per_task(rows.sparkSession))
     drawn = rows.select(*keys).sample(fraction=fraction, seed=0)
-    return _too_large(drawn.groupBy(*keys).agg((F.count("*") / fraction).alias("_n")), keys, "_n")
+    sizes = drawn.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+    return join_side(_too_large(sizes, keys, "_size"))
 
 
-def _too_large(per_key: DataFrame, keys: Sequence[str], size: str) -> JoinSide:
+def _too_large(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The keys with too many rows for one task, and in ``_tasks`` how many tasks each needs."""
     tasks = F.ceil(F.col(size) / rows_per_task(per_key.sparkSession)).cast("int")
-    return join_side(per_key.where(tasks > 1).select(*keys, tasks.alias("_tasks")))
+    return per_key.where(tasks > 1).select(*keys, tasks.alias("_tasks"))

@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage takes the documents that the one before kept. All but the last return the columns that
-they were given, with ``n_chars`` brought up to date where they change a text. Odd rows are treated
-as each operator documents it, and an empty table stays empty.
+they were given, with ``n_chars`` brought up to date where they change a text. Every stage reads
+texts of any size whole, carries extra columns along whatever their names, and turns an empty table
+into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,31 +21,48 @@ from barsmith.sources.files import WorkingCopy
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as all null and empty texts do."""
+    """Drop the documents that break a quality rule, as all null and empty texts do.
+
+    Each row is judged on its own, whatever its id. A value right at a threshold passes.
+    """
     return unpacked(apply_rules(packed(docs, "text")).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the three-line windows seen before. A document that this leaves blank goes."""
+    """Cut the three-line windows seen before. A document that this leaves blank goes.
+
+    Null and empty texts pass unchanged. The smaller id comes first and a null id last. Rows that
+    repeat both id and text are one document, and are treated alike.
+    """
     result = remove_repeated_lines(_text_apart(docs))
     emptied = (F.size("removed_lines") > 0) & ~F.col("kept_text").rlike(r"\S")
     return _with_text(result.where(~emptied), "kept_text")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts and null ids have no duplicates and stay. Rows that share an id stay or go
+    together.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of the ``benchmark`` table. A document that is nothing else goes."""
+    """Cut the passages of the ``benchmark`` table. A document that is nothing else goes.
+
+    Null and empty texts pass unchanged. Each row is judged on its own, whatever its id.
+    """
     result = decontaminate(_text_apart(docs), read_table(spark, sf_dir, "benchmark"))
     emptied = (F.col("n_hit") > 0) & (F.col("n_hit") == F.col("n_words"))
     return _with_text(result.where(~emptied), "clean_text")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``, with ``parity`` and ``round_trip``."""
+    """Add each document's ``token_ids`` and ``n_tokens``, with ``parity`` and ``round_trip``.
+
+    These replace columns of the same names. Null and empty texts have no tokens; every row stays.
+    """
     return tokenization.encode(docs, default_tokenizer())
 
 

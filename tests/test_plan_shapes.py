@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from barsmith.operators.skew import BROADCAST_SETTING, lookup
+from barsmith.operators.skew import BROADCAST_SETTING, in_fewer_files, lookup
 from barsmith.plans import (
     bars,
     coverage,
@@ -110,3 +110,10 @@ def test_a_large_lookup_copies_only_its_heavy_keys(spark, capsys, is_skewed):
     placed = joined.selectExpr("id", "spark_partition_id() AS task").collect()
     assert len(placed) == 3000
     assert (len({row.task for row in placed if row.id == 0}) > 3) == is_skewed
+
+
+@pytest.mark.parametrize(("partitions", "n_files"), [(30, 30), (2500, 100)])
+def test_a_join_side_of_a_very_wide_shuffle_is_stored_in_fewer_files(spark, partitions, n_files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert in_fewer_files(session.range(0, 99, 1, 30)).rdd.getNumPartitions() == n_files
