@@ -47,6 +47,14 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return computed.select(*[F.col("row")[name].alias(name) for name in carried], *added)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, even where ``body`` uses it inside a lambda.
+
+    A named column would not do: a pushed-down filter spells it out again wherever it is used.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and keep Arrow batches of text small unless the session sets their size."""
     ship_package(spark)

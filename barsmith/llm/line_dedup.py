@@ -1,9 +1,9 @@
 """Removing runs of lines that occur earlier in the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.frames import KEY, document_key, packed, unpacked
+from barsmith.llm.frames import KEY, document_key, let, packed, unpacked
 from barsmith.operators.skew import join_side, lookup
 
 FINGERPRINT = ["hash_a", "hash_b"]
@@ -28,21 +28,21 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .select(*KEY, F.array_distinct(covered).alias("removed"))
     )
-    joined = (
-        packed(docs, *document_key())
-        .join(join_side(removals).hinted, KEY, "left")
-        .withColumn("lines", F.split("row.text", "\n"))
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    kept_text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    text, removed = F.col("row.text"), F.col("removed")
+    shortened = let(F.split(text, "\n"), lambda own: _joined_without(own, removed))
     return unpacked(
-        joined,
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        removed_lines=F.coalesce("removed", F.array()),
-        kept_text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept_text),
+        packed(docs, *document_key()).join(join_side(removals).hinted, KEY, "left"),
+        n_lines=F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long"),
+        removed_lines=F.coalesce(removed, F.array()),
+        kept_text=F.when(removed.isNull(), text).otherwise(shortened),
     )
 
 
+def _joined_without(lines: Column, removed: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+
 def _later_windows(texts: DataFrame, window_lines: int) -> DataFrame:
     """Document and ``start`` line of each window that is not the first of its kind."""
     last_start = F.array_size("lines") - window_lines

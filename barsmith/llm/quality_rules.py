@@ -1,11 +1,13 @@
 """Heuristic quality rules: a table of thresholds compiled into one ``select`` of built-ins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.frames import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"\A\s*[-*•‣◦]"
@@ -69,7 +71,7 @@ def apply_rules(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    counts = _let(parts, lambda split: _counts(text, split.words, split.lines, stop_words))
+    counts = let(parts, lambda split: _counts(text, split.words, split.lines, stop_words))
     # A generator evaluates its struct once, however a caller goes on to filter on the fields.
     verdict = F.inline(F.transform(F.array(counts), lambda known: _verdict(known, rules)))
     return docs.drop(*COUNTS, "failed_rules", "kept").select("*", verdict)
@@ -129,12 +131,7 @@ def _repeat_words(words: Column) -> Column:
     last_start = F.size(words) - REPEAT_WINDOW_WORDS
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window_at))
     covered = F.transform(
-        _let(windows, repeated),
+        let(windows, repeated),
         lambda window: F.array(*[window.start + k for k in range(REPEAT_WINDOW_WORDS)]),
     )
     return F.when(last_start >= 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, even where ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]

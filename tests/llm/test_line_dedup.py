@@ -28,6 +28,12 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     assert sorted(map(tuple, result.collect()), key=str) == [*rows[1:], (None, "")]
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_for_every_line(spark, small_dir):
+    result = remove_repeated_lines(queries.read_table(spark, small_dir, "documents"))
+    plan = result.where("kept_text > ''")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(split(" not in plan
+
+
 def test_the_report_on_the_stored_documents(spark, medium_dir, stored_rows):
     report = queries.repeated_lines(spark, medium_dir)
     assert by_id(report, *COLUMNS) == brute_force.repeated_lines(stored_rows)
