@@ -165,10 +165,13 @@ class _Search:
         )
 
     def _seats_across_components(self, rivals: DataFrame) -> DataFrame:
-        """Tiles of two blocks each, so that whoever is outside the largest component meets all."""
+        """Tiles of two blocks each, so that whoever is outside the largest component meets all.
+
+        A text is copied once for each block, so even the longest counts as only one.
+        """
         layouts = (
             rivals.groupBy("cell", "component_id")
-            .agg(F.sum(self.weight).alias("weight"))
+            .agg(F.sum(F.least(self.weight, F.lit(1))).alias("weight"))
             .groupBy("cell")
             .agg(
                 F.max_by("component_id", "weight").alias("largest"),
@@ -184,7 +187,7 @@ class _Search:
         tile = F.xxhash64("cell", F.least(block, "partner"), F.greatest(block, "partner"))
         return (
             lookup(rivals, layouts, ["cell"], "inner")
-            .withColumn("partner", _each_below(n_partners))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .select("doc_id", tile.alias("tile"))
         )
 
@@ -215,18 +218,12 @@ def _cell_members(sketches: DataFrame) -> DataFrame:
 
 
 def _seats_beside_pivots(crowded: DataFrame) -> DataFrame:
-    """A pivot sits in every tile of its cell, any other member in one tile of its closest cells."""
-    is_pivot, n_tiles = F.col("doc_id") == F.col("cell"), F.col("n_tiles")
-    closest_first = [F.desc("n_bands"), "cell"]
-    others = top_per_group(crowded.where(~is_pivot), ["doc_id"], closest_first, CLOSEST_CELLS, "no")
-    pivots = crowded.where(is_pivot).withColumn("no", _each_below(n_tiles))
-    seats = others.withColumn("no", _deal(n_tiles)).unionByName(pivots)
-    return seats.select("doc_id", F.xxhash64("cell", "no").alias("tile"))
+    """A member sits in one tile of each of its closest cells, and brings that cell's pivot."""
+    others = crowded.where(F.col("doc_id") != F.col("cell"))
+    closest = top_per_group(others, ["doc_id"], [F.desc("n_bands"), "cell"], CLOSEST_CELLS, "place")
+    tile = F.xxhash64("cell", _deal(F.col("n_tiles"))).alias("tile")
+    return closest.select(F.explode(F.array("doc_id", "cell")).alias("doc_id"), tile).distinct()
 
 
 def _deal(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("cell", "doc_id"), n_blocks)
-
-
-def _each_below(stop: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), stop - 1))
