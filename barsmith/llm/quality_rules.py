@@ -12,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"\A\s*[-*•‣◦]"
 REPEAT_WINDOW_WORDS = 3
+# Enough bits for any position in an array.
+START_BITS = 31
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -115,10 +117,13 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a long text costs n log n rather than n²."""
+    """Sorting puts equal windows side by side, so a long text costs n log n rather than n².
+
+    Only windows that share a hash are spelled out and compared, so the count is still exact.
+    """
 
     def window_at(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *[words[start + k] for k in range(REPEAT_WINDOW_WORDS)])
+        spelled = F.concat_ws(" ", *_window(words, start))
         return F.struct(spelled.alias("words"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
@@ -128,10 +133,36 @@ def _repeat_words(words: Column) -> Column:
             | (window.words == F.get(ordered, i + 1).words),
         )
 
-    last_start = F.size(words) - REPEAT_WINDOW_WORDS
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window_at))
+    windows = F.sort_array(F.transform(_starts_sharing_a_hash(words), window_at))
     covered = F.transform(
         let(windows, repeated),
         lambda window: F.array(*[window.start + k for k in range(REPEAT_WINDOW_WORDS)]),
     )
-    return F.when(last_start >= 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    has_two_windows = F.size(words) > REPEAT_WINDOW_WORDS
+    return F.when(has_two_windows, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _starts_sharing_a_hash(words: Column) -> Column:
+    """Where the windows start whose hash is not unique, in a text of two windows or more.
+
+    Each window is one long, its hash above its start, which sorts far faster than text does.
+    """
+
+    def key_at(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), START_BITS).bitwiseOR(start)
+
+    def twins(keys: Column) -> Column:
+        firsts = F.filter(
+            F.sequence(F.lit(0), last_start - 1),
+            lambda i: F.shiftright(keys[i].bitwiseXOR(keys[i + 1]), START_BITS) == 0,
+        )
+        return F.flatten(F.transform(firsts, lambda i: F.array(keys[i], keys[i + 1])))
+
+    last_start = F.size(words) - REPEAT_WINDOW_WORDS
+    keys = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), key_at))
+    shared = F.array_distinct(let(keys, twins))
+    return F.transform(shared, lambda key: key.bitwiseAND(2**START_BITS - 1).cast("int"))
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *[words[start + k] for k in range(1, REPEAT_WINDOW_WORDS)]]

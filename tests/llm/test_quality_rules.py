@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.llm import queries
+from barsmith.llm import quality_rules, queries
 from barsmith.llm.quality_rules import Rule, apply_rules
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, words
@@ -16,6 +16,14 @@ def test_the_counts_of_odd_and_very_long_texts(spark):
     assert by_id(apply_rules(documents(spark, rows)), *COUNTS) == expected
 
 
+def test_windows_whose_hashes_collide_are_not_taken_for_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "START_BITS", 61)
+    text = prose("collisions", 400)
+    rows = numbered([text, f"{text} {text[:300]}", "a b c d", "ab c d a bc d", "a b c a b c"])
+    expected = {doc_id: brute_force.rule_counts(text) for doc_id, text in rows}
+    assert by_id(apply_rules(documents(spark, rows)), *COUNTS) == expected
+
+
 def test_each_rule_catches_its_kind_of_junk_and_nothing_else(spark):
     clean = prose("clean", 120)
     junk = {
@@ -46,7 +54,9 @@ def test_filtering_runs_no_python_no_shuffle_and_splits_the_text_once(spark, sma
     kept = apply_rules(queries.read_table(spark, small_dir, "documents")).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("split(") == plan.count("sort_array(") == 1
+    assert plan.count("split(") == plan.count("xxhash64(") == 1
+    # One sort of all windows' hashes, and one of the windows that share theirs.
+    assert plan.count("sort_array(") == 2
 
 
 def test_the_report_on_the_stored_documents(spark, medium_dir, stored_rows):
