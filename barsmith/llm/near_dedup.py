@@ -60,8 +60,10 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows, with all their columns, that ``near_duplicates`` keeps."""
-    dropped = near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    return unpacked(packed(docs, "doc_id").join(join_side(dropped).hinted, "doc_id", "left_anti"))
+    with shuffles_released(docs.sparkSession):
+        _, components = _Search(docs, minhash, TILE_SHINGLES).run()
+    dropped = join_side(components.select("doc_id"))
+    return unpacked(packed(docs, "doc_id").join(dropped.hinted, "doc_id", "left_anti"))
 
 
 class _Search:
