@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -56,6 +57,34 @@ def test_a_passage_in_most_documents_is_decided_over_several_passes(
     assert_matches_definition(spark, texts)
 
 
+def test_copies_of_a_stretch_are_sorted_once(monkeypatch):
+    text, sorted_bytes = prose("stretch", 80).encode(), []
+
+    def recording_sort(data, bounds):
+        sorted_bytes.append(len(data))
+        return suffix_arrays(data, bounds)
+
+    monkeypatch.setattr(substring_dedup, "suffix_arrays", recording_sort)
+    stretch = {"variant": 0, "offset": 0, "lane": 7, "split": False, "text": text}
+    shard = pa.Table.from_pylist([{"doc": doc} | stretch for doc in reversed(range(30))])
+    verdicts = substring_dedup._judge(shard, 100).to_pylist()
+    removed = sorted((row["doc"], row["offset"], row["stop"]) for row in verdicts)
+    assert removed == [(doc, 0, len(text)) for doc in range(1, 30)]
+    assert sorted_bytes == [len(text)]
+
+
+def test_a_passage_that_is_hot_in_one_batch_meets_its_copies_in_others(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LANE_PIECES", 3)
+    monkeypatch.setattr(substring_dedup, "BATCH_PIECES", 200)
+    passage = prose("passage", 60)
+    rows = numbered([prose(i, 20) + passage + prose(i % 7, 30) for i in range(40)])
+    crowded, sparse = rows[1:-1], [rows[0], rows[3], rows[-1]]
+    docs = documents(spark, crowded).coalesce(1).union(documents(spark, sparse).repartition(2))
+    result = remove_repeated_substrings(docs).select("doc_id", *COLUMNS).distinct()
+    assert result.count() == len(rows)
+    assert by_id(result, *COLUMNS) == brute_force.repeated_substrings(rows, 100)
+
+
 def test_a_character_cut_in_two_is_left_out_of_the_text(spark):
     shared = prose("shared", 40)
     result = remove_repeated_substrings(documents(spark, [(1, shared + "é"), (2, shared + "è!")]))
