@@ -20,6 +20,12 @@ def noisy_rows(spark, n_rows: int):
     return rows.withColumn("target", F.expr("int(a + b * c > xxhash64(id) % 1000 / 1000 + 0.4)"))
 
 
+def walk(nodes: binned.Nodes, node: int, bins: np.ndarray) -> int:
+    while nodes.child[node] != node:
+        node = nodes.child[node] + (bins[nodes.feature[node]] > nodes.cut[node])
+    return node
+
+
 def test_a_fit_stores_every_row_once_however_many_trees_it_grows(spark, monkeypatch):
     stored, materialize = [], pooled.materialize
 
@@ -55,6 +61,16 @@ def test_a_cut_between_bins_removes_the_most_weighted_gini_impurity():
         assert found == pytest.approx(max(gain(own, other) for own in node for other in range(7)))
 
 
+def test_deep_trees_score_as_a_plain_walk_does(spark):
+    forest = Forest.fit(noisy_rows(spark, 3000), SPEC)
+    nodes = forest.model.nodes
+    assert nodes.depth.max() == SPEC.max_depth > binned.BIT_SET_LEVELS
+    scored = forest.score(noisy_rows(spark, 75_001)).toArrow().to_pandas()[::125]
+    bins = binned.to_bins([scored[name] for name in SPEC.features], forest.model.thresholds)
+    leaves = [[walk(nodes, tree, row) for tree in range(SPEC.n_trees)] for row in bins]
+    assert scored.probability.tolist() == pytest.approx(nodes.up_share[leaves].mean(axis=1))
+
+
 def test_a_forest_stored_by_spark_ml_still_loads_and_scores_the_same(spark, work):
     rows = noisy_rows(spark, 600).withColumn("features", array_to_vector(F.array(*SPEC.features)))
     model = RandomForestClassifier(labelCol="target", numTrees=5, maxDepth=9, seed=1).fit(rows)
