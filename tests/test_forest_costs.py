@@ -1,10 +1,12 @@
 """Work and memory that the forest jobs must not spend."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 
 from barsmith.jobs import training
+from barsmith.models import in_task
 from barsmith.models.forest import NEXT_DAY_FOREST, Forest
 from tests.builders import bars_frame, weekday_driven_history
 
@@ -22,3 +24,14 @@ def test_tuning_grows_shared_trees_once_and_they_equal_an_own_fit(spark, work, m
     own, reduced = fit(train, replace(NEXT_DAY_FOREST, n_trees=3, max_depth=2)), whole.reduced(3, 2)
     np.testing.assert_equal(reduced.model.nodes, own.model.nodes)
     assert reduced.manifest == own.manifest
+
+
+def test_scoring_a_ticker_takes_no_memory_for_each_pair_of_tree_and_row():
+    x = np.random.default_rng(0).normal(size=(20_000, 3))
+    trees = in_task.grow_trees(x[:50], (x[:50, 0] > 0).astype(int), 100, 3, 1, 1, seed=0)
+    tracemalloc.start()
+    together = trees.probability(x, 100)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * 100 * len(x)
+    assert together[:9].tolist() == trees.probability(x[:9], 100).tolist()
