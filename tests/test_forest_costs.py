@@ -4,9 +4,11 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from barsmith.jobs import training
-from barsmith.models import in_task
+from barsmith.models import in_task, per_ticker
 from barsmith.models.forest import NEXT_DAY_FOREST, Forest
 from tests.builders import bars_frame, weekday_driven_history
 
@@ -35,3 +37,18 @@ def test_scoring_a_ticker_takes_no_memory_for_each_pair_of_tree_and_row():
     tracemalloc.stop()
     assert peak < 2 * 100 * len(x)
     assert together[:9].tolist() == trees.probability(x[:9], 100).tolist()
+
+
+def test_ticker_forests_are_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(per_ticker, "FOREST_ROW_GROUP_BYTES", 1024)
+    monkeypatch.setattr(per_ticker, "task_count", lambda *_: 1)
+    rows = spark.range(2400).select(
+        (F.col("id") % 400).cast("string").alias("ticker"),
+        F.timestamp_seconds("id").alias("timestamp"),
+        F.sin("id").alias("wave"),
+        (F.sin("id") > 0).cast("int").alias("target"),
+    )
+    spec = replace(NEXT_DAY_FOREST, features=("wave",), n_trees=2, max_depth=1)
+    per_ticker.fit_ticker_forests(rows, spec, str(tmp_path))
+    (stored,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert stored.num_rows == 400 and stored.num_row_groups >= 4
