@@ -78,6 +78,8 @@ def test_a_forest_stored_by_spark_ml_still_loads_and_scores_the_same(spark, work
     versions.publish(spark, work.folder, manifest, lambda folder: model.save(f"{folder}/model"))
 
     loaded = Forest.load(spark, work.folder)
+    # The copy leaves out the training summary, which would drag the session into every task.
+    model = model.copy()
     theirs = model.transform(rows).select(*SPEC.features, vector_to_array("probability").alias("p"))
     assert loaded.score(theirs).where("abs(probability - p[1]) < 1e-12").count() == 600
     assert loaded.model.importances() == pytest.approx(model.featureImportances.toArray())
