@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-MAX_BINS = 256
+BIN_BITS = 8
+MAX_BINS = 2**BIN_BITS
 # No bin lies above this cut.
 NEVER = MAX_BINS - 1
 # The rows that are handled together, few enough to stay in the processor's cache.
@@ -21,7 +22,9 @@ BIT_SET_LEVELS = 8
 
 DRAW_BITS = 16
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(10)])
-POISSON = _POISSON_CDF.searchsorted((np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype(np.uint8)
+POISSON = _POISSON_CDF.searchsorted((np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype("u4")
+# A tree does not draw the rows whose luck is below this.
+LEAST_LUCK = np.uint64(int(POISSON.searchsorted(1)) << (64 - DRAW_BITS))
 
 # This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,38 +46,73 @@ class Nodes(NamedTuple):
     gain: np.ndarray
 
 
+class Route:
+    """The cuts of one tree, laid out once for all the tiles that are sent down it.
+
+    A row has a place at each level. ``upper`` is the node of each place below the levels that use
+    bit sets, and ``reached`` that of each place below all levels.
+    """
+
+    def __init__(self, nodes: Nodes, tree: int, n_features: int):
+        reached, self.bit_sets, self.steps = np.array([tree]), [], []
+        for _ in range(min(nodes.depth[-1], BIT_SET_LEVELS)):
+            cut, child = nodes.cut[reached], nodes.child[reached]
+            self.bit_sets.append((cut + 1) % MAX_BINS * n_features + nodes.feature[reached])
+            reached = np.concatenate([child, child + (cut != NEVER)])
+        self.upper = reached
+        for _ in range(BIT_SET_LEVELS, nodes.depth[-1]):
+            cut, child = nodes.cut[reached], nodes.child[reached]
+            below = np.union1d(child, child + (cut != NEVER))
+            # Adding a bin above the cut carries over into the next place, that of the right child.
+            jumps = below.searchsorted(child) << BIN_BITS | NEVER - cut
+            self.steps.append((nodes.feature[reached], jumps))
+            reached = below
+        self.reached = reached
+
+
 class Tile:
-    """Some binned rows, prepared for being sent down many trees."""
-
-    def __init__(self, bins: np.ndarray):
-        self.bins = np.ascontiguousarray(bins)
-        self.starts = np.arange(len(bins)) * bins.shape[1]
-        self.highest = int(bins.max(initial=0))
-        columns = np.pad(bins, [(0, -len(bins) % 64), (0, 0)]).T.copy()
-        cuts = np.arange(self.highest + 1, dtype=np.uint8)[:, None]
-        above = [np.packbits(column > cuts, axis=1) for column in columns]
+    """Some binned rows, prepared for being sent down many trees with cuts below ``n_cuts``."""
+
+    def __init__(self, bins: np.ndarray, n_cuts: int):
+        self.n_rows = len(bins)
+        self.columns = np.pad(bins, [(0, -len(bins) % 64), (0, 0)]).T.copy()
+        above = [np.packbits(self.columns > cut, axis=1) for cut in (NEVER, *range(n_cuts))]
         self.above = np.concatenate(above).view(np.uint64)
         self.members = np.empty((2**BIT_SET_LEVELS, self.above.shape[1]), np.uint64)
 
-    def descend(self, nodes: Nodes, tree: int, depth: int, rows: np.ndarray | slice) -> np.ndarray:
-        """The node of one tree that each of ``rows`` has reached after ``depth`` steps."""
-        reached, path = np.array([tree]), np.zeros(len(self.bins), np.uint8)
+    def enter(self, route: Route) -> np.ndarray:
+        """Each row's place in ``route.upper``."""
+        places = np.zeros(self.n_rows, np.uint8)
         self.members[0] = ~np.uint64(0)
-        for _ in range(min(depth, BIT_SET_LEVELS)):
-            width, cut, child = len(reached), nodes.cut[reached], nodes.child[reached]
+        for asked in route.bit_sets:
+            width = len(asked)
             left, right = self.members[:width], self.members[width : 2 * width]
-            asked = nodes.feature[reached] * (self.highest + 1) + np.minimum(cut, self.highest)
             self.above.take(asked, axis=0, out=right, mode="clip")
             right &= left
             left ^= right
-            turns = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=len(path))
-            path += turns * np.uint8(width)
-            reached = np.concatenate([child, child + (cut != NEVER)])
-        node = reached.take(path[rows])
-        for _ in range(BIT_SET_LEVELS, depth):
-            bins = self.bins.take(self.starts[rows] + nodes.feature.take(node))
-            node = nodes.child.take(node) + (bins > nodes.cut.take(node))
-        return node
+            places += self.is_at(slice(width, 2 * width)).view(np.uint8) * np.uint8(width)
+        return places
+
+    def is_at(self, places: np.ndarray | slice) -> np.ndarray:
+        """Whether each row is at one of these places of the route that was entered last."""
+        united = np.bitwise_or.reduce(self.members[places])
+        return np.unpackbits(united.view(np.uint8), count=self.n_rows).view(bool)
+
+    def descend(self, route: Route, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The places of some rows in ``route.reached``, given those in ``route.upper``."""
+        places = places.astype(np.intp)
+        for features, jumps in route.steps:
+            bins = self.bins(features, rows, places)
+            bins += _gather(jumps, places)
+            places = np.right_shift(bins, BIN_BITS, out=bins)
+        return places
+
+    def bins(self, features: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The bin of each row in the one of ``features`` that belongs to its place."""
+        cells = _gather(features * self.columns.shape[1], places)
+        cells += rows
+        cells[:] = _gather(self.columns, cells)
+        return cells
 
 
 def record_type(n_features: int) -> np.dtype:
@@ -91,10 +129,13 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) ->
 def probability(nodes: Nodes, bins: np.ndarray) -> np.ndarray:
     """The mean over all trees of the share of class 1 in the leaf that each row reaches."""
     n_trees, total = nodes.depth.searchsorted(1), np.zeros(len(bins))
+    routes, n_cuts = [Route(nodes, tree, bins.shape[1]) for tree in range(n_trees)], _n_cuts(nodes)
     for first in range(0, len(bins), TILE_ROWS):
-        tile, votes = Tile(bins[first : first + TILE_ROWS]), total[first : first + TILE_ROWS]
-        for tree in range(n_trees):
-            votes += nodes.up_share.take(tile.descend(nodes, tree, nodes.depth[-1], slice(None)))
+        tile = Tile(bins[first : first + TILE_ROWS], n_cuts)
+        rows, votes = np.arange(tile.n_rows), total[first : first + TILE_ROWS]
+        for route in routes:
+            places = tile.descend(route, rows, tile.enter(route))
+            votes += _gather(nodes.up_share[route.reached], places)
     return total / n_trees
 
 
@@ -112,26 +153,39 @@ def count_draws(
     tree's multiplier. Nothing is kept per row and tree from one level to the next.
     """
     n_growing, n_tries = tried.shape
-    # Rows that have ended in a leaf are counted in a spare slot.
-    counts = np.zeros((n_growing + 1, n_tries, 2, n_bins), np.uint32)
+    (n_features,), n_cuts = records.dtype["bins"].shape, _n_cuts(nodes)
+    # Rows that end in a leaf of the upper levels are dropped; a spare slot takes the lower ones.
+    counts = np.zeros((n_tries, n_growing + 1, 2, n_bins), POISSON.dtype)
     slot, asked = np.full(len(nodes.tree), n_growing), np.zeros((n_tries, len(nodes.tree)), np.intp)
     slot[growing], asked[:, growing] = np.arange(n_growing), tried.T
-    slot *= counts[0].size
+
+    trees = []
+    for tree in np.unique(nodes.tree[growing]):
+        route = Route(nodes, tree, n_features)
+        upper, places = np.unique(route.upper, return_index=True)
+        ended = places[(nodes.cut[upper] == NEVER) & (slot[upper] == n_growing)]
+        slots = slot[route.reached] * 2 * n_bins
+        trees.append((multipliers[tree], route, ended, slots, asked[:, route.reached]))
+
     for first in range(0, len(records), TILE_ROWS):
         some = records[first : first + TILE_ROWS]
-        tile, tickets = Tile(some["bins"]), some["ticket"].copy()
-        of_class = some["label"].astype(np.intp) * n_bins
-        for tree in np.unique(nodes.tree[growing]):
-            luck = tickets * multipliers[tree] >> np.uint64(64 - DRAW_BITS)
-            draws = POISSON.take(luck.view(np.int64))
-            rows = np.flatnonzero(draws > 0)
-            node = tile.descend(nodes, tree, nodes.depth[-1], rows)
-            cells, starts = slot.take(node) + of_class.take(rows), tile.starts.take(rows)
-            draws = draws.take(rows).astype(counts.dtype)
-            for attempt, feature in enumerate(asked):
-                bins = tile.bins.take(starts + feature.take(node))
-                np.add.at(counts.ravel()[attempt * 2 * n_bins :], cells + bins, draws)
-    return counts[:-1]
+        some = some.take(some["label"].argsort(kind="stable"))
+        tile, tickets = Tile(some["bins"], n_cuts), some["ticket"].copy()
+        n_down = some["label"].searchsorted(1)
+        for multiplier, route, ended, slots, attempts in trees:
+            luck, places = tickets * multiplier, tile.enter(route)
+            rows = np.flatnonzero((luck >= LEAST_LUCK) & ~tile.is_at(ended))
+            luck = _gather(luck, rows)
+            luck >>= np.uint64(64 - DRAW_BITS)
+            draws = _gather(POISSON, luck.view(np.int64))
+            places = tile.descend(route, rows, _gather(places, rows))
+            starts = _gather(slots, places)
+            starts[rows.searchsorted(n_down) :] += n_bins
+            for own, features in zip(counts, attempts):
+                cells = tile.bins(features, rows, places)
+                cells += starts
+                np.add.at(own.ravel(), cells, draws)
+    return counts.swapaxes(0, 1)[:-1]
 
 
 def best_cuts(counts: np.ndarray, weights: np.ndarray, min_leaf: int) -> list[np.ndarray]:
@@ -154,3 +208,12 @@ def best_cuts(counts: np.ndarray, weights: np.ndarray, min_leaf: int) -> list[np
     attempt, cut = np.divmod(gain.reshape(len(counts), -1).argmax(axis=1), counts.shape[3])
     sides = [side[node, attempt, label, cut] for side in (left, right) for label in (0, 1)]
     return [attempt, cut, gain[node, attempt, cut], *sides]
+
+
+def _n_cuts(nodes: Nodes) -> int:
+    return int(nodes.cut.max(where=nodes.cut != NEVER, initial=-1)) + 1
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take`` in its fastest mode, for places that are known to exist."""
+    return values.take(places, mode="wrap")

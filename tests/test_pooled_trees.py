@@ -1,6 +1,7 @@
 """Pooled forests against plain definitions, and what they keep per row while they grow."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -26,6 +27,51 @@ def walk(nodes: binned.Nodes, node: int, bins: np.ndarray) -> int:
     return node
 
 
+def lopsided_tree(depth: int) -> tuple[binned.Nodes, np.ndarray]:
+    """One tree in which every left child is a leaf, and its two deepest nodes."""
+    own = np.arange(2 * depth + 1)
+    level = (own + 1) // 2
+    is_cut = (own % 2 == 0) & (level < depth)
+    cut, child = np.where(is_cut, 40 + 9 * level, binned.NEVER), own + is_cut
+    return binned.Nodes(0 * own, level, level % 4 * is_cut, cut, child, None, None), own[-2:]
+
+
+def random_records(n_rows: int) -> np.ndarray:
+    random, records = np.random.default_rng(2), np.empty(n_rows, binned.record_type(4))
+    records["ticket"] = random.integers(0, 2**64, n_rows, np.uint64)
+    records["label"] = random.integers(0, 2, n_rows)
+    records["bins"] = random.integers(0, binned.MAX_BINS, (n_rows, 4))
+    return records
+
+
+@pytest.mark.parametrize("depth", [1, 8, 11])
+def test_draws_are_counted_as_a_plain_walk_does(depth, monkeypatch):
+    monkeypatch.setattr(binned, "TILE_ROWS", 700)
+    (nodes, growing), records = lopsided_tree(depth), random_records(2101)
+    tried, expected = np.array([[3, 0], [1, 2]]), np.zeros((2, 2, 2, binned.MAX_BINS), int)
+    for ticket, label, bins in records:
+        place = walk(nodes, 0, bins) - growing[0]
+        if place >= 0:
+            draws = binned.POISSON[int(ticket) * 77 % 2**64 >> 64 - binned.DRAW_BITS]
+            expected[place, [0, 1], label, bins[tried[place]]] += draws
+    counts = binned.count_draws(records, nodes, growing, tried, np.uint64([77]), binned.MAX_BINS)
+    assert expected.any(axis=3).all()
+    np.testing.assert_equal(counts, expected)
+
+
+def test_rows_that_have_ended_in_a_leaf_are_not_counted_again(monkeypatch):
+    (nodes, growing), added, add_at = lopsided_tree(6), [], np.add.at
+
+    def recording_add(counts, cells, draws):
+        added.append(draws.sum())
+        add_at(counts, cells, draws)
+
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=recording_add))
+    tried, records = np.array([[0], [1]]), random_records(2000)
+    counts = binned.count_draws(records, nodes, growing, tried, np.uint64([77]), binned.MAX_BINS)
+    assert 0 < counts.sum() == sum(added)
+
+
 def test_a_fit_stores_every_row_once_however_many_trees_it_grows(spark, monkeypatch):
     stored, materialize = [], pooled.materialize
 
