@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsmith.jobs import training
 from barsmith.models import in_task, per_ticker
 from barsmith.models.forest import NEXT_DAY_FOREST, Forest
+from barsmith.plans.workspace import RUN_DATE
 from tests.builders import bars_frame, weekday_driven_history
 
 
@@ -52,3 +53,19 @@ def test_ticker_forests_are_stored_in_small_row_groups(spark, tmp_path, monkeypa
     per_ticker.fit_ticker_forests(rows, spec, str(tmp_path))
     (stored,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert stored.num_rows == 400 and stored.num_row_groups >= 4
+
+
+def test_walking_forward_sizes_all_quarters_in_one_pass(spark, work, monkeypatch):
+    n_read, materialize = spark.sparkContext.accumulator(0), training.materialize
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        training, "materialize", lambda rows: materialize(rows).mapInArrow(count, rows.schema)
+    )
+    bars = bars_frame(spark, weekday_driven_history("A", 200))
+    training.walk_forward(bars, work.folder, RUN_DATE, 4, replace(NEXT_DAY_FOREST, min_rows=200))
+    assert n_read.value == 179
