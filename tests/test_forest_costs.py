@@ -5,15 +5,33 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.jobs import training
 from barsmith.models import in_task, per_ticker
 from barsmith.models.forest import NEXT_DAY_FOREST, Forest
+from barsmith.operators import features
+from barsmith.plans import models
 from barsmith.plans.workspace import RUN_DATE
 from tests.builders import bars_frame, weekday_driven_history
 
 
+@pytest.fixture
+def history_dir(spark, tmp_path) -> str:
+    bars = bars_frame(spark, weekday_driven_history("A", 500))
+    bars.write.parquet(str(tmp_path / "daily_bars.parquet"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def feature_builds(monkeypatch) -> list:
+    """The bars of every computation of the rolling features."""
+    builds, build = [], features.add_features
+    monkeypatch.setattr(features, "add_features", lambda bars: builds.append(bars) or build(bars))
+    return builds
+
+
 def test_tuning_grows_shared_trees_once_and_they_equal_an_own_fit(spark, work, monkeypatch):
     bars, fits, fit = bars_frame(spark, weekday_driven_history("A", 300)), [], Forest.fit
 
@@ -69,3 +87,9 @@ def test_walking_forward_sizes_all_quarters_in_one_pass(spark, work, monkeypatch
     bars = bars_frame(spark, weekday_driven_history("A", 200))
     training.walk_forward(bars, work.folder, RUN_DATE, 4, replace(NEXT_DAY_FOREST, min_rows=200))
     assert n_read.value == 179
+
+
+def test_scoring_after_a_fit_reuses_its_features(spark, history_dir, feature_builds):
+    scored = models.score_rows(spark, history_dir)
+    assert scored.where("probability BETWEEN 0 AND 1").count() == 480
+    assert len(feature_builds) == 1
