@@ -149,6 +149,10 @@ OPTIONS = {
     "end": {"help": "the last day to fetch", "type": date.fromisoformat},
     "days": {"help": "fetch this many days up to yesterday", "type": int},
     "cutoff": {"help": "the first day that the new model must not see", "type": date.fromisoformat},
+    "first_cutoff": {
+        "help": "if no model is stored, first store one trained up to this day",
+        "type": date.fromisoformat,
+    },
     "quarters": {"help": "how many finished quarters to score", "type": int},
     "tree_counts": {"help": "the numbers of trees to try", "type": int, "nargs": "+"},
     "depths": {"help": "the depths to try", "type": int, "nargs": "+"},

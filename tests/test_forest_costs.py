@@ -93,3 +93,10 @@ def test_scoring_after_a_fit_reuses_its_features(spark, history_dir, feature_bui
     scored = models.score_rows(spark, history_dir)
     assert scored.where("probability BETWEEN 0 AND 1").count() == 480
     assert len(feature_builds) == 1
+
+
+def test_both_forests_of_a_promotion_share_their_features(spark, history_dir, feature_builds):
+    compared = models.model_promotion_job(spark, history_dir)
+    served = "serving_probability = if(promoted, candidate_probability, incumbent_probability)"
+    assert compared.where(served).count() == 90
+    assert len(feature_builds) == 1
