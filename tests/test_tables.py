@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barsmith.jobs.loading import LoadReport, upsert_rows
@@ -37,6 +38,20 @@ def table(spark, work) -> Table:
     return bars
 
 
+@pytest.fixture
+def shuffled_writes(monkeypatch, capsys) -> list[bool]:
+    """For every Parquet write from now on, whether its rows pass through a shuffle."""
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, folder):
+        writer._df.explain()
+        shuffled.append("Exchange hashpartitioning" in capsys.readouterr().out)
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return shuffled
+
+
 def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(spark, table):
     december = {path for path in data_files(table) if "2023-12" in path.parent.name}
     for _ in range(2):
@@ -154,3 +169,13 @@ def test_rows_without_a_time_cannot_be_merged(spark, table):
 
 def test_larger_tables_get_shorter_periods():
     assert [period_for(size) for size in (10**6, 10**11, 10**14)] == ["year", "month", "day"]
+
+
+@pytest.mark.parametrize(("n_months", "is_shuffled"), [(2, False), (13, True)])
+def test_a_large_rewrite_is_shuffled_only_into_many_periods(
+    spark, table, tiny_tasks, shuffled_writes, n_months, is_shuffled
+):
+    rows = [("A", at(f"{2000 + year}-05-02"), 1.0, 2.0, 3.0) for year in range(n_months)]
+    table.replace(bars_frame(spark, rows))
+    assert shuffled_writes == [False, is_shuffled]
+    assert_same_rows(table.read(), rows)
