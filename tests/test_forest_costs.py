@@ -100,3 +100,10 @@ def test_both_forests_of_a_promotion_share_their_features(spark, history_dir, fe
     served = "serving_probability = if(promoted, candidate_probability, incumbent_probability)"
     assert compared.where(served).count() == 90
     assert len(feature_builds) == 1
+
+
+def test_a_reloaded_forest_is_checked_on_the_features_of_its_fit(
+    spark, history_dir, feature_builds
+):
+    check = models.save_and_load_model(spark, history_dir).first()
+    assert (check.rows_compared, check.rows_differing, len(feature_builds)) == (480, 0, 1)
