@@ -15,11 +15,12 @@ from barsmith.operators.feature_updates import (
     feature_changes,
     in_blocks,
     recompute_features,
+    rows_to_merge,
 )
 from barsmith.operators.features import feature_table
 from barsmith.operators.skew import JoinSide, join_side, lookup
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY
-from barsmith.session import materialize, measured
+from barsmith.session import materialize
 from barsmith.sources import layouts
 from barsmith.sources.tables import Table
 
@@ -69,10 +70,8 @@ def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[st
     blocks = index.update(at_midnight(touched))
     context = index.bars_in(join_side(blocks_around(index.table.read(), blocks)))
     recomputed = materialize(recompute_features(context, touched))
-    changes, observation = measured(
-        feature_changes(features.read_around(recomputed), recomputed, touched),
-        **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
-    )
-    features.upsert(changes, BAR_KEY, deleted=F.col("action") == "delete")
-    log.info("%s: rows per action: %s", features.name, observation.get)
-    return observation.get
+    changes = join_side(feature_changes(features.read_around(recomputed), recomputed, touched))
+    counts = dict.fromkeys(ACTIONS, 0) | dict(changes.rows.groupBy("action").count().collect())
+    features.upsert(rows_to_merge(recomputed, changes), BAR_KEY, deleted=F.col("deleted"))
+    log.info("%s: rows per action: %s", features.name, counts)
+    return counts

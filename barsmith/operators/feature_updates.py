@@ -20,7 +20,7 @@ from barsmith.operators.features import (
     is_scorable,
 )
 from barsmith.operators.series import running_total
-from barsmith.operators.skew import lookup, reusable, top_per_group
+from barsmith.operators.skew import JoinSide, lookup, reusable, top_per_group
 from barsmith.schemas import BAR_KEY
 
 # A bar, the twenty on which its long window of returns rests, and the last values before those.
@@ -97,27 +97,48 @@ def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
     marked = lookup(bars.withColumn("date", utc_date("timestamp")), changes, DAY_KEY).withColumn(
         "_changed", F.coalesce("_changed", F.when(F.isnotnull("close"), False))
     )
-    reach = histories(marked).derive(mark_reach, before=LONG_WINDOW, after=1, filled=["_changed"])
+    reach = histories(reusable(marked)).derive(
+        mark_reach, before=LONG_WINDOW, after=1, filled=["_changed"]
+    )
     affected = add_features(reach.rows).where("_in_reach")
     return affected.withColumn("target", next_day_label()).select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_changes(stored: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to insert, update or delete (``action``) to bring stored features up to date.
+    """The keys to insert, update or delete (``action``) to bring stored features up to date.
 
-    A ``touched`` day now has its one bar at midnight, so rows at any other time of it go.
+    A ``touched`` day now has its one bar at midnight, so rows at any other time of it go. Rows are
+    compared by a 64-bit hash of their values, so that those need not be shuffled.
     """
-    off_midnight = stored.where(micros_since_midnight("timestamp") > 0)
+    off_midnight = stored.select(*BAR_KEY).where(micros_since_midnight("timestamp") > 0)
     dated = off_midnight.withColumn("date", utc_date("timestamp"))
-    displaced = lookup(dated, touched, DAY_KEY, "left_semi").drop("date")
-    outdated = stored.join(recomputed, list(BAR_KEY), "left_semi").unionByName(displaced)
+    displaced = lookup(dated, touched, DAY_KEY, "left_semi")
 
-    values = F.struct(*[name for name in FEATURE_TABLE_COLUMNS if name not in BAR_KEY])
-    new = recomputed.where(is_scorable()).select(*BAR_KEY, values.alias("new"))
-    old = outdated.select(*BAR_KEY, values.alias("old"))
+    values = F.xxhash64(*[name for name in FEATURE_TABLE_COLUMNS if name not in BAR_KEY])
+    new = recomputed.select(*BAR_KEY, F.when(is_scorable(), values).alias("new"))
+    old = stored.select(*BAR_KEY, values.alias("old"))
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        new.join(old, list(BAR_KEY), "full")
+        new.join(old, list(BAR_KEY), "left")
         .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*BAR_KEY, "new.*", action.alias("action"))
+        .select(*BAR_KEY, action.alias("action"))
+        .unionByName(displaced.select(*BAR_KEY, F.lit("delete").alias("action")))
     )
+
+
+def rows_to_merge(recomputed: DataFrame, changes: JoinSide) -> DataFrame:
+    """The rows whose upsert makes the ``feature_changes``; those that are ``deleted`` only remove.
+
+    If the changes are too many to broadcast, all recomputed rows of their days are taken. Storing
+    some unchanged rows again costs less than shuffling all of them.
+    """
+    deleted = F.col("action") == "delete"
+    fresh = recomputed.where(is_scorable()).withColumn("date", utc_date("timestamp"))
+    if changes.can_broadcast:
+        fresh = lookup(fresh, changes, BAR_KEY, "left_semi")
+    else:
+        days = changes.rows.where(~deleted).select(utc_date("timestamp").alias("date")).distinct()
+        fresh = lookup(fresh, days, ["date"], "left_semi")
+    gone = changes.rows.where(deleted).select(*BAR_KEY, F.lit(True).alias("deleted"))
+    kept = fresh.select(*FEATURE_TABLE_COLUMNS, F.lit(False).alias("deleted"))
+    return kept.unionByName(gone, allowMissingColumns=True)

@@ -2,16 +2,18 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.jobs import refresh
-from barsmith.operators.feature_updates import latest_features
+from barsmith.operators.feature_updates import feature_changes, latest_features
 from barsmith.operators.features import ANALYSIS_FEATURES, add_features, feature_table
+from barsmith.operators.skew import BROADCAST_SETTING
 from barsmith.session import literal_frame
 from barsmith.sources import layouts
 from barsmith.streaming.bars import track_latest_features
 from barsmith.streaming.deliveries import undelivered
-from tests.builders import at, bars_frame, weekday_driven_history
+from tests.builders import at, bars_frame, data_files, weekday_driven_history
 from tests.compare import assert_same_rows
 
 SINCE = at("2025-06-25")
@@ -79,6 +81,35 @@ def test_refreshes_equal_a_rebuild_across_gaps_and_runs_of_null_closes(spark, mo
         assert_same_rows(features.read(), feature_table(bars.read()))
 
 
+def test_changes_are_found_without_carrying_the_features_along(spark):
+    history = weekday_driven_history("A", 30)
+    first, second, third = (F.col("timestamp") == bar[1] for bar in history[20:23])
+    rows = feature_table(bars_frame(spark, history))
+    stored = rows.where(~first).withColumn("target", F.when(~second, F.col("target")))
+    recomputed = rows.withColumn("open", F.when(~third, F.col("open")))
+    touched = literal_frame(spark, [], "ticker string, date date")
+    expected = [(*bar[:2], action) for bar, action in zip(history[20:], refresh.ACTIONS)]
+    changes = feature_changes(stored, recomputed, touched)
+    assert changes.columns == ["ticker", "timestamp", "action"]
+    assert_same_rows(changes, expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 500])
+def test_a_refresh_counts_its_changes_and_a_repeat_writes_nothing(spark, work, broadcast_bytes):
+    session, history = spark.newSession(), weekday_driven_history("A", 60)
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    bars = layouts.BARS.open(session, f"{work.namespace}.bars", "year")
+    bars.seed(bars_frame(session, history[:-1]))
+    features = layouts.FEATURES.beside(bars, "features")
+    staged = staged_frame(session, [(*history[25][:4], None), history[-1]])
+    counts = refresh.refresh_features(staged, bars, features)
+    assert counts == {"insert": 1, "update": 1, "delete": 20}
+    assert_same_rows(features.read(), feature_table(bars.read()))
+    before = data_files(features)
+    assert not any(refresh.refresh_features(staged, bars, features).values())
+    assert data_files(features) == before
+
+
 def test_a_stream_batch_reads_only_the_recent_weeks_of_its_tickers(spark, monthly, scanned):
     bars = monthly("bars", layouts.DELIVERED_BARS, weekday_driven_history("A", 900) + REVIVED)
     features = monthly("features", layouts.LATEST_FEATURES)

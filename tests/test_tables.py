@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barsmith.jobs.loading import LoadReport, upsert_rows
+from barsmith.operators.skew import BROADCAST_SETTING
 from barsmith.schemas import BAR_KEY
 from barsmith.sources import layouts
 from barsmith.sources.tables import Table, period_for, read_table, table_folder
@@ -179,3 +180,20 @@ def test_a_large_rewrite_is_shuffled_only_into_many_periods(
     table.replace(bars_frame(spark, rows))
     assert shuffled_writes == [False, is_shuffled]
     assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("time_column", ["day", None])
+def test_a_large_upsert_does_not_shuffle_the_rows_it_keeps(
+    spark, work, shuffled_writes, time_column
+):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 100_000)
+    table = Table(session, f"{work.namespace}.counts", "id bigint, day date, n int", time_column)
+    rows = session.range(0, 80_000, 1, 1).selectExpr("id", "date'2024-01-02' AS day", "0 AS n")
+    table.seed(rows.where("id < 70000"))
+    shuffled_writes.clear()
+    changed = "(id % 3 = 0 AND id < 40000 OR id >= 70000)"
+    table.upsert(rows.where(changed).withColumn("n", F.lit(1)), ["id"])
+    assert not shuffled_writes[0]
+    expected = rows.withColumn("n", F.expr(f"int({changed})"))
+    assert table.count() == 80_000 and expected.exceptAll(table.read()).isEmpty()
