@@ -17,7 +17,7 @@ from barsmith.operators.features import all_present, analysis_features
 from barsmith.operators.predictions import prediction_rows, return_by_day_of_month
 from barsmith.operators.uploads import LINE_KEY, normalize_names, refused_uploads, upload_features
 from barsmith.schemas import BAR_KEY
-from barsmith.session import materialize
+from barsmith.session import materialize, shuffles_released
 from barsmith.sources import files
 from barsmith.sources.tables import Table
 from barsmith.sources.text_formats import write_csv
@@ -137,5 +137,7 @@ def _fit_on_complete_rows(
 ) -> TrainedForest:
     """Rows that have every feature but no 0/1 target are not trained on, yet are scored."""
     target = F.when(F.col("target").isin(0, 1), F.col("target").cast("int")).alias("target")
-    complete = rows.where(all_present(spec.features)).select(*key, *carried, *spec.features, target)
-    return TrainedForest.fit(split_for_training(materialize(complete), key, spec), spec)
+    complete = rows.where(all_present(spec.features))
+    with shuffles_released(rows.sparkSession):
+        examples = materialize(complete.select(*key, *carried, *spec.features, target))
+        return TrainedForest.fit(split_for_training(examples, key, spec), spec)

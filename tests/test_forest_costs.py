@@ -1,14 +1,16 @@
 """Work and memory that the forest jobs must not spend."""
 
+import time
 import tracemalloc
 from dataclasses import replace
+from glob import glob
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.jobs import training
+from barsmith.jobs import analysis, training
 from barsmith.models import in_task, per_ticker
 from barsmith.models.forest import NEXT_DAY_FOREST, Forest
 from barsmith.operators import features
@@ -107,3 +109,18 @@ def test_a_reloaded_forest_is_checked_on_the_features_of_its_fit(
 ):
     check = models.save_and_load_model(spark, history_dir).first()
     assert (check.rows_compared, check.rows_differing, len(feature_builds)) == (480, 0, 1)
+
+
+@pytest.mark.parametrize("fit", [analysis.fit_same_day_forest, training.fit_next_day_forest])
+def test_a_fit_leaves_no_shuffle_files_behind(spark, fit):
+    def shuffle_files() -> set[str]:
+        disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for disk in disks.localDirsString() for file in glob(f"{disk}/*/shuffle_*")}
+
+    bars, before = bars_frame(spark, weekday_driven_history("A", 200)), shuffle_files()
+    trained = fit(bars, replace(NEXT_DAY_FOREST, n_trees=3, max_depth=2))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert trained.scores.count() == trained.metrics.n_train + trained.metrics.n_test

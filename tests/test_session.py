@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barsmith.session import materialize, shared_folder
+from barsmith.session import SHUFFLE_CLEANUP_SETTING, materialize, shared_folder, shuffles_released
 from tests.builders import local
 
 
@@ -28,3 +28,12 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     rows = materialize(spark.range(5))
     assert folder.is_relative_to(local(shared_folder(spark)))
     assert set(folder.iterdir()) - before and rows.count() == 5
+
+
+def test_shuffles_are_released_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = shuffles_released(spark), shuffles_released(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
