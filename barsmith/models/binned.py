@@ -115,6 +115,25 @@ class Tile:
         return cells
 
 
+class Scorer:
+    """A forest laid out once for all the rows that a task scores."""
+
+    def __init__(self, nodes: Nodes, n_features: int):
+        routes = [Route(nodes, tree, n_features) for tree in range(nodes.depth.searchsorted(1))]
+        self.trees = [(route, nodes.up_share[route.reached]) for route in routes]
+        self.n_cuts = _n_cuts(nodes)
+
+    def probability(self, bins: np.ndarray) -> np.ndarray:
+        """The mean over all trees of the share of class 1 in the leaf that each row reaches."""
+        total = np.zeros(len(bins))
+        for first in range(0, len(bins), TILE_ROWS):
+            tile = Tile(bins[first : first + TILE_ROWS], self.n_cuts)
+            rows, votes = np.arange(tile.n_rows), total[first : first + tile.n_rows]
+            for route, up_share in self.trees:
+                votes += _gather(up_share, tile.descend(route, rows, tile.enter(route)))
+        return total / len(self.trees)
+
+
 def record_type(n_features: int) -> np.dtype:
     """A training row: the hash from which its bootstrap draws follow, its class and its bins."""
     return np.dtype([("ticket", "<u8"), ("label", "u1"), ("bins", "u1", (n_features,))])
@@ -126,19 +145,6 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) ->
     return np.column_stack([own.searchsorted(column).astype(np.uint8) for column, own in pairs])
 
 
-def probability(nodes: Nodes, bins: np.ndarray) -> np.ndarray:
-    """The mean over all trees of the share of class 1 in the leaf that each row reaches."""
-    n_trees, total = nodes.depth.searchsorted(1), np.zeros(len(bins))
-    routes, n_cuts = [Route(nodes, tree, bins.shape[1]) for tree in range(n_trees)], _n_cuts(nodes)
-    for first in range(0, len(bins), TILE_ROWS):
-        tile = Tile(bins[first : first + TILE_ROWS], n_cuts)
-        rows, votes = np.arange(tile.n_rows), total[first : first + TILE_ROWS]
-        for route in routes:
-            places = tile.descend(route, rows, tile.enter(route))
-            votes += _gather(nodes.up_share[route.reached], places)
-    return total / n_trees
-
-
 def count_draws(
     records: np.ndarray,
     nodes: Nodes,

@@ -148,23 +148,23 @@ class PooledTrees:
         """The probability of class 1, given the columns that hold the features."""
         thresholds, nodes = self.thresholds, self.nodes._replace(tree=None, gain=None)
 
-        def score(batches: list[Sequence[pa.Array]]) -> pa.Array:
+        def score(scorer: binned.Scorer, batches: list[Sequence[pa.Array]]) -> pa.Array:
             values = [pa.chunked_array(parts).to_numpy() for parts in zip(*batches)]
-            return pa.array(binned.probability(nodes, binned.to_bins(values, thresholds)))
+            return pa.array(scorer.probability(binned.to_bins(values, thresholds)))
 
         # Every tree costs some fixed time per call, so Spark's batches are joined into full tiles.
         @F.arrow_udf("double")
         def forest_probability(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            held, n_held = [], 0
+            scorer, held, n_held = binned.Scorer(nodes, len(thresholds)), [], 0
             for batch in batches:
                 columns = batch if isinstance(batch, tuple) else (batch,)
                 if held and n_held + len(columns[0]) > binned.TILE_ROWS:
-                    yield score(held)
+                    yield score(scorer, held)
                     held, n_held = [], 0
                 held.append(columns)
                 n_held += len(columns[0])
             if held:
-                yield score(held)
+                yield score(scorer, held)
 
         return forest_probability(*[F.col(name).cast("double") for name in features])
 

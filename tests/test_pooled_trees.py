@@ -129,3 +129,12 @@ def test_a_forest_stored_by_spark_ml_still_loads_and_scores_the_same(spark, work
     theirs = model.transform(rows).select(*SPEC.features, vector_to_array("probability").alias("p"))
     assert loaded.score(theirs).where("abs(probability - p[1]) < 1e-12").count() == 600
     assert loaded.model.importances() == pytest.approx(model.featureImportances.toArray())
+
+
+def test_a_scoring_task_lays_out_each_tree_once(spark, monkeypatch):
+    forest = Forest.fit(noisy_rows(spark, 500), replace(SPEC, max_depth=2))
+    n_routes, route = spark.sparkContext.accumulator(0), binned.Route
+    monkeypatch.setattr(binned, "Route", lambda *tree: n_routes.add(1) or route(*tree))
+    scored = forest.score(noisy_rows(spark, 150_000))
+    assert scored.agg(F.count("probability")).first()[0] == 150_000
+    assert n_routes.value == SPEC.n_trees
