@@ -15,16 +15,18 @@ BIN_BITS = 8
 MAX_BINS = 2**BIN_BITS
 # No bin lies above this cut.
 NEVER = MAX_BINS - 1
-# The rows that are handled together, few enough to stay in the processor's cache.
-TILE_ROWS = 32_768
+# The rows that are counted together, many for each time that a tree's counts are fetched.
+TILE_ROWS = 131_072
+# The rows that are scored together, few enough to stay in the processor's cache.
+SCORING_ROWS = 32_768
 # Down to this depth, a bit set of rows for every node is cheaper than a step for every row.
-BIT_SET_LEVELS = 8
+BIT_SET_LEVELS = 7
 
 DRAW_BITS = 16
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(10)])
-POISSON = _POISSON_CDF.searchsorted((np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype("u4")
+POISSON = _POISSON_CDF.searchsorted((np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype("u1")
 # A tree does not draw the rows whose luck is below this.
-LEAST_LUCK = np.uint64(int(POISSON.searchsorted(1)) << (64 - DRAW_BITS))
+LEAST_LUCK = int(POISSON.searchsorted(1))
 
 # This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,18 +104,12 @@ class Tile:
         """The places of some rows in ``route.reached``, given those in ``route.upper``."""
         places = places.astype(np.intp)
         for features, jumps in route.steps:
-            bins = self.bins(features, rows, places)
-            bins += _gather(jumps, places)
-            places = np.right_shift(bins, BIN_BITS, out=bins)
+            bins = _pick(self.columns, features, rows, places)
+            places = _gather(jumps, places)
+            places += bins
+            places >>= BIN_BITS
         return places
 
-    def bins(self, features: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The bin of each row in the one of ``features`` that belongs to its place."""
-        cells = _gather(features * self.columns.shape[1], places)
-        cells += rows
-        cells[:] = _gather(self.columns, cells)
-        return cells
-
 
 class Scorer:
     """A forest laid out once for all the rows that a task scores."""
@@ -126,8 +122,8 @@ class Scorer:
     def probability(self, bins: np.ndarray) -> np.ndarray:
         """The mean over all trees of the share of class 1 in the leaf that each row reaches."""
         total = np.zeros(len(bins))
-        for first in range(0, len(bins), TILE_ROWS):
-            tile = Tile(bins[first : first + TILE_ROWS], self.n_cuts)
+        for first in range(0, len(bins), SCORING_ROWS):
+            tile = Tile(bins[first : first + SCORING_ROWS], self.n_cuts)
             rows, votes = np.arange(tile.n_rows), total[first : first + tile.n_rows]
             for route, up_share in self.trees:
                 votes += _gather(up_share, tile.descend(route, rows, tile.enter(route)))
@@ -161,7 +157,7 @@ def count_draws(
     n_growing, n_tries = tried.shape
     (n_features,), n_cuts = records.dtype["bins"].shape, _n_cuts(nodes)
     # Rows that end in a leaf of the upper levels are dropped; a spare slot takes the lower ones.
-    counts = np.zeros((n_tries, n_growing + 1, 2, n_bins), POISSON.dtype)
+    counts = np.zeros((n_tries, n_growing + 1, 2, n_bins), np.uint32)
     slot, asked = np.full(len(nodes.tree), n_growing), np.zeros((n_tries, len(nodes.tree)), np.intp)
     slot[growing], asked[:, growing] = np.arange(n_growing), tried.T
 
@@ -170,27 +166,30 @@ def count_draws(
         route = Route(nodes, tree, n_features)
         upper, places = np.unique(route.upper, return_index=True)
         ended = places[(nodes.cut[upper] == NEVER) & (slot[upper] == n_growing)]
-        slots = slot[route.reached] * 2 * n_bins
+        slots = (slot[route.reached] * 2 * n_bins).astype(np.min_scalar_type(counts.size))
         trees.append((multipliers[tree], route, ended, slots, asked[:, route.reached]))
 
     for first in range(0, len(records), TILE_ROWS):
         some = records[first : first + TILE_ROWS]
-        some = some.take(some["label"].argsort(kind="stable"))
         tile, tickets = Tile(some["bins"], n_cuts), some["ticket"].copy()
-        n_down = some["label"].searchsorted(1)
+        # Per feature, where each row belongs among a node's counts by class and bin.
+        cells = tile.columns[:, : len(some)] + some["label"].astype(np.uint16) * np.uint16(n_bins)
+        cells = cells.astype(np.min_scalar_type(2 * n_bins - 1))
         for multiplier, route, ended, slots, attempts in trees:
-            luck, places = tickets * multiplier, tile.enter(route)
+            luck, places = _luck(tickets, multiplier), tile.enter(route)
             rows = np.flatnonzero((luck >= LEAST_LUCK) & ~tile.is_at(ended))
-            luck = _gather(luck, rows)
-            luck >>= np.uint64(64 - DRAW_BITS)
-            draws = _gather(POISSON, luck.view(np.int64))
+            draws = _gather(POISSON, _gather(luck, rows)).astype(counts.dtype)
+            if len(slots) == 1:
+                # At a root all rows try the same features, so none has to look up its own.
+                for own, feature in zip(counts, attempts[:, 0]):
+                    found = _gather(cells[feature], rows).astype(np.intp)
+                    np.add.at(own.ravel()[slots[0] :], found, draws)
+                continue
             places = tile.descend(route, rows, _gather(places, rows))
             starts = _gather(slots, places)
-            starts[rows.searchsorted(n_down) :] += n_bins
             for own, features in zip(counts, attempts):
-                cells = tile.bins(features, rows, places)
-                cells += starts
-                np.add.at(own.ravel(), cells, draws)
+                found = starts + _pick(cells, features, rows, places)
+                np.add.at(own.ravel(), found.astype(np.intp), draws)
     return counts.swapaxes(0, 1)[:-1]
 
 
@@ -216,6 +215,21 @@ def best_cuts(counts: np.ndarray, weights: np.ndarray, min_leaf: int) -> list[np
     return [attempt, cut, gain[node, attempt, cut], *sides]
 
 
+def _luck(tickets: np.ndarray, multiplier: np.uint64) -> np.ndarray:
+    """Each row's place in ``POISSON`` for one tree: the leading bits of a product."""
+    products = (tickets * multiplier).astype("<u8", copy=False)
+    return products.view(f"<u{DRAW_BITS // 8}").reshape(len(tickets), -1)[:, -1].copy()
+
+
+def _pick(
+    columns: np.ndarray, features: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The entry of each row in the column of the one of ``features`` that belongs to its place."""
+    entries = _gather(features * columns.shape[1], places)
+    entries += rows
+    return _gather(columns, entries)
+
+
 def _n_cuts(nodes: Nodes) -> int:
     return int(nodes.cut.max(where=nodes.cut != NEVER, initial=-1)) + 1
 

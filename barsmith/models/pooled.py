@@ -158,7 +158,7 @@ class PooledTrees:
             scorer, held, n_held = binned.Scorer(nodes, len(thresholds)), [], 0
             for batch in batches:
                 columns = batch if isinstance(batch, tuple) else (batch,)
-                if held and n_held + len(columns[0]) > binned.TILE_ROWS:
+                if held and n_held + len(columns[0]) > binned.SCORING_ROWS:
                     yield score(scorer, held)
                     held, n_held = [], 0
                 held.append(columns)

@@ -138,3 +138,31 @@ def test_a_scoring_task_lays_out_each_tree_once(spark, monkeypatch):
     scored = forest.score(noisy_rows(spark, 150_000))
     assert scored.agg(F.count("probability")).first()[0] == 150_000
     assert n_routes.value == SPEC.n_trees
+
+
+def test_a_root_looks_up_one_value_per_row_for_each_feature(monkeypatch):
+    (nodes, growing), records, gather = lopsided_tree(0), random_records(3000), binned._gather
+    looked_up = []
+    monkeypatch.setattr(binned, "_gather", lambda *given: looked_up.append(1) or gather(*given))
+
+    def look_ups(tried: list[int]) -> int:
+        looked_up.clear()
+        binned.count_draws(records, nodes, growing, np.array([tried]), np.uint64([77]), 256)
+        return len(looked_up)
+
+    assert look_ups([1, 2, 3]) == look_ups([1]) + 2
+
+
+@pytest.mark.parametrize("depth", [0, 1])
+@pytest.mark.parametrize("n_bins", [2, 14, 32, 128, 129])
+def test_narrow_numbers_count_right_for_any_number_of_bins(n_bins, depth):
+    (nodes, growing), records = lopsided_tree(depth), random_records(3000)
+    nodes.cut[:depth], records["bins"] = n_bins // 3, records["bins"] % n_bins
+    tried = np.array([[1, 2, 3], [3, 0, 1]])[: len(growing)]
+    counts = binned.count_draws(records, nodes, growing, tried, np.uint64([77]), n_bins)
+    expected = np.zeros((*tried.shape, 2, n_bins), int)
+    for ticket, label, bins in records:
+        place = walk(nodes, 0, bins) - growing[0]
+        draws = binned.POISSON[int(ticket) * 77 % 2**64 >> 64 - binned.DRAW_BITS]
+        expected[place, [0, 1, 2], label, bins[tried[place]]] += draws
+    np.testing.assert_equal(counts, expected)
