@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
@@ -53,6 +54,18 @@ def weekday_driven_history(ticker: str, length: int, rises: bool = True) -> list
     return rows
 
 
+def watched(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them have been read so far."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def local(location: str) -> Path:
     return Path(urlparse(location).path)
 

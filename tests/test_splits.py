@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import splits
 from barsmith.plans.models import random_split
+from tests.builders import watched
 from tests.compare import assert_same_rows
 
 THIRTY_PERCENT = Fraction(3, 10)
@@ -65,3 +66,16 @@ def test_the_draw_favours_no_ticker_or_year(spark, medium_dir):
     for groups in (rows.ticker, rows.timestamp.dt.year):
         shares = is_test.groupby(groups).agg(["size", "mean"]).query("size >= 1000")
         assert len(shares) and shares["mean"].between(0.15, 0.25).all()
+
+
+@pytest.mark.parametrize("final_rows", [1, 3, 5000])
+def test_two_passes_find_the_cutoffs_of_all_classes(spark, monkeypatch, final_rows):
+    monkeypatch.setattr(splits, "FINAL_SEARCH_ROWS", final_rows)
+    target = F.expr("if(id < 20, 3, id % 3)")
+    rows, n_read = watched(spark.range(9000).withColumn("target", target))
+    split = splits.holdout_split(rows, ["id"], THIRTY_PERCENT, "target")
+    assert (n_read.value, split.n_test) == (2 * 9000, 2700)
+    for label, quota in split.test_sizes.items():
+        own = F.col("target") == label
+        first = rows.where(own).orderBy(splits.lottery(["id"])).limit(quota)
+        assert_same_rows(split.test.where(own).drop("subset"), first)
