@@ -16,7 +16,7 @@ from barsmith.models.forest import NEXT_DAY_FOREST, Forest
 from barsmith.operators import features
 from barsmith.plans import models
 from barsmith.plans.workspace import RUN_DATE
-from tests.builders import bars_frame, weekday_driven_history
+from tests.builders import bars_frame, watched, weekday_driven_history
 
 
 @pytest.fixture
@@ -124,3 +124,19 @@ def test_a_fit_leaves_no_shuffle_files_behind(spark, fit):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert trained.scores.count() == trained.metrics.n_train + trained.metrics.n_test
+
+
+@pytest.mark.parametrize("copies", [1, 7])
+def test_a_fit_takes_the_class_sizes_from_its_split(spark, copies):
+    distinct = spark.range(203).selectExpr("id", "sin(id) AS wave", "int(id % 3 = 0) AS target")
+    rows, n_read = watched(distinct.crossJoin(spark.range(copies).select()))
+    spec = replace(NEXT_DAY_FOREST, features=("wave",), n_trees=3, max_depth=2)
+    split = training.split_for_training(rows, ["id"], spec)
+
+    n_read.value = 0
+    counted = Forest.fit(split.train, spec)
+    read_when_counting, n_read.value = n_read.value, 0
+    told = training.TrainedForest.fit(split, spec).forest
+    assert n_read.value == read_when_counting - 203 * copies
+    assert told.manifest == counted.manifest
+    np.testing.assert_equal(told.model.nodes, counted.model.nodes)
