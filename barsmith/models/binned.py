@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 BIN_BITS = 8
@@ -141,6 +142,12 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) ->
     return np.column_stack([own.searchsorted(column).astype(np.uint8) for column, own in pairs])
 
 
+def lists_to_bins(rows: pa.ListArray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
+    """``to_bins`` for rows that hold their features as one list. Null counts as NaN."""
+    values = rows.flatten().to_numpy(zero_copy_only=False)
+    return to_bins(values.reshape(len(rows), len(thresholds)).T, thresholds)
+
+
 def count_draws(
     records: np.ndarray,
     nodes: Nodes,

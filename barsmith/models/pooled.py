@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.models import binned
 from barsmith.models.binned import NEVER, Nodes
+from barsmith.models.columns import feature_array
 from barsmith.session import literal_frame, materialize
 
 if TYPE_CHECKING:
@@ -148,25 +149,24 @@ class PooledTrees:
         """The probability of class 1, given the columns that hold the features."""
         thresholds, nodes = self.thresholds, self.nodes._replace(tree=None, gain=None)
 
-        def score(scorer: binned.Scorer, batches: list[Sequence[pa.Array]]) -> pa.Array:
-            values = [pa.chunked_array(parts).to_numpy() for parts in zip(*batches)]
-            return pa.array(scorer.probability(binned.to_bins(values, thresholds)))
+        def score(scorer: binned.Scorer, batches: list[pa.Array]) -> pa.Array:
+            bins = [binned.lists_to_bins(batch, thresholds) for batch in batches]
+            return pa.array(scorer.probability(np.concatenate(bins)))
 
         # Every tree costs some fixed time per call, so Spark's batches are joined into full tiles.
         @F.arrow_udf("double")
-        def forest_probability(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        def forest_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer, held, n_held = binned.Scorer(nodes, len(thresholds)), [], 0
             for batch in batches:
-                columns = batch if isinstance(batch, tuple) else (batch,)
-                if held and n_held + len(columns[0]) > binned.SCORING_ROWS:
+                if held and n_held + len(batch) > binned.SCORING_ROWS:
                     yield score(scorer, held)
                     held, n_held = [], 0
-                held.append(columns)
-                n_held += len(columns[0])
+                held.append(batch)
+                n_held += len(batch)
             if held:
                 yield score(scorer, held)
 
-        return forest_probability(*[F.col(name).cast("double") for name in features])
+        return forest_probability(feature_array(features))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's impurity reduction, averaged over the trees with any."""
@@ -200,17 +200,20 @@ def _blocks(examples: DataFrame, thresholds: list[np.ndarray], n_rows: int) -> D
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ticket, label, *values = (part.to_numpy(zero_copy_only=False) for part in batch.columns)
-            records = np.empty(len(batch), binned.record_type(len(values)))
-            records["ticket"], records["label"] = ticket.view(np.uint64), label
-            records["bins"] = binned.to_bins(values, thresholds)
+            ticket, label, values = batch.columns
+            records = np.empty(len(batch), binned.record_type(len(thresholds)))
+            records["ticket"] = ticket.to_numpy().view(np.uint64)
+            records["label"] = label.to_numpy()
+            records["bins"] = binned.lists_to_bins(values, thresholds)
             blocks = np.split(records, range(ROWS_PER_BLOCK, len(records), ROWS_PER_BLOCK))
             yield pa.record_batch([[block.tobytes() for block in blocks]], ["records"])
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows / MAX_ROWS_PER_FIT_TASK / cores)
     n_tasks = min(waves * cores, math.ceil(n_rows / MIN_ROWS_PER_FIT_TASK))
-    return materialize(examples.mapInArrow(pack, "records binary").repartition(n_tasks))
+    # Spark measures every Arrow column anew after each row, so the features travel as one.
+    narrow = examples.select("_ticket", "target", feature_array(examples.columns[2:]).alias("x"))
+    return materialize(narrow.mapInArrow(pack, "records binary").repartition(n_tasks))
 
 
 def _find_cuts(

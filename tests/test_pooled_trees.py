@@ -166,3 +166,21 @@ def test_narrow_numbers_count_right_for_any_number_of_bins(n_bins, depth):
         draws = binned.POISSON[int(ticket) * 77 % 2**64 >> 64 - binned.DRAW_BITS]
         expected[place, [0, 1, 2], label, bins[tried[place]]] += draws
     np.testing.assert_equal(counts, expected)
+
+
+def test_the_features_of_a_fit_reach_python_as_one_column(spark, monkeypatch):
+    rows = noisy_rows(spark, 300).withColumn("b", F.when(F.col("id") % 7 > 0, F.col("b")))
+    widths, map_in_arrow = [], type(rows).mapInArrow
+
+    def recording_map(given, *mapping):
+        widths.append(len(given.columns))
+        return map_in_arrow(given, *mapping)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recording_map)
+    forest = Forest.fit(rows, replace(SPEC, max_depth=3))
+    assert max(widths) == 3
+
+    nodes, scored = forest.model.nodes, forest.score(rows).toArrow().to_pandas()
+    bins = binned.to_bins([scored[name] for name in SPEC.features], forest.model.thresholds)
+    leaves = [[walk(nodes, tree, row) for tree in range(SPEC.n_trees)] for row in bins]
+    assert scored.probability.tolist() == pytest.approx(nodes.up_share[leaves].mean(axis=1))
