@@ -53,14 +53,20 @@ class Route:
     """The cuts of one tree, laid out once for all the tiles that are sent down it.
 
     A row has a place at each level. ``upper`` is the node of each place below the levels that use
-    bit sets, and ``reached`` that of each place below all levels.
+    bit sets, and ``reached`` that of each place below all levels. A leaf gives up its bit set;
+    ``held`` are the places in ``upper`` that still have one.
     """
 
     def __init__(self, nodes: Nodes, tree: int, n_features: int):
         reached, self.bit_sets, self.steps = np.array([tree]), [], []
+        self.held = np.array([0])
         for _ in range(min(nodes.depth[-1], BIT_SET_LEVELS)):
             cut, child = nodes.cut[reached], nodes.child[reached]
-            self.bit_sets.append((cut + 1) % MAX_BINS * n_features + nodes.feature[reached])
+            is_cut = cut[self.held] != NEVER
+            places = self.held[is_cut]
+            asked = cut[places] * n_features + nodes.feature[reached[places]]
+            self.bit_sets.append((None if is_cut.all() else np.flatnonzero(is_cut), asked))
+            self.held = np.concatenate([places, places + len(reached)])
             reached = np.concatenate([child, child + (cut != NEVER)])
         self.upper = reached
         for _ in range(BIT_SET_LEVELS, nodes.depth[-1]):
@@ -79,7 +85,7 @@ class Tile:
     def __init__(self, bins: np.ndarray, n_cuts: int):
         self.n_rows = len(bins)
         self.columns = np.pad(bins, [(0, -len(bins) % 64), (0, 0)]).T.copy()
-        above = [np.packbits(self.columns > cut, axis=1) for cut in (NEVER, *range(n_cuts))]
+        above = [np.packbits(self.columns > cut, axis=1) for cut in range(max(n_cuts, 1))]
         self.above = np.concatenate(above).view(np.uint64)
         self.members = np.empty((2**BIT_SET_LEVELS, self.above.shape[1]), np.uint64)
 
@@ -87,17 +93,19 @@ class Tile:
         """Each row's place in ``route.upper``."""
         places = np.zeros(self.n_rows, np.uint8)
         self.members[0] = ~np.uint64(0)
-        for asked in route.bit_sets:
+        for level, (kept, asked) in enumerate(route.bit_sets):
             width = len(asked)
             left, right = self.members[:width], self.members[width : 2 * width]
+            if kept is not None:
+                left[:] = self.members[kept]
             self.above.take(asked, axis=0, out=right, mode="clip")
             right &= left
             left ^= right
-            places += self.is_at(slice(width, 2 * width)).view(np.uint8) * np.uint8(width)
+            places += self.is_at(slice(width, 2 * width)).view(np.uint8) * np.uint8(2**level)
         return places
 
     def is_at(self, places: np.ndarray | slice) -> np.ndarray:
-        """Whether each row is at one of these places of the route that was entered last."""
+        """Whether each row is at one of these ``held`` places of the route entered last."""
         united = np.bitwise_or.reduce(self.members[places])
         return np.unpackbits(united.view(np.uint8), count=self.n_rows).view(bool)
 
@@ -171,10 +179,10 @@ def count_draws(
     trees = []
     for tree in np.unique(nodes.tree[growing]):
         route = Route(nodes, tree, n_features)
-        upper, places = np.unique(route.upper, return_index=True)
-        ended = places[(nodes.cut[upper] == NEVER) & (slot[upper] == n_growing)]
+        held = route.upper[route.held]
+        going_on = np.flatnonzero((nodes.cut[held] != NEVER) | (slot[held] != n_growing))
         slots = (slot[route.reached] * 2 * n_bins).astype(np.min_scalar_type(counts.size))
-        trees.append((multipliers[tree], route, ended, slots, asked[:, route.reached]))
+        trees.append((multipliers[tree], route, going_on, slots, asked[:, route.reached]))
 
     for first in range(0, len(records), TILE_ROWS):
         some = records[first : first + TILE_ROWS]
@@ -182,9 +190,12 @@ def count_draws(
         # Per feature, where each row belongs among a node's counts by class and bin.
         cells = tile.columns[:, : len(some)] + some["label"].astype(np.uint16) * np.uint16(n_bins)
         cells = cells.astype(np.min_scalar_type(2 * n_bins - 1))
-        for multiplier, route, ended, slots, attempts in trees:
+        for multiplier, route, going_on, slots, attempts in trees:
             luck, places = _luck(tickets, multiplier), tile.enter(route)
-            rows = np.flatnonzero((luck >= LEAST_LUCK) & ~tile.is_at(ended))
+            is_counted = luck >= LEAST_LUCK
+            if len(going_on) < len(route.upper):
+                is_counted &= tile.is_at(going_on)
+            rows = np.flatnonzero(is_counted)
             draws = _gather(POISSON, _gather(luck, rows)).astype(counts.dtype)
             if len(slots) == 1:
                 # At a root all rows try the same features, so none has to look up its own.

@@ -184,3 +184,11 @@ def test_the_features_of_a_fit_reach_python_as_one_column(spark, monkeypatch):
     bins = binned.to_bins([scored[name] for name in SPEC.features], forest.model.thresholds)
     leaves = [[walk(nodes, tree, row) for tree in range(SPEC.n_trees)] for row in bins]
     assert scored.probability.tolist() == pytest.approx(nodes.up_share[leaves].mean(axis=1))
+
+
+def test_leaves_take_no_bit_sets_on_the_levels_below_them():
+    (nodes, _), bins = lopsided_tree(6), random_records(500)["bins"]
+    route, tile = binned.Route(nodes, 0, 4), binned.Tile(bins, binned.NEVER)
+    tile.members[:] = 12345
+    assert route.upper[tile.enter(route)].tolist() == [walk(nodes, 0, row) for row in bins]
+    assert (tile.members[2:] == 12345).all()
