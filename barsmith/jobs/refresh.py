@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import midnight
 from barsmith.jobs.loading import upsert_staged
 from barsmith.operators import daysets
-from barsmith.operators.bars import DAY_KEY, at_midnight, dated_deliveries
 from barsmith.operators.feature_updates import (
     blocks_around,
     count_complete,
@@ -20,7 +19,6 @@ from barsmith.operators.feature_updates import (
 from barsmith.operators.features import feature_table
 from barsmith.operators.skew import JoinSide, join_side, lookup
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY
-from barsmith.session import materialize
 from barsmith.sources import layouts
 from barsmith.sources.tables import Table
 
@@ -32,27 +30,28 @@ ACTIONS = ("insert", "update", "delete")
 class BarIndex:
     """Where each ticker's bars lie, kept as ``<features>_index`` by the job that maintains those.
 
-    It is built once from the whole bar table. From then on, that table must change only through
-    the same job, as it must for the features themselves to stay right.
+    The first update builds it from the whole bar table. From then on, that table must change only
+    through the same job, as it must for the features themselves to stay right.
     """
 
     def __init__(self, bars: Table, features: Table):
         self.bars, self.table = bars, layouts.BAR_INDEX.beside(features, "index")
-        if self.table.is_new:
-            self.table.seed(count_complete(bars.read()))
 
     def update(self, changed: DataFrame) -> DataFrame:
-        """Recount the blocks in which these bars lie, and return those blocks."""
-        touched = join_side(in_blocks(changed).select(daysets.KEY).distinct())
-        self.table.upsert(count_complete(self.bars_in(touched)), daysets.KEY)
+        """Recount the blocks in which these bars lie, and return the day set of the bars."""
+        touched = join_side(daysets.of_bars(changed))
+        if self.table.is_new:
+            self.table.seed(count_complete(self.bars.read()))
+        else:
+            self.table.upsert(count_complete(self.bars_in(touched)), daysets.KEY)
         return touched.rows
 
     def bars_in(self, blocks: JoinSide) -> DataFrame:
-        """The bars of some tickers' blocks. No other period of the table is read."""
+        """The bars of some tickers' blocks, with the blocks' columns. No other period is read."""
         calendar = blocks.rows.select("block").distinct()
         days = daysets.to_dates(calendar.withColumn("days", F.lit(2**daysets.BLOCK_DAYS - 1)))
         stored = self.bars.read_around(days.select(midnight("date").alias("timestamp")))
-        return lookup(in_blocks(stored), blocks, daysets.KEY, "left_semi").select(*BAR_COLUMNS)
+        return lookup(in_blocks(stored.select(*BAR_COLUMNS)), blocks, daysets.KEY, "inner")
 
 
 def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[str, int]:
@@ -64,13 +63,12 @@ def refresh_features(staged: DataFrame, bars: Table, features: Table) -> dict[st
     if features.is_new:
         features.seed(feature_table(bars.read()))
     index = BarIndex(bars, features)
-    upsert_staged(staged, bars)
+    load = upsert_staged(staged, bars)
 
-    touched = materialize(dated_deliveries(staged).select(*DAY_KEY).distinct())
-    blocks = index.update(at_midnight(touched))
-    context = index.bars_in(join_side(blocks_around(index.table.read(), blocks)))
-    recomputed = materialize(recompute_features(context, touched))
-    changes = join_side(feature_changes(features.read_around(recomputed), recomputed, touched))
+    touched = index.update(load.written)
+    context = index.bars_in(join_side(blocks_around(index.table.read(), touched)))
+    recomputed, figures = features.stage(recompute_features(context))
+    changes = join_side(feature_changes(features.read(figures["periods"]), recomputed, touched))
     counts = dict.fromkeys(ACTIONS, 0) | dict(changes.rows.groupBy("action").count().collect())
     features.upsert(rows_to_merge(recomputed, changes), BAR_KEY, deleted=F.col("deleted"))
     log.info("%s: rows per action: %s", features.name, counts)

@@ -4,13 +4,12 @@ Windows count bars, so the calendar cannot say how far a change reaches. A small
 number of complete bars that each ticker has in each block of days.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import micros_since_midnight, utc_date
 from barsmith.functions.indicators import last_known, next_day_label
 from barsmith.operators import daysets
-from barsmith.operators.bars import DAY_KEY
 from barsmith.operators.features import (
     ANALYSIS_FEATURES,
     FEATURE_TABLE_COLUMNS,
@@ -21,7 +20,8 @@ from barsmith.operators.features import (
 )
 from barsmith.operators.series import running_total
 from barsmith.operators.skew import JoinSide, lookup, reusable, top_per_group
-from barsmith.schemas import BAR_KEY
+from barsmith.schemas import BAR_COLUMNS, BAR_KEY
+from barsmith.session import materialize_counted
 
 # A bar, the twenty on which its long window of returns rests, and the last values before those.
 CONTEXT_BARS = LONG_WINDOW + 2
@@ -40,7 +40,10 @@ def count_complete(bars: DataFrame) -> DataFrame:
 
 
 def blocks_around(index: DataFrame, touched: DataFrame) -> DataFrame:
-    """The ``touched`` blocks, and as many on either side as it takes to hold their context."""
+    """The day set ``touched``, and as many blocks on either side as it takes to hold its context.
+
+    The blocks that are only context have null for their ``days``.
+    """
     own = lookup(index, touched.select("ticker").distinct(), ["ticker"], "left_semi")
     marked = own.join(touched.withColumn("touched", F.lit(True)), daysets.KEY, "left")
     is_near = F.col("touched")
@@ -51,7 +54,7 @@ def blocks_around(index: DataFrame, touched: DataFrame) -> DataFrame:
         between = F.col("passed") - F.col("n_complete") - last_known("at_touch", blocks)
         marked = marked.withColumn(side, between < CONTEXT_BARS)
         is_near |= F.col(side)
-    return marked.where(is_near).select(daysets.KEY)
+    return marked.where(is_near).select(*daysets.KEY, "days")
 
 
 def newest_blocks(index: DataFrame, touched: DataFrame) -> DataFrame:
@@ -81,10 +84,10 @@ def latest_features(bars: DataFrame) -> DataFrame:
     return newest.select(*BAR_KEY, *ANALYSIS_FEATURES, is_scorable().alias("scorable"))
 
 
-def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
+def recompute_features(bars: DataFrame) -> DataFrame:
     """The features and target of every bar that a change may affect, scorable or not.
 
-    ``touched`` lists each changed ``ticker`` and ``date`` once. A change reaches the bar before it,
+    Each bar comes with the changed ``days`` of its block. A change reaches the bar before it,
     whose target looks ahead, the null closes that carry its close on, and a long window beyond.
     """
 
@@ -93,10 +96,8 @@ def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
         in_reach = F.bool_or("_carried").over(history.rowsBetween(-LONG_WINDOW, 1))
         return rows.withColumn("_in_reach", in_reach)
 
-    changes = touched.withColumn("_changed", F.lit(True))
-    marked = lookup(bars.withColumn("date", utc_date("timestamp")), changes, DAY_KEY).withColumn(
-        "_changed", F.coalesce("_changed", F.when(F.isnotnull("close"), False))
-    )
+    changed = F.when(_is_touched(), True).when(F.isnotnull("close"), False)
+    marked = bars.select(*BAR_COLUMNS, changed.alias("_changed"))
     reach = histories(reusable(marked)).derive(
         mark_reach, before=LONG_WINDOW, after=1, filled=["_changed"]
     )
@@ -107,24 +108,29 @@ def recompute_features(bars: DataFrame, touched: DataFrame) -> DataFrame:
 def feature_changes(stored: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
     """The keys to insert, update or delete (``action``) to bring stored features up to date.
 
-    A ``touched`` day now has its one bar at midnight, so rows at any other time of it go. Rows are
-    compared by a 64-bit hash of their values, so that those need not be shuffled.
+    Each day of the day set ``touched`` now has its one bar at midnight, so rows at any other time
+    of it go. Rows are compared by a 64-bit hash of their values, so those need not be shuffled.
     """
-    off_midnight = stored.select(*BAR_KEY).where(micros_since_midnight("timestamp") > 0)
-    dated = off_midnight.withColumn("date", utc_date("timestamp"))
-    displaced = lookup(dated, touched, DAY_KEY, "left_semi")
-
     values = F.xxhash64(*[name for name in FEATURE_TABLE_COLUMNS if name not in BAR_KEY])
     new = recomputed.select(*BAR_KEY, F.when(is_scorable(), values).alias("new"))
     old = stored.select(*BAR_KEY, values.alias("old"))
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
+    changes = (
         new.join(old, list(BAR_KEY), "left")
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(*BAR_KEY, action.alias("action"))
-        .unionByName(displaced.select(*BAR_KEY, F.lit("delete").alias("action")))
     )
 
+    off_midnight, n_off_midnight = materialize_counted(
+        stored.select(*BAR_KEY).where(micros_since_midnight("timestamp") > 0)
+    )
+    if not n_off_midnight:
+        return changes
+    displaced = lookup(in_blocks(off_midnight), touched, daysets.KEY, "inner").where(_is_touched())
+    deletions = displaced.select(*BAR_KEY, F.lit("delete").alias("action"))
+    # These are few, and should not add a task for each stored file to every later step.
+    return changes.unionByName(deletions.hint("rebalance"))
+
 
 def rows_to_merge(recomputed: DataFrame, changes: JoinSide) -> DataFrame:
     """The rows whose upsert makes the ``feature_changes``; those that are ``deleted`` only remove.
@@ -142,3 +148,7 @@ def rows_to_merge(recomputed: DataFrame, changes: JoinSide) -> DataFrame:
     gone = changes.rows.where(deleted).select(*BAR_KEY, F.lit(True).alias("deleted"))
     kept = fresh.select(*FEATURE_TABLE_COLUMNS, F.lit(False).alias("deleted"))
     return kept.unionByName(gone, allowMissingColumns=True)
+
+
+def _is_touched() -> Column:
+    return F.col("days").bitwiseAND(daysets.bit_of(utc_date("timestamp"))) != 0

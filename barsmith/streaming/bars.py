@@ -96,6 +96,6 @@ def track_latest_features(staged: DataFrame, bars: Table, features: Table, runne
         apply_winners(winners, bars)
         touched = index.update(winners)
         context = index.bars_in(join_side(newest_blocks(index.table.read(), touched)))
-        features.upsert(latest_features(context), ["ticker"])
+        features.upsert(latest_features(context.select(*BAR_COLUMNS)), ["ticker"])
 
     runner.run(staged, update)

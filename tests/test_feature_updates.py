@@ -1,3 +1,4 @@
+from dataclasses import astuple
 from datetime import timedelta
 from random import Random
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.jobs import refresh
+from barsmith.jobs.loading import upsert_staged
 from barsmith.operators.feature_updates import feature_changes, latest_features
 from barsmith.operators.features import ANALYSIS_FEATURES, add_features, feature_table
 from barsmith.operators.skew import BROADCAST_SETTING
@@ -13,7 +15,7 @@ from barsmith.session import literal_frame
 from barsmith.sources import layouts
 from barsmith.streaming.bars import track_latest_features
 from barsmith.streaming.deliveries import undelivered
-from tests.builders import at, bars_frame, data_files, weekday_driven_history
+from tests.builders import at, bars_frame, data_files, watched, weekday_driven_history
 from tests.compare import assert_same_rows
 
 SINCE = at("2025-06-25")
@@ -87,7 +89,7 @@ def test_changes_are_found_without_carrying_the_features_along(spark):
     rows = feature_table(bars_frame(spark, history))
     stored = rows.where(~first).withColumn("target", F.when(~second, F.col("target")))
     recomputed = rows.withColumn("open", F.when(~third, F.col("open")))
-    touched = literal_frame(spark, [], "ticker string, date date")
+    touched = literal_frame(spark, [], "ticker string, block int, days bigint")
     expected = [(*bar[:2], action) for bar, action in zip(history[20:], refresh.ACTIONS)]
     changes = feature_changes(stored, recomputed, touched)
     assert changes.columns == ["ticker", "timestamp", "action"]
@@ -110,6 +112,44 @@ def test_a_refresh_counts_its_changes_and_a_repeat_writes_nothing(spark, work, b
     assert data_files(features) == before
 
 
+def test_staged_rows_are_read_only_to_count_and_to_upsert_them(spark, monthly):
+    history = weekday_driven_history("A", 40)
+    bars, features = monthly("bars", layouts.BARS, history), monthly("features", layouts.FEATURES)
+    staged, n_read = watched(staged_frame(spark, history[-5:]))
+    refresh.refresh_features(staged, bars, features)
+    assert n_read.value == 2 * 5
+
+
+def test_a_new_index_reads_the_bars_once(spark, monthly, monkeypatch):
+    history = weekday_driven_history("A", 40)
+    bars, features = monthly("bars", layouts.BARS), monthly("features", layouts.FEATURES)
+    stored, n_read = watched(bars_frame(spark, history))
+    monkeypatch.setattr(bars, "read", lambda *_: stored)
+    index = refresh.BarIndex(bars, features)
+    index.update(bars_frame(spark, history[-1:]))
+    assert n_read.value == 40
+    assert index.table.read().agg(F.sum("n_complete")).first()[0] == 40
+
+
+def test_an_upsert_hands_back_its_rows_beside_plain_figures(spark, monthly):
+    history = weekday_driven_history("A", 3)
+    report = upsert_staged(staged_frame(spark, history * 2), monthly("bars", layouts.BARS))
+    assert_same_rows(report.written, history)
+    assert astuple(report) == (6, 0, 3, 3, 0)
+
+
+def test_keyless_and_repeated_rows_touch_no_other_day(spark, monthly):
+    first = at("1969-11-20T06:00")
+    history = [("A", first + timedelta(days=i), 1.0, 2.0 + i % 3, 3.0) for i in range(42)]
+    bars, features = monthly("bars", layouts.BARS, history), monthly("features", layouts.FEATURES)
+    keyless = [(None, *history[30][1:]), ("A", None, 1.0, 2.0, 3.0)]
+    staged = staged_frame(spark, [*keyless, history[-1], history[-1]])
+    # The redelivered bar moves to midnight; its neighbours keep their time of day.
+    counts = refresh.refresh_features(staged, bars, features)
+    assert counts == {"insert": 1, "update": 0, "delete": 1}
+    assert_same_rows(features.read(), feature_table(bars.read()))
+
+
 def test_a_stream_batch_reads_only_the_recent_weeks_of_its_tickers(spark, monthly, scanned):
     bars = monthly("bars", layouts.DELIVERED_BARS, weekday_driven_history("A", 900) + REVIVED)
     features = monthly("features", layouts.LATEST_FEATURES)
