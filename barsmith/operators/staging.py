Shuffle staged rows once in bar_revision_history

Symptom: bar_revision_history shuffled 182 MB for 29 MB of input.
Evidence: It shuffled 82 MB by load and bar to pick winners, which removed only 4% of the rows, then stored them and shuffled another 100 MB by bar for the windows.
Fix: Shuffle once by bar and let one sort serve both the winners and the windows; bars too large for one task are found from the key columns and are still reduced per load and cut into chunks.
Effect: at 1 GB of input CPU 441 -> 285 s, shuffle 2.09 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1496 -> 1013 s, shuffle 12.66 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.98 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 416 -> 312 s, shuffle 1.99 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -4,15 +4,16 @@ A greater ``load_id`` counts as later. Rows without a ticker or a timestamp are
 where they are counted as rejected.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import midnight, utc_date
-from barsmith.operators.bars import DAY_KEY, dated_deliveries, has_key, precedence
+from barsmith.operators.bars import DAY_KEY, bar_day, dated_deliveries, has_key, precedence
 from barsmith.operators.series import Series, running_total
-from barsmith.operators.skew import reusable
+from barsmith.operators.skew import GroupsBySize, reusable
 from barsmith.schemas import BAR_VALUES
 
 # Scoring runs at 14:30 UTC on the day after a bar's own.
@@ -26,7 +27,7 @@ def best_per_load(staged: DataFrame) -> DataFrame:
     """The winning row per load, ticker and ``date``, and the ``staged_rows`` it was chosen from."""
     return (
         dated_deliveries(staged)
-        .groupBy("load_id", *DAY_KEY)
+        .groupBy(*DAY_KEY, "load_id")
         .agg(F.max(precedence()).alias("best"), F.count("*").alias("staged_rows"))
         .select("load_id", *DAY_KEY, "best.*", "staged_rows")
     )
@@ -72,9 +73,16 @@ def load_stats(staged: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def revision_history(staged: DataFrame) -> DataFrame:
-    """The versions each bar went through. An unchanged redelivery starts no version."""
+    """The versions each bar went through. An unchanged redelivery starts no version.
+
+    One shuffle by bar serves both to pick each load's winner and to follow the loads. Only a bar
+    with too many rows for one task is first reduced load by load.
+    """
     values = F.struct(*BAR_VALUES)
 
+    def winners(rows: DataFrame) -> DataFrame:
+        return best_per_load(rows).select(*DAY_KEY, "load_id", *BAR_VALUES)
+
     def mark_changes(rows: DataFrame, loads: WindowSpec) -> DataFrame:
         unchanged = values.eqNullSafe(F.lag(values).over(loads))
         return rows.withColumn("changed", (~unchanged).cast("bigint"))
@@ -87,9 +95,13 @@ def revision_history(staged: DataFrame) -> DataFrame:
             }
         )
 
-    deliveries = reusable(best_per_load(staged).select(*DAY_KEY, "load_id", *BAR_VALUES))
+    bars = Series.of(dated_deliveries(staged), DAY_KEY, ["load_id"])
+    light, heavy = bars.groups
+    deliveries = GroupsBySize(
+        winners(light.repartition(*bar_day())), None if heavy is None else reusable(winners(heavy))
+    )
     versions = (
-        Series.of(deliveries, DAY_KEY, ["load_id"])
+        replace(bars, groups=deliveries)
         .derive(mark_changes, before=1)
         .where(F.col("changed") == 1)
         .derive(link_versions, after=1, summed=["changed"])

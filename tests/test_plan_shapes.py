@@ -44,6 +44,7 @@ def plan_of(spark, small_dir, capsys):
         (market.ma_crossovers, 1),
         (staging.dedupe_daily, 1),
         (staging.bars_as_known_at, 1),
+        (staging.bar_revision_history, 1),
     ],
 )
 def test_number_of_shuffles(plan_of, query, shuffles):
